@@ -1,0 +1,100 @@
+"""A folder of Parquet exports, one ``<table>.parquet`` per input, and one-off runs over it.
+
+Every function in the library that takes ``(spark, data_dir)`` runs on such a folder. Those that
+write do so in a scratch warehouse, so the folder itself is never changed.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerkit.functions.text import literal
+from ledgerkit.plans.runner import NODE, Job, run_job
+from ledgerkit.plans.settings import Settings
+from ledgerkit.sources.schemas import SCHEMAS
+from ledgerkit.warehouse.progress import EMPTY, Span
+from ledgerkit.warehouse.tables import Warehouse
+
+CHAIN = "alpha"
+
+BLOCK_REPLIES = f"{NODE}.blocks"
+RECEIPT_REPLIES = f"{NODE}.receipts"
+VIEW_CALLS = f"{NODE}.calls"
+ABI_FILES = "config.abi_files"
+
+BLOCKS = f"{CHAIN}.blocks"
+TRANSACTIONS = f"{CHAIN}.transactions"
+LOGS = f"{CHAIN}.logs"
+TRANSFERS = f"{CHAIN}_token.erc20_transfer"
+TOKENS = f"{CHAIN}_contract.erc20_tokens"
+
+# Warehouse names and the exports that hold them.
+STORED_TABLES = {
+    BLOCKS: "evm_blocks",
+    TRANSACTIONS: "evm_transactions",
+    LOGS: "evm_logs",
+    TRANSFERS: "token_transfers",
+    TOKENS: "token_registry",
+}
+_EXPORTS = {
+    **STORED_TABLES,
+    BLOCK_REPLIES: "node_blocks",
+    RECEIPT_REPLIES: "node_receipts",
+    VIEW_CALLS: "contract_calls",
+    ABI_FILES: "abi_files",
+}
+
+
+class Export:
+    """The tables of one export folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, str(folder).rstrip("/")
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """A table, read by its declared schema."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def as_stored(self, table: str) -> DataFrame:
+        """A table with the columns and types that its files really have."""
+        return self.spark.read.parquet(self.path(table))
+
+    def committed(self, *names: str) -> list[Span]:
+        """The committed block ranges that the exported catalog records for some tables."""
+        listed = self["warehouse_tables"].where(f"table_name IN ({', '.join(map(literal, names))})")
+        rows = listed.select("table_name", "from_block", "to_block").collect()
+        spans = {name: Span.between(first, last) for name, first, last in rows}
+        return [spans.get(name, EMPTY) for name in names]
+
+    def mount(self, warehouse: Warehouse, *names: str, committed: Span = EMPTY) -> Warehouse:
+        """Mount tables under their warehouse names."""
+        for name in names:
+            warehouse.mount(name, partial(self.__getitem__, _EXPORTS[name]), committed)
+        return warehouse
+
+    def as_committed(self, *names: str) -> Warehouse:
+        """A scratch warehouse in which these tables have their recorded ranges."""
+        warehouse = Warehouse.scratch(self.spark)
+        for name, span in zip(names, self.committed(*names), strict=True):
+            self.mount(warehouse, name, committed=span)
+        return warehouse
+
+    def in_full(self, leading: str, *others: str) -> Warehouse:
+        """A scratch warehouse in which these tables offer every block that ``leading`` has."""
+        span = block_extent(self[_EXPORTS[leading]])
+        return self.mount(Warehouse.scratch(self.spark), leading, *others, committed=span)
+
+
+def block_extent(rows: DataFrame) -> Span:
+    """The span from the lowest to the highest ``block_number`` of some rows."""
+    return Span.between(*rows.selectExpr("min(block_number)", "max(block_number)").first())
+
+
+def build_table(warehouse: Warehouse, job: Job) -> DataFrame:
+    """Run a job over all that is available, in one iteration, and read its table."""
+    return run_job(warehouse, job, Settings(CHAIN)).read()
