@@ -30,8 +30,8 @@ _TRAITS = {
 _TERMS = (*((trait,) for trait in _TRAITS), ("method", "gas"), ("method", "tip"), ("pays", "gas"))
 
 
-def train(transactions: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression; transactions with equal traits enter as one weighted row."""
+def train(transactions: DataFrame, model_path: str) -> None:
+    """Fit and store a logistic regression; transactions with equal traits are one weighted row."""
     groups = summarize(_with_traits(transactions), [*_TRAITS, "failed"], "count(*) AS weight")
     examples = groups.selectExpr(_terms(), "double(failed) AS label", "weight")
     # One blank example of each outcome keeps the fit defined when history lacks one or both.
@@ -40,11 +40,12 @@ def train(transactions: DataFrame) -> LogisticRegressionModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=2 / total, standardization=False, maxIter=30, tol=1e-4
     )
-    return regression.fit(_hashed(examples))
+    regression.fit(_hashed(examples)).save(model_path)
 
 
-def score(model: LogisticRegressionModel, transactions: DataFrame) -> DataFrame:
+def score(transactions: DataFrame, model_path: str) -> DataFrame:
     """Each transaction's ``failure_probability``, beside whether it really ``failed``."""
+    model = LogisticRegressionModel.load(model_path)
     terms = _with_traits(transactions).selectExpr("hash", "block_date", "failed", _terms())
     scored = model.transform(_hashed(terms)).withColumn("chance", vector_to_array("probability")[1])
     bounded = f"least(greatest(chance, {_LEAST_PROBABILITY}), {1 - _LEAST_PROBABILITY}D)"
@@ -58,8 +59,8 @@ def predict_transaction_failure(spark: SparkSession, data_dir: str) -> DataFrame
     first_scored = min((day for day, in dates.take(SCORED_DATES)), default=date.max)
     is_new = f"block_date >= DATE '{first_scored}'"
     path = fresh_path(spark, "failure_model")
-    train(transactions.where(f"NOT {is_new}")).save(path)
-    return score(LogisticRegressionModel.load(path), transactions.where(is_new))
+    train(transactions.where(f"NOT {is_new}"), path)
+    return score(transactions.where(is_new), path)
 
 
 def _with_traits(transactions: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def segmented(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     fits = []
     with cached(points.select("features")) as training:
         for seed in range(MAX_STARTS):
-            model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(training)
+            model = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(training)
             fits.append((model.summary.trainingCost, seed, model))
             if fits[-1][0] <= GOOD_FIT * spread:
                 break

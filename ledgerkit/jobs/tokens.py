@@ -10,6 +10,7 @@ from ledgerkit.operators.events import transfer_logs
 from ledgerkit.plans.runner import Job, Step, run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.session import local_frame, materialize
+from ledgerkit.sources import nodes
 from ledgerkit.sources.abi import Abis
 from ledgerkit.sources.calls import ask
 from ledgerkit.sources.export import ABI_FILES, CHAIN, LOGS, TOKENS, VIEW_CALLS, Export
@@ -46,11 +47,9 @@ def unnamed_contracts(transfers: DataFrame, registry: DataFrame | None) -> DataF
     return contracts.join(current_tokens(registry), "contract_address", "left").where("name IS NULL")
 
 
-def new_token_rows(
-    transfers: DataFrame, registry: DataFrame | None, calls: DataFrame, abis: Abis
-) -> DataFrame:
+def new_token_rows(unnamed: DataFrame, calls: DataFrame, abis: Abis) -> DataFrame:
     """The registry rows to append: one per unnamed contract, even if it answers nothing."""
-    return with_fresh_metadata(unnamed_contracts(transfers, registry), calls, abis).selectExpr(
+    return with_fresh_metadata(unnamed, calls, abis).selectExpr(
         "contract_address",
         f"{_NEXT_LOAD_TIME} AS updated_time",
         *(f"fresh_{name} AS {name}" for name in METADATA),
@@ -85,11 +84,20 @@ def upsert_tokens(
 
 
 def tokens_job(chain: str) -> Job:
+    """The registry's job. It asks the nodes in ``rpc_list`` or, without any, the recorded calls."""
     transfers = f"{chain}_decoded.{TOKEN_TRANSFER}"
 
     def build(step: Step) -> DataFrame:
-        abis = Abis(step.whole(ABI_FILES), [TOKEN_ABI])
-        return new_token_rows(step.read(transfers), step.existing(), step.whole(VIEW_CALLS), abis)
+        abi_files = step.whole(ABI_FILES)
+        unnamed = unnamed_contracts(step.read(transfers), step.existing())
+        if pool := nodes.node_pool(step.settings):
+            texts = f"explode(array{METADATA}) AS call_text"
+            wanted = unnamed.selectExpr("contract_address", f"'{TOKEN_ABI}' AS abi", texts)
+            requests = nodes.call_requests(wanted, abi_files)
+            calls = nodes.as_calls(nodes.fetch(requests, pool, step.settings))
+        else:
+            calls = step.whole(VIEW_CALLS)
+        return new_token_rows(unnamed, calls, Abis(abi_files, [TOKEN_ABI]))
 
     output = f"{chain}_contract.erc20_tokens"
     return Job(output, (transfers,), build, REGISTRY_LAYOUT, properties={"abi": TOKEN_ABI})

@@ -7,6 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.analytics import estimates
 from ledgerkit.jobs import decode, dex, extract, funds, origin, summaries, tokens, transfers
 from ledgerkit.plans.runner import Job, run_job
 from ledgerkit.plans.settings import Settings
@@ -42,6 +43,8 @@ def derived_jobs(chain: str) -> list[Job]:
         dex.trades_job(chain),
         dex.candles_job(chain),
         dex.token_volume_job(chain),
+        decode.standard_transfers_job(chain),
+        estimates.address_sketches_job(chain),
     ]
 
 

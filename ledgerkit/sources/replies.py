@@ -76,16 +76,17 @@ def _lacks(item: str, keys: Sequence[str]) -> str:
 
 def _checked(replies: DataFrame, schema: str, faults: dict[str, str]) -> DataFrame:
     # On its own, from_json ignores text after the first value and takes an object for a list of
-    # one. Inside an envelope both are errors, and cut text never reaches the closing key.
+    # one. Inside an envelope both are errors.
     envelope = f"""from_json(
         '{{"values":[' || payload || '],"closed":true}}',
         'values array<{schema}>, closed boolean, unparsed string',
         map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
+    misfits = "(envelope.closed IS NULL OR envelope.unparsed IS NOT NULL)"
     checks = {
         "no_payload": "payload IS NULL",
-        "incomplete_json": "envelope.closed IS NULL",
-        "wrong_shape": "envelope.unparsed IS NOT NULL OR array_size(envelope.values) != 1",
+        "incomplete_json": f"{misfits} AND try_parse_json(payload) IS NULL",
+        "wrong_shape": f"{misfits} OR array_size(envelope.values) != 1",
         "null_result": "reply IS NULL",
         **faults,
     }

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import math
+import pkgutil
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+import ledgerkit
 from ledgerkit.sources.schemas import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
 
 
+def library_queries() -> list[Callable]:
+    """Every function of the library that runs on an export folder."""
+    found = pkgutil.walk_packages(ledgerkit.__path__, "ledgerkit.")
+    return [
+        function
+        for module in (importlib.import_module(entry.name) for entry in found)
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    ]
+
+
 def duckdb_rows(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -21,7 +38,7 @@ def duckdb_rows(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
