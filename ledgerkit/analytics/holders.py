@@ -9,6 +9,7 @@ from ledgerkit.functions import bigint, words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.words import ZERO_ADDRESS
 from ledgerkit.jobs.tokens import current_tokens
+from ledgerkit.operators.columns import evaluated_once
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import EVENT_KEY, logs_of, transfer_logs, value_of, word_of
 from ledgerkit.operators.grouping import summarize, top_per_key
@@ -49,9 +50,8 @@ def accumulators(logs: DataFrame, registry: DataFrame, count: int = LISTED_HOLDE
         ["contract_address", "holder"],
         *bigint.named(bigint.total([f"sign * {chunk}" for chunk in _AMOUNT]), "gain"),
     )
-    gains = totals.selectExpr(
-        "contract_address", "holder", f"{bigint.to_text(bigint.columns('gain'))} AS raw_gain"
-    ).where("raw_gain >= '1'")
+    changes = evaluated_once(totals, bigint.to_text(bigint.columns("gain")), "raw_gain")
+    gains = changes.where("raw_gain != '0' AND NOT startswith(raw_gain, '-')")
     # Base-10 texts without leading zeros compare as numbers by length first.
     order = F.length("raw_gain").desc(), F.desc("raw_gain"), "holder"
     leaders = top_per_key(gains, ["contract_address"], count, *order)
@@ -148,14 +148,10 @@ def nft_current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_amounts(transfers: DataFrame, *columns: str) -> DataFrame:
     """The transfers that have an amount, once each, with that amount in chunks."""
-    return once(
-        transfers.where("amount_word IS NOT NULL"),
-        EVENT_KEY,
-        "contract_address",
-        "from_address",
-        "to_address",
-        *columns,
-        *bigint.named(bigint.chunks("amount_word"), "amount"),
+    parties = ("contract_address", "from_address", "to_address")
+    valued = transfers.where("amount_word IS NOT NULL")
+    return once(valued, EVENT_KEY, *parties, *columns, "amount_word").selectExpr(
+        "*", *bigint.named(bigint.chunks("amount_word"), "amount")
     )
 
 

@@ -1,7 +1,7 @@
 """Exact arithmetic on 256-bit integers, which exceed Spark's 38-digit decimals.
 
-A number is held as five *chunks*, least significant first, and equals the sum of
-``chunk[i] * 2 ** (52 * i)``. Chunks may be negative or oversized, so numbers are added and
+A number is held as eleven bigint *chunks*, least significant first, and equals the sum of
+``chunk[i] * 2 ** (24 * i)``. Chunks may be negative or oversized, so numbers are added and
 subtracted chunk by chunk with the built-in ``sum``. Totals therefore get partial aggregation like
 any other sum, and carries are resolved only once, when a result is written as text.
 """
@@ -12,29 +12,32 @@ from collections.abc import Sequence
 
 from ledgerkit.functions.text import let
 
-CHUNK_COUNT = 5
-_RADIX = 2**52
-# Start and length of each chunk within the 64 hex digits of a word.
-_CHUNK_DIGITS = ((52, 13), (39, 13), (26, 13), (13, 13), (1, 12))
+_RADIX = 2**24
+# Where each chunk ends within the 64 hex digits of a word; the last chunk has only four digits.
+_CHUNK_ENDS = range(64, 0, -6)
 
-# Text is produced nine digits at a time: a 28-digit chunk total times a nine-digit piece of its
-# weight still fits a decimal. Seven pieces hold the largest weight.
-_LIMB_DIGITS = 9
+# Text is produced 15 digits at a time: any bigint times such a piece of its weight, summed over
+# all chunks, still fits a decimal. Five pieces hold the largest weight.
+_LIMB_DIGITS = 15
 _LIMB = 10**_LIMB_DIGITS
-_LIMB_COUNT = 7
+_LIMB_COUNT = 5
 
 
 def chunks(word: str, signed: bool = False) -> list[str]:
     """The chunks of a 64-digit hex word, read as unsigned or in two's complement."""
-    parts = [f"bigint(conv(substring({word}, {at}, {size}), 16, 10))" for at, size in _CHUNK_DIGITS]
+    parts = [
+        f"if(startswith({word}, '{'0' * end}'), 0L, "
+        f"bigint(conv(substring({word}, {max(end - 5, 1)}, {min(end, 6)}), 16, 10)))"
+        for end in _CHUNK_ENDS
+    ]
     if signed:
-        parts[-1] = f"shiftright(shiftleft({parts[-1]}, 16), 16)"
+        parts[-1] = f"shiftright(shiftleft({parts[-1]}, 48), 48)"
     return parts
 
 
 def columns(name: str) -> list[str]:
     """The names of the columns that hold the number called ``name``."""
-    return [f"{name}_{position}" for position in range(CHUNK_COUNT)]
+    return [f"{name}_{position}" for position in range(len(_CHUNK_ENDS))]
 
 
 def named(number: Sequence[str], name: str) -> list[str]:
@@ -43,8 +46,8 @@ def named(number: Sequence[str], name: str) -> list[str]:
 
 
 def total(number: Sequence[str], where: str = "true") -> list[str]:
-    """Aggregates for the sum over the rows that meet a condition; exact to 2 * 10 ** 12 rows."""
-    return [f"sum(cast(if({where}, {chunk}, 0) AS decimal(18, 0)))" for chunk in number]
+    """Aggregates for the sum over the rows that meet a condition, of up to 2 ** 39 rows a group."""
+    return [f"sum(if({where}, {chunk}, 0))" for chunk in number]
 
 
 def minus(left: Sequence[str], right: Sequence[str]) -> list[str]:
@@ -52,49 +55,39 @@ def minus(left: Sequence[str], right: Sequence[str]) -> list[str]:
     return [f"({a} - {b})" for a, b in zip(left, right, strict=True)]
 
 
-def to_double(number: Sequence[str]) -> str:
-    """A word, or the difference of two, as a double whose sign is exact even if they nearly tie."""
-    value = f"double({number[-1]})"
-    for chunk in reversed(number[:-1]):
-        value = f"({value} * {_RADIX}D + {chunk})"
-    return value
-
-
 def to_text(number: Sequence[str]) -> str:
-    """A number in base 10, taking a short cut if it fits one decimal."""
-    low, high, *upper = number
-    fits = " AND ".join([*(f"{chunk} = 0" for chunk in upper), f"abs({high}) < 1E22BD"])
-    return (
-        f"CASE WHEN {fits} THEN string(cast({high} AS decimal(22, 0)) * {_RADIX}BD + {low}) "
-        f"ELSE {wide_text(number)} END"
-    )
-
-
-def wide_text(number: Sequence[str], signs: Sequence[int] = (1, -1)) -> str:
-    """A number of any size in base 10; ``signs`` lists the signs that it may have.
-
-    The carries are run once per sign. Only the right sign leaves no debt after the last limb.
-    """
-    limbs = ", ".join(
-        " + ".join(
-            f"chunk[{position}] * {_RADIX**position // _LIMB**limb % _LIMB}BD"
-            for position in range(CHUNK_COUNT)
-            if _RADIX**position >= _LIMB**limb
-        )
+    """A number in base 10, taking a short cut if it surely fits one decimal."""
+    lower, upper = number[:5], number[5:]
+    fits = f"({' | '.join(upper)}) = 0 AND abs({lower[4]}) < {10**8} AND abs({lower[3]}) < {10**15}"
+    value = " + ".join(f"{chunk} * {_RADIX**position}BD" for position, chunk in enumerate(lower))
+    return f"CASE WHEN {fits} THEN string({value}) ELSE {wide_text(number)} END"
+
+
+def wide_text(number: Sequence[str], may_be_negative: bool = True) -> str:
+    """A number of any size in base 10."""
+    weights = [_RADIX**position for position in range(len(number))]
+    pieces = ", ".join(
+        f"array({', '.join(f'{weight // _LIMB**limb % _LIMB}L' for weight in weights)})"
         for limb in range(_LIMB_COUNT)
     )
-    column = "(done.carry + sign * limb)"
+    zero = "cast(0 AS decimal(38, 0))"
+    products = "zip_with(chunk, piece, (a, b) -> nullif(a, 0) * cast(nullif(b, 0) AS decimal(15, 0)))"
+    limb = f"aggregate({products}, {zero}, (so_far, term) -> coalesce(so_far + term, so_far))"
+    limbs = let("chunk", f"array({', '.join(number)})", f"transform(array({pieces}), piece -> {limb})")
+    if not may_be_negative:
+        return _carried(limbs, "+")
+    return let("limbs", limbs, f"coalesce({_carried('limbs', '+')}, '-' || {_carried('limbs', '-')})")
+
+
+def _carried(limbs: str, sign: str) -> str:
+    """The digits of the limbs or of their negation; null if that is below zero."""
+    column = f"(done.carry {sign} limb)"
     digits = f"pmod({column}, {_LIMB})"
-    attempt = f"""aggregate(
-        array({limbs}),
+    return f"""aggregate(
+        {limbs},
         struct(cast(0 AS decimal(38, 0)) AS carry, '' AS digits),
         (done, limb) -> struct(
             cast(({column} - {digits}) / {_LIMB} AS decimal(38, 0)) AS carry,
             lpad(string({digits}), {_LIMB_DIGITS}, '0') || done.digits AS digits),
-        done -> CASE WHEN done.carry >= 0 THEN if(sign < 0, '-', '')
-            || regexp_replace(string(done.carry) || done.digits, '^0+(?=.)', '') END)"""
-    return let(
-        "chunk",
-        f"cast(array({', '.join(number)}) AS array<decimal(28, 0)>)",
-        f"array_max(transform(array({', '.join(map(str, signs))}), sign -> {attempt}))",
-    )
+        done -> CASE WHEN done.carry >= 0
+            THEN regexp_replace(string(done.carry) || done.digits, '^0+(?=.)', '') END)"""

@@ -38,8 +38,13 @@ def word_at(data: str, byte_offset: int | str = 0) -> str:
 
 
 def address(word: str) -> str:
-    """The address in the last 40 digits of a word or topic, whatever its padding."""
-    return f"concat('0x', substring({word}, -40))"
+    """The address in the last 40 digits of a word, whatever its padding."""
+    return f"concat('0x', substring({word}, 25, 40))"
+
+
+def topic_address(topic: str) -> str:
+    """The address in a topic, which is a word with its ``0x``."""
+    return f"concat('0x', substring({topic}, 27, 40))"
 
 
 def boolean(word: str) -> str:
@@ -53,7 +58,7 @@ def uint_text(word: str) -> str:
         f"CASE WHEN startswith({word}, '{ZERO_WORD[:48]}') "
         f"THEN conv(substring({word}, 49), 16, 10) "
         f"WHEN startswith({word}, '{ZERO_WORD[:34]}') THEN string({_low_120_bits(word)}) "
-        f"WHEN {word} IS NOT NULL THEN {bigint.wide_text(bigint.chunks(word), signs=[1])} END"
+        f"WHEN {word} IS NOT NULL THEN {bigint.wide_text(bigint.chunks(word), may_be_negative=False)} END"
     )
 
 
@@ -68,8 +73,24 @@ def int_text(word: str) -> str:
 
 
 def uint_double(word: str) -> str:
-    """An unsigned word as a double."""
-    return bigint.to_double(bigint.chunks(word))
+    """An unsigned word as the nearest double, by way of a hexadecimal floating-point literal."""
+    return f"double(concat('0x', {word}, 'p0'))"
+
+
+def int_double(word: str) -> str:
+    """A two's complement word as a double."""
+    inverted = f"translate({word}, '0123456789abcdef', 'fedcba9876543210')"
+    return f"if({word} < '8', {uint_double(word)}, -1 - {uint_double(inverted)})"
+
+
+def difference(left: str, right: str) -> str:
+    """One unsigned word less another, as a double that is accurate even if they nearly tie."""
+    a, b = (f"bigint(conv(substring({word}, at, 8), 16, 10))" for word in (left, right))
+    return (
+        f"CASE WHEN {right} = '{ZERO_WORD}' THEN {uint_double(left)} "
+        f"WHEN {left} = '{ZERO_WORD}' THEN -{uint_double(right)} "
+        f"ELSE aggregate(sequence(1, 57, 8), 0D, (high, at) -> high * {2**32} + ({a} - {b})) END"
+    )
 
 
 def packed_string(word: str) -> str:

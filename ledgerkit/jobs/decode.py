@@ -30,29 +30,29 @@ from ledgerkit.warehouse.layout import by_date
 TOKEN_TRANSFER = "erc20_evt_transfer"
 SWAP_EVENTS = ("dex_pair_evt_swap", "dex_pool_evt_swap")
 
-_LAYOUT = by_date("block_time", *EVENT_KEY)
-
 
 def event_job(chain: str, name: str) -> Job:
     """The job for the event table ``<abi>_evt_<event>``."""
+    logs, layout = f"{chain}.logs", by_date("block_time", *EVENT_KEY)
 
     def build(step: Step) -> DataFrame:
         [event] = load_events(step.whole(ABI_FILES), [name])
-        return with_load_time(decode_event(step.read(f"{chain}.logs"), event))
+        return with_load_time(decode_event(step.read(logs), event, step.has_repeats(logs)))
 
-    return Job(f"{chain}_decoded.{name.lower()}", (f"{chain}.logs",), build, _LAYOUT,
-               properties=_abi_property([name]))
+    output = f"{chain}_decoded.{name.lower()}"
+    return Job(output, (logs,), build, layout, properties=_abi_property([name]))
 
 
 def united_events_job(chain: str, table: str, names: Sequence[str]) -> Job:
     """The job for one table that unites several events, such as the swaps of many exchanges."""
+    logs = f"{chain}.logs"
 
     def build(step: Step) -> DataFrame:
         events = load_events(step.whole(ABI_FILES), names)
-        return with_load_time(decode_events(step.read(f"{chain}.logs"), events))
+        return with_load_time(decode_events(step.read(logs), events))
 
-    return Job(f"{chain}_decoded.{table}", (f"{chain}.logs",), build, _LAYOUT,
-               properties=_abi_property(names))
+    output = f"{chain}_decoded.{table}"
+    return Job(output, (logs,), build, by_date(), properties=_abi_property(names))
 
 
 def standard_transfers_job(chain: str) -> Job:

@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.functions import bigint
+from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.text import literal
 from ledgerkit.functions.utc import truncated
@@ -202,7 +202,7 @@ def trades_job(chain: str) -> Job:
         abis, calls = exchange_abis(step.whole(ABI_FILES)), step.whole(VIEW_CALLS)
         return trades(step.read(logs), step.read(transactions), calls, step.whole(tokens), abis)
 
-    return Job(f"{chain}_dex.trades", upstreams, build, by_date(*EVENT_KEY))
+    return Job(f"{chain}_dex.trades", upstreams, build, by_date())
 
 
 def candles_job(chain: str) -> Job:
@@ -256,9 +256,8 @@ def _has_amounts(event: Event) -> str:
 
 
 def _net_amount(event: Event, coin: int) -> str:
-    parameters = map(event.parameter, _amount_names(event, coin))
-    amounts = (bigint.chunks(word_of(p), signed=p.type.startswith("int")) for p in parameters)
-    return bigint.to_double(reduce(bigint.minus, amounts))
+    amounts = [word_of(event.parameter(name)) for name in _amount_names(event, coin)]
+    return words.int_double(*amounts) if len(amounts) == 1 else words.difference(*amounts)
 
 
 def _run(export: Export, job: Job) -> DataFrame:

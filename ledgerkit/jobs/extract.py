@@ -8,7 +8,7 @@ from ledgerkit.functions.quantities import hex_to_decimal, hex_to_int, wei_to_co
 from ledgerkit.functions.words import method_id
 from ledgerkit.jobs.origin import origin_tables, with_origin_views
 from ledgerkit.operators.events import TOPICS
-from ledgerkit.plans.runner import Job, Step, with_load_time
+from ledgerkit.plans.runner import UNIQUE_KEY, Job, Step, with_load_time
 from ledgerkit.sources import replies
 from ledgerkit.sources.export import CHAIN, Export, build_table
 from ledgerkit.warehouse.layout import by_date
@@ -97,8 +97,8 @@ def transactions_job(chain: str) -> Job:
     def build(step: Step) -> DataFrame:
         return with_load_time(transactions_of(*map(step.read, origin_tables(chain))), position=4)
 
-    layout = by_date("block_number", "tx_index")
-    return Job(f"{chain}.transactions", origin_tables(chain), build, layout)
+    key = {UNIQUE_KEY: "block_number,hash"}
+    return Job(f"{chain}.transactions", origin_tables(chain), build, by_date(), properties=key)
 
 
 def logs_job(chain: str) -> Job:
@@ -107,7 +107,8 @@ def logs_job(chain: str) -> Job:
     def build(step: Step) -> DataFrame:
         return with_load_time(logs_of(step.read(receipts)))
 
-    return Job(f"{chain}.logs", (receipts,), build, by_date("block_number", "log_index"))
+    key = {UNIQUE_KEY: "block_number,log_index"}
+    return Job(f"{chain}.logs", (receipts,), build, by_date(), properties=key)
 
 
 def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

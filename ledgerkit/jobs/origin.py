@@ -22,7 +22,7 @@ def origin_tables(chain: str) -> tuple[str, str]:
 
 def judge_blocks(block_replies: DataFrame) -> DataFrame:
     """Every block reply with the ``reason`` to reject it, or else its time and transaction count."""
-    return replies.checked_blocks(block_replies).selectExpr(
+    return replies.BLOCK.checked(block_replies).selectExpr(
         "* EXCEPT (reply)",
         f"if(reason IS NULL, {replies.BLOCK_TIME}, NULL) AS block_time",
         "array_size(reply.transactions) AS number_tx",
@@ -31,7 +31,7 @@ def judge_blocks(block_replies: DataFrame) -> DataFrame:
 
 def judge_receipts(receipt_replies: DataFrame) -> DataFrame:
     """Every receipts reply with the ``reason`` to reject it, or else its receipt and log counts."""
-    return replies.checked_receipts(receipt_replies).selectExpr(
+    return replies.RECEIPTS.checked(receipt_replies).selectExpr(
         "* EXCEPT (reply)",
         "array_size(reply) AS number_tx",
         "aggregate(reply, 0, (logs, receipt) -> logs + array_size(receipt.logs)) AS number_logs",

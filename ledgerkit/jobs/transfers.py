@@ -9,7 +9,7 @@ from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.utc import utc_date
 from ledgerkit.jobs.decode import TOKEN_TRANSFER
 from ledgerkit.jobs.tokens import current_tokens
-from ledgerkit.operators.dedupe import latest_by, once
+from ledgerkit.operators.dedupe import latest_by, once, without_repeats
 from ledgerkit.operators.events import EVENT_COLUMNS, EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
@@ -27,10 +27,11 @@ STORED_EVENT_KEY = ("tx_hash", "evt_index")
 IS_USABLE = "(value >= 0 AND value < double('Infinity'))"
 
 
-def transaction_fields(transactions: DataFrame) -> DataFrame:
+def transaction_fields(transactions: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """What transfers copy from transactions, once per ``block_number`` and ``tx_hash``."""
-    fields = (f"{source} AS {name}" for name, source in TX_FIELDS.items())
-    return once(transactions, ["block_number", "hash AS tx_hash"], *fields)
+    copied = (f"{source} AS {name}" for name, source in TX_FIELDS.items())
+    fields = transactions.selectExpr("block_number", "hash AS tx_hash", *copied)
+    return without_repeats(fields, TX_KEY) if drop_repeats else fields
 
 
 def current_transfers(stored: DataFrame) -> DataFrame:
@@ -40,13 +41,14 @@ def current_transfers(stored: DataFrame) -> DataFrame:
 
 def transfer_events(logs: DataFrame) -> DataFrame:
     """Transfers in the shape of the decoded table, with the raw ``value`` as a double."""
-    return transfer_logs(logs).selectExpr(
+    events = transfer_logs(logs).selectExpr(
         *EVENT_COLUMNS,
         "updated_time",
         "from_address AS `from`",
         "to_address AS `to`",
         f"{words.uint_double('amount_word')} AS value",
-    ).distinct()
+    )
+    return without_repeats(events, EVENT_KEY)
 
 
 def enrich(events: DataFrame, tx_fields: DataFrame, registry: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def transfers_job(chain: str) -> Job:
     )
 
     def build(step: Step) -> DataFrame:
-        tx_fields = transaction_fields(step.read(transactions))
+        tx_fields = transaction_fields(step.read(transactions), step.has_repeats(transactions))
         return enrich(step.read(events), tx_fields, step.whole(tokens))
 
     return Job(f"{chain}_token.erc20_transfer", upstreams, build, by_date(*EVENT_KEY))

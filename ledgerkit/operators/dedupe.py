@@ -1,7 +1,8 @@
 """Removal of repeated and superseded rows.
 
-Both operators are aggregations, so a key with very many rows shrinks to one row per task before
-the shuffle.
+Both operators keep the first row of a window. Spark applies that limit within every task before
+the shuffle, so a key with very many rows shrinks to one row per task. For wide rows this is also
+faster than an aggregation, and columns that nobody reads are still pruned.
 """
 
 from __future__ import annotations
@@ -9,21 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ledgerkit.functions.text import quoted
 
 
 def once(frame: DataFrame, keys: Sequence[str], *items: str) -> DataFrame:
     """The keys and some select items, once per key, where rows of one key are plain copies."""
-    return frame.selectExpr(*keys, *items).distinct()
+    selected = frame.selectExpr(*keys, *items)
+    return without_repeats(selected, selected.columns[: len(keys)])
 
 
-def latest_by(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row with the highest ``order`` of each key; rows that tie must be copies.
+def without_repeats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key."""
+    return latest_by(frame, keys, keys[0])
 
-    Every column has its own aggregate, which lets Spark prune the ones that nobody reads.
-    """
-    values = [quoted(name) for name in frame.columns if name not in keys]
-    newest = frame.groupBy(*keys).agg(*(F.expr(f"max_by({v}, {order}) AS {v}") for v in values))
-    return newest.selectExpr(*map(quoted, frame.columns))
+
+def latest_by(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the highest ``order`` of each key; rows that tie must be copies."""
+    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} DESC)"
+    return frame.selectExpr("*", f"{age} AS row_age").where("row_age = 1").drop("row_age")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerkit.functions import words
 from ledgerkit.functions.keccak import signature_hash
 from ledgerkit.functions.text import literal, quoted
+from ledgerkit.operators.dedupe import without_repeats
 from ledgerkit.sources.abi import Event, Parameter
 
 LOG_KEY = ("block_number", "log_index")
@@ -53,10 +54,11 @@ def value_of(parameter: Parameter) -> str:
     return words.decode(parameter.type, "data", word_of(parameter))
 
 
-def decode_event(logs: DataFrame, event: Event) -> DataFrame:
+def decode_event(logs: DataFrame, event: Event, drop_repeats: bool = True) -> DataFrame:
     """One row per log of an event, with its parameters under their ABI names."""
-    values = (f"{value_of(parameter)} AS {quoted(parameter.name)}" for parameter in event.parameters)
-    return logs_of(logs, [event]).selectExpr(*EVENT_COLUMNS, *values).distinct()
+    values = (f"{value_of(given)} AS {quoted(given.name)}" for given in event.parameters)
+    decoded = logs_of(logs, [event]).selectExpr(*EVENT_COLUMNS, *values)
+    return without_repeats(decoded, EVENT_KEY) if drop_repeats else decoded
 
 
 def decode_events(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
@@ -74,7 +76,8 @@ def decode_events(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
             by_name.setdefault(parameter.name, {})[event.table_name] = parameter
     shared_first = sorted(by_name.items(), key=lambda item: -len(item[1]))
     values = (f"{_by_source(variants)} AS {quoted(name)}" for name, variants in shared_first)
-    return tagged.selectExpr(*EVENT_COLUMNS, "source_table", *values).distinct()
+    decoded = tagged.selectExpr(*EVENT_COLUMNS, "source_table", *values)
+    return without_repeats(decoded, [*EVENT_KEY, "source_table"])
 
 
 def split_events(united: DataFrame, events: Sequence[Event]) -> dict[str, DataFrame]:
@@ -96,8 +99,8 @@ def transfer_logs(logs: DataFrame) -> DataFrame:
     return logs.where(IS_TOKEN_TRANSFER).selectExpr(
         f"* EXCEPT ({', '.join(TOPICS)}, data, log_index)",
         "log_index AS evt_index",
-        f"{words.address('topic2')} AS from_address",
-        f"{words.address('topic3')} AS to_address",
+        f"{words.topic_address('topic2')} AS from_address",
+        f"{words.topic_address('topic3')} AS to_address",
         f"{words.word_at('data')} AS amount_word",
     )
 

@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 # Inputs in this schema come from the chain itself and are recorded as the one upstream "node".
 NODE = "node"
+# The table property that lists the columns by which a job writes each row only once.
+UNIQUE_KEY = "uniqueKey"
 # The range outside of which the table is known to have no rows; unset while a write is open.
 _SETTLED = "settledRange"
 # When the first write since the last commit began, in epoch microseconds.
@@ -93,6 +95,10 @@ class Step:
         prunes = span is None and wanted != committed
         return clock.in_blocks(table.read(), wanted & committed, self.dates if prunes else None)
 
+    def has_repeats(self, name: str) -> bool:
+        """False if an upstream's job vouches for one row per key, which spares a shuffle."""
+        return UNIQUE_KEY not in self.warehouse.table(name).properties()
+
     def whole(self, name: str) -> DataFrame:
         """All rows of a table that is not ordered by block, such as token metadata."""
         return self.warehouse.table(name).read()

@@ -76,13 +76,13 @@ def inconsistent_replies(block_replies: DataFrame, receipt_replies: DataFrame) -
     Both are signs of a reply from a dropped fork.
     """
     blocks = replies.current(
-        replies.checked_blocks(block_replies),
+        replies.BLOCK.checked(block_replies),
         "reply.hash AS block_hash",
         "reply.parentHash AS parent_hash",
         "reply.transactions.hash AS sent",
     )
     receipts = replies.current(
-        replies.checked_receipts(receipt_replies),
+        replies.RECEIPTS.checked(receipt_replies),
         "reply.blockHash AS claimed_blocks",
         "reply.transactionHash AS receipted",
     )

@@ -81,7 +81,7 @@ def duplicate_events(stored: DataFrame) -> DataFrame:
 def wrong_values(stored: DataFrame, transactions: DataFrame) -> DataFrame:
     """Transfers whose value disagrees with the amount in the ``transfer`` call that made them."""
     # The arguments follow "0x" and the eight digits of the method id.
-    receiver, amount = "substring(data, 35, 40)", "substring(data, 75, 64)"
+    receiver, amount = "substring(data, 11, 64)", "substring(data, 75, 64)"
     direct_calls = once(
         transactions.where(f"method_id = '{TRANSFER_METHOD}' AND octet_length(data) >= 138"),
         ["block_number", "hash AS tx_hash"],

@@ -29,6 +29,11 @@ REQUEST_COLUMNS = ("source", "subject", "selector")
 Sender = Callable[[DataFrame, int], DataFrame]
 
 _CALL_SUBJECT = "concat_ws(' ', contract_address, abi, call_text) AS subject"
+_REASON = f"""CASE
+    WHEN source = 'blocks' THEN {replies.BLOCK.reason()}
+    WHEN source = 'receipts' THEN {replies.RECEIPTS.reason()}
+    WHEN payload IS NULL THEN 'no_payload'
+    WHEN NOT startswith(payload, '0x') THEN 'error' END"""
 
 
 def node_pool(settings: Settings) -> NodePool | None:
@@ -60,19 +65,15 @@ def fetch(requests: DataFrame, send: Sender, settings: Settings) -> DataFrame:
     Each attempt is written to the shared folder before the failed requests are sent again, so
     reading the result, or losing an executor later, never repeats a request.
     """
-    attempts, sources = [], list(_CHECKS)
-    requests = materialize(requests.select(*REQUEST_COLUMNS))
+    attempts, requests = [], requests.select(*REQUEST_COLUMNS)
     for attempt in range(1, settings.max_retries + 2):
-        judged = (_CHECKS[s](send(requests.where(f"source = '{s}'"), attempt)) for s in sources)
-        rows = reduce(DataFrame.unionByName, (frame.drop("reply") for frame in judged))
-        stored, failing = materialize_and_measure(
-            rows.selectExpr("*", f"{attempt} AS attempt"),
-            "concat_ws(',', collect_set(if(reason IS NULL, NULL, source)))",
+        judged = send(requests, attempt).selectExpr(
+            "*", f"{attempt} AS attempt", f"{_REASON} AS reason"
         )
+        stored, failures = materialize_and_measure(judged, "count(reason)")
         attempts.append(stored)
-        if not failing or attempt > settings.max_retries:
+        if not failures or attempt > settings.max_retries:
             break
-        sources = failing.split(",")
         requests = stored.where("reason IS NOT NULL").select(*REQUEST_COLUMNS)
         time.sleep(settings.retry_wait_ms / 1_000)
     return reduce(DataFrame.unionByName, attempts)
@@ -134,18 +135,3 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_attempts.selectExpr(
         "source", "subject", "attempt AS attempts", "reason IS NULL AS answered", "reason", "payload"
     )
-
-
-def _checked_calls(results: DataFrame) -> DataFrame:
-    """A call that the contract itself refuses is answered for good, with an empty result."""
-    payload = "if(lower(payload) LIKE '{%execution reverted%', '0x', payload)"
-    reason = "CASE WHEN payload IS NULL THEN 'no_payload' WHEN payload NOT LIKE '0x%' THEN 'error' END"
-    answered = results.selectExpr("* EXCEPT (payload)", f"{payload} AS payload")
-    return answered.selectExpr("*", f"{reason} AS reason")
-
-
-_CHECKS = {
-    "blocks": replies.checked_blocks,
-    "receipts": replies.checked_receipts,
-    "calls": _checked_calls,
-}

@@ -16,8 +16,8 @@ def unanswered_blocks(
     """Per ``source`` and block without a valid reply: its attempts, and whether any are left."""
     columns = ("block_number", "fetched_at", "reason IS NULL AS is_valid")
     attempts = (
-        replies.checked_blocks(block_replies).selectExpr("'blocks' AS source", *columns)
-        .union(replies.checked_receipts(receipt_replies).selectExpr("'receipts'", *columns))
+        replies.BLOCK.checked(block_replies).selectExpr("'blocks' AS source", *columns)
+        .union(replies.RECEIPTS.checked(receipt_replies).selectExpr("'receipts'", *columns))
         .distinct()
     )
     per_source = ", ".join(

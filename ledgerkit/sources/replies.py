@@ -5,11 +5,14 @@ A table of replies has the columns ``block_number``, ``fetched_at`` and ``payloa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerkit.functions.quantities import hex_to_long
+from ledgerkit.functions.text import let
+from ledgerkit.operators.columns import evaluated_once
 from ledgerkit.operators.dedupe import latest_by
 
 # Keys of the JSON-RPC replies that must be present and not null.
@@ -34,29 +37,70 @@ RECEIPTS_SCHEMA = """array<struct<
         address string, topics array<string>, data string, logIndex string, blockHash string,
         transactionHash string, transactionIndex string>>>>"""
 
+_REPLY = "get(envelope.values, 0)"
+_BLOCK_SECOND = hex_to_long("reply.timestamp")
 # The time of a parsed block reply.
-BLOCK_TIME = f"timestamp_seconds({hex_to_long('reply.timestamp')})"
+BLOCK_TIME = f"timestamp_seconds({_BLOCK_SECOND})"
 _LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 
 
-def checked_blocks(replies: DataFrame) -> DataFrame:
-    """Block replies with their parsed ``reply`` and the ``reason`` why they are invalid, if so."""
-    is_timed = f"{hex_to_long('reply.timestamp')} <= {_LAST_SECOND_OF_YEAR_9999}"
-    faults = {
-        "missing_block_key": _lacks("reply", BLOCK_KEYS),
-        "missing_transaction_key": f"exists(reply.transactions, tx -> {_lacks('tx', TRANSACTION_KEYS)})",
-        "bad_timestamp": f"({is_timed}) IS NOT TRUE",
-    }
-    return _checked(replies, BLOCK_SCHEMA, faults)
+@dataclass(frozen=True)
+class Shape:
+    """What a valid reply looks like: its schema, and the ``faults`` that a parsed one may have."""
+
+    schema: str
+    faults: Mapping[str, str]
+
+    def checked(self, replies: DataFrame) -> DataFrame:
+        """Add the parsed ``reply`` and, if it is invalid, the ``reason``."""
+        opened = evaluated_once(replies, self._envelope(), "envelope")
+        return opened.selectExpr("*", f"{_REPLY} AS reply").selectExpr(
+            *replies.columns, "reply", f"{self._verdict()} AS reason"
+        )
+
+    def reason(self) -> str:
+        """The ``reason`` alone, as an expression on ``payload``."""
+        return let("envelope", self._envelope(), let("reply", _REPLY, self._verdict()))
+
+    def _envelope(self) -> str:
+        # On its own, from_json ignores text after the first value and takes an object for a list
+        # of one. Inside an envelope both are errors.
+        return f"""from_json(
+            '{{"values":[' || payload || '],"closed":true}}',
+            'values array<{self.schema}>, closed boolean, unparsed string',
+            map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
+                'allowNonNumericNumbers', 'false'))"""
+
+    def _verdict(self) -> str:
+        misfits = "(envelope.closed IS NULL OR envelope.unparsed IS NOT NULL)"
+        checks = {
+            "no_payload": "payload IS NULL",
+            "incomplete_json": f"{misfits} AND try_parse_json(payload) IS NULL",
+            "wrong_shape": f"{misfits} OR array_size(envelope.values) != 1",
+            "null_result": "reply IS NULL",
+            **self.faults,
+        }
+        cases = " ".join(f"WHEN {check} THEN '{reason}'" for reason, check in checks.items())
+        return f"CASE {cases} END"
 
 
-def checked_receipts(replies: DataFrame) -> DataFrame:
-    """Receipt replies with their parsed ``reply`` and the ``reason`` why they are invalid, if so."""
-    faults = {
-        "missing_receipt_key": f"exists(reply, receipt -> {_lacks('receipt', RECEIPT_KEYS)})",
-        "missing_log": "exists(reply, receipt -> exists(receipt.logs, log -> log IS NULL))",
-    }
-    return _checked(replies, RECEIPTS_SCHEMA, faults)
+def _lacks(item: str, keys: Sequence[str]) -> str:
+    return " OR ".join(f"{item}.`{key}` IS NULL" for key in keys)
+
+
+def _any_lacks(items: str, keys: Sequence[str]) -> str:
+    return f"exists({items}, item -> {_lacks('item', keys)})"
+
+
+BLOCK = Shape(BLOCK_SCHEMA, {
+    "missing_block_key": _lacks("reply", BLOCK_KEYS),
+    "missing_transaction_key": _any_lacks("reply.transactions", TRANSACTION_KEYS),
+    "bad_timestamp": f"({_BLOCK_SECOND} <= {_LAST_SECOND_OF_YEAR_9999}) IS NOT TRUE",
+})
+RECEIPTS = Shape(RECEIPTS_SCHEMA, {
+    "missing_receipt_key": _any_lacks("reply", RECEIPT_KEYS),
+    "missing_log": "exists(reply, receipt -> exists(receipt.logs, log -> log IS NULL))",
+})
 
 
 def current(checked: DataFrame, *items: str) -> DataFrame:
@@ -67,37 +111,4 @@ def current(checked: DataFrame, *items: str) -> DataFrame:
 
 def parsed(frame: DataFrame, payload: str, schema: str) -> DataFrame:
     """Add ``reply``, parsed from a payload that is known to be valid."""
-    return _evaluated_once(frame, f"from_json({payload}, '{schema}')", "reply")
-
-
-def _lacks(item: str, keys: Sequence[str]) -> str:
-    return " OR ".join(f"{item}.`{key}` IS NULL" for key in keys)
-
-
-def _checked(replies: DataFrame, schema: str, faults: dict[str, str]) -> DataFrame:
-    # On its own, from_json ignores text after the first value and takes an object for a list of
-    # one. Inside an envelope both are errors.
-    envelope = f"""from_json(
-        '{{"values":[' || payload || '],"closed":true}}',
-        'values array<{schema}>, closed boolean, unparsed string',
-        map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
-            'allowNonNumericNumbers', 'false'))"""
-    misfits = "(envelope.closed IS NULL OR envelope.unparsed IS NOT NULL)"
-    checks = {
-        "no_payload": "payload IS NULL",
-        "incomplete_json": f"{misfits} AND try_parse_json(payload) IS NULL",
-        "wrong_shape": f"{misfits} OR array_size(envelope.values) != 1",
-        "null_result": "reply IS NULL",
-        **faults,
-    }
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in checks.items())
-    return (
-        _evaluated_once(replies, envelope, "envelope")
-        .selectExpr("*", "get(envelope.values, 0) AS reply")
-        .selectExpr(*replies.columns, "reply", f"CASE {cases} END AS reason")
-    )
-
-
-def _evaluated_once(frame: DataFrame, expression: str, name: str) -> DataFrame:
-    """Add a costly column through a generator, or Spark would copy it into every later filter."""
-    return frame.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
+    return evaluated_once(frame, f"from_json({payload}, '{schema}')", "reply")

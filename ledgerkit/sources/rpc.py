@@ -52,10 +52,13 @@ class NodePool:
 
         spread = requests.repartition(self.tasks, "subject")
         responses = spread.mapInArrow(send_all, f"{requests.schema.toDDL()}, body string")
+        # A call that the contract itself refuses is answered for good, with an empty result.
+        is_refused = "source = 'calls' AND lower(body) LIKE '%execution reverted%'"
+        result = "from_json(body, 'result string').result"
         return responses.selectExpr(
             *requests.columns,
             "now() AS fetched_at",
-            "coalesce(from_json(body, 'result string').result, body) AS payload",
+            f"coalesce({result}, if({is_refused}, '0x', body)) AS payload",
         )
 
     def _send(self, request: Mapping[str, Any], attempt: int) -> str | None:

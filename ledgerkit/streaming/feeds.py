@@ -14,6 +14,8 @@ from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.tables import StoredTable
 
 REPLAY_BATCHES = 3
+# Small row groups let several tasks share a batch that is a single file.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ def replayed(export: Export, table: str, batches: int = REPLAY_BATCHES) -> DataF
     rows, folder = export[table], export.path(table)
     if len(rows.inputFiles()) < batches:
         folder = fresh_path(export.spark, table)
-        rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(folder)
+        writer = rows.write.option("maxRecordsPerFile", -(-rows.count() // batches))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         rows = export.spark.read.schema(rows.schema).parquet(folder)
     return arriving(export.spark, folder, table, -(-len(rows.inputFiles()) // batches))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.functions.utc import PERIOD_SECONDS, date_of_epoch, truncated
+from ledgerkit.functions.utc import date_of_epoch, truncated
 from ledgerkit.jobs.extract import unfold_logs
 from ledgerkit.operators.events import IS_TOKEN_TRANSFER, LOG_KEY, TOPICS
 from ledgerkit.operators.grouping import summarize
@@ -32,7 +32,7 @@ def logs_feed(warehouse: Warehouse, name: str, receipt_replies: DataFrame) -> Fe
     logs, so that an older reply that arrives late is recognised.
     """
     bucket = f"block_number DIV {BUCKET_BLOCKS} AS bucket"
-    checked = replies.checked_receipts(receipt_replies)
+    checked = replies.RECEIPTS.checked(receipt_replies)
     table, versions = warehouse.stored(name), warehouse.stored(f"{name}_versions")
 
     def logs_in(parsed: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
         hours = {hour for hour, in batch.selectExpr("unix_seconds(hour_start)").distinct().collect()}
         if not hours:
             return
-        append_missing(seen, batch.distinct(), LOG_KEY, _in_hours(hours))
+        append_missing(seen, batch, LOG_KEY, _in_hours(hours))
         if was_open := table.properties().get(_OPEN_HOUR):
             hours.add(int(was_open))
         progress, closed = {_OPEN_HOUR: str(max(hours))}, hours - {max(hours)}

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 
+from ledgerkit.operators.dedupe import without_repeats
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.warehouse.layout import Layout
+from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import StoredTable
 
 KEY_BUCKETS = 8
+_MAX_SPANS = 64
 
 
 def in_key_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -25,17 +30,20 @@ def bucket_layout(index_columns: int) -> Layout:
 def neighbourhood(rows: DataFrame) -> str | None:
     """A condition for the dates and blocks that these rows span; ``None`` if there are no rows.
 
-    It prunes a table's partitions by date and its row groups by block number.
+    It prunes a table's partitions by date and its row groups by block number. Unless there are
+    very many dates, each has its own span, so a late hour does not drag in the days between.
     """
     days = summarize(rows, ["block_date"], "min(block_number)", "max(block_number)").collect()
     if not days:
         return None
-    dates, lowest, highest = zip(*days)
-    listed = ", ".join(f"DATE '{date}'" for date in dates)
-    return f"block_date IN ({listed}) AND block_number BETWEEN {min(lowest)} AND {max(highest)}"
+    spans = [Span(first, last) for _, first, last in days]
+    if len(spans) > _MAX_SPANS:
+        spans = [reduce(or_, spans)]
+    dates = ", ".join(f"DATE '{day.block_date}'" for day in days)
+    return f"block_date IN ({dates}) AND ({' OR '.join(span.holds() for span in spans)})"
 
 
 def append_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str], nearby: str) -> None:
-    """Append the rows, one per key, that the table lacks; ``nearby`` is their neighbourhood."""
+    """Append one row for every key that the table lacks; ``nearby`` is the rows' neighbourhood."""
     stored = table.read().where(nearby).select(*keys)
-    table.append(rows.join(stored, list(keys), "left_anti"))
+    table.append(without_repeats(rows, keys).join(stored, list(keys), "left_anti"))

@@ -27,7 +27,8 @@ def decoded_feed(warehouse: Warehouse, name: str, logs: DataFrame, event: Event)
     table = warehouse.stored(name)
 
     def decoded(rows: DataFrame) -> DataFrame:
-        return decode_event(rows, event).withColumnsRenamed({"from": "from_address", "to": "to_address"})
+        parties = {"from": "from_address", "to": "to_address"}
+        return decode_event(rows, event, drop_repeats=False).withColumnsRenamed(parties)
 
     def apply(batch: DataFrame) -> None:
         if nearby := neighbourhood(batch):
@@ -83,7 +84,7 @@ def enriched_feed(
 
     def apply(batch: DataFrame) -> None:
         if nearby := neighbourhood(batch):
-            append_missing(arrivals, batch.distinct(), [*EVENT_KEY, "tx_hash"], nearby)
+            append_missing(arrivals, batch, [*EVENT_KEY, "tx_hash"], nearby)
             append_missing(table, paired(arrivals.read().where(nearby)), EVENT_KEY, nearby)
 
     arrivals.create(both.schema, by_date())

@@ -45,14 +45,16 @@ def test_words_decode_to_exact_text(evaluate):
 
 def test_words_decode_to_near_doubles(evaluate):
     doubles = evaluate(words.uint_double("x"), list(map(word, NUMBERS)))
-    assert doubles == pytest.approx(list(map(float, NUMBERS)), rel=1e-15, abs=0)
+    assert doubles == list(map(float, NUMBERS))
+    negated = evaluate(words.int_double("x"), [word(-n) for n in NUMBERS])
+    expected = [float(signed(-n % 2**256)) for n in NUMBERS]
+    assert negated == pytest.approx(expected, rel=1e-15, abs=0)
 
 
 def test_difference_of_nearly_equal_words_keeps_its_sign(evaluate):
     pairs = [(2**208, 2**208 - 1), (2**255, 2**255 + 3), (2**256 - 1, 2**256 - 1)]
-    difference = bigint.minus(bigint.chunks("left(x, 64)"), bigint.chunks("right(x, 64)"))
-    encoded = [word(a) + word(b) for a, b in pairs]
-    assert evaluate(bigint.to_double(difference), encoded) == [1.0, -3.0, 0.0]
+    encoded = [word(a) + word(b) for a, b in [*pairs, (7, 0), (0, 7)]]
+    assert evaluate(words.difference("left(x, 64)", "right(x, 64)"), encoded) == [1, -3, 0, 7, -7]
 
 
 def test_sums_are_exact_beyond_256_bits(spark):

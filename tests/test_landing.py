@@ -73,7 +73,7 @@ def test_block_replies_are_rejected_with_a_reason(spark):
         (block_json(1, gas=None), "missing_transaction_key"),
         ({**good, "timestamp": "0x" + "f" * 15}, "bad_timestamp"),
     ]
-    assert reasons(spark, replies.checked_blocks, cases) == [reason for _, reason in cases]
+    assert reasons(spark, replies.BLOCK.checked, cases) == [reason for _, reason in cases]
     assert reasons(spark, origin.judge_blocks, [(text.replace('"', "'"), None)]) != [None]
 
 
@@ -88,11 +88,11 @@ def test_receipt_replies_are_rejected_with_a_reason(spark):
         ([good, without(good, "status")], "missing_receipt_key"),
         ([{**good, "logs": [None]}], "missing_log"),
     ]
-    assert reasons(spark, replies.checked_receipts, cases) == [reason for _, reason in cases]
+    assert reasons(spark, replies.RECEIPTS.checked, cases) == [reason for _, reason in cases]
 
 
 def test_no_cut_of_a_reply_is_valid(spark):
-    for check, payload in ((replies.checked_blocks, block_json), (replies.checked_receipts, receipts_json)):
+    for check, payload in ((replies.BLOCK.checked, block_json), (replies.RECEIPTS.checked, receipts_json)):
         text = json.dumps(payload(1))
         assert None not in reasons(spark, check, [(text[:end], None) for end in range(len(text))])
 
