@@ -48,7 +48,9 @@ def trails(logs: DataFrame, origins: DataFrame, max_hops: int = TRAIL_HOPS) -> D
     onward, reached = lookup(moves, origins, ["address"], "inner"), []
     for hop in range(1, max_hops + 1):
         arrivals = materialize(
-            summarize(onward, ["contract_address", "to_address AS address"], f"min({position}) AS arrival")
+            summarize(
+                onward, ["contract_address", "to_address AS address"], f"min({position}) AS arrival"
+            )
         )
         reached.append(arrivals.selectExpr("*", f"{hop} AS hop"))
         onward = lookup(moves, arrivals, holding, "inner").where(f"{position} > arrival")

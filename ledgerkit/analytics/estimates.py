@@ -22,7 +22,7 @@ _EXACT_DOUBLES_BELOW = 2**53
 
 
 def daily_distincts(logs: DataFrame) -> DataFrame:
-    """Per day: the exact row count, and estimates of the distinct blocks, transactions, contracts."""
+    """Per day: the exact row count, and estimates of its blocks, transactions and contracts."""
     columns = {"block": "block_number", "tx": "tx_hash", "contract": "contract_address"}
     return summarize(
         logs,
@@ -76,7 +76,8 @@ def rolling_active(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, written by different runs.
     """
-    days = summarize(sketches, ["contract_address", "block_date"], "hll_union_agg(sketch) AS sketch")
+    day = ["contract_address", "block_date"]
+    days = summarize(sketches, day, "hll_union_agg(sketch) AS sketch")
     week = "PARTITION BY contract_address ORDER BY unix_date(block_date) RANGE 6 PRECEDING"
     return days.selectExpr(
         "contract_address",

@@ -69,9 +69,10 @@ def _with_traits(transactions: DataFrame) -> DataFrame:
 
 
 def _terms() -> str:
-    terms = (f"concat_ws(':', '{'+'.join(term)}', {', '.join(f'string({t})' for t in term)})" for term in _TERMS)
+    terms = (f"'{'+'.join(term)}=' || string(struct({', '.join(term)}))" for term in _TERMS)
     return f"array({', '.join(terms)}) AS terms"
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+    return hashing.transform(rows)

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions import words
 from ledgerkit.functions.text import literal
-from ledgerkit.jobs.dex import POOL_KEY, exchange_abis, pool_coins, swaps
+from ledgerkit.jobs.dex import HAS_PRICE, POOL_KEY, exchange_abis, pool_coins, swaps
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.operators.ordered import with_previous
+from ledgerkit.session import materialize
 from ledgerkit.sources.abi import Abis
 from ledgerkit.sources.export import Export
 
 # A token's history is sorted in slices of this many blocks, so a busy token spreads over tasks.
 _SLICE_BLOCKS = 128
+CROWDED_BLOCK_LOGS = 4_096
 
 
 def most_transferred_token(logs: DataFrame) -> str | None:
@@ -29,10 +31,10 @@ def most_transferred_token(logs: DataFrame) -> str | None:
 
 
 def quotes(logs: DataFrame, calls: DataFrame, abis: Abis, quote_token: str | None) -> DataFrame:
-    """Every swap against the quote token, as the raw ``price`` of the other ``contract_address``."""
+    """Every swap against the quote token, as the raw ``price`` of the other token."""
     quote = literal(quote_token)
     pairs = pool_coins(calls, abis).where(f"(token0 = {quote}) != (token1 = {quote})")
-    priced = swaps(logs, abis, *POOL_KEY, "net0", "net1").where("net0 * net1 != 0")
+    priced = swaps(logs, abis, *POOL_KEY, "net0", "net1").where(HAS_PRICE)
     return lookup(priced, pairs, POOL_KEY, "inner").selectExpr(
         *EVENT_KEY,
         f"if(token0 = {quote}, token1, token0) AS contract_address",
@@ -40,6 +42,19 @@ def quotes(logs: DataFrame, calls: DataFrame, abis: Abis, quote_token: str | Non
     )
 
 
+def with_slices(events: DataFrame, logs: DataFrame) -> DataFrame:
+    """Add ``stretch``, which cuts the chain into pieces of at most half a million logs.
+
+    A piece is a run of blocks, unless one of them is crowded: then that run is cut block by block
+    and by log index. Crowded blocks are rare, so the scan for them skips nearly everything.
+    """
+    run = f"block_number DIV {_SLICE_BLOCKS} AS run"
+    crowded = logs.where(f"log_index >= {CROWDED_BLOCK_LOGS}").selectExpr(run, "true AS is_crowded")
+    finer = f"if(is_crowded, struct(block_number, evt_index DIV {CROWDED_BLOCK_LOGS}), NULL)"
+    marked = lookup(events.selectExpr("*", run), materialize(crowded.distinct()), ["run"])
+    return marked.selectExpr(*events.columns, f"struct(run, {finer}) AS stretch")
+
+
 def valued_transfers(
     logs: DataFrame, calls: DataFrame, abis: Abis, quote_token: str | None
 ) -> DataFrame:
@@ -53,13 +68,8 @@ def valued_transfers(
     prices = quotes(logs, calls, abis, quote_token).selectExpr(
         *EVENT_KEY, "contract_address", "struct(block_number, price) AS quote"
     )
-    timeline = with_previous(
-        transfers.unionByName(prices, allowMissingColumns=True),
-        ["contract_address"],
-        EVENT_KEY,
-        f"block_number DIV {_SLICE_BLOCKS}",
-        "quote",
-    )
+    events = with_slices(transfers.unionByName(prices, allowMissingColumns=True), logs)
+    timeline = with_previous(events, ["contract_address"], EVENT_KEY, "stretch", "quote")
     return timeline.where("amount IS NOT NULL").selectExpr(
         *EVENT_KEY,
         "contract_address",

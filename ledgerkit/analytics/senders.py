@@ -47,7 +47,7 @@ def weekly_cohorts(transactions: DataFrame) -> DataFrame:
 
 
 def sender_profiles(transactions: DataFrame) -> DataFrame:
-    """Per sender: its transactions, and on how many days, to how many targets, by how many methods."""
+    """Per sender: its transactions, and their distinct days, targets and methods."""
     return summarize(
         once(transactions, ["hash"], "from_address", "block_date", "to_address", "method_id"),
         ["from_address"],
@@ -69,7 +69,9 @@ def segmented(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     fits = []
     with cached(points.select("features")) as training:
         for seed in range(MAX_STARTS):
-            model = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(training)
+            # The block solver fails if there are fewer distinct points than segments.
+            kmeans = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+            model = kmeans.fit(training)
             fits.append((model.summary.trainingCost, seed, model))
             if fits[-1][0] <= GOOD_FIT * spread:
                 break

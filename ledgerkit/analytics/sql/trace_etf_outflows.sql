@@ -3,7 +3,8 @@ WITH RECURSIVE moves AS (
     FROM transfers
     WHERE amount > 0 AND NOT @is_zero_address(to_address)
 ), trails (contract_address, address, place, hops) AS (
-    SELECT contract_address, to_address, place, 1 FROM moves JOIN fund_wallets ON address = from_address
+    SELECT contract_address, to_address, place, 1
+    FROM moves JOIN fund_wallets ON address = from_address
     UNION
     SELECT contract_address, to_address, m.place, hops + 1
     FROM trails t JOIN moves m USING (contract_address)

@@ -47,15 +47,16 @@ def design_status(designs: DataFrame, tables: DataFrame) -> DataFrame:
     """
     named = f"if(array_size({_INPUT_NAMES}) > 0, {_INPUT_NAMES}, declared_upstream)"
     reads = designs.selectExpr("*", f"explode(array_except({named}, array('{NODE}'))) AS input")
-    mentions = (
-        reads.selectExpr(
-            "problem",
-            "stack(2, table_name, 'upstream', input, input, 'downstream', table_name)"
-            " AS (table_name, role, other)",
-        )
-    ).union(designs.selectExpr("problem", "table_name", "'declared'", "explode_outer(declared_downstream)"))
+    links = reads.selectExpr(
+        "problem",
+        "stack(2, table_name, 'upstream', input, input, 'downstream', table_name)"
+        " AS (table_name, role, other)",
+    )
+    declared = designs.selectExpr(
+        "problem", "table_name", "'declared' AS role", "explode_outer(declared_downstream) AS other"
+    )
     related = summarize(
-        mentions,
+        links.union(declared),
         ["problem", "table_name"],
         "bool_or(role = 'declared') AS designed",
         *(
@@ -96,13 +97,13 @@ def run_order(tables: DataFrame) -> DataFrame:
     # An unlisted table can never be built, just like one that waits for itself.
     unlisted = edges.join(nodes, edges.source == nodes.node, "left_anti").select("source", "source")
     depths = longest_depths(nodes, edges.union(unlisted)).join(nodes, "node")
-    return depths.selectExpr("node AS table_name", "depth AS stage", "depth IS NOT NULL AS runnable")
+    return depths.selectExpr("node AS table_name", "depth AS stage", "isnotnull(depth) AS runnable")
 
 
 def catalog_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lineage table, with roots and leaves marked, and return it."""
     lineage = neighbours(Export(spark, data_dir)["warehouse_tables"])
-    return Warehouse.scratch(spark).stored(LINEAGE_TABLE).overwrite(lineage)
+    return Warehouse.scratch(spark).stored(LINEAGE_TABLE).overwrite(lineage).read()
 
 
 def design_lineage_status(spark: SparkSession, data_dir: str) -> DataFrame:

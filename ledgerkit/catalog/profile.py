@@ -50,14 +50,14 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all stored tables, write the profiles as a catalog table and return it."""
     export = Export(spark, data_dir)
     profiles = table_profiles(_stored_frames(export), export["warehouse_tables"])
-    return Warehouse.scratch(spark).stored(TABLE_PROFILES).overwrite(profiles)
+    return Warehouse.scratch(spark).stored(TABLE_PROFILES).overwrite(profiles).read()
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all stored columns, write the profiles as a catalog table and return it."""
     export = Export(spark, data_dir)
     profiles = column_profiles(_stored_frames(export), export["warehouse_tables"])
-    return Warehouse.scratch(spark).stored(COLUMN_PROFILES).overwrite(profiles)
+    return Warehouse.scratch(spark).stored(COLUMN_PROFILES).overwrite(profiles).read()
 
 
 def _stored_frames(export: Export) -> dict[str, DataFrame]:

@@ -23,6 +23,7 @@ IMPORTANT_PROPERTIES = {
     "isLock": "is_lock",
 }
 _PROPERTIES = {**IMPORTANT_PROPERTIES, "listInputTables": "list_input_tables"}
+_NUMBER_PROPERTIES = ("fromBlock", "toBlock", "fromEpochSecond", "toEpochSecond", "isLock")
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
@@ -32,7 +33,7 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
         if not isinstance(table := warehouse.table(name), StoredTable):
             continue
         given = table.properties()
-        *ends, lock = (int(given[key]) if key in given else None for key in list(IMPORTANT_PROPERTIES)[1:])
+        *ends, lock = (int(given[key]) if key in given else None for key in _NUMBER_PROPERTIES)
         rows.append((
             name,
             given.get("frequentType"),
@@ -75,7 +76,9 @@ def property_report(tables: DataFrame) -> DataFrame:
         "'table' AS origin",
         f"stack({len(_PROPERTIES)}, {items}) AS (property, value, important)",
     )
-    of_headers = header_settings(tables).selectExpr("table_name", "'header'", "property", "value", "false")
+    of_headers = header_settings(tables).selectExpr(
+        "table_name", "'header' AS origin", "property", "value", "false AS important"
+    )
     return of_tables.where("value IS NOT NULL").union(of_headers)
 
 

@@ -1,7 +1,8 @@
 WITH inputs AS (
     SELECT DISTINCT * FROM (
         SELECT problem, table_name, unnest(if(
-            len(@names(list_input_tables)) = 0, declared_upstream, @names(list_input_tables))) AS input
+            len(@names(list_input_tables)) = 0, declared_upstream, @names(list_input_tables)))
+                AS input
         FROM table_designs
     ) WHERE input != 'node'
 ), named AS (

@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
 ), walks (node, depth) AS (
     (SELECT table_name, 0::BIGINT FROM warehouse_tables
     UNION
-    SELECT upstream, (FROM bound) FROM edges ANTI JOIN warehouse_tables t ON t.table_name = upstream)
+    SELECT upstream, (FROM bound)
+    FROM edges ANTI JOIN warehouse_tables t ON t.table_name = upstream)
     UNION
     SELECT table_name, least(depth + 1, (FROM bound)) FROM walks JOIN edges ON upstream = node
 )

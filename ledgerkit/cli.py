@@ -68,7 +68,7 @@ def fetch_blocks(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def fetch_calls(warehouse: Warehouse, args: Namespace) -> None:
-    """Make the view calls that a query lists (contract_address, abi, call_text), and record them."""
+    """Make and record the view calls (contract_address, abi, call_text) that a query lists."""
     inputs = _mount_contract_inputs(warehouse, args)
     wanted = query(warehouse, args.query).distinct()
     fetched = _fetch(nodes.call_requests(wanted, warehouse.table(ABI_FILES).read()), args)

@@ -29,11 +29,13 @@ def expand(statement: str) -> str:
     relations: dict[str, str] = {}
     _gather(statement, relations)
     if relations:
-        defined = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in relations.items())
+        defined = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in relations.items())
         statement = f"WITH {defined}\nFROM (\n{statement})"
     macros = dict(_MACRO_DEFINITION.findall((_SHARED / "macros.sql").read_text(encoding="utf-8")))
     while _MACRO_USE.search(statement):
-        statement = _MACRO_USE.sub(lambda use: f"({macros[use[1]].replace('$1', use[2])})", statement)
+        statement = _MACRO_USE.sub(
+            lambda use: f"({macros[use[1]].replace('$1', use[2])})", statement
+        )
     return statement
 
 

@@ -71,12 +71,14 @@ def wide_text(number: Sequence[str], may_be_negative: bool = True) -> str:
         for limb in range(_LIMB_COUNT)
     )
     zero = "cast(0 AS decimal(38, 0))"
-    products = "zip_with(chunk, piece, (a, b) -> nullif(a, 0) * cast(nullif(b, 0) AS decimal(15, 0)))"
+    products = "zip_with(chunk, piece, (a, b) -> if(a = 0 OR b = 0, NULL, a * cast(b AS dec(15))))"
     limb = f"aggregate({products}, {zero}, (so_far, term) -> coalesce(so_far + term, so_far))"
-    limbs = let("chunk", f"array({', '.join(number)})", f"transform(array({pieces}), piece -> {limb})")
+    every_limb = f"transform(array({pieces}), piece -> {limb})"
+    limbs = let("chunk", f"array({', '.join(number)})", every_limb)
     if not may_be_negative:
         return _carried(limbs, "+")
-    return let("limbs", limbs, f"coalesce({_carried('limbs', '+')}, '-' || {_carried('limbs', '-')})")
+    positive, negative = _carried("limbs", "+"), _carried("limbs", "-")
+    return let("limbs", limbs, f"coalesce({positive}, '-' || {negative})")
 
 
 def _carried(limbs: str, sign: str) -> str:

@@ -58,7 +58,7 @@ def uint_text(word: str) -> str:
         f"CASE WHEN startswith({word}, '{ZERO_WORD[:48]}') "
         f"THEN conv(substring({word}, 49), 16, 10) "
         f"WHEN startswith({word}, '{ZERO_WORD[:34]}') THEN string({_low_120_bits(word)}) "
-        f"WHEN {word} IS NOT NULL THEN {bigint.wide_text(bigint.chunks(word), may_be_negative=False)} END"
+        f"WHEN {word} IS NOT NULL THEN {_wide_text(word, signed=False)} END"
     )
 
 
@@ -68,7 +68,7 @@ def int_text(word: str) -> str:
     return (
         f"CASE WHEN startswith({word}, '{ZERO_WORD[:34]}') THEN string({low}) "
         f"WHEN startswith({word}, '{MAX_WORD[:34]}') THEN string({low} - {2**120}BD) "
-        f"WHEN {word} IS NOT NULL THEN {bigint.wide_text(bigint.chunks(word, signed=True))} END"
+        f"WHEN {word} IS NOT NULL THEN {_wide_text(word, signed=True)} END"
     )
 
 
@@ -168,6 +168,10 @@ def _low_120_bits(word: str) -> str:
     return f"({high} * {2**60}BD + {low})"
 
 
+def _wide_text(word: str, signed: bool) -> str:
+    return let("wide", word, bigint.wide_text(bigint.chunks("wide", signed), signed))
+
+
 def _fixed_bytes(word: str, size: str) -> str:
     return f"concat('0x', substring({word}, 1, 2 * {size}))"
 

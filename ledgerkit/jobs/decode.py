@@ -157,7 +157,7 @@ def decode_erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_name_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode name registrations, which carry text, bytes and a flag, and return the stored table."""
+    """Decode name registrations, which carry text, bytes and a flag, and return their table."""
     return _run(Export(spark, data_dir), event_job(CHAIN, "name_book_evt_nameclaimed"))
 
 

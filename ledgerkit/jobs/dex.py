@@ -38,6 +38,7 @@ from ledgerkit.warehouse.layout import Layout, by_date
 
 POOL_KEY = ("pool_address", "abi")
 COINS = (0, 1)
+HAS_PRICE = "net0 != 0 AND net1 != 0"
 
 
 def exchange_abis(abi_files: DataFrame) -> Abis:
@@ -80,8 +81,10 @@ def pool_coins(calls: DataFrame, abis: Abis) -> DataFrame:
     return reduce(DataFrame.union, per_abi)
 
 
-def describe_pools(pools: DataFrame, calls: DataFrame, registry: DataFrame, abis: Abis) -> DataFrame:
-    """Add both coins to pools, with symbol and decimals from the registry or else from the token."""
+def describe_pools(
+    pools: DataFrame, calls: DataFrame, registry: DataFrame, abis: Abis
+) -> DataFrame:
+    """Add both coins to pools, with symbol and decimals from the registry or else by call."""
     legs = lookup(pools, pool_coins(calls, abis), POOL_KEY).selectExpr(
         *pools.columns, "posexplode(array(token0, token1)) AS (coin, contract_address)"
     )
@@ -134,7 +137,7 @@ def trades(
 
 def hourly_candles(logs: DataFrame, abis: Abis) -> DataFrame:
     """Open, high, low, close and volume per pool and hour, as coin 1 per coin 0 in raw units."""
-    priced = swaps(logs, abis, "pool_address", "block_time", "net0", "net1").where("net0 * net1 != 0")
+    priced = swaps(logs, abis, "pool_address", "block_time", "net0", "net1").where(HAS_PRICE)
     price, place = "abs(net1 / net0)", f"struct({', '.join(EVENT_KEY)})"
     return summarize(
         priced,

@@ -26,7 +26,8 @@ def daily_flows(stored: DataFrame, wallets: DataFrame) -> DataFrame:
         "value",
         "stack(2, lower(to_address), true, lower(from_address), false) AS (address, receives)",
     )
-    flows = lookup(sides, wallets, ["address"], "inner").where("if(receives, track_inflow, track_outflow)")
+    is_tracked = "if(receives, track_inflow, track_outflow)"
+    flows = lookup(sides, wallets, ["address"], "inner").where(is_tracked)
     days = summarize(
         flows,
         ["etf_ticker", "contract_address", "block_date"],
@@ -36,7 +37,9 @@ def daily_flows(stored: DataFrame, wallets: DataFrame) -> DataFrame:
     )
     so_far = "PARTITION BY etf_ticker, contract_address ORDER BY block_date"
     return days.selectExpr(
-        "*", "inflow - outflow AS net_flow", f"sum(inflow - outflow) OVER ({so_far}) AS running_net_flow"
+        "*",
+        "inflow - outflow AS net_flow",
+        f"sum(inflow - outflow) OVER ({so_far}) AS running_net_flow",
     )
 
 

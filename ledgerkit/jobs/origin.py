@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.utc import utc_date
+from ledgerkit.operators.dedupe import once
 from ledgerkit.plans.runner import Job, Step, with_load_time
 from ledgerkit.sources import replies
 from ledgerkit.sources.export import BLOCK_REPLIES, CHAIN, RECEIPT_REPLIES, Export, build_table
@@ -20,8 +21,8 @@ def origin_tables(chain: str) -> tuple[str, str]:
     return f"{chain}_origin.transaction_blocks", f"{chain}_origin.blocks_receipt"
 
 
-def judge_blocks(block_replies: DataFrame) -> DataFrame:
-    """Every block reply with the ``reason`` to reject it, or else its time and transaction count."""
+def vet_blocks(block_replies: DataFrame) -> DataFrame:
+    """Every block reply with the ``reason`` to reject it, or its time and transaction count."""
     return replies.BLOCK.checked(block_replies).selectExpr(
         "* EXCEPT (reply)",
         f"if(reason IS NULL, {replies.BLOCK_TIME}, NULL) AS block_time",
@@ -29,7 +30,7 @@ def judge_blocks(block_replies: DataFrame) -> DataFrame:
     )
 
 
-def judge_receipts(receipt_replies: DataFrame) -> DataFrame:
+def vet_receipts(receipt_replies: DataFrame) -> DataFrame:
     """Every receipts reply with the ``reason`` to reject it, or else its receipt and log counts."""
     return replies.RECEIPTS.checked(receipt_replies).selectExpr(
         "* EXCEPT (reply)",
@@ -38,9 +39,9 @@ def judge_receipts(receipt_replies: DataFrame) -> DataFrame:
     )
 
 
-def raw_blocks(judged: DataFrame) -> DataFrame:
+def raw_blocks(vetted: DataFrame) -> DataFrame:
     """One row per block, with its current reply unchanged in ``transactions``."""
-    return replies.current(judged, "block_time", "payload", "number_tx").selectExpr(
+    return replies.current(vetted, "block_time", "payload", "number_tx").selectExpr(
         f"{utc_date('block_time')} AS block_date",
         "block_number",
         "block_time",
@@ -49,10 +50,10 @@ def raw_blocks(judged: DataFrame) -> DataFrame:
     )
 
 
-def raw_receipts(judged: DataFrame, blocks: DataFrame) -> DataFrame:
+def raw_receipts(vetted: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per landed block with receipts; these carry no time, so they take the block's."""
     timed = blocks.select("block_date", "block_number", "block_time")
-    current = replies.current(judged, "payload AS block_receipt", "number_tx", "number_logs")
+    current = replies.current(vetted, "payload AS block_receipt", "number_tx", "number_logs")
     return current.join(timed, "block_number").select(
         *timed.columns, "block_receipt", "number_tx", "number_logs"
     )
@@ -60,8 +61,8 @@ def raw_receipts(judged: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def raw_blocks_job(chain: str) -> Job:
     def build(step: Step) -> DataFrame:
-        judged = _set_invalid_aside(step, judge_blocks(step.read(BLOCK_REPLIES)))
-        return with_load_time(raw_blocks(judged))
+        vetted = _set_invalid_aside(step, vet_blocks(step.read(BLOCK_REPLIES)))
+        return with_load_time(raw_blocks(vetted))
 
     return Job(origin_tables(chain)[0], (BLOCK_REPLIES,), build, by_date())
 
@@ -70,22 +71,22 @@ def raw_receipts_job(chain: str) -> Job:
     blocks, receipts = origin_tables(chain)
 
     def build(step: Step) -> DataFrame:
-        judged = _set_invalid_aside(step, judge_receipts(step.read(RECEIPT_REPLIES)))
-        return with_load_time(raw_receipts(judged, step.read(blocks)))
+        vetted = _set_invalid_aside(step, vet_receipts(step.read(RECEIPT_REPLIES)))
+        return with_load_time(raw_receipts(vetted, step.read(blocks)))
 
     return Job(receipts, (RECEIPT_REPLIES, blocks), build, by_date())
 
 
 def with_origin_views(export: Export, receipts_too: bool = True) -> Warehouse:
     """A scratch warehouse whose origin tables are computed from the replies as they are read."""
-    warehouse = export.in_full(BLOCK_REPLIES, RECEIPT_REPLIES)
+    warehouse = export.with_all_replies()
     span = warehouse.table(BLOCK_REPLIES).progress().span
     blocks_name, receipts_name = origin_tables(CHAIN)
-    blocks = raw_blocks(judge_blocks(warehouse.table(BLOCK_REPLIES).read()))
+    blocks = raw_blocks(vet_blocks(warehouse.table(BLOCK_REPLIES).read()))
     warehouse.mount(blocks_name, blocks, span)
     if receipts_too:
-        judged = judge_receipts(warehouse.table(RECEIPT_REPLIES).read())
-        warehouse.mount(receipts_name, raw_receipts(judged, blocks), span)
+        vetted = vet_receipts(warehouse.table(RECEIPT_REPLIES).read())
+        warehouse.mount(receipts_name, raw_receipts(vetted, blocks), span)
     return warehouse
 
 
@@ -101,14 +102,14 @@ def land_blocks_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_table(warehouse, raw_receipts_job(CHAIN)).drop("updated_time")
 
 
-def _set_invalid_aside(step: Step, judged: DataFrame) -> DataFrame:
+def _set_invalid_aside(step: Step, vetted: DataFrame) -> DataFrame:
     """Store the step's invalid replies, replacing those of an earlier try, and pass all on."""
-    judged = step.keep(judged)
-    invalid = judged.where("reason IS NOT NULL")
-    rows = with_load_time(invalid.select("block_number", "fetched_at", "reason", "payload").distinct())
+    vetted = step.keep(vetted)
+    invalid = vetted.where("reason IS NOT NULL")
+    rows = with_load_time(once(invalid, ["block_number", "fetched_at"], "reason", "payload"))
     table = step.warehouse.stored(step.job.output + REJECTED_SUFFIX)
     if table.exists():
         delete_rows(table, step.span.holds())
     table.create(rows.schema, Layout(index_columns=1))
     table.append(rows)
-    return judged
+    return vetted

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT DATE '1970-01-01' + unnest(range(
-        (max(from_epoch_second) + 86399) // 86400, min(to_epoch_second) // 86400))::INT AS block_date
+        (max(from_epoch_second) + 86399) // 86400, min(to_epoch_second) // 86400))::INT
+            AS block_date
     FROM block_covers
     WHERE table_name IN ('alpha.blocks', 'alpha.logs')
     HAVING count(from_epoch_second) = 2

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT DATE '1970-01-01' + unnest(range(
-        (max(from_epoch_second) + 86399) // 86400, min(to_epoch_second) // 86400))::INT AS block_date
+        (max(from_epoch_second) + 86399) // 86400, min(to_epoch_second) // 86400))::INT
+            AS block_date
     FROM block_covers
     WHERE table_name IN ('alpha.blocks', 'alpha.transactions')
     HAVING count(from_epoch_second) = 2
@@ -10,7 +11,8 @@ WITH days AS (
     WHERE table_name = 'alpha.blocks'
     GROUP BY ALL
 ), sent AS (
-    SELECT * FROM distinct_transactions JOIN block_ranges ON block_number BETWEEN from_block AND to_block
+    SELECT * FROM distinct_transactions
+    JOIN block_ranges ON block_number BETWEEN from_block AND to_block
     WHERE table_name = 'alpha.transactions'
 )
 SELECT block_date, coalesce(blocks, 0) AS block_count, coalesce(logs, 0) AS log_count,

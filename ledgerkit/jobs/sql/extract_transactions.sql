@@ -16,4 +16,5 @@ SELECT block_date, t.block_number, block_time, tx ->> 'hash' AS hash,
     regexp_replace(lpad(@quantity(tx ->> 'value')::VARCHAR, 38, '0'), '(.{18})$', '.\1')
         ::DECIMAL(38, 18) AS value
 FROM replied_transactions t
-JOIN receipts r ON r.block_number = t.block_number AND (receipt ->> 'transactionHash') = (tx ->> 'hash')
+JOIN receipts r ON r.block_number = t.block_number
+    AND (receipt ->> 'transactionHash') = (tx ->> 'hash')

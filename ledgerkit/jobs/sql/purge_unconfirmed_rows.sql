@@ -3,6 +3,7 @@ SELECT block_date, count(kept) AS kept_rows, count(*) - count(kept) AS deleted_r
 FROM (
     SELECT block_date, if(table_name IS NULL, NULL, block_number) AS kept
     FROM token_transfers LEFT JOIN block_ranges
-        ON table_name = 'alpha_token.erc20_transfer' AND block_number BETWEEN from_block AND to_block
+        ON table_name = 'alpha_token.erc20_transfer'
+            AND block_number BETWEEN from_block AND to_block
 )
 GROUP BY block_date

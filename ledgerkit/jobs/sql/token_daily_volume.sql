@@ -8,6 +8,7 @@ WITH days AS (
 )
 SELECT *, (
     SELECT sum(volume) FROM days week
-    WHERE week.contract_address = d.contract_address AND d.block_date - week.block_date BETWEEN 0 AND 6
+    WHERE week.contract_address = d.contract_address
+        AND d.block_date - week.block_date BETWEEN 0 AND 6
 ) AS volume_7d
 FROM days d

@@ -20,7 +20,7 @@ _LAYOUT = Layout(index_columns=1, max_files=200)
 
 
 def daily_totals(days: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Blocks, logs, transactions, senders, gas and coins moved on each ``block_date`` of ``days``."""
+    """Blocks, logs, transactions, senders, gas and coins on each ``block_date`` of ``days``."""
     mined = summarize(
         once(blocks, ["block_number"], "block_date", "number_logs"),
         ["block_date"],
@@ -39,20 +39,21 @@ def daily_totals(days: DataFrame, blocks: DataFrame, transactions: DataFrame) ->
     return _on_every_day(days, mined, sent)
 
 
-def daily_contracts(days: DataFrame, logs: DataFrame, history: DataFrame) -> DataFrame:
+def daily_contracts(days: DataFrame, logs: DataFrame, known: DataFrame) -> DataFrame:
     """Transfers, active tokens and first-seen tokens on each ``block_date`` of ``days``.
 
-    ``history`` holds the logs before these days; only its set of tokens is used.
+    ``known`` has the ``contract_address`` of every token that moved before these days.
     """
     activity = summarize(
         once(transfer_logs(logs), EVENT_KEY, "contract_address", "block_date"),
         ["contract_address", "block_date"],
         "count(*) AS transfers",
     )
-    known = transfer_logs(history).select("contract_address").distinct()
     # A known token gets a row without a date, which sorts before all its days.
-    is_first = "row_number() OVER (PARTITION BY contract_address ORDER BY block_date) = 1"
-    marked = activity.unionByName(known, allowMissingColumns=True).selectExpr("*", f"{is_first} AS is_new")
+    undated = known.select("contract_address").distinct()
+    marked = activity.unionByName(undated, allowMissingColumns=True).selectExpr(
+        "*", "row_number() OVER (PARTITION BY contract_address ORDER BY block_date) = 1 AS is_new"
+    )
     counts = summarize(
         marked,
         ["block_date"],
@@ -137,14 +138,38 @@ def daily_summary_job(chain: str) -> Job:
     return Job(f"{chain}.daily_summary", upstreams, build, _LAYOUT, "day")
 
 
+def debuts_job(chain: str) -> Job:
+    """The block in which each token first moved. A backfill adds a row when it finds an earlier."""
+
+    def build(step: Step) -> DataFrame:
+        firsts = summarize(
+            transfer_logs(step.read(f"{chain}.logs")),
+            ["contract_address"],
+            "min(block_number) AS block_number",
+            "min(block_date) AS block_date",
+        )
+        if (stored := step.existing()) is None:
+            return firsts
+        same_token = stored.contract_address == firsts.contract_address
+        return firsts.join(stored, same_token & (stored.block_number < firsts.block_number), "anti")
+
+    return Job(f"{chain}_token.debuts", (f"{chain}.logs",), build, _LAYOUT)
+
+
 def active_contracts_job(chain: str) -> Job:
-    logs = f"{chain}.logs"
+    """Run it after :func:`debuts_job`, or it must reread all earlier logs to tell what is new."""
+    logs, debuts = f"{chain}.logs", f"{chain}_token.debuts"
 
     def build(step: Step) -> DataFrame:
-        history = step.read(logs, Span(0, step.span.first - 1))
-        return daily_contracts(_days(step), step.read(logs), history)
+        earlier, table = Span(0, step.span.first - 1), step.warehouse.table
+        if table(debuts).exists() and table(debuts).progress() == table(logs).progress():
+            known = step.read(debuts, earlier)
+        else:
+            known = transfer_logs(step.read(logs, earlier))
+        return daily_contracts(_days(step), step.read(logs), known)
 
-    return Job(f"{chain}.daily_active_contracts", (f"{chain}.blocks", logs), build, _LAYOUT, "day")
+    upstreams = f"{chain}.blocks", logs
+    return Job(f"{chain}.daily_active_contracts", upstreams, build, _LAYOUT, "day", after=(debuts,))
 
 
 def hourly_gas_job(chain: str) -> Job:
@@ -156,8 +181,8 @@ def hourly_gas_job(chain: str) -> Job:
 
 def minute_activity_job(chain: str) -> Job:
     def build(step: Step) -> DataFrame:
-        with_lead_in = Span(step.span.first - TRAILING_MINUTES + 1, step.span.last)
-        return minute_activity(step.periods(), step.read(f"{chain}.blocks", with_lead_in))
+        blocks = step.read(f"{chain}.blocks", step.with_lead_in(TRAILING_MINUTES - 1))
+        return minute_activity(step.periods(), blocks)
 
     return Job(f"{chain}.minute_activity", (f"{chain}.blocks",), build, _LAYOUT, "minute")
 
@@ -169,7 +194,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily table of active and first-seen tokens for all complete days, and return it."""
+    """Build the table of active and first-seen tokens for all complete days, and return it."""
     warehouse = Export(spark, data_dir).as_committed(BLOCKS, LOGS)
     return build_table(warehouse, active_contracts_job(CHAIN))
 

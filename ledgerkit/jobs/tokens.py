@@ -44,7 +44,8 @@ def unnamed_contracts(transfers: DataFrame, registry: DataFrame | None) -> DataF
     if registry is None:
         registry = local_frame(transfers.sparkSession, [], SCHEMAS["token_registry"])
     contracts = transfers.select("contract_address").distinct()
-    return contracts.join(current_tokens(registry), "contract_address", "left").where("name IS NULL")
+    registered = contracts.join(current_tokens(registry), "contract_address", "left")
+    return registered.where("name IS NULL")
 
 
 def new_token_rows(unnamed: DataFrame, calls: DataFrame, abis: Abis) -> DataFrame:

@@ -14,7 +14,15 @@ from ledgerkit.operators.events import EVENT_COLUMNS, EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.export import CHAIN, LOGS, TOKENS, TRANSACTIONS, TRANSFERS, Export, build_table
+from ledgerkit.sources.export import (
+    CHAIN,
+    LOGS,
+    TOKENS,
+    TRANSACTIONS,
+    TRANSFERS,
+    Export,
+    build_table,
+)
 from ledgerkit.warehouse.layout import Layout, by_date
 
 TX_KEY = ("block_number", "tx_hash")
@@ -68,15 +76,15 @@ def enrich(events: DataFrame, tx_fields: DataFrame, registry: DataFrame) -> Data
         "decimals",
         "tx_hash",
         "evt_index",
-        "`from` AS from_address",
-        "`to` AS to_address",
+        "lower(`from`) AS from_address",
+        "lower(`to`) AS to_address",
         f"{whole_tokens('value', 'decimals')} AS value",
         *TX_FIELDS,
     )
 
 
 def recomputed(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Stored transfers made right: once each, correctly dated, and with fresh transaction fields."""
+    """Stored transfers made right: once each, correctly dated, with fresh transaction fields."""
     current = current_transfers(stored).drop("block_date", *TX_FIELDS)
     sent = lookup(current, transaction_fields(transactions), TX_KEY, "inner")
     return sent.selectExpr("*", f"{utc_date('block_time')} AS block_date").select(stored.columns)
@@ -136,10 +144,9 @@ def daily_volume_job(chain: str) -> Job:
     transfers = f"{chain}_token.erc20_transfer"
 
     def build(step: Step) -> DataFrame:
-        return daily_volume(step.read(transfers))
+        return step.own(daily_volume(step.read(transfers, step.with_lead_in(6))))
 
-    layout = Layout(index_columns=2)
-    return Job(f"{chain}_token.daily_volume", (transfers,), build, layout, overwrite=True)
+    return Job(f"{chain}_token.daily_volume", (transfers,), build, Layout(index_columns=2), "day")
 
 
 def enrich_erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +159,6 @@ def enrich_erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of daily and trailing weekly volume per token, and return it."""
-    return build_table(Export(spark, data_dir).in_full(TRANSFERS), daily_volume_job(CHAIN))
+    """Build the table of daily and trailing weekly volume per token, unfinished days included."""
+    warehouse = Export(spark, data_dir).in_full(TRANSFERS)
+    return build_table(warehouse, daily_volume_job(CHAIN).as_snapshot())

@@ -60,7 +60,7 @@ def foreign_rows(copy: DataFrame, source: DataFrame) -> DataFrame:
     The source is first narrowed by row hashes, so its wide rows are not shuffled.
     """
     rows, originals = (
-        frame.selectExpr("xxhash64(*) AS digest", "struct(*) AS content") for frame in (copy, source)
+        side.selectExpr("xxhash64(*) AS digest", "struct(*) AS content") for side in (copy, source)
     )
     candidates = originals.join(rows.select("digest"), "digest", "left_semi").distinct()
     return rows.join(candidates, ["digest", "content"], "left_anti").select("content.*")

@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame, residual_limit: int = RESIDUAL_LINK_L
     for merge in reversed(merges):
         roots = _follow(merge, "leader", roots)
     roots = materialize(roots)
-    components = summarize(roots, ["leader"], "min(node) AS component", "count(*) AS component_size")
+    components = summarize(
+        roots, ["leader"], "min(node) AS component", "count(*) AS component_size"
+    )
     return lookup(roots, components, ["leader"]).drop("leader")
 
 

@@ -28,7 +28,10 @@ def with_previous(
     last_value = F.last(value, ignorenulls=True)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     seeds = closing.withColumns(
-        {value: last_value.over(earlier.partitionBy(*keys).orderBy("slice")), "is_seed": F.lit(True)}
+        {
+            value: last_value.over(earlier.partitionBy(*keys).orderBy("slice")),
+            "is_seed": F.lit(True),
+        }
     )
     within_slice = earlier.partitionBy(*keys, "slice").orderBy(F.desc("is_seed"), *order)
     return (

@@ -15,7 +15,8 @@ from ledgerkit.sources.export import CHAIN, Export
 # A run of five iterations, each of about a day of hourly windows.
 PLANNED_RUN = Settings(CHAIN, window_blocks=300, windows_per_iteration=24, max_iterations=5)
 
-_TOUCHES = "(from_block IS NULL OR from_block <= available_to + 1 AND to_block >= available_from - 1)"
+_TOUCHES = """(
+    from_block IS NULL OR (from_block <= available_to + 1 AND to_block >= available_from - 1))"""
 
 
 def committed_blocks(tables: DataFrame) -> DataFrame:
@@ -46,13 +47,13 @@ def backlog(tables: DataFrame) -> DataFrame:
     ``blocked`` means that the upstreams offer nothing, and ``gap`` that what they offer would
     leave a hole in the table's range. Otherwise it is ``pending`` or ``current``.
     """
-    done = """if(from_block IS NULL, 0,
+    lacking = """available_to - available_from + 1 - if(from_block IS NULL, 0,
         least(to_block, available_to) - greatest(from_block, available_from) + 1)"""
     return available_ranges(tables).selectExpr(
         "table_name",
         "available_from",
         "available_to",
-        f"coalesce(if({_TOUCHES}, available_to - available_from + 1 - {done}, 0), 0) AS pending_blocks",
+        f"coalesce(if({_TOUCHES}, {lacking}, 0), 0) AS pending_blocks",
         f"""CASE WHEN available_from IS NULL THEN 'blocked' WHEN NOT {_TOUCHES} THEN 'gap'
             WHEN pending_blocks > 0 THEN 'pending' ELSE 'current' END AS status""",
     )

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from importlib import resources
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.analytics import estimates
 from ledgerkit.jobs import decode, dex, extract, funds, origin, summaries, tokens, transfers
 from ledgerkit.plans.runner import Job, run_job
 from ledgerkit.plans.settings import Settings
-from ledgerkit.sources.export import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS, Export
+from ledgerkit.plans.sql_job import JOB_FILES
+from ledgerkit.sources.export import ABI_FILES, VIEW_CALLS, Export
+from ledgerkit.warehouse.progress import BLOCK
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 
@@ -33,6 +36,7 @@ def derived_jobs(chain: str) -> list[Job]:
     """The optional jobs that build on the core tables."""
     return [
         summaries.daily_summary_job(chain),
+        summaries.debuts_job(chain),
         summaries.active_contracts_job(chain),
         summaries.hourly_gas_job(chain),
         summaries.minute_activity_job(chain),
@@ -61,15 +65,31 @@ def job_for(chain: str, table: str) -> Job:
 def load_chain(
     warehouse: Warehouse, settings: Settings, jobs: Sequence[Job] | None = None
 ) -> list[StoredTable]:
-    """Run a chain's core jobs, or others, in order. After a stop, run it again to resume."""
-    return [run_job(warehouse, job, settings) for job in jobs or core_jobs(settings.chain)]
+    """Run a chain's core jobs, or others. After a stop, run it again to resume.
+
+    A job waits for those listed before it whose tables it needs; the others run side by side.
+    """
+    jobs = jobs or core_jobs(settings.chain)
+    runs: dict[str, Future[StoredTable]] = {}
+
+    def run_after(earlier: list[Future[StoredTable]], job: Job) -> StoredTable:
+        for run in earlier:
+            run.result()
+        return run_job(warehouse, job, settings)
+
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        for job in jobs:
+            clock = () if job.grain == BLOCK else (settings.clock,)
+            needed = {job.output, *job.upstreams, *job.after, *clock}
+            earlier = [run for name, run in runs.items() if name in needed]
+            in_this_session = inheritable_thread_target(warehouse.spark)(run_after)
+            runs[job.output] = threads.submit(in_this_session, earlier, job)
+    return [run.result() for run in runs.values()]
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all core tables from the node's replies and a registry, and return the transfers."""
-    with resources.as_file(resources.files(__package__) / "alpha.properties") as path:
-        settings = Settings.from_file(path)
-    export = Export(spark, data_dir)
-    warehouse = export.in_full(BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS, ABI_FILES)
+    export, settings = Export(spark, data_dir), Settings.from_file(JOB_FILES / "alpha.properties")
+    warehouse = export.mount(export.with_all_replies(), VIEW_CALLS, ABI_FILES)
     tokens.store_registry(warehouse, export)
     return load_chain(warehouse, settings)[-1].read().drop("updated_time")

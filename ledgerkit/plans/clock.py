@@ -28,7 +28,9 @@ def date_bounds(blocks: DataFrame, span: Span) -> tuple[date, date]:
     return earliest or date_of_epoch(0), latest or date.max
 
 
-def seconds_covered(blocks: DataFrame, spans: Sequence[Span]) -> list[tuple[int | None, int | None]]:
+def seconds_covered(
+    blocks: DataFrame, spans: Sequence[Span]
+) -> list[tuple[int | None, int | None]]:
     """For each span, the epoch seconds of the earliest and the latest known block inside it."""
     times = [f"unix_seconds(if({span.holds()}, block_time, NULL))" for span in spans]
     covers = blocks.selectExpr(*(f"array(min({time}), max({time}))" for time in times)).first()
@@ -57,19 +59,22 @@ def range_condition(rows: DataFrame, progress: Progress) -> str | None:
     if time := first_of.get("timestamp"):
         parts += [f"{time} >= timestamp_seconds({start})", f"{time} < timestamp_seconds({end})"]
     if day := first_of.get("date"):
-        parts += [f"{day} >= DATE '{date_of_epoch(start)}'", f"{day} <= DATE '{date_of_epoch(end - 1)}'"]
+        first, last = date_of_epoch(start), date_of_epoch(end - 1)
+        parts += [f"{day} >= DATE '{first}'", f"{day} <= DATE '{last}'"]
     return f"({' AND '.join(parts)})" if parts else None
 
 
+def in_range(rows: DataFrame, progress: Progress) -> DataFrame:
+    """The rows that lie in a range; all of them if they cannot be placed in one."""
+    return rows.where(range_condition(rows, progress) or "true")
+
+
 def confirmed(table: Table, blocks: DataFrame | None = None) -> DataFrame:
     """The rows in a table's committed range, hiding whatever a running or failed job has added.
 
     With the chain's ``blocks``, date partitions outside the range are not even listed.
     """
-    progress = table.progress()
-    rows = table.read()
-    if (condition := range_condition(rows, progress)) is None:
-        return rows
-    if progress.grain == BLOCK and blocks is not None:
+    rows, progress = table.read(), table.progress()
+    if blocks is not None and progress.grain == BLOCK and "block_number" in rows.columns:
         return in_blocks(rows, progress.span, date_bounds(blocks, progress.span))
-    return rows.where(condition)
+    return in_range(rows, progress)

@@ -56,7 +56,7 @@ def hourly_block_ranges(blocks: DataFrame) -> DataFrame:
 
 
 def periods_due(tables: DataFrame, blocks: DataFrame, chain: str) -> DataFrame:
-    """The periods that a chain's time tables lack although all their upstreams cover them wholly."""
+    """The periods that a chain's time tables lack although all their upstreams cover them."""
     lengths = ", ".join(f"'{grain}', {seconds}" for grain, seconds in PERIOD_SECONDS.items())
     timed = tables.selectExpr("*", f"map({lengths})[frequent_type] AS length").where("length > 0")
     cover = ["table_name AS upstream", "from_epoch_second AS since", "to_epoch_second AS until"]
@@ -72,7 +72,10 @@ def periods_due(tables: DataFrame, blocks: DataFrame, chain: str) -> DataFrame:
         "every(since IS NOT NULL AND until IS NOT NULL) AS is_covered",
     ).where("is_covered")
     periods = explode_range(
-        own.join(common, "table_name"), "ceil(since / length)", "floor(until / length) - 1", "period"
+        own.join(common, "table_name"),
+        first="ceil(since / length)",
+        last="floor(until / length) - 1",
+        name="period",
     )
     is_committed = "period * length >= from_epoch_second AND period * length < to_epoch_second"
     return periods.where(f"({is_committed}) IS NOT TRUE").selectExpr(

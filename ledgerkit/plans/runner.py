@@ -22,12 +22,19 @@ from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.utc import PERIOD_SECONDS
 from ledgerkit.plans import clock
 from ledgerkit.plans.clock import LOAD_TIME
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.windows import pending_spans
 from ledgerkit.warehouse.layout import Layout
-from ledgerkit.warehouse.maintenance import cached, compact, delete_rows, replace_rows, retain_newest
+from ledgerkit.warehouse.maintenance import (
+    cached,
+    compact,
+    delete_rows,
+    replace_rows,
+    retain_newest,
+)
 from ledgerkit.warehouse.progress import BLOCK, EMPTY, GRAINS, Progress, Span
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
@@ -53,6 +60,7 @@ class Job:
         grain: ``block``, or ``minute``, ``hour`` or ``day`` for a time table.
         overwrite: Rebuild the table from the whole available range rather than append to it.
         properties: Further properties to record with every commit.
+        after: Tables that do not bound the job, but should be brought up to date before it.
     """
 
     output: str
@@ -62,6 +70,7 @@ class Job:
     grain: str = BLOCK
     overwrite: bool = False
     properties: Mapping[str, str] = field(default_factory=dict)
+    after: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
@@ -89,12 +98,19 @@ class Step:
         """An upstream's confirmed rows in the step's span, or in another of the same grain."""
         table, wanted = self.warehouse.table(name), self.span if span is None else span
         if self.job.grain != BLOCK:
-            rows = clock.confirmed(table)
-            return rows.where(clock.range_condition(rows, Progress(wanted, self.job.grain)))
+            return clock.in_range(clock.confirmed(table), Progress(wanted, self.job.grain))
         committed = table.progress().span
         prunes = span is None and wanted != committed
         return clock.in_blocks(table.read(), wanted & committed, self.dates if prunes else None)
 
+    def with_lead_in(self, length: int) -> Span:
+        """The step's span and the periods before it that a trailing total needs."""
+        return Span(self.span.first - length, self.span.last)
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to the step, without those of a lead-in."""
+        return clock.in_range(rows, Progress(self.span, self.job.grain))
+
     def has_repeats(self, name: str) -> bool:
         """False if an upstream's job vouches for one row per key, which spares a shuffle."""
         return UNIQUE_KEY not in self.warehouse.table(name).properties()
@@ -174,7 +190,9 @@ def write_step(step: Step) -> None:
     with step.resources:
         rows = step.job.build(step)
         table.create(rows.schema, step.job.layout)
-        table.set_properties({_SETTLED: "", _WRITE_STARTED: str(started), "frequentType": step.job.grain})
+        table.set_properties(
+            {_SETTLED: "", _WRITE_STARTED: str(started), "frequentType": step.job.grain}
+        )
         if step.span:
             table.append(rows)
 
@@ -188,7 +206,8 @@ def purge_unconfirmed(table: StoredTable) -> bool:
     if inside := clock.range_condition(rows, table.progress()):
         return bool(delete_rows(table, f"NOT {inside}"))
     if started and LOAD_TIME in rows.columns:
-        return bool(delete_rows(table, f"{LOAD_TIME} BETWEEN timestamp_micros({started}) AND now()"))
+        since_then = f"{LOAD_TIME} BETWEEN timestamp_micros({started}) AND now()"
+        return bool(delete_rows(table, since_then))
     return False
 
 
@@ -230,8 +249,9 @@ def _repair_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
     """The blocks to repair or, for a time table, every period that one of them falls in."""
     if job.grain == BLOCK:
         return settings.repair
-    [(start, end)] = clock.seconds_covered(warehouse.table(settings.clock).read(), [settings.repair])
-    length = Span(0, 0).seconds(job.grain)[1]
+    blocks = warehouse.table(settings.clock).read()
+    [(start, end)] = clock.seconds_covered(blocks, [settings.repair])
+    length = PERIOD_SECONDS[job.grain]
     return EMPTY if start is None else Span(start // length, end // length)
 
 

@@ -83,7 +83,7 @@ class Settings:
             repair=repair,
             clock_table=properties.get("origin_table"),
             variables=dict(properties),
-            **{name: int(properties[key]) for key, name in _NUMBER_KEYS.items() if key in properties},
+            **{_NUMBER_KEYS[key]: int(properties[key]) for key in properties.keys() & _NUMBER_KEYS},
         )
 
     @staticmethod

@@ -8,7 +8,8 @@ WITH timed AS (
     SELECT table_name, from_epoch_second, to_epoch_second FROM block_covers
 ), periods AS (
     SELECT table_name,
-        seconds * unnest(range((max(since) + seconds - 1) // seconds, min(until) // seconds)) AS start
+        seconds * unnest(range((max(since) + seconds - 1) // seconds, min(until) // seconds))
+            AS start
     FROM timed JOIN upstreams USING (table_name) LEFT JOIN covers USING (upstream)
     WHERE regexp_matches(table_name, '^alpha[_.]')
     GROUP BY table_name, seconds

@@ -14,13 +14,14 @@ from ledgerkit.sources import replies
 from ledgerkit.sources.export import LOGS, TRANSACTIONS, Export
 from ledgerkit.warehouse.progress import Span
 
-_SLICE_BLOCKS = 4_096
+# Neighbouring blocks are compared within these slices, so the chain is never sorted as a whole.
+BLOCK_SLICE = "block_number DIV 4096"
 
 
 def block_gaps(blocks: DataFrame) -> DataFrame:
     """Every run of missing block numbers between the lowest and the highest stored block."""
     stored = once(blocks, ["block_number"], "struct(block_number, block_time, block_date) AS block")
-    paired = with_previous(stored, [], ["block_number"], f"block_number DIV {_SLICE_BLOCKS}", "block")
+    paired = with_previous(stored, [], ["block_number"], BLOCK_SLICE, "block")
     return paired.where("block_number > previous.block_number + 1").selectExpr(
         "previous.block_number + 1 AS gap_from",
         "block_number - 1 AS gap_to",
@@ -58,7 +59,7 @@ def daily_orphans(events: DataFrame, transactions: DataFrame) -> DataFrame:
     per_transaction = summarize(
         events, TX_KEY, "min(block_date) AS block_date", "count(DISTINCT evt_index) AS events"
     )
-    stored = once(transactions, ["block_number", "hash AS tx_hash"]).selectExpr("*", "true AS found")
+    stored = once(transactions, ["block_number", "hash AS tx_hash"], "true AS found")
     return summarize(
         per_transaction.join(stored, list(TX_KEY), "left"),
         ["block_date"],
@@ -90,7 +91,7 @@ def inconsistent_replies(block_replies: DataFrame, receipt_replies: DataFrame) -
     linked = summarize(
         blocks.selectExpr("*", "explode(array(0, 1)) AS ahead"),
         ["block_number + ahead AS block_number"],
-        *(f"max(if(ahead = 0, {name}, NULL)) AS {name}" for name in ("block_hash", "parent_hash", "sent")),
+        *(f"max(if(ahead = 0, {c}, NULL)) AS {c}" for c in ("block_hash", "parent_hash", "sent")),
         "max(if(ahead = 1, block_hash, NULL)) AS hash_before",
     ).where("block_hash IS NOT NULL")
     counts = {

@@ -30,7 +30,9 @@ def most_frequent(stored: DataFrame, column: str, count: int = LIST_LENGTH) -> D
     return best.withColumn("share", share)
 
 
-def busiest(stored: DataFrame, column: str, at_least: int = 1, count: int = LIST_LENGTH) -> DataFrame:
+def busiest(
+    stored: DataFrame, column: str, at_least: int = 1, count: int = LIST_LENGTH
+) -> DataFrame:
     """The values of a column with the most transfers, as text, and how many tokens they moved."""
     counts = summarize(
         stored,
@@ -38,7 +40,8 @@ def busiest(stored: DataFrame, column: str, at_least: int = 1, count: int = LIST
         "count(*) AS transfer_count",
         "count(DISTINCT contract_address) AS token_count",
     )
-    best = top(counts.where(f"transfer_count >= {at_least}"), count, F.desc("transfer_count"), column)
+    eligible = counts.where(f"transfer_count >= {at_least}")
+    best = top(eligible, count, F.desc("transfer_count"), column)
     return best.selectExpr("place", f"string({column}) AS item", "transfer_count", "token_count")
 
 
@@ -65,6 +68,33 @@ def value_profile(stored: DataFrame) -> DataFrame:
     )
 
 
+def ambiguous_symbols(stored: DataFrame) -> DataFrame:
+    """The symbols that several tokens use, and how far the busiest of those tokens leads."""
+    tokens = summarize(
+        stored.where("symbol IS NOT NULL"),
+        ["symbol", "lower(contract_address) AS token"],
+        "count(*) AS transfers",
+        "min(decimals) AS min_decimals",
+        "max(decimals) AS max_decimals",
+    )
+    symbols = summarize(
+        tokens,
+        ["symbol"],
+        "count(*) AS token_count",
+        "sum(transfers) AS transfer_count",
+        "min(min_decimals) AS min_decimals",
+        "max(max_decimals) AS max_decimals",
+        "min_by(token, struct(-transfers, token)) AS leading_token",
+        "max(transfers) / sum(transfers) AS leading_share",
+    )
+    return symbols.where("token_count > 1")
+
+
+def check_shared_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols by which a report would mix up several tokens, perhaps of different scale."""
+    return ambiguous_symbols(Export(spark, data_dir)["token_transfers"])
+
+
 def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tokens with metadata that have the most stored transfers."""
     return most_transferred_tokens(Export(spark, data_dir)["token_transfers"])

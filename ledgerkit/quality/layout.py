@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerkit.functions.text import literal
 from ledgerkit.jobs.upkeep import daily_extent
+from ledgerkit.operators.ordered import with_previous
+from ledgerkit.quality.chain import BLOCK_SLICE
 from ledgerkit.session import local_frame
-from ledgerkit.sources.export import LOGS, STORED_TABLES, TRANSFERS, Export
+from ledgerkit.sources.export import BLOCKS, LOGS, STORED_TABLES, TRANSACTIONS, TRANSFERS, Export
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.layout import by_date
-from ledgerkit.warehouse.tables import StoredTable, Warehouse
+from ledgerkit.warehouse.tables import StoredTable, Table, Warehouse
 
 INDEX_COLUMNS = ("block_date", "block_number", "block_time")
 
@@ -33,13 +37,13 @@ def layout_report(
         expected = StructType.fromDDL(expected_schemas[name])
         leading = stored.columns[: len(index_columns)]
         partitions = [
-            "/".join(f"{column}={value}" for column, value in zip(partition_by, values, strict=True))
+            "/".join(f"{key}={value}" for key, value in zip(partition_by, values, strict=True))
             for values in table.partitions()
             if values
         ]
         rows.append((
             name,
-            dict(stored.dtypes) == {field.name: field.dataType.simpleString() for field in expected},
+            dict(stored.dtypes) == {each.name: each.dataType.simpleString() for each in expected},
             ",".join(leading),
             leading == list(index_columns),
             len(partitions),
@@ -50,12 +54,13 @@ def layout_report(
 
 
 def daily_distribution(rows: DataFrame) -> DataFrame:
-    """Rows and blocks on every calendar date, marking missing dates and ranges that fail to rise."""
+    """Rows and blocks on every calendar date, marking missing dates and ranges that do not rise."""
     # This window has no partitions, but sees only one row per date.
     in_order = "OVER (ORDER BY block_date)"
     days = daily_extent(rows).selectExpr(
         "*",
-        f"min_block > lag(min_block) {in_order} AND max_block > lag(max_block) {in_order} AS rising",
+        f"min_block > lag(min_block) {in_order} AND max_block > lag(max_block) {in_order}"
+        " AS rising",
         f"coalesce(lag(block_date) {in_order} + 1, block_date) AS first_date",
     )
     calendar = days.selectExpr("*", "explode(sequence(first_date, block_date)) AS day")
@@ -68,6 +73,44 @@ def daily_distribution(rows: DataFrame) -> DataFrame:
     )
 
 
+def range_report(table: Table) -> DataFrame:
+    """One row that counts a block table's rows below, inside and above its committed range."""
+    span = table.progress().span
+    return table.read().selectExpr(
+        f"{literal(table.name)} AS table_name",
+        "min(block_number) AS min_block",
+        "max(block_number) AS max_block",
+        f"count_if(block_number < {span.first}) AS rows_below",
+        f"count_if({span.holds()}) AS rows_inside",
+        f"count_if(block_number > {span.last}) AS rows_above",
+    )
+
+
+def date_reversals(rows: DataFrame) -> DataFrame:
+    """The places where a table's ``block_date`` falls although its ``block_number`` rises.
+
+    At each, some rows lie in the wrong partition and are lost to readers that prune by date.
+    """
+    order = ["block_number", "block_date"]
+    places = rows.select(order).distinct().selectExpr("*", "struct(*) AS place")
+    paired = with_previous(places, [], order, BLOCK_SLICE, "place")
+    return paired.where("block_date < previous.block_date").selectExpr(
+        *order, "previous.block_number AS previous_block", "previous.block_date AS previous_date"
+    )
+
+
+def check_committed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored block table lie outside its committed range."""
+    names = (BLOCKS, TRANSACTIONS, LOGS, TRANSFERS)
+    warehouse = Export(spark, data_dir).as_committed(*names)
+    return reduce(DataFrame.union, (range_report(warehouse.table(name)) for name in names))
+
+
+def check_block_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the dates of the stored transfers run against the order of their blocks."""
+    return date_reversals(Export(spark, data_dir)["token_transfers"])
+
+
 def check_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers and the logs by date, and check both against their design."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)

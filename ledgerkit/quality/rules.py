@@ -89,7 +89,8 @@ def differences(joined: DataFrame, keys: Sequence[str], pairs: Mapping[str, str]
 def _verdicts(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     items = ", ".join(
         f"""{literal(rule.name)}, rows_checked, {quoted(rule.name)},
-            if({quoted(rule.name)} > {rule.tolerated}D * rows_checked, '{rule.severity}', '{PASS}')"""
+            if({quoted(rule.name)} > {rule.tolerated}D * rows_checked,
+                '{rule.severity}', '{PASS}')"""
         for rule in rules
     )
     return counts.selectExpr(

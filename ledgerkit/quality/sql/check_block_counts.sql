@@ -18,5 +18,6 @@ SELECT table_name, block_number, declared, coalesce(all_rows, 0) AS stored_rows,
         WHEN distinct_rows > declared THEN 'extra'
         WHEN stored_rows > distinct_rows THEN 'repeated'
     END AS problem
-FROM stored FULL JOIN announced USING (table_name, block_number) JOIN block_ranges USING (table_name)
+FROM stored FULL JOIN announced USING (table_name, block_number)
+JOIN block_ranges USING (table_name)
 WHERE block_number BETWEEN from_block AND to_block AND problem IS NOT NULL

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY block_date
     WINDOW dates AS (ORDER BY block_date)
 ), calendar AS (
-    SELECT unnest(generate_series(min(block_date), max(block_date), INTERVAL 1 DAY))::DATE AS block_date
+    SELECT unnest(generate_series(min(block_date), max(block_date), INTERVAL 1 DAY))::DATE
+        AS block_date
     FROM days
 )
 SELECT block_date, coalesce(all_rows, 0) AS row_count, coalesce(blocks, 0) AS block_count,

@@ -7,4 +7,5 @@ SELECT * FROM (
         AND lower(x.to_address) = lower(contract_address)
         AND lower(@address(data[11:74])) = lower(t.to_address)
 )
-WHERE stored_value IS NULL OR abs(stored_value - expected_value) > 1e-6 * greatest(1, expected_value)
+WHERE stored_value IS NULL
+    OR abs(stored_value - expected_value) > 1e-6 * greatest(1, expected_value)

@@ -127,22 +127,24 @@ def wrong_transaction_fields(stored: DataFrame, transactions: DataFrame) -> Data
     """One row per event and copied transaction field that differs from the transaction's own."""
     sources = {name: f"source_{name}" for name in TX_FIELDS}
     originals = once(
-        transactions, ["hash AS tx_hash"], *(f"{TX_FIELDS[name]} AS {to}" for name, to in sources.items())
+        transactions,
+        ["hash AS tx_hash"],
+        *(f"{TX_FIELDS[name]} AS {source}" for name, source in sources.items()),
     )
     joined = lookup(current_transfers(stored), originals, ["tx_hash"], "inner")
     return rules.differences(joined, STORED_EVENT_KEY, sources)
 
 
 def quarantine(warehouse: Warehouse, name: str) -> DataFrame:
-    """Split a transfer table into ``<name>_clean`` and ``<name>_quarantine``; returns the latter."""
-    judged = current_transfers(warehouse.table(name).read()).selectExpr(
+    """Split transfers into ``<name>_clean`` and ``<name>_quarantine``, and read the latter."""
+    vetted = current_transfers(warehouse.table(name).read()).selectExpr(
         "*", f"{rules.broken_rules(QUARANTINE_RULES)} AS reasons"
     )
     layout = Layout(index_columns=3)
-    with cached(judged):
-        clean = judged.where("reasons = ''").drop("reasons")
+    with cached(vetted):
+        clean, bad = vetted.where("reasons = ''").drop("reasons"), vetted.where("reasons != ''")
         warehouse.stored(f"{name}_clean").overwrite(clean, layout)
-        return warehouse.stored(f"{name}_quarantine").overwrite(judged.where("reasons != ''"), layout)
+        return warehouse.stored(f"{name}_quarantine").overwrite(bad, layout).read()
 
 
 def transfer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from ledgerkit.sources.export import Export
 EVENT_INFIX = "_evt_"
 
 _PARAMETERS = "array<struct<name string, type string, indexed boolean>>"
-_ABI_SCHEMA = f"array<struct<type string, name string, inputs {_PARAMETERS}, outputs {_PARAMETERS}>>"
+_ABI_SCHEMA = f"""
+    array<struct<type string, name string, inputs {_PARAMETERS}, outputs {_PARAMETERS}>>"""
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class Abis:
     def return_type(self, abi: str, function: str) -> str:
         """The type of a view function's first output."""
         for item in self._items:
-            if (item.kind, item.abi, item.item_name) == ("function", abi, function) and item.outputs:
+            if (item.abi, item.item_name) == (abi, function) and item.outputs:
                 return item.outputs[0].type
         raise LookupError(f"the ABI {abi} has no function {function!r} that returns a value")
 
@@ -139,7 +140,9 @@ def function_selectors(abi_files: DataFrame) -> DataFrame:
 def parameter_table(abi_files: DataFrame) -> DataFrame:
     """One row per input and output of every event and function, with the item's selector."""
     items = abi_items(abi_files).withColumn("hash", signature_hashes("signature"))
-    sides = items.selectExpr("*", "explode(map('input', inputs, 'output', outputs)) AS (direction, side)")
+    sides = items.selectExpr(
+        "*", "explode(map('input', inputs, 'output', outputs)) AS (direction, side)"
+    )
     return sides.selectExpr("*", "inline(side)").selectExpr(
         "abi",
         "item_name",

@@ -89,6 +89,12 @@ class Export:
         span = block_extent(self[_EXPORTS[leading]])
         return self.mount(Warehouse.scratch(self.spark), leading, *others, committed=span)
 
+    def with_all_replies(self) -> Warehouse:
+        """A scratch warehouse that offers every block for which there is any node reply."""
+        span = block_extent(self["node_blocks"].union(self["node_receipts"]))
+        warehouse = Warehouse.scratch(self.spark)
+        return self.mount(warehouse, BLOCK_REPLIES, RECEIPT_REPLIES, committed=span)
+
 
 def block_extent(rows: DataFrame) -> Span:
     """The span from the lowest to the highest ``block_number`` of some rows."""

@@ -18,6 +18,7 @@ from ledgerkit.plans.settings import Settings
 from ledgerkit.session import materialize, materialize_and_measure
 from ledgerkit.sources import replies
 from ledgerkit.sources.abi import function_selectors
+from ledgerkit.sources.calls import FUNCTION_NAME
 from ledgerkit.sources.export import CHAIN, Export
 from ledgerkit.sources.rpc import NodePool
 
@@ -54,7 +55,7 @@ def block_requests(blocks: DataFrame) -> DataFrame:
 
 def call_requests(calls: DataFrame, abi_files: DataFrame) -> DataFrame:
     """A request for every ``contract_address``, ``abi`` and ``call_text`` that the ABI knows."""
-    named = calls.selectExpr("*", "substring_index(call_text, ' ', 1) AS function_name")
+    named = calls.selectExpr("*", f"{FUNCTION_NAME} AS function_name")
     known = lookup(named, function_selectors(abi_files), ["abi", "function_name"], "inner")
     return known.selectExpr("'calls' AS source", _CALL_SUBJECT, "selector")
 
@@ -67,10 +68,10 @@ def fetch(requests: DataFrame, send: Sender, settings: Settings) -> DataFrame:
     """
     attempts, requests = [], requests.select(*REQUEST_COLUMNS)
     for attempt in range(1, settings.max_retries + 2):
-        judged = send(requests, attempt).selectExpr(
+        vetted = send(requests, attempt).selectExpr(
             "*", f"{attempt} AS attempt", f"{_REASON} AS reason"
         )
-        stored, failures = materialize_and_measure(judged, "count(reason)")
+        stored, failures = materialize_and_measure(vetted, "count(reason)")
         attempts.append(stored)
         if not failures or attempt > settings.max_retries:
             break
@@ -115,7 +116,8 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     replies are played back in their place.
     """
     export = Export(spark, data_dir)
-    blocks, receipts, calls = export["node_blocks"], export["node_receipts"], export["contract_calls"]
+    blocks, receipts = export["node_blocks"], export["node_receipts"]
+    calls = export["contract_calls"]
     numbers = blocks.select("block_number").union(receipts.select("block_number")).distinct()
     asked = calls.select("contract_address", "abi", "call_text").distinct()
     requests = block_requests(numbers).union(call_requests(asked, export["abi_files"]))
@@ -124,7 +126,8 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     if (send := node_pool(settings)) is None:
         reply = ("string(block_number)", "fetched_at", "payload")
         recorded = (
-            calls.selectExpr("'calls' AS source", _CALL_SUBJECT, "called_at AS fetched_at", "result_hex AS payload")
+            calls.selectExpr("'calls'", _CALL_SUBJECT, "called_at", "result_hex")
+            .toDF("source", "subject", "fetched_at", "payload")
             .union(blocks.selectExpr("'blocks'", *reply))
             .union(receipts.selectExpr("'receipts'", *reply))
         )
@@ -133,5 +136,10 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
         f"reason IS NULL OR attempt > {settings.max_retries}"
     )
     return last_attempts.selectExpr(
-        "source", "subject", "attempt AS attempts", "reason IS NULL AS answered", "reason", "payload"
+        "source",
+        "subject",
+        "attempt AS attempts",
+        "reason IS NULL AS answered",
+        "reason",
+        "payload",
     )

@@ -29,7 +29,11 @@ def unanswered_blocks(
     )
     blocks = summarize(attempts, ["block_number"], f"array({per_source}) AS sources")
     return blocks.selectExpr("block_number", "inline(sources)").where("NOT is_answered").selectExpr(
-        "source", "block_number", "attempts", "last_attempt", f"attempts > {max_retries} AS exhausted"
+        "source",
+        "block_number",
+        "attempts",
+        "last_attempt",
+        f"attempts > {max_retries} AS exhausted",
     )
 
 

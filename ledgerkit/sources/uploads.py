@@ -18,7 +18,7 @@ _WALLET_FIELDS = ("issuer", "address", "etf_ticker", *_FLAGS)
 def upload_csv(warehouse: Warehouse, path: str, schema: str, table: str) -> DataFrame:
     """Replace a table by a CSV file with a header line; a line that breaks the schema fails it."""
     rows = warehouse.spark.read.csv(path, schema, header=True, escape='"', mode="FAILFAST")
-    return warehouse.stored(table).overwrite(rows)
+    return warehouse.stored(table).overwrite(rows).read()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,9 @@ def checked_wallet_lines(lines: DataFrame) -> DataFrame:
     """The lines of a wallet list with their trimmed fields and, if they are bad, the ``reason``."""
     schema = ", ".join(f"{name} string" for name in (*_WALLET_FIELDS, "unparsed"))
     fields = f"""from_csv(line_text, '{schema}', map(
-        'escape', '"', 'columnNameOfCorruptRecord', 'unparsed', 'ignoreLeadingWhiteSpace', 'true'))"""
+        'escape', '"',
+        'columnNameOfCorruptRecord', 'unparsed',
+        'ignoreLeadingWhiteSpace', 'true'))"""
     flags_are_good = " AND ".join(f"lower({flag}) IN ('true', 'false')" for flag in _FLAGS)
     # The generator keeps Spark from parsing each field on its own, which would miss surplus fields.
     return (
@@ -73,7 +75,7 @@ def load_fund_wallets(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     warehouse.stored(f"{FUND_WALLETS}_rejected").overwrite(
         rejected.select("line_no", "line_text", "reason")
     )
-    return warehouse.stored(FUND_WALLETS).overwrite(fund_wallets(lines))
+    return warehouse.stored(FUND_WALLETS).overwrite(fund_wallets(lines)).read()
 
 
 def load_etf_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,11 @@ _APPROVAL_KEY = ("contract_address", "owner", "spender")
 
 
 def new_contracts_feed(
-    warehouse: Warehouse, name: str, logs: DataFrame, registry: DataFrame, buckets: int = KEY_BUCKETS
+    warehouse: Warehouse,
+    name: str,
+    logs: DataFrame,
+    registry: DataFrame,
+    buckets: int = KEY_BUCKETS,
 ) -> Feed:
     """Queue every token that the registry lacks, with its first transfer in chain order."""
     key = ["contract_address"]

@@ -84,7 +84,8 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
         )
 
     def apply(batch: DataFrame) -> None:
-        hours = {hour for hour, in batch.selectExpr("unix_seconds(hour_start)").distinct().collect()}
+        touched = batch.selectExpr("unix_seconds(hour_start) AS start").distinct()
+        hours = {row.start for row in touched.collect()}
         if not hours:
             return
         append_missing(seen, batch, LOG_KEY, _in_hours(hours))

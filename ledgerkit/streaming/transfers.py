@@ -70,7 +70,8 @@ def enriched_feed(
     def paired(waiting: DataFrame) -> DataFrame:
         events = waiting.where(f"evt_index != {_NO_EVENT}").select(transfers.columns)
         fields = waiting.where(f"evt_index = {_NO_EVENT}").select(*TX_KEY, *TX_FIELDS)
-        return lookup(lookup(events, fields, TX_KEY, "inner"), tokens, ["contract_address"]).selectExpr(
+        matched = lookup(events, fields, TX_KEY, "inner")
+        return lookup(matched, tokens, ["contract_address"]).selectExpr(
             "block_date",
             *EVENT_KEY,
             "contract_address",

@@ -35,6 +35,16 @@ class Definition:
     shadowed: list[list[str | None]] = field(default_factory=list)
     revision: int = 0
 
+    @property
+    def version(self) -> str:
+        """Changes whenever the table is pointed at other folders."""
+        return f"{self.table_id}/{self.folder}"
+
+    @property
+    def locations(self) -> set[str]:
+        """The present location and the earlier ones that still hold a partition."""
+        return {self.folder, *(path.partition("/")[0] for path in self.carried)}
+
 
 def save(files: Files, home: str, definition: Definition) -> Definition:
     """Store the next revision. Two files take turns, so a torn write leaves the last one intact."""

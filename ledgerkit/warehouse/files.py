@@ -19,12 +19,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The entries of a folder, without hidden ones; none if the folder is missing."""
+    def entries(self, folder: str) -> dict[str, int]:
+        """The names and sizes of a folder's entries, without hidden ones; none if it is missing."""
         if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return {}
+        listed = self._system.listStatus(self._path(folder))
+        sizes = sorted((entry.getPath().getName(), entry.getLen()) for entry in listed)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -49,5 +50,7 @@ class Files:
 
     def remove_if_own(self, path: str) -> bool:
         """Remove a path only if it is, or lies in, a folder that this object made."""
-        own = any(f"{path}/".startswith(f"{folder}/") for folder in self._own_folders)
-        return own and self._system.delete(self._path(path), True)
+        if not any(f"{path}/".startswith(f"{own}/") for own in list(self._own_folders)):
+            return False
+        self._system.delete(self._path(path), True)
+        return True

@@ -6,13 +6,13 @@ a job that stops midway leaves the table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from ledgerkit.warehouse.layout import Partition
-from ledgerkit.warehouse.tables import StoredTable, Table
+from ledgerkit.warehouse.tables import StoredTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -44,13 +44,7 @@ def replace_rows(table: StoredTable, condition: str, rows: DataFrame) -> None:
             table.replace_partitions(touched, kept.unionByName(rows))
 
 
-def merge(
-    table: StoredTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    keep: str = "true",
-    properties: Mapping[str, str] | None = None,
-) -> None:
+def merge(table: StoredTable, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
     """Insert, update and delete: the rows in ``changes`` replace all stored rows of their keys.
 
     A change that does not meet the condition ``keep`` only deletes. The partition of a row must
@@ -61,7 +55,7 @@ def merge(
         if touched := layout.partitions_of(changes):
             stored = table.read().where(layout.within(touched))
             others = stored.join(changes.select(*keys).distinct(), list(keys), "left_anti")
-            table.replace_partitions(touched, others.unionByName(changes.where(keep)), properties)
+            table.replace_partitions(touched, others.unionByName(changes.where(keep)))
 
 
 def retain_newest(table: StoredTable, count: int) -> set[Partition]:
@@ -78,28 +72,17 @@ def retain_newest(table: StoredTable, count: int) -> set[Partition]:
     return expired
 
 
-def data_files(table: Table) -> DataFrame:
-    """The ``file_path``, ``file_size`` and ``file_modification_time`` of a table's data files."""
-    fields = ("file_path", "file_size", "file_modification_time")
-    return table.read().select(*(f"_metadata.{field}" for field in fields)).distinct()
-
-
 def compact(table: StoredTable, max_files: int) -> bool:
     """Rewrite a table that has more than ``max_files`` files, sorted by its index columns.
 
     It is rewritten to at most half the cap, so that the next append does not trigger it again. Of
     a partitioned table each partition is held to the cap. Returns whether anything was rewritten.
     """
-    stored, layout = table.read(), table.layout()
-    counts: dict[Partition, int] = {}
-    for path in stored.inputFiles():
-        partition = layout.partition_at(path.rpartition("/")[0])
-        counts[partition] = counts.get(partition, 0) + 1
-    crowded = [partition for partition, count in counts.items() if count > max_files]
-    for partition in crowded:
-        rows = table.read().where(layout.within([partition]))
-        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size = files.selectExpr("coalesce(sum(file_size), 0)").first()[0]
-        file_count = max(min(size // TARGET_FILE_BYTES + 1, max_files // 2), 1)
-        table.replace_partitions([partition], rows, file_count=file_count)
-    return bool(crowded)
+    compacted = False
+    for partition, folder in table.own_folders().items():
+        if len(sizes := table.file_sizes(folder)) > max_files:
+            file_count = max(min(sum(sizes) // TARGET_FILE_BYTES + 1, max_files // 2), 1)
+            rows = table.read().where(table.layout().within([partition]))
+            table.replace_partitions([partition], rows, file_count=file_count)
+            compacted = True
+    return compacted

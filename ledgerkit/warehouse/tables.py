@@ -12,14 +12,17 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
+from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerkit.functions.text import literal, quoted
+from ledgerkit.functions.text import quoted
 from ledgerkit.session import shared_folder, unique_name
 from ledgerkit.warehouse import definition as definitions
 from ledgerkit.warehouse.definition import Definition
+from ledgerkit.warehouse.entry import CatalogEntry
 from ledgerkit.warehouse.files import Files
 from ledgerkit.warehouse.layout import Layout, Partition
 from ledgerkit.warehouse.progress import EMPTY, Progress, Span
@@ -27,7 +30,6 @@ from ledgerkit.warehouse.progress import EMPTY, Progress, Span
 log = logging.getLogger(__name__)
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z0-9][a-z0-9_]*")
-_REGISTERED = "registeredAs"
 
 
 class Warehouse:
@@ -71,10 +73,10 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        root = self.files.root
-        stored = (f"{s}.{t}" for s in self.files.names(root) for t in self.files.names(f"{root}/{s}"))
-        known = (name for name in stored if _TABLE_NAME.fullmatch(name) and self.table(name).exists())
-        return sorted({*self._mounted, *known})
+        root, entries = self.files.root, self.files.entries
+        found = (f"{s}.{table}" for s in entries(root) for table in entries(f"{root}/{s}"))
+        candidates = {*self._mounted, *filter(_TABLE_NAME.fullmatch, found)}
+        return sorted(name for name in candidates if self.table(name).exists())
 
 
 class Table(ABC):
@@ -115,16 +117,19 @@ class MountedTable(Table):
 
 
 class StoredTable(Table):
-    """A table whose files lie in the warehouse."""
+    """A table whose files lie in the warehouse, under ``home``."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         schema, table = name.split(".")
-        self.name = name
-        self.home = f"{warehouse.files.root}/{schema}/{table}"
-        self._catalog_schema = quoted(warehouse.schema_prefix + schema)
-        self.identifier = f"{self._catalog_schema}.{quoted(table)}"
+        self.name, self.home = name, f"{warehouse.files.root}/{schema}/{table}"
         self._warehouse, self._spark, self._files = warehouse, warehouse.spark, warehouse.files
-        self._registered: str | None = None
+        self._entry = CatalogEntry(self._spark, warehouse.schema_prefix + schema, table, self.home)
+        self._entry_lock, self._entry_version = Lock(), ""
+
+    @property
+    def identifier(self) -> str:
+        """The table's name in Spark's catalog."""
+        return self._entry.identifier
 
     def exists(self) -> bool:
         return definitions.load(self._files, self.home) is not None
@@ -138,28 +143,28 @@ class StoredTable(Table):
 
     def set_properties(self, changes: Mapping[str, str]) -> None:
         """Change several properties at once; an empty value unsets one."""
-        definition = self._register(self._definition())
-        definitions.save(self._files, self.home, _with_properties(definition, changes))
-        self._publish(changes)
+        definitions.save(self._files, self.home, _with_properties(self._registered(), changes))
+        self._entry.publish(changes)
 
     def read(self) -> DataFrame:
-        definition = self._register(self._definition())
+        definition = self._registered()
         self._spark.catalog.refreshTable(self.identifier)
         rows = self._spark.table(self.identifier).selectExpr(*map(quoted, definition.columns))
         if definition.base is None:
             return rows
         shadowed = definition.layout.within(map(tuple, definition.shadowed))
-        return rows.unionByName(self._warehouse.table(definition.base).read().where(f"NOT {shadowed}"))
+        inherited = self._warehouse.table(definition.base).read().where(f"NOT {shadowed}")
+        return rows.unionByName(inherited)
 
     def create(self, schema: StructType, layout: Layout, base: str | None = None) -> None:
-        """Create the table, and its schema in the catalog, unless it exists."""
+        """Create the table unless it exists. With a ``base`` it also shows that table's rows."""
         if not self.exists():
-            definition = self._first_definition(schema, layout, self._new_folder())
+            definition = _first_definition(schema, layout, self._new_folder())
             definitions.save(self._files, self.home, replace(definition, base=base))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an existing table; columns are matched by name."""
-        definition = self._register(self._definition())
+        definition = self._registered()
         layout = definition.layout
         data_columns = [name for name in definition.columns if name not in layout.partition_by]
         arranged = layout.arrange(self._conformed(rows, definition))
@@ -167,16 +172,19 @@ class StoredTable(Table):
         arranged.selectExpr(*stored_order).write.insertInto(self.identifier)
 
     def overwrite(
-        self, rows: DataFrame, layout: Layout = Layout(), properties: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Create the table or replace it wholly, columns and layout too; returns the stored rows."""
-        new = self._first_definition(rows.schema, layout, self._write(layout.arrange(rows), layout))
-        retired = []
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        properties: Mapping[str, str] | None = None,
+    ) -> Self:
+        """Create the table or replace it wholly, columns and layout too, in one step."""
+        new = _first_definition(rows.schema, layout, self._write(layout.arrange(rows), layout))
         if old := definitions.load(self._files, self.home):
-            retired = [old.folder, *old.carried]
-            new = replace(new, table_id=old.table_id, properties=old.properties, revision=old.revision)
-        self._switch(_with_properties(new, properties or {}), retired)
-        return self.read()
+            new = replace(
+                new, table_id=old.table_id, properties=old.properties, revision=old.revision
+            )
+        self._switch(_with_properties(new, properties or {}), old.locations if old else ())
+        return self
 
     def replace_partitions(
         self,
@@ -189,12 +197,15 @@ class StoredTable(Table):
 
         ``rows`` may be derived from this table. Other partitions keep their files.
         """
-        old = self._register(self._definition())
+        old = self._registered()
         if rows is None:
             folder = self._new_folder()
         else:
             arranged = old.layout.arrange(self._conformed(rows, old), file_count)
             folder = self._write(arranged, old.layout)
+            written = map(old.layout.partition_at, self._folders_below(folder, old.layout))
+            if strays := set(written) - set(partitions):
+                raise ValueError(f"new rows of {self.name} lie in other partitions: {strays}")
         folders = self._partition_folders(old)
         new = replace(
             _with_properties(old, properties or {}),
@@ -202,40 +213,57 @@ class StoredTable(Table):
             carried=[path for partition, path in folders.items() if partition not in partitions],
             shadowed=list({*map(tuple, old.shadowed), *partitions}) if old.base else [],
         )
-        self._switch(new, [folders[partition] for partition in partitions if partition in folders])
+        self._switch(new, {*folders.values(), *old.locations} - {*new.carried, *new.locations})
 
     def partitions(self) -> set[Partition]:
-        """The partitions that the table has, found without reading any row."""
+        """The partitions that the table has; only for a clone must rows be read to tell."""
         definition = self._definition()
         if definition.base:
             return definition.layout.partitions_of(self.read())
         return set(self._partition_folders(definition))
 
+    def own_folders(self) -> dict[Partition, str]:
+        """The folder of each partition that the table itself has written."""
+        folders = self._partition_folders(self._definition())
+        return {partition: f"{self.home}/{path}" for partition, path in folders.items()}
+
+    def file_sizes(self, folder: str) -> list[int]:
+        """The sizes in bytes of the data files in one of :meth:`own_folders`."""
+        return list(self._files.entries(folder).values())
+
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs wrote and that the table no longer reads."""
-        definition = self._definition()
-        used = set(self._partition_folders(definition).values())
+        layout, used = self.layout(), set(self.own_folders().values())
         found = (
-            path
-            for folder in self._files.names(self.home)
-            for path in self._folders_below(folder, definition.layout)
+            f"{self.home}/{path}"
+            for location in self._files.entries(self.home)
+            for path in self._folders_below(location, layout)
         )
-        return [f"{self.home}/{path}" for path in found if path not in used]
+        return [path for path in found if path not in used]
 
     def _definition(self) -> Definition:
         if definition := definitions.load(self._files, self.home):
             return definition
         raise LookupError(f"the table {self.name} does not exist")
 
-    def _first_definition(self, schema: StructType, layout: Layout, folder: str) -> Definition:
-        columns = {field.name: field.dataType.simpleString() for field in schema}
-        return Definition(unique_name("table"), columns, layout, folder)
+    def _registered(self) -> Definition:
+        """The definition, once the catalog agrees with it, as it may not in a new session."""
+        with self._entry_lock:
+            definition = self._definition()
+            if self._entry_version != definition.version:
+                self._entry.follow(definition, self._partition_folders(definition))
+                self._entry_version = definition.version
+        return definition
 
     def _conformed(self, rows: DataFrame, definition: Definition) -> DataFrame:
-        if set(rows.columns) != set(definition.columns):
-            raise ValueError(f"{self.name} has columns {list(definition.columns)}, not {rows.columns}")
-        casts = (f"cast({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in definition.columns.items())
-        return rows.selectExpr(*casts)
+        columns = definition.columns
+        if set(rows.columns) != set(columns):
+            raise ValueError(f"{self.name} has columns {list(columns)}, not {rows.columns}")
+        if dict(rows.dtypes) == columns and rows.columns == list(columns):
+            return rows
+        return rows.selectExpr(
+            *(f"cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+        )
 
     def _new_folder(self) -> str:
         return self._files.new_folder(self.home, "data").rpartition("/")[2]
@@ -245,10 +273,10 @@ class StoredTable(Table):
         rows.write.mode("append").partitionBy(*layout.partition_by).parquet(f"{self.home}/{folder}")
         return folder
 
-    def _folders_below(self, folder: str, layout: Layout) -> list[str]:
-        paths = [folder]
+    def _folders_below(self, location: str, layout: Layout) -> list[str]:
+        paths = [location]
         for _ in layout.partition_by:
-            paths = [f"{p}/{name}" for p in paths for name in self._files.names(f"{self.home}/{p}")]
+            paths = [f"{p}/{e}" for p in paths for e in self._files.entries(f"{self.home}/{p}")]
         return paths
 
     def _partition_folders(self, definition: Definition) -> dict[Partition, str]:
@@ -257,61 +285,18 @@ class StoredTable(Table):
 
     def _switch(self, definition: Definition, retired: Collection[str]) -> None:
         """Make a new definition the current one; until it is saved, readers see the old table."""
-        self._register(definitions.save(self._files, self.home, definition))
+        definitions.save(self._files, self.home, definition)
+        self._registered()
         for folder in retired:
             if not self._files.remove_if_own(f"{self.home}/{folder}"):
                 log.info("%s no longer reads %s/%s", self.name, self.home, folder)
 
-    def _register(self, definition: Definition) -> Definition:
-        """Bring the catalog in line with the definition, also after a crash or in a new session."""
-        version = f"{definition.table_id}/{definition.folder}"
-        if self._registered != version:
-            found = self._version_in_catalog()
-            if found is not None and not found.startswith(definition.table_id):
-                raise ValueError(f"the catalog already has another table called {self.identifier}")
-            if found != version:
-                self._point_catalog_at(definition, is_known=found is not None)
-                self._publish({**definition.properties, _REGISTERED: version})
-            self._registered = version
-        return definition
-
-    def _version_in_catalog(self) -> str | None:
-        if not self._spark.catalog.tableExists(self.identifier):
-            return None
-        return self._spark.sql(f"SHOW TBLPROPERTIES {self.identifier} ({_REGISTERED})").collect()[0][1]
-
-    def _point_catalog_at(self, definition: Definition, is_known: bool) -> None:
-        sql, table, layout = self._spark.sql, self.identifier, definition.layout
-        location = f"LOCATION {literal(f'{self.home}/{definition.folder}')}"
-        folders = self._partition_folders(definition) if layout.partition_by else {}
-        if is_known and definition.carried:
-            sql(f"ALTER TABLE {table} SET {location}")
-            listed = {layout.partition_at(row[0]) for row in sql(f"SHOW PARTITIONS {table}").collect()}
-            kept = listed & set(map(layout.partition_at, definition.carried))
-            if listed - kept:
-                sql(f"ALTER TABLE {table} DROP {', '.join(map(layout.clause, listed - kept))}")
-            folders = {partition: path for partition, path in folders.items() if partition not in kept}
-        else:
-            schema_home = literal(self.home.rpartition("/")[0])
-            sql(f"CREATE SCHEMA IF NOT EXISTS {self._catalog_schema} LOCATION {schema_home}")
-            if is_known:
-                sql(f"DROP TABLE {table}")
-            columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in definition.columns.items())
-            by = ", ".join(map(quoted, layout.partition_by))
-            sql(f"CREATE TABLE {table} ({columns}) USING parquet {by and f'PARTITIONED BY ({by})'} "
-                f"{location} TBLPROPERTIES ({_REGISTERED} = '{definition.table_id}')")
-        if folders:
-            added = (
-                f"{layout.clause(partition)} LOCATION {literal(f'{self.home}/{path}')}"
-                for partition, path in folders.items()
-            )
-            sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
 
-    def _publish(self, properties: Mapping[str, str]) -> None:
-        """Mirror properties to the catalog, where other tools look for them."""
-        pairs = ", ".join(f"{literal(key)} = :value{i}" for i, key in enumerate(properties))
-        values = {f"value{i}": value for i, value in enumerate(properties.values())}
-        self._spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})", values)
+def _first_definition(schema: StructType, layout: Layout, folder: str) -> Definition:
+    columns = {field.name: field.dataType.simpleString() for field in schema}
+    if unknown := {*layout.partition_by, *layout.cluster_by} - set(columns):
+        raise ValueError(f"cannot arrange rows by {sorted(unknown)}: they have {list(columns)}")
+    return Definition(unique_name("table"), columns, layout, folder)
 
 
 def _with_properties(definition: Definition, changes: Mapping[str, str]) -> Definition:

@@ -108,10 +108,14 @@ def block_json(number: int, **transaction_changes) -> dict:
 
 def receipts_json(number: int, transfers: int = 1) -> list[dict]:
     """The receipt of :func:`block_json`'s transaction, with some transfers of token 9."""
-    place = {"blockHash": "0x" + word(number), "transactionHash": tx_hash(number), "transactionIndex": "0x0"}
+    place = {
+        "blockHash": "0x" + word(number),
+        "transactionHash": tx_hash(number),
+        "transactionIndex": "0x0",
+    }
     topics = [TRANSFER_HASH, "0x" + word(1), "0x" + word(2)]
     logs = [
-        {**place, "address": address(9), "topics": topics, "data": "0x" + word(500), "logIndex": hex(i)}
+        dict(place, address=address(9), topics=topics, data="0x" + word(500), logIndex=hex(i))
         for i in range(transfers)
     ]
     return [{**place, "from": address(1), "gasUsed": "0x5208", "status": "0x1", "logs": logs}]
@@ -119,4 +123,5 @@ def receipts_json(number: int, transfers: int = 1) -> list[dict]:
 
 def reply(number: int, payload: object, attempt: int = 0) -> dict:
     text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
-    return {"block_number": number, "fetched_at": GENESIS + timedelta(seconds=attempt), "payload": text}
+    fetched_at = GENESIS + timedelta(seconds=attempt)
+    return {"block_number": number, "fetched_at": fetched_at, "payload": text}

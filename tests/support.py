@@ -42,7 +42,7 @@ def duckdb_rows(data_dir: str, statement: str) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples in a fixed order, which doubles decide last as they may differ slightly."""
+    """The rows as sorted tuples; doubles are compared last, as they may differ slightly."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
     rows = zip(*(column.to_pylist() for column in table.columns))
@@ -54,7 +54,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
+    got, wanted = len(actual_rows), len(expected_rows)
+    assert got == wanted, f"got {got} rows, expected {wanted}"
 
 
 def physical_plan(frame: DataFrame) -> str:

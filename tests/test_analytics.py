@@ -26,7 +26,7 @@ def test_daily_distincts_are_within_five_percent(spark, data_root):
     assert_estimates(estimates.approx_daily_distincts(spark, folder), duckdb_rows(folder, exact), 2)
 
 
-def test_active_addresses_are_within_five_percent_also_when_loaded_in_parts(spark, export, data_dir):
+def test_active_addresses_are_within_five_percent_however_loaded(spark, export, data_dir):
     exact = duckdb_rows(data_dir, expand("""
         SELECT contract_address, day,
             count(DISTINCT party) FILTER (block_date = day AND NOT @is_zero_address(party)),
@@ -55,7 +55,8 @@ def test_quantiles_are_paid_prices_of_the_right_rank(spark, export):
         for name, fraction in estimates.QUANTILES.items():
             assert row[name] in prices
             assert sum(price < row[name] for price in prices) <= (fraction + 0.01) * len(prices) + 1
-            assert sum(price <= row[name] for price in prices) >= (fraction - 0.01) * len(prices) - 1
+            at_or_below = sum(price <= row[name] for price in prices)
+            assert at_or_below >= (fraction - 0.01) * len(prices) - 1
 
 
 @pytest.mark.parametrize("scale, least_auc", [("sf0.01", 0.65), ("sf0.1", 0.75)])
@@ -68,9 +69,12 @@ def test_the_failure_model_beats_the_base_rate_on_later_dates(spark, data_root,
     margins = chance[failed][:, None] - chance[~failed]
     assert np.mean(np.sign(margins) + 1) / 2 >= least_auc
 
-    earlier = Export(spark, folder)["evm_transactions"].where(f"block_date < '{min(scored.block_date)}'")
+    transactions = Export(spark, folder)["evm_transactions"]
+    earlier = transactions.where(f"block_date < '{min(scored.block_date)}'")
     base_rate = earlier.distinct().selectExpr("avg(int(NOT success))").first()[0]
-    model_loss, base_loss = (-np.log(np.where(failed, p, 1 - p)).mean() for p in (chance, base_rate))
+    model_loss, base_loss = (
+        -np.log(np.where(failed, guess, 1 - guess)).mean() for guess in (chance, base_rate)
+    )
     assert model_loss < base_loss
 
 
@@ -102,7 +106,8 @@ def test_segments_explain_most_of_the_variance(spark, data_root, scale):
 @pytest.mark.parametrize("senders_of_blocks", [(1, 2, 3), (1, 1, 2)])
 def test_fewer_kinds_of_senders_than_segments(spark, senders_of_blocks):
     sent = [transaction(n, from_address=address(s)) for n, s in enumerate(senders_of_blocks)]
-    rows = senders.segmented(senders.sender_profiles(table(spark, "evm_transactions", sent))).collect()
+    profiles = senders.sender_profiles(table(spark, "evm_transactions", sent))
+    rows = senders.segmented(profiles).collect()
     assert len({row.segment for row in rows}) == len({row.tx_count for row in rows})
 
 
@@ -122,7 +127,9 @@ def test_trails_respect_order_token_and_length(spark):
     ]
     origins = local_frame(spark, [(address(1),)], "address string")
     ends = addresses.trails(table(spark, "evm_logs", logs), origins).drop("contract_address")
-    assert rows_of(ends) == [(address(a), *end) for a, *end in ((2, 1, 10), (3, 2, 10), (4, 1, 12), (5, 4, 13))]
+    assert rows_of(ends) == [
+        (address(2), 1, 10), (address(3), 2, 10), (address(4), 1, 12), (address(5), 4, 13),
+    ]
 
 
 def test_the_address_graph_has_the_payment_links(spark, data_dir):

@@ -1,18 +1,16 @@
 """The command line, over a warehouse that every command opens anew."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from ledgerkit.cli import main
+from ledgerkit.plans.sql_job import JOB_FILES
 from ledgerkit.session import unique_name
 from ledgerkit.sources import nodes
 from ledgerkit.sources.rpc import NodePool
 from tests.builders import address, block_json, receipts_json, text_result, word
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
-
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -54,17 +52,19 @@ def test_a_chain_is_fetched_loaded_and_reported(run, chain):
     for first, last in ((0, 19), (20, 49)):
         run("fetch-blocks", *chain, first, last)
         assert run("load", *chain).count(f"fromBlock=0 toBlock={last}") == 8
-    totals = "SELECT concat_ws(' ', symbol, count(*), sum(value)) FROM test_token.erc20_transfer GROUP BY symbol"
+    totals = """SELECT concat_ws(' ', symbol, count(*), sum(value))
+        FROM test_token.erc20_transfer GROUP BY symbol"""
     assert "TST 50 250.0" in run("sql", totals)
     assert "fail" not in run("check", "test_token.erc20_transfer")
 
-    loaded = run("load", *chain, "test.daily_summary", EXAMPLES / "daily_creations.sql")
+    loaded = run("load", *chain, "test.daily_summary", JOB_FILES / "daily_creations.sql")
     assert loaded.count("frequentType=day") == 2
     assert "pending " not in run("report", "backlog")
     for kind in ("tables", "columns", "lineage", "properties"):
         assert "test.daily_summary" in run("report", kind, "--rows", 500)
 
-    run("fetch-calls", *chain, "SELECT contract_address, 'erc20' abi, 'totalSupply' call_text FROM test.logs")
+    wanted = "SELECT contract_address, 'erc20' AS abi, 'totalSupply' AS call_text FROM test.logs"
+    run("fetch-calls", *chain, wanted)
     run("set-properties", "test.logs", "toBlock=30")
     assert "toBlock=49" in run("load", *chain, "test.logs")
     assert len(run("unused").splitlines()) == 2
@@ -73,7 +73,8 @@ def test_a_chain_is_fetched_loaded_and_reported(run, chain):
 def test_uploads_can_be_cloned_and_queried(run, tmp_path):
     upload = tmp_path / "labels.csv"
     upload.write_text(f'label,address\n"Made, up",{address(1)}\n')
-    assert run("upload", upload, "ext_upload.labels", "--schema", "label string, address string") == "1 rows\n"
+    schema = "label string, address string"
+    assert run("upload", upload, "ext_upload.labels", "--schema", schema) == "1 rows\n"
     assert run("clone", "ext_upload.labels") == "ext_upload.labels_dev\n"
     assert "Made, up" in run("sql", "SELECT label FROM ext_upload.labels_dev")
     assert run("upload-wallets", upload) == "0 wallets\n"

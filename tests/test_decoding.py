@@ -1,4 +1,4 @@
-"""ABIs, events and view calls, by round trips through a made-up ABI."""
+"""ABIs, events and view calls, by encoding values for a made-up ABI and decoding them."""
 
 import json
 
@@ -28,7 +28,11 @@ NOTED = {
 NOTED_LOG = log(
     1,
     0,
-    [signature_hash("Noted(int64,string,string,address,bool[],bytes4)"), "0x" + word(77), "0x" + word(5)],
+    [
+        signature_hash("Noted(int64,string,string,address,bool[],bytes4)"),
+        "0x" + word(77),
+        "0x" + word(5),
+    ],
     "0x" + word(-3) + word(128) + word(192) + "cafebabe" + "0" * 56
     + tail("né".encode()) + word(2) + word(1) + word(0),
 )
@@ -71,7 +75,8 @@ def test_the_topic_count_tells_tokens_from_nfts(spark, export):
     token, nft = load_events(export["abi_files"], ["erc20_evt_transfer", "erc721_evt_transfer"])
     moved = decode_event(logs, token).select("evt_index", "to", "value")
     assert rows_of(moved) == [(2, "0x" + "1" * 40, None)]
-    assert rows_of(decode_event(logs, nft).select("evt_index", "tokenId")) == [(3, str(int(party, 16)))]
+    items = decode_event(logs, nft).select("evt_index", "tokenId")
+    assert rows_of(items) == [(3, str(int(party, 16)))]
 
 
 def test_unknown_events_and_functions_are_named_in_the_error(abi_files):
@@ -98,7 +103,7 @@ def test_the_parameter_table_mirrors_the_abi_files(spark, data_dir, export):
 
 def test_swaps_are_offered_to_sql_by_event(spark, data_dir):
     united = decode.decode_swap_events(spark, data_dir)
-    counts = [spark.sql(f"SELECT count(trader) FROM {name}").first()[0] for name in decode.SWAP_EVENTS]
+    counts = [spark.sql(f"SELECT trader FROM {name}").count() for name in decode.SWAP_EVENTS]
     assert all(counts) and sum(counts) == united.count()
 
 
@@ -121,7 +126,7 @@ def test_merging_tokens_again_changes_nothing(spark, export, warehouse):
     far_future = block_time(10**6)
     stored = [
         {"contract_address": address(1), "updated_time": block_time(0), "name": "", "decimals": 1},
-        {"contract_address": address(2), "updated_time": far_future, "symbol": "KEPT", "decimals": 2},
+        dict(contract_address=address(2), updated_time=far_future, symbol="KEPT", decimals=2),
     ]
     answers = [call(n, "name", text_result("Fresh")) for n in (1, 2)]
     calls = table(spark, "contract_calls", [*answers, call(2, "decimals", "0x" + word(2**31))])
@@ -129,7 +134,8 @@ def test_merging_tokens_again_changes_nothing(spark, export, warehouse):
     registry, abis = warehouse.stored("test.tokens"), Abis(export["abi_files"], ["erc20"])
     registry.overwrite(table(spark, "token_registry", stored * 2), tokens.REGISTRY_LAYOUT)
     for actions in (["kept", "retried", "inserted"], ["kept", "kept", "retried"]):
-        assert [row[-1] for row in rows_of(tokens.upsert_tokens(registry, seen, calls, abis))] == actions
+        merged = tokens.upsert_tokens(registry, seen, calls, abis)
+        assert [row[-1] for row in rows_of(merged)] == actions
         rows = rows_of(registry.read())
-        assert [row[2:] for row in rows] == [("", None, 1), ("Fresh", "KEPT", 2), (None, None, None)]
+        assert [row[2:] for row in rows] == [("", None, 1), ("Fresh", "KEPT", 2), (None,) * 3]
         assert rows[0][1] == block_time(0) and rows[1][1] > far_future

@@ -61,7 +61,8 @@ def test_sums_are_exact_beyond_256_bits(spark):
     rows = [(i % 40, _RANDOM.random() < 0.5, n) for i, n in enumerate(NUMBERS)]
     rows += [(40, True, 2**256 - 1)] * 50 + [(41, True, 2**200), (41, False, 2**200)]
     rows += [(42, True, 2**104), (42, False, 2**104 - 1), (43, False, 5)]
-    frame = local_frame(spark, [(k, p, word(n)) for k, p, n in rows], "key int, plus boolean, x string")
+    encoded = [(key, plus, word(number)) for key, plus, number in rows]
+    frame = local_frame(spark, encoded, "key int, plus boolean, x string")
     added, taken = (bigint.total(bigint.chunks("x"), side) for side in ("plus", "NOT plus"))
     totals = summarize(frame, ["key"], *bigint.named(bigint.minus(added, taken), "net"))
     got = dict(totals.selectExpr("key", bigint.to_text(bigint.columns("net"))).collect())
@@ -146,7 +147,9 @@ def test_literals_survive_quotes_and_backslashes(evaluate):
 
 
 def test_keccak_matches_published_digests():
-    assert keccak256(b"").hex() == "c5d2460186f7233c927e7db2dcc703c0e500b653ca82273b7bfad8045d85a470"
+    assert keccak256(b"").hex() == (
+        "c5d2460186f7233c927e7db2dcc703c0e500b653ca82273b7bfad8045d85a470"
+    )
     assert keccak256(b"abc").hex().startswith("4e03657aea45a94fc7d47ba826c8d667")
     assert keccak256(b"\xa3" * 200).hex().startswith("3a57666b048777f2c953dc4456f45a25")
     assert signature_hash("transfer(address,uint256)").startswith("0xa9059cbb")

@@ -74,7 +74,7 @@ def test_block_replies_are_rejected_with_a_reason(spark):
         ({**good, "timestamp": "0x" + "f" * 15}, "bad_timestamp"),
     ]
     assert reasons(spark, replies.BLOCK.checked, cases) == [reason for _, reason in cases]
-    assert reasons(spark, origin.judge_blocks, [(text.replace('"', "'"), None)]) != [None]
+    assert reasons(spark, origin.vet_blocks, [(text.replace('"', "'"), None)]) != [None]
 
 
 def test_receipt_replies_are_rejected_with_a_reason(spark):
@@ -92,24 +92,25 @@ def test_receipt_replies_are_rejected_with_a_reason(spark):
 
 
 def test_no_cut_of_a_reply_is_valid(spark):
-    for check, payload in ((replies.BLOCK.checked, block_json), (replies.RECEIPTS.checked, receipts_json)):
+    for shape, payload in ((replies.BLOCK, block_json), (replies.RECEIPTS, receipts_json)):
         text = json.dumps(payload(1))
-        assert None not in reasons(spark, check, [(text[:end], None) for end in range(len(text))])
+        cuts = [(text[:end], None) for end in range(len(text))]
+        assert None not in reasons(spark, shape.checked, cuts)
 
 
 def test_the_latest_valid_reply_is_landed_unchanged(spark):
     newer = json.dumps(block_json(1, nonce="0x7"), indent=3)
     attempts = [reply(1, newer, 2), reply(1, "null", 3), reply(1, block_json(1), 1)]
-    landed = origin.raw_blocks(origin.judge_blocks(table(spark, "node_blocks", attempts)))
+    landed = origin.raw_blocks(origin.vet_blocks(table(spark, "node_blocks", attempts)))
     assert [row.transactions for row in landed.collect()] == [newer]
 
 
 def test_a_capped_tip_is_derived_from_the_base_fee(spark):
     fees = {"gasPrice": hex(30), "maxFeePerGas": hex(30), "maxPriorityFeePerGas": hex(9)}
     block = {**block_json(1, value=hex(10**38), **fees), "baseFeePerGas": hex(26)}
-    blocks = origin.raw_blocks(origin.judge_blocks(table(spark, "node_blocks", [reply(1, block)])))
-    judged = origin.judge_receipts(table(spark, "node_receipts", [reply(1, receipts_json(1))]))
-    [sent] = extract.transactions_of(blocks, origin.raw_receipts(judged, blocks)).collect()
+    blocks = origin.raw_blocks(origin.vet_blocks(table(spark, "node_blocks", [reply(1, block)])))
+    vetted = origin.vet_receipts(table(spark, "node_receipts", [reply(1, receipts_json(1))]))
+    [sent] = extract.transactions_of(blocks, origin.raw_receipts(vetted, blocks)).collect()
     assert (sent.priority_fee_per_gas, sent.value, sent.method_id) == (Decimal(4), None, None)
 
 
@@ -132,13 +133,16 @@ def test_a_stop_before_every_commit_changes_no_table(spark, export, loaded):
     load_chain(warehouse, SETTINGS)
     assert warehouse.names() == loaded.names()
     for name in loaded.names():
-        assert_same_rows(*(each.table(name).read().drop("updated_time") for each in (warehouse, loaded)))
+        restarted, undisturbed = warehouse.table(name).read(), loaded.table(name).read()
+        assert_same_rows(restarted.drop("updated_time"), undisturbed.drop("updated_time"))
 
 
 def test_a_refetched_block_is_loaded_by_a_repair(spark, export):
     warehouse = chain_with_inputs(spark, export)
-    load_chain(warehouse, replace(SETTINGS, backward=True, window_blocks=6, windows_per_iteration=1))
+    in_two_parts = replace(SETTINGS, backward=True, window_blocks=6, windows_per_iteration=1)
+    load_chain(warehouse, in_two_parts)
     chain_with_inputs(spark, export, warehouse, failed_blocks=())
     *_, transfers = load_chain(warehouse, replace(SETTINGS, repair=Span(24, 25)))
-    assert rows_of(transfers.read().groupBy("block_number").count()) == [(n, 2) for n in range(20, 30)]
+    per_block = transfers.read().groupBy("block_number").count()
+    assert rows_of(per_block) == [(n, 2) for n in range(20, 30)]
     assert warehouse.table("test_origin.transaction_blocks_rejected").read().isEmpty()

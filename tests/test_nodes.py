@@ -43,7 +43,8 @@ def pool():
 def test_retries_move_on_to_the_next_node(spark, pool):
     fetched = nodes.fetch(nodes.block_requests(spark.range(6).toDF("block_number")), pool, SETTINGS)
     valid = rows_of(nodes.as_replies(fetched.where("reason IS NULL"), "blocks"))
-    assert [(n, json.loads(payload)) for n, _, payload in valid] == [(n, block_json(n)) for n in range(5)]
+    assert [json.loads(payload) for *_, payload in valid] == [block_json(n) for n in range(5)]
+    assert [number for number, *_ in valid] == list(range(5))
     assert fetched.where("reason IS NULL AND source = 'receipts'").count() == 5
     unknown = nodes.as_replies(fetched, "receipts").where("block_number = 5")
     assert unknown.select("fetched_at").distinct().count() == 4
@@ -69,12 +70,15 @@ def test_a_response_is_returned_as_text():
 def test_playback_stops_at_the_first_valid_recorded_reply(spark, data_dir):
     outcomes = nodes.fetch_from_live_nodes(spark, data_dir)
     expected = """
-        SELECT block_number::VARCHAR AS subject, min(place) AS attempts, arg_min(payload, place) AS payload
+        SELECT block_number::VARCHAR AS subject, min(place) AS attempts,
+            arg_min(payload, place) AS payload
         FROM (SELECT block_number, fetched_at,
-            dense_rank() OVER (PARTITION BY block_number ORDER BY fetched_at) AS place FROM node_blocks)
+            dense_rank() OVER (PARTITION BY block_number ORDER BY fetched_at) AS place
+            FROM node_blocks)
         JOIN valid_block_replies USING (block_number, fetched_at)
         WHERE place <= 11 GROUP BY 1"""
-    answered = outcomes.where("source = 'blocks' AND answered").select("subject", "attempts", "payload")
+    blocks = outcomes.where("source = 'blocks' AND answered")
+    answered = blocks.select("subject", "attempts", "payload")
     assert_same_rows(answered, duckdb_rows(data_dir, expand(expected)))
     assert outcomes.count() == outcomes.select("source", "subject").distinct().count()
     assert rows_of(outcomes.where("NOT answered").select("attempts").distinct()) == [(11,)]

@@ -58,7 +58,8 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(spark, configure):
 
 
 def test_top_per_key_is_limited_before_the_shuffle(spark):
-    best = top_per_key(spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "id"), ["key"], 2, "id")
+    numbers = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "id")
+    best = top_per_key(numbers, ["key"], 2, "id")
     assert "row_number(), 2, Partial" in physical_plan(best)
     assert rows_of(best) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
 
@@ -77,7 +78,8 @@ def test_points_join_the_ranges_that_hold_them(spark):
 
 def test_the_previous_value_is_carried_over_empty_slices(spark):
     pick = random.Random(1)
-    rows = [(pick.choice("aab"), t, t if pick.random() < 0.1 else None) for t in pick.sample(range(900), 300)]
+    times = pick.sample(range(900), 300)
+    rows = [(pick.choice("aab"), t, t if pick.random() < 0.1 else None) for t in times]
     frame = local_frame(spark, rows, "key string, t int, v int")
     expected = [
         (k, t, v, max((w for j, s, w in rows if j == k and s < t and w is not None), default=None))
@@ -118,7 +120,8 @@ def test_components_of_chains_stars_and_random_links(spark, residual_limit):
     both_ways = edges + [(b, a) for a, b in edges]
     groups = {node: distances_from(both_ways, node) for node, _ in both_ways}
     found = graph.connected_components(edge_frame(spark, edges), residual_limit)
-    assert rows_of(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
+    expected = [(node, min(group), len(group)) for node, group in groups.items()]
+    assert rows_of(found) == sorted(expected)
 
 
 def test_page_rank_redistributes_the_score_of_dead_ends(spark):
@@ -128,8 +131,9 @@ def test_page_rank_redistributes_the_score_of_dead_ends(spark):
     score = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(10):
         shared = (0.15 + 0.85 * sum(score[n] for n in nodes if not sent[n])) / len(nodes)
-        score = {n: shared + 0.85 * sum(score[a] / sent[a] for a, b in links if b == n) for n in nodes}
-    expected = [(n, received[n], sent[n], pytest.approx(score[n], rel=1e-12)) for n in sorted(nodes)]
+        inflow = {n: sum(score[a] / sent[a] for a, b in links if b == n) for n in nodes}
+        score = {n: shared + 0.85 * inflow[n] for n in nodes}
+    expected = sorted((n, received[n], sent[n], pytest.approx(score[n], rel=1e-12)) for n in nodes)
     assert rows_of(graph.page_rank(edge_frame(spark, edges))) == expected
 
 

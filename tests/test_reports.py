@@ -69,7 +69,8 @@ def test_rules_may_tolerate_a_share_of_violations(spark):
 
 def test_deviations_are_relative_above_one(spark):
     cases = [(1e9 + 1, 1e9, False), (0.0, 1e-7, False), (0.0, 1e-5, True), (None, 1.0, True)]
-    frame = local_frame(spark, [*cases, (float("nan"), 1.0, True)], "a double, b double, off boolean")
+    cases.append((float("nan"), 1.0, True))
+    frame = local_frame(spark, cases, "a double, b double, off boolean")
     assert frame.where(f"({rules.deviates('a', 'b', 1e-6)}) != off").isEmpty()
 
 

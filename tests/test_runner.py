@@ -25,7 +25,7 @@ COPY = Job("test.copy", ("test.blocks",), lambda step: step.read("test.blocks"),
 
 SPANS = st.one_of(
     st.just(EMPTY),
-    st.builds(lambda first, size: Span(first, first + size), st.integers(0, 60), st.integers(0, 60)),
+    st.builds(lambda first, more: Span(first, first + more), *[st.integers(0, 60)] * 2),
 )
 
 
@@ -70,11 +70,16 @@ def test_planned_windows_are_what_a_run_would_do(spark, backward, limits):
         own = own if n % 4 else EMPTY
         for name, span, inputs in ((f"up.t{n}", offered, None), (f"own.t{n}", own, f"up.t{n}")):
             ends = {"from_block": span.first, "to_block": span.last} if span else {}
-            rows.append({"table_name": name, "frequent_type": "block", "list_input_tables": inputs, **ends})
+            ends |= {"frequent_type": "block", "list_input_tables": inputs}
+            rows.append({"table_name": name, **ends})
         for iteration, span in pending_spans(offered & settings.bounds, own, 7, settings):
             expected |= {(f"own.t{n}", iteration, b) for b in range(span.first, span.last + 1)}
     windows = planned_windows(builders.table(spark, "warehouse_tables", rows), settings).collect()
-    planned = [(w.table_name, w.iteration, b) for w in windows for b in range(w.window_from, w.window_to + 1)]
+    planned = [
+        (window.table_name, window.iteration, number)
+        for window in windows
+        for number in range(window.window_from, window.window_to + 1)
+    ]
     assert sorted(planned) == sorted(expected)
 
 
@@ -96,7 +101,8 @@ def test_backward_runs_take_new_blocks_and_then_history(warehouse, offer):
     assert run_job(warehouse, COPY, limited).progress().span == Span(51, 70)
     offer(0, 74)
     assert run_job(warehouse, COPY, limited).progress().span == Span(41, 74)
-    assert blocks_in(run_job(warehouse, COPY, replace(limited, max_iterations=-1))) == list(range(75))
+    finished = run_job(warehouse, COPY, replace(limited, max_iterations=-1))
+    assert blocks_in(finished) == list(range(75))
 
 
 def test_a_gap_to_the_upstream_stops_the_table(warehouse, offer, caplog):
@@ -130,7 +136,8 @@ def test_failed_iterations_are_retried_and_never_committed(warehouse, offer):
 
     def flaky(step):
         tries.append(step.span)
-        return COPY.build(step).where("true" if len(tries) % 3 == 0 else "raise_error('lost') IS NULL")
+        fails = len(tries) % 3 != 0
+        return COPY.build(step).where("raise_error('lost') IS NULL" if fails else "true")
 
     offer(0, 9)
     job = replace(COPY, build=flaky)
@@ -144,7 +151,8 @@ def test_failed_iterations_are_retried_and_never_committed(warehouse, offer):
 def test_a_query_that_spark_rejects_is_not_retried(warehouse, offer, caplog):
     offer(0, 9)
     with pytest.raises(AnalysisException):
-        run_job(warehouse, replace(COPY, build=lambda step: COPY.build(step).select("nope")), SETTINGS)
+        misspelled = replace(COPY, build=lambda step: COPY.build(step).select("nope"))
+        run_job(warehouse, misspelled, SETTINGS)
     assert "retried" not in caplog.text
 
 
@@ -190,7 +198,9 @@ def test_a_day_waits_until_every_upstream_has_passed_its_end(warehouse, offer):
     assert ends == [midnight + 86_400, midnight + 2 * 86_400]
 
 
-@pytest.mark.parametrize("make_job", [summaries.active_contracts_job, summaries.minute_activity_job])
+@pytest.mark.parametrize(
+    "make_job", [summaries.active_contracts_job, summaries.minute_activity_job]
+)
 def test_time_tables_built_in_parts_equal_one_run(warehouse, offer, make_job):
     job = make_job("test")
     for last in (30, 55, 99):
@@ -228,6 +238,8 @@ def test_settings_come_from_properties():
         Settings.from_properties({"chain_name": "test", "run_mode": "sideways"})
 
 
-@pytest.mark.parametrize("progress", [Progress(), Progress(Span(0, 0)), Progress(Span(3, 4), "hour")])
+@pytest.mark.parametrize(
+    "progress", [Progress(), Progress(Span(0, 0)), Progress(Span(3, 4), "hour")]
+)
 def test_progress_survives_its_properties(progress):
     assert Progress.from_properties(progress.to_properties()) == progress

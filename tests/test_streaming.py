@@ -10,7 +10,16 @@ from ledgerkit.streaming.contracts import allowances_feed, new_contracts_feed
 from ledgerkit.streaming.feeds import arriving, replayed
 from ledgerkit.streaming.logs import hourly_counts_feed, logs_feed
 from ledgerkit.streaming.transfers import decoded_feed, enriched_feed
-from tests.builders import address, block_time, log, receipts_json, reply, table, transaction, transfer
+from tests.builders import (
+    address,
+    block_time,
+    log,
+    receipts_json,
+    reply,
+    table,
+    transaction,
+    transfer,
+)
 from tests.support import rows_of
 
 OUTPUT = "test.streamed"
@@ -34,7 +43,7 @@ def inbox(spark, tmp_path_factory):
 
 @pytest.fixture
 def registry(spark):
-    token = {"contract_address": address(9), "updated_time": block_time(0), "symbol": "TST", "decimals": 1}
+    token = dict(contract_address=address(9), updated_time=block_time(0), symbol="TST", decimals=1)
     return table(spark, "token_registry", [token])
 
 
@@ -52,7 +61,8 @@ def settle(feed, *columns):
 
 def test_a_replay_has_several_batches(export):
     sizes = []
-    writer = replayed(export, "evm_logs").writeStream.foreachBatch(lambda b, _: sizes.append(b.count()))
+    stream = replayed(export, "evm_logs")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == export["evm_logs"].count()
 
@@ -121,5 +131,6 @@ def test_a_late_approval_does_not_revive_a_revoked_one(warehouse, inbox, export)
 
     logs.deliver(approval(5, 2, 10), approval(5, 3, 0), approval(5, 4, 7), approval(5, 5, 8))
     assert settle(feed, "evt_index", "allowance") == [(2, "10"), (4, "7"), (5, "8")]
-    logs.deliver(approval(6, 2, 0), approval(4, 3, 99), approval(6, 4, 2**256 - 1), approval(4, 5, 0))
+    logs.deliver(approval(6, 2, 0), approval(4, 3, 99))
+    logs.deliver(approval(6, 4, 2**256 - 1), approval(4, 5, 0))
     assert settle(feed, "evt_index", "unlimited") == [(4, True), (5, False)]

@@ -9,10 +9,11 @@ import pytest
 
 from ledgerkit.session import local_frame
 from ledgerkit.warehouse.clones import clone_table, insert_test_rows
+from ledgerkit.warehouse.entry import CatalogEntry
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.maintenance import compact, delete_rows, merge, replace_rows, retain_newest
 from ledgerkit.warehouse.sql import query
-from ledgerkit.warehouse.tables import StoredTable, Warehouse
+from ledgerkit.warehouse.tables import Warehouse
 from tests.support import rows_of
 
 LAYOUT = Layout(partition_by=("day",), cluster_by=("n",))
@@ -20,7 +21,8 @@ LAYOUT = Layout(partition_by=("day",), cluster_by=("n",))
 
 def numbers(spark, first, last):
     """Ten numbers a day."""
-    return spark.range(first, last + 1).selectExpr("DATE '2025-01-01' + int(id DIV 10) AS day", "id AS n")
+    day = "DATE '2025-01-01' + int(id DIV 10) AS day"
+    return spark.range(first, last + 1).selectExpr(day, "id AS n")
 
 
 def stored_numbers(table):
@@ -92,12 +94,13 @@ def test_a_failed_rewrite_loses_nothing(table):
     assert stored_numbers(table) == list(range(40))
 
 
-def test_a_stop_before_the_catalog_is_updated_heals_on_the_next_read(warehouse, table, monkeypatch):
+@pytest.mark.parametrize("step", ["follow", "publish"])
+def test_a_stop_while_the_catalog_is_updated_heals(warehouse, table, monkeypatch, step):
     def stop(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_point_catalog_at", stop)
+        patch.setattr(CatalogEntry, step, stop)
         delete_rows(table, "n >= 25")
     later = reopened(warehouse, forget_catalog=False)
     assert stored_numbers(later.stored(table.name)) == list(range(25))
@@ -126,7 +129,8 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(warehouse, table):
     retain_newest(later, 1)
     assert stored_numbers(later) == list(range(30, 40))
     assert files_on_disk(later) == before
-    assert [local(path).name for path in later.unused_folders()] == [f"day=2025-01-0{d}" for d in (1, 2, 3)]
+    unused = [local(path).name for path in later.unused_folders()]
+    assert unused == ["day=2025-01-01", "day=2025-01-02", "day=2025-01-03"]
 
 
 def test_another_table_of_the_same_name_is_left_alone(spark, warehouse, table, tmp_path):
@@ -143,9 +147,11 @@ def test_names_that_are_not_schema_and_table_are_refused(warehouse, name):
 
 
 def test_odd_partition_values_can_be_swapped(spark, warehouse):
-    rows = [(kind, part, n) for kind in ("a/b=c", "it's 100%", None) for part in (1, 2) for n in (1, 2)]
+    kinds = ("a/b=c", "it's 100%", None)
+    rows = [(kind, part, n) for kind in kinds for part in (1, 2) for n in (1, 2)]
     table = warehouse.stored("test.odd")
-    table.overwrite(local_frame(spark, rows, "kind string, part int, n int"), Layout(("kind", "part")))
+    frame = local_frame(spark, rows, "kind string, part int, n int")
+    table.overwrite(frame, Layout(partition_by=("kind", "part")))
     delete_rows(table, "part = 1 AND n = 2")
     assert set(rows_of(table.read())) == {row for row in rows if row[1:] != (1, 2)}
 
@@ -167,12 +173,14 @@ def test_retention_counts_only_dates_that_have_rows(table):
     assert not retain_newest(table, -1)
     assert retain_newest(table, 2) == {("2025-01-01",)}
     assert not retain_newest(table, 2)
-    assert {path.parent.name for path in files_on_disk(table)} == {"day=2025-01-02", "day=2025-01-04"}
+    left = {path.parent.name for path in files_on_disk(table)}
+    assert left == {"day=2025-01-02", "day=2025-01-04"}
 
 
 def test_compaction_starts_above_the_cap_and_keeps_all_rows(spark, warehouse):
     table = warehouse.stored("test.scattered")
-    table.overwrite(spark.range(60).selectExpr("id % 30 AS n").repartition(12), Layout(index_columns=1))
+    scattered = spark.range(60).selectExpr("id % 30 AS n").repartition(12)
+    table.overwrite(scattered, Layout(index_columns=1))
     assert not compact(table, 12)
     assert compact(table, 11)
     [path] = files_on_disk(table)
