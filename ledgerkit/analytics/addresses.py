@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.words import ZERO_ADDRESS, ZERO_WORD
-from ledgerkit.operators.events import EVENT_KEY, transfer_logs
+from ledgerkit.operators.events import CHAIN_ORDER, EVENT_KEY, transfer_logs
 from ledgerkit.operators.graph import connected_components, page_rank
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
@@ -38,22 +38,18 @@ def trails(logs: DataFrame, origins: DataFrame, max_hops: int = TRAIL_HOPS) -> D
     address, however many trails there are.
     """
     holding = ["contract_address", "address"]
+    receiving = ["contract_address", "to_address AS address"]
     origins = origins.select("address")
     moves = materialize(
         payments(logs).selectExpr(
             "contract_address", "from_address AS address", "to_address", *EVENT_KEY
         )
     )
-    position = f"struct({', '.join(EVENT_KEY)})"
     onward, reached = lookup(moves, origins, ["address"], "inner"), []
     for hop in range(1, max_hops + 1):
-        arrivals = materialize(
-            summarize(
-                onward, ["contract_address", "to_address AS address"], f"min({position}) AS arrival"
-            )
-        )
+        arrivals = materialize(summarize(onward, receiving, f"min({CHAIN_ORDER}) AS arrival"))
         reached.append(arrivals.selectExpr("*", f"{hop} AS hop"))
-        onward = lookup(moves, arrivals, holding, "inner").where(f"{position} > arrival")
+        onward = lookup(moves, arrivals, holding, "inner").where(f"{CHAIN_ORDER} > arrival")
     ends = summarize(
         reduce(DataFrame.union, reached),
         holding,

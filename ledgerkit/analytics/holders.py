@@ -11,7 +11,14 @@ from ledgerkit.functions.words import ZERO_ADDRESS
 from ledgerkit.jobs.tokens import current_tokens
 from ledgerkit.operators.columns import evaluated_once
 from ledgerkit.operators.dedupe import once
-from ledgerkit.operators.events import EVENT_KEY, logs_of, transfer_logs, value_of, word_of
+from ledgerkit.operators.events import (
+    CHAIN_ORDER,
+    EVENT_KEY,
+    logs_of,
+    transfer_logs,
+    value_of,
+    word_of,
+)
 from ledgerkit.operators.grouping import summarize, top_per_key
 from ledgerkit.sources.abi import Event, load_events
 from ledgerkit.sources.export import Export
@@ -107,7 +114,7 @@ def item_owners(logs: DataFrame, transfer: Event) -> DataFrame:
     items = summarize(
         moves,
         ["contract_address", "item"],
-        f"max_by(to_address, struct({', '.join(EVENT_KEY)})) AS owner",
+        f"max_by(to_address, {CHAIN_ORDER}) AS owner",
         "max(block_number) AS last_block",
         "count(*) AS transfer_count",
         f"min(if({_MINTS}, block_number, NULL)) AS minted_block",

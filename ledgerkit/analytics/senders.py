@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.session import materialize_and_measure
+from ledgerkit.session import cached, materialize_and_measure
 from ledgerkit.sources.export import Export
-from ledgerkit.warehouse.maintenance import cached
 
 SEGMENTS = 6
 # k-means is restarted until its segments leave at most this share of the variance unexplained.

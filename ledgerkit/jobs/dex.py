@@ -18,7 +18,7 @@ from ledgerkit.jobs.decode import SWAP_EVENTS
 from ledgerkit.jobs.tokens import TOKEN_ABI, current_tokens, with_fresh_metadata
 from ledgerkit.jobs.transfers import TX_KEY
 from ledgerkit.operators.dedupe import once
-from ledgerkit.operators.events import EVENT_KEY, logs_of, matches, value_of, word_of
+from ledgerkit.operators.events import CHAIN_ORDER, EVENT_KEY, logs_of, matches, value_of, word_of
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
@@ -138,14 +138,14 @@ def trades(
 def hourly_candles(logs: DataFrame, abis: Abis) -> DataFrame:
     """Open, high, low, close and volume per pool and hour, as coin 1 per coin 0 in raw units."""
     priced = swaps(logs, abis, "pool_address", "block_time", "net0", "net1").where(HAS_PRICE)
-    price, place = "abs(net1 / net0)", f"struct({', '.join(EVENT_KEY)})"
+    price = "abs(net1 / net0)"
     return summarize(
         priced,
         ["pool_address", f"{truncated('block_time', 'hour')} AS hour_start"],
-        f"min_by({price}, {place}) AS open_price",
+        f"min_by({price}, {CHAIN_ORDER}) AS open_price",
         f"max({price}) AS high_price",
         f"min({price}) AS low_price",
-        f"max_by({price}, {place}) AS close_price",
+        f"max_by({price}, {CHAIN_ORDER}) AS close_price",
         "count(*) AS swap_count",
         *(f"sum(abs(net{coin})) AS volume{coin}" for coin in COINS),
     )

@@ -108,7 +108,7 @@ def logs_job(chain: str) -> Job:
         return with_load_time(logs_of(step.read(receipts)))
 
     key = {UNIQUE_KEY: "block_number,log_index"}
-    return Job(f"{chain}.logs", (receipts,), build, by_date(), properties=key)
+    return Job(f"{chain}.logs", (receipts,), build, by_date(), row_wise=True, properties=key)
 
 
 def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ RETAINED_DATES = 7
 SAMPLE_ROWS = 10_000
 
 
+def store_by_date(warehouse: Warehouse, name: str, exported: DataFrame) -> StoredTable:
+    """Import an exported table. Its rows are in load order, so each task meets only a few dates."""
+    return warehouse.stored(name).overwrite(exported, by_date(), shuffle=False)
+
+
 def daily_extent(rows: DataFrame) -> DataFrame:
     """Per ``block_date``: the rows, the distinct blocks, and the lowest and highest block."""
     return summarize(
@@ -75,8 +80,9 @@ def confirmed_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_unconfirmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers, delete those outside the committed range, and report each date."""
     export = Export(spark, data_dir)
-    transfers, table = export["token_transfers"], Warehouse.scratch(spark).stored(TRANSFERS)
-    table.overwrite(transfers, by_date(), Progress(*export.committed(TRANSFERS)).to_properties())
+    transfers = export["token_transfers"]
+    table = store_by_date(Warehouse.scratch(spark), TRANSFERS, transfers)
+    table.set_properties(Progress(*export.committed(TRANSFERS)).to_properties())
     purge_unconfirmed(table)
     return daily_change(transfers, table.read()).selectExpr(
         "block_date",
@@ -90,8 +96,8 @@ def purge_unconfirmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers, repair the middle third of their blocks, and return the table."""
     export = Export(spark, data_dir)
-    transfers, table = export["token_transfers"], Warehouse.scratch(spark).stored(TRANSFERS)
-    table.overwrite(transfers, by_date())
+    transfers = export["token_transfers"]
+    table = store_by_date(Warehouse.scratch(spark), TRANSFERS, transfers)
     if span := block_extent(transfers):
         third = (span.last - span.first) // 3
         repair_transfers(table, export["evm_transactions"], span.first + third, span.last - third)
@@ -102,8 +108,8 @@ def retain_newest_partitions(
     spark: SparkSession, data_dir: str, dates: int = RETAINED_DATES
 ) -> DataFrame:
     """Store the logs, drop all but the newest dates, and report each date."""
-    logs, table = Export(spark, data_dir)["evm_logs"], Warehouse.scratch(spark).stored(LOGS)
-    table.overwrite(logs, by_date())
+    logs = Export(spark, data_dir)["evm_logs"]
+    table = store_by_date(Warehouse.scratch(spark), LOGS, logs)
     retain_newest(table, dates)
     return daily_change(logs, table.read()).selectExpr(
         "block_date", "rows_after > 0 AS retained", "rows_before", "rows_after"

@@ -18,6 +18,7 @@ from ledgerkit.sources.abi import Event, Parameter
 
 LOG_KEY = ("block_number", "log_index")
 EVENT_KEY = ("block_number", "evt_index")
+CHAIN_ORDER = "struct(block_number, evt_index)"
 TOPICS = ("topic1", "topic2", "topic3", "topic4")
 TOPIC_COUNT = "(" + " + ".join(f"int({topic} IS NOT NULL)" for topic in TOPICS) + ")"
 

@@ -58,32 +58,30 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     """
     edges = materialize(edges.select("source", "target").distinct())
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
-    degrees, node_count = materialize_and_measure(
-        summarize(
-            ends, ["node"], "count_if(NOT sends) AS in_degree", "count_if(sends) AS out_degree"
-        ),
-        "greatest(count(*), 1)",
+    degrees = summarize(
+        ends, ["node"], "count_if(NOT sends) AS in_degree", "count_if(sends) AS out_degree"
     )
-    nodes, base = degrees.selectExpr("*", "0D AS inflow"), 1 / node_count
+    # The iterations shuffle numbers rather than names. Writing the numbers down makes them stable.
+    nodes, node_count = materialize_and_measure(
+        degrees.selectExpr("*", "monotonically_increasing_id() AS id"), "greatest(count(*), 1)"
+    )
+    senders = nodes.selectExpr("node AS source", "id", "out_degree")
+    receivers = nodes.selectExpr("node AS target", "id AS receiver")
+    links = materialize(
+        lookup(lookup(edges, senders, ["source"]), receivers, ["target"]).drop("source", "target")
+    )
+
+    def with_scores(frame: DataFrame) -> DataFrame:
+        score = f"{(1 - damping * total) / node_count!r}D + {damping}D * coalesce(inflow, 0)"
+        return lookup(frame, inflows, ["id"]).selectExpr("*", f"{score} AS score")
+
+    inflows, total = nodes.selectExpr("id", "0D AS inflow").where("false"), 0.0
     for _ in range(iterations):
-        shares = nodes.where("out_degree > 0").selectExpr(
-            "node AS source", f"({base!r}D + {damping}D * inflow) / out_degree AS inflow"
-        )
-        received = edges.join(shares, "source").selectExpr("target AS node", "inflow")
-        nodes, total = materialize_and_measure(
-            summarize(
-                degrees.unionByName(received, allowMissingColumns=True),
-                ["node"],
-                "max(in_degree) AS in_degree",
-                "max(out_degree) AS out_degree",
-                "coalesce(sum(inflow), 0) AS inflow",
-            ),
-            "coalesce(sum(inflow), 0)",
+        received = summarize(
+            with_scores(links), ["receiver AS id"], "sum(score / out_degree) AS inflow"
         )
-        base = (1 - damping * total) / node_count
-    return nodes.selectExpr(
-        "node", "in_degree", "out_degree", f"{base!r}D + {damping}D * inflow AS score"
-    )
+        inflows, total = materialize_and_measure(received, "coalesce(sum(inflow), 0)")
+    return with_scores(nodes).select(*degrees.columns, "score")
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:

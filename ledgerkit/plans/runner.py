@@ -27,14 +27,9 @@ from ledgerkit.plans import clock
 from ledgerkit.plans.clock import LOAD_TIME
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.windows import pending_spans
+from ledgerkit.session import cached
 from ledgerkit.warehouse.layout import Layout
-from ledgerkit.warehouse.maintenance import (
-    cached,
-    compact,
-    delete_rows,
-    replace_rows,
-    retain_newest,
-)
+from ledgerkit.warehouse.maintenance import compact, delete_rows, replace_rows, retain_newest
 from ledgerkit.warehouse.progress import BLOCK, EMPTY, GRAINS, Progress, Span
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
@@ -59,6 +54,8 @@ class Job:
         build: Gives the rows of one :class:`Step`.
         grain: ``block``, or ``minute``, ``hour`` or ``day`` for a time table.
         overwrite: Rebuild the table from the whole available range rather than append to it.
+        row_wise: The job neither joins nor groups, so if its upstream is stored in the same
+            partitions, its rows are written without a shuffle.
         properties: Further properties to record with every commit.
         after: Tables that do not bound the job, but should be brought up to date before it.
     """
@@ -69,6 +66,7 @@ class Job:
     layout: Layout = Layout()
     grain: str = BLOCK
     overwrite: bool = False
+    row_wise: bool = False
     properties: Mapping[str, str] = field(default_factory=dict)
     after: tuple[str, ...] = ()
 
@@ -194,7 +192,7 @@ def write_step(step: Step) -> None:
             {_SETTLED: "", _WRITE_STARTED: str(started), "frequentType": step.job.grain}
         )
         if step.span:
-            table.append(rows)
+            table.append(rows, shuffle=not _inherits_partitions(step))
 
 
 def purge_unconfirmed(table: StoredTable) -> bool:
@@ -218,6 +216,15 @@ def with_load_time(rows: DataFrame, position: int = 3) -> DataFrame:
     return rows.select(columns)
 
 
+def _inherits_partitions(step: Step) -> bool:
+    upstream = step.warehouse.table(step.job.upstreams[0])
+    return (
+        step.job.row_wise
+        and isinstance(upstream, StoredTable)
+        and upstream.layout().partition_by == step.job.layout.partition_by
+    )
+
+
 def _commit_properties(job: Job, span: Span) -> dict[str, str]:
     upstreams = (NODE if name.startswith(f"{NODE}.") else name for name in job.upstreams)
     return {

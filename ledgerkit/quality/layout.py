@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerkit.functions.text import literal
-from ledgerkit.jobs.upkeep import daily_extent
+from ledgerkit.jobs.upkeep import daily_extent, store_by_date
 from ledgerkit.operators.ordered import with_previous
 from ledgerkit.quality.chain import BLOCK_SLICE
 from ledgerkit.session import local_frame
 from ledgerkit.sources.export import BLOCKS, LOGS, STORED_TABLES, TRANSACTIONS, TRANSFERS, Export
 from ledgerkit.sources.schemas import SCHEMAS
-from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.tables import StoredTable, Table, Warehouse
 
 INDEX_COLUMNS = ("block_date", "block_number", "block_time")
@@ -114,9 +113,11 @@ def check_block_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers and the logs by date, and check both against their design."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    tables = {STORED_TABLES[name]: warehouse.stored(name) for name in (TRANSFERS, LOGS)}
-    for name, table in tables.items():
-        table.overwrite(export.as_stored(name), by_date())
+    exports = {STORED_TABLES[name]: name for name in (TRANSFERS, LOGS)}
+    tables = {
+        source: store_by_date(warehouse, name, export.as_stored(source))
+        for source, name in exports.items()
+    }
     return layout_report(spark, tables, SCHEMAS)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -57,6 +58,15 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame that several actions read; lost blocks are recomputed from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,22 +117,16 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     replies are played back in their place.
     """
     export = Export(spark, data_dir)
-    blocks, receipts = export["node_blocks"], export["node_receipts"]
-    calls = export["contract_calls"]
-    numbers = blocks.select("block_number").union(receipts.select("block_number")).distinct()
-    asked = calls.select("contract_address", "abi", "call_text").distinct()
-    requests = block_requests(numbers).union(call_requests(asked, export["abi_files"]))
-
+    blocks = export["node_blocks"].union(export["node_receipts"]).select("block_number").distinct()
+    calls = export["contract_calls"].select("contract_address", "abi", "call_text").distinct()
     settings = Settings(CHAIN, variables={"rpc_list": spark.conf.get(ENDPOINTS_SETTING, "")})
-    if (send := node_pool(settings)) is None:
-        reply = ("string(block_number)", "fetched_at", "payload")
-        recorded = (
-            calls.selectExpr("'calls'", _CALL_SUBJECT, "called_at", "result_hex")
-            .toDF("source", "subject", "fetched_at", "payload")
-            .union(blocks.selectExpr("'blocks'", *reply))
-            .union(receipts.selectExpr("'receipts'", *reply))
-        )
-        settings, send = Settings(CHAIN, retry_wait_ms=0), playback(recorded, settings.max_retries)
+    if send := node_pool(settings):
+        calls = call_requests(calls, export["abi_files"])
+    else:
+        settings = replace(settings, retry_wait_ms=0)
+        send = playback(_recorded(export), settings.max_retries)
+        calls = calls.selectExpr("'calls' AS source", _CALL_SUBJECT)
+    requests = block_requests(blocks).unionByName(calls, allowMissingColumns=True)
     last_attempts = fetch(requests, send, settings).where(
         f"reason IS NULL OR attempt > {settings.max_retries}"
     )
@@ -143,3 +138,13 @@ def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         "payload",
     )
+
+
+def _recorded(export: Export) -> DataFrame:
+    reply = ("string(block_number) AS subject", "fetched_at", "payload")
+    blocks, receipts = (
+        export[f"node_{source}"].selectExpr(f"'{source}' AS source", *reply)
+        for source in ("blocks", "receipts")
+    )
+    calls = export["contract_calls"].selectExpr("'calls'", _CALL_SUBJECT, "called_at", "result_hex")
+    return blocks.union(receipts).union(calls)

@@ -1,6 +1,6 @@
 """Continuous versions of the warehouse's jobs, on Structured Streaming.
 
-Chain data is reloaded and arrives days late, and none of it may be dropped, so no watermark is
-used. State that would grow with every log lives in partitioned tables, of which a batch reads only
-the partitions that it touches. Every sink gives the same table when a batch is replayed.
+Chain data is reloaded and arrives days late, and none of it may be dropped, so the feeds use no
+watermark. Their state lives in partitioned tables, of which a batch reads only the partitions that
+it touches, and every feed leaves the same table when a batch is replayed.
 """

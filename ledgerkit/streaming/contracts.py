@@ -1,7 +1,7 @@
 """Streams that keep one row per key: newly seen tokens, and open approvals.
 
-Spark's state store holds the deciding log of each key, so state grows with the keys and not with
-the logs, and each batch hands only the keys that it touched to a merge.
+Each row records the log that decided it, so the table is its own state: a batch is merged by chain
+order, and neither late nor repeated logs can undo a newer decision.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions import words
-from ledgerkit.operators.events import EVENT_KEY, logs_of, transfer_logs, value_of, word_of
-from ledgerkit.operators.grouping import summarize
+from ledgerkit.operators.dedupe import latest_by
+from ledgerkit.operators.events import CHAIN_ORDER, logs_of, transfer_logs, value_of, word_of
 from ledgerkit.sources.abi import Event, load_events
 from ledgerkit.sources.export import CHAIN, Export
 from ledgerkit.streaming.feeds import Feed, replayed
@@ -29,20 +29,20 @@ def new_contracts_feed(
     buckets: int = KEY_BUCKETS,
 ) -> Feed:
     """Queue every token that the registry lacks, with its first transfer in chain order."""
-    key = ["contract_address"]
-    first = f"min(struct({', '.join(EVENT_KEY)}, block_time, tx_hash)) AS first"
-    firsts = summarize(transfer_logs(logs), key, first).selectExpr(
+    key, earliest = ["contract_address"], "struct(-first_block, -first_evt_index)"
+    sightings = transfer_logs(logs).selectExpr(
         *key,
-        "first.block_number AS first_block",
-        "first.evt_index AS first_evt_index",
-        "first.block_time AS first_time",
-        "first.tx_hash AS first_tx_hash",
+        "block_number AS first_block",
+        "evt_index AS first_evt_index",
+        "block_time AS first_time",
+        "tx_hash AS first_tx_hash",
     )
-    changes, table = in_key_buckets(firsts, key, buckets), warehouse.stored(name)
+    changes, table = in_key_buckets(sightings, key, buckets), warehouse.stored(name)
     registered = registry.select(key).distinct()
 
     def apply(batch: DataFrame) -> None:
-        merge(table, batch.join(registered, key, "left_anti"), key)
+        unregistered = latest_by(batch, key, earliest).join(registered, key, "left_anti")
+        merge(table, unregistered, key, earliest)
 
     table.create(changes.schema, bucket_layout(index_columns=1))
     return Feed(changes, table, apply)
@@ -51,28 +51,29 @@ def new_contracts_feed(
 def allowances_feed(
     warehouse: Warehouse, name: str, logs: DataFrame, approval: Event, buckets: int = KEY_BUCKETS
 ) -> Feed:
-    """Keep the open approvals: the last one of a key decides, and an amount of zero revokes it."""
-    approvals = logs_of(logs, [approval]).selectExpr(
-        *EVENT_KEY,
+    """Keep the open approvals: the last one of a key decides, and an amount of zero revokes it.
+
+    The table ``<name>_revoked`` remembers the revocations, lest a late approval revive one.
+    """
+    amount = approval.parameter("value")
+    approvals = logs_of(logs, [approval]).where(f"{word_of(amount)} IS NOT NULL").selectExpr(
         "contract_address",
         f"{value_of(approval.parameter('owner'))} AS owner",
         f"{value_of(approval.parameter('spender'))} AS spender",
-        f"{word_of(approval.parameter('value'))} AS word",
-    )
-    last = f"max(struct({', '.join(EVENT_KEY)}, word)) AS last"
-    deciding = summarize(approvals.where("word IS NOT NULL"), _APPROVAL_KEY, last).selectExpr(
-        *_APPROVAL_KEY,
-        f"{words.uint_text('last.word')} AS allowance",
-        f"last.word = '{words.MAX_WORD}' AS unlimited",
-        "last.block_number",
-        "last.evt_index",
+        f"{value_of(amount)} AS allowance",
+        f"{word_of(amount)} = '{words.MAX_WORD}' AS unlimited",
+        "block_number",
+        "evt_index",
     )
-    changes, table = in_key_buckets(deciding, _APPROVAL_KEY, buckets), warehouse.stored(name)
+    changes = in_key_buckets(approvals, _APPROVAL_KEY, buckets)
+    table, revoked = warehouse.stored(name), warehouse.stored(f"{name}_revoked")
 
     def apply(batch: DataFrame) -> None:
-        merge(table, batch, _APPROVAL_KEY, keep="allowance != '0'")
+        revoked.append(batch.where("allowance = '0'"))
+        merge(table, batch, _APPROVAL_KEY, CHAIN_ORDER, "allowance != '0'", revoked.read())
 
-    table.create(changes.schema, bucket_layout(index_columns=3))
+    for each in (table, revoked):
+        each.create(changes.schema, bucket_layout(index_columns=3))
     return Feed(changes, table, apply)
 
 

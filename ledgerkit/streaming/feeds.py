@@ -28,11 +28,8 @@ class Feed:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream; its checkpoint lies beside the table's data."""
-        writer = (
-            self.rows.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .outputMode("update")
-            .option("checkpointLocation", f"{self.table.home}/_checkpoint")
-        )
+        writer = self.rows.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = writer.option("checkpointLocation", f"{self.table.home}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.utc import date_of_epoch, truncated
 from ledgerkit.jobs.extract import unfold_logs
+from ledgerkit.operators.dedupe import latest_by, without_repeats
 from ledgerkit.operators.events import IS_TOKEN_TRANSFER, LOG_KEY, TOPICS
 from ledgerkit.operators.grouping import summarize
+from ledgerkit.session import cached
 from ledgerkit.sources import replies
 from ledgerkit.sources.export import CHAIN, LOGS, Export
 from ledgerkit.streaming.feeds import Feed, replayed
-from ledgerkit.streaming.sinks import append_missing, bucket_layout
+from ledgerkit.streaming.sinks import bucket_layout
 from ledgerkit.warehouse.layout import Layout
-from ledgerkit.warehouse.maintenance import cached
 from ledgerkit.warehouse.tables import Warehouse
 
 BUCKET_BLOCKS = 2_000
@@ -31,39 +32,38 @@ def logs_feed(warehouse: Warehouse, name: str, receipt_replies: DataFrame) -> Fe
     The table ``<name>_versions`` remembers when each block was fetched, also for blocks without
     logs, so that an older reply that arrives late is recognised.
     """
-    bucket = f"block_number DIV {BUCKET_BLOCKS} AS bucket"
-    checked = replies.RECEIPTS.checked(receipt_replies)
+    version = ["block_number", "fetched_at", "bucket"]
+    valid = replies.RECEIPTS.checked(receipt_replies).where("reason IS NULL").selectExpr(
+        "block_number", "fetched_at", f"block_number DIV {BUCKET_BLOCKS} AS bucket", "reply"
+    )
+    layout = bucket_layout(index_columns=2)
     table, versions = warehouse.stored(name), warehouse.stored(f"{name}_versions")
 
     def logs_in(parsed: DataFrame) -> DataFrame:
-        return unfold_logs(parsed, "block_number", "fetched_at").selectExpr(*_LOG_COLUMNS, bucket)
-
-    def versions_in(parsed: DataFrame) -> DataFrame:
-        return parsed.selectExpr("block_number", "fetched_at", bucket)
+        return unfold_logs(parsed, *version).select(*_LOG_COLUMNS, "bucket")
 
     def apply(batch: DataFrame) -> None:
-        with cached(replies.current(batch, "reply")) as arrived:
-            if not (buckets := layout.partitions_of(versions_in(arrived))):
+        with cached(batch):
+            if not (buckets := layout.partitions_of(batch)):
                 return
             nearby = layout.within(buckets)
-            versions.append(versions_in(arrived))
-            known = versions.read().where(nearby)
-            newest = summarize(known, ["block_number"], "max(fetched_at) AS fetched_at")
-            winners = arrived.join(newest, ["block_number", "fetched_at"], "left_semi")
+            versions.append(batch.select(version), shuffle=False)
+            newest = latest_by(versions.read().where(nearby), ["block_number"], "fetched_at")
+            arrived = latest_by(batch, ["block_number"], "fetched_at")
+            winners = arrived.join(newest, version, "left_semi")
             others = table.read().where(nearby).join(winners, "block_number", "left_anti")
             table.replace_partitions(buckets, others.unionByName(logs_in(winners)))
 
-    layout = bucket_layout(index_columns=2)
-    table.create(logs_in(checked).schema, layout)
-    versions.create(versions_in(checked).schema, layout)
-    return Feed(checked, table, apply)
+    table.create(logs_in(valid).schema, layout)
+    versions.create(valid.select(version).schema, layout)
+    return Feed(valid, table, apply)
 
 
 def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed:
     """Count logs per hour and contract, publishing an hour once a later one has begun.
 
-    The table ``<name>_seen`` holds a narrow row for each distinct log. Hours that a batch touches
-    or closes are counted again from it, so late logs correct their hour and repeats change nothing.
+    The table ``<name>_seen`` holds a narrow row for each log. Hours that a batch touches or closes
+    are counted again from it, so late logs correct their hour and repeats change nothing.
     """
     narrow = logs.selectExpr(
         "block_date",
@@ -76,7 +76,7 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
 
     def counts_of(rows: DataFrame) -> DataFrame:
         return summarize(
-            rows,
+            without_repeats(rows, LOG_KEY),
             ["block_date", "hour_start", "contract_address"],
             "count(*) AS log_count",
             "count_if(is_transfer) AS transfer_count",
@@ -88,7 +88,7 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
         hours = {row.start for row in touched.collect()}
         if not hours:
             return
-        append_missing(seen, batch, LOG_KEY, _in_hours(hours))
+        seen.append(batch, shuffle=False)
         if was_open := table.properties().get(_OPEN_HOUR):
             hours.add(int(was_open))
         progress, closed = {_OPEN_HOUR: str(max(hours))}, hours - {max(hours)}

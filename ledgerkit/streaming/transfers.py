@@ -9,6 +9,7 @@ from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.jobs.decode import TOKEN_TRANSFER
 from ledgerkit.jobs.tokens import current_tokens
 from ledgerkit.jobs.transfers import TX_FIELDS, TX_KEY
+from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import EVENT_KEY, decode_event, matches, transfer_logs
 from ledgerkit.operators.joins import lookup
 from ledgerkit.sources.abi import Event, load_events
@@ -18,9 +19,6 @@ from ledgerkit.streaming.sinks import append_missing, neighbourhood
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.tables import Warehouse
 
-# The event index that marks a transaction among the arrivals of the enriching stream.
-_NO_EVENT = -1
-
 
 def decoded_feed(warehouse: Warehouse, name: str, logs: DataFrame, event: Event) -> Feed:
     """Decode an event from arriving logs, storing each log once however often it arrives."""
@@ -59,7 +57,6 @@ def enriched_feed(
     sent = transactions.selectExpr(
         "block_date",
         "block_number",
-        f"{_NO_EVENT} AS evt_index",
         "hash AS tx_hash",
         *(f"{source} AS {column}" for column, source in TX_FIELDS.items()),
     )
@@ -68,8 +65,8 @@ def enriched_feed(
     tokens = current_tokens(registry)
 
     def paired(waiting: DataFrame) -> DataFrame:
-        events = waiting.where(f"evt_index != {_NO_EVENT}").select(transfers.columns)
-        fields = waiting.where(f"evt_index = {_NO_EVENT}").select(*TX_KEY, *TX_FIELDS)
+        events = waiting.where("evt_index IS NOT NULL").select(transfers.columns)
+        fields = once(waiting.where("evt_index IS NULL"), TX_KEY, *TX_FIELDS)
         matched = lookup(events, fields, TX_KEY, "inner")
         return lookup(matched, tokens, ["contract_address"]).selectExpr(
             "block_date",
@@ -85,7 +82,7 @@ def enriched_feed(
 
     def apply(batch: DataFrame) -> None:
         if nearby := neighbourhood(batch):
-            append_missing(arrivals, batch, [*EVENT_KEY, "tx_hash"], nearby)
+            arrivals.append(batch, shuffle=False)
             append_missing(table, paired(arrivals.read().where(nearby)), EVENT_KEY, nearby)
 
     arrivals.create(both.schema, by_date())

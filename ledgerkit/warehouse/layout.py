@@ -33,20 +33,23 @@ class Layout:
     index_columns: int = 0
     max_files: int | None = None
 
-    def arrange(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
-        """Distribute and sort rows for writing, so that each task writes to few partitions."""
-        leading = rows.columns[: self.index_columns]
-        order = [quoted(c) for c in dict.fromkeys([*self.partition_by, *self.cluster_by, *leading])]
-        if file_count and order:
-            rows = rows.repartitionByRange(file_count, *order)
-        elif file_count:
-            rows = rows.repartition(file_count)
-        elif self.cluster_by:
+    def arrange(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        """Distribute and sort rows for writing, so that each task writes to few partitions.
+
+        The ``shuffle`` can be spared if the rows of a partition already lie together.
+        """
+        order = self.sort_order(rows)
+        if shuffle and self.cluster_by:
             rows = rows.repartitionByRange(*order)
-        elif self.partition_by:
+        elif shuffle and self.partition_by:
             rows = rows.hint("rebalance", *map(quoted, self.partition_by))
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def sort_order(self, rows: DataFrame) -> list[str]:
+        """The columns by which rows are ordered within and across files."""
+        columns = (*self.partition_by, *self.cluster_by, *rows.columns[: self.index_columns])
+        return [quoted(column) for column in dict.fromkeys(columns)]
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which these rows lie or would lie."""
         if not self.partition_by:

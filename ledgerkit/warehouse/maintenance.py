@@ -6,24 +6,17 @@ a job that stops midway leaves the table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerkit.functions.text import quoted
+from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.warehouse.layout import Partition
 from ledgerkit.warehouse.tables import StoredTable
 
-TARGET_FILE_BYTES = 128 * 2**20
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that several actions read; lost blocks are recomputed from its lineage."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+TARGET_FILE_BYTES = 32 * 2**20
 
 
 def delete_rows(table: StoredTable, condition: str) -> set[Partition]:
@@ -31,31 +24,37 @@ def delete_rows(table: StoredTable, condition: str) -> set[Partition]:
     stored, layout = table.read(), table.layout()
     if touched := layout.partitions_of(stored.where(condition)):
         kept = stored.where(f"{layout.within(touched)} AND ({condition}) IS NOT TRUE")
-        table.replace_partitions(touched, kept)
+        table.replace_partitions(touched, kept, shuffle=False)
     return touched
 
 
 def replace_rows(table: StoredTable, condition: str, rows: DataFrame) -> None:
     """Swap the rows that meet a SQL condition for others, which may be derived from them."""
     stored, layout = table.read(), table.layout()
-    with cached(rows):
-        if touched := layout.partitions_of(stored.where(condition).unionByName(rows)):
-            kept = stored.where(f"{layout.within(touched)} AND ({condition}) IS NOT TRUE")
-            table.replace_partitions(touched, kept.unionByName(rows))
+    if touched := layout.partitions_of(stored.where(condition).unionByName(rows)):
+        kept = stored.where(f"{layout.within(touched)} AND ({condition}) IS NOT TRUE")
+        table.replace_partitions(touched, kept.unionByName(rows))
 
 
-def merge(table: StoredTable, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
-    """Insert, update and delete: the rows in ``changes`` replace all stored rows of their keys.
+def merge(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    keep: str = "true",
+    deletions: DataFrame | None = None,
+) -> None:
+    """Insert, update and delete: of a key's stored row and changes, the highest ``order`` wins.
 
-    A change that does not meet the condition ``keep`` only deletes. The partition of a row must
-    follow from its key.
+    A winner that does not meet the condition ``keep`` deletes its key. If changes can arrive out of
+    order, pass all earlier ``deletions`` too. The partition of a row must follow from its key.
     """
-    layout = table.layout()
-    with cached(layout.arrange(changes)) as changes:
-        if touched := layout.partitions_of(changes):
-            stored = table.read().where(layout.within(touched))
-            others = stored.join(changes.select(*keys).distinct(), list(keys), "left_anti")
-            table.replace_partitions(touched, others.unionByName(changes.where(keep)))
+    layout, known = table.layout(), table.read()
+    if deletions is not None:
+        known = known.unionByName(deletions)
+    if touched := layout.partitions_of(changes):
+        rivals = known.where(layout.within(touched)).unionByName(changes)
+        table.replace_partitions(touched, latest_by(rivals, keys, order).where(keep))
 
 
 def retain_newest(table: StoredTable, count: int) -> set[Partition]:
@@ -83,6 +82,9 @@ def compact(table: StoredTable, max_files: int) -> bool:
         if len(sizes := table.file_sizes(folder)) > max_files:
             file_count = max(min(sum(sizes) // TARGET_FILE_BYTES + 1, max_files // 2), 1)
             rows = table.read().where(table.layout().within([partition]))
-            table.replace_partitions([partition], rows, file_count=file_count)
+            # The row's hash breaks ties, so that one index value can fill several files.
+            order = [*table.layout().sort_order(rows), F.xxhash64(*map(quoted, rows.columns))]
+            merged = rows.repartitionByRange(file_count, *order)
+            table.replace_partitions([partition], merged, shuffle=False)
             compacted = True
     return compacted

@@ -117,7 +117,10 @@ class MountedTable(Table):
 
 
 class StoredTable(Table):
-    """A table whose files lie in the warehouse, under ``home``."""
+    """A table whose files lie in the warehouse, under ``home``.
+
+    The methods that write rows pass ``shuffle`` on to :meth:`Layout.arrange`.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         schema, table = name.split(".")
@@ -162,12 +165,12 @@ class StoredTable(Table):
             definition = _first_definition(schema, layout, self._new_folder())
             definitions.save(self._files, self.home, replace(definition, base=base))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows to an existing table; columns are matched by name."""
         definition = self._registered()
         layout = definition.layout
         data_columns = [name for name in definition.columns if name not in layout.partition_by]
-        arranged = layout.arrange(self._conformed(rows, definition))
+        arranged = layout.arrange(self._conformed(rows, definition), shuffle)
         stored_order = map(quoted, [*data_columns, *layout.partition_by])
         arranged.selectExpr(*stored_order).write.insertInto(self.identifier)
 
@@ -176,9 +179,11 @@ class StoredTable(Table):
         rows: DataFrame,
         layout: Layout = Layout(),
         properties: Mapping[str, str] | None = None,
+        shuffle: bool = True,
     ) -> Self:
         """Create the table or replace it wholly, columns and layout too, in one step."""
-        new = _first_definition(rows.schema, layout, self._write(layout.arrange(rows), layout))
+        folder = self._write(layout.arrange(rows, shuffle), layout)
+        new = _first_definition(rows.schema, layout, folder)
         if old := definitions.load(self._files, self.home):
             new = replace(
                 new, table_id=old.table_id, properties=old.properties, revision=old.revision
@@ -191,7 +196,7 @@ class StoredTable(Table):
         partitions: Collection[Partition],
         rows: DataFrame | None,
         properties: Mapping[str, str] | None = None,
-        file_count: int | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Swap whole partitions for ``rows``, which must lie in them, or drop them if it is None.
 
@@ -201,7 +206,7 @@ class StoredTable(Table):
         if rows is None:
             folder = self._new_folder()
         else:
-            arranged = old.layout.arrange(self._conformed(rows, old), file_count)
+            arranged = old.layout.arrange(self._conformed(rows, old), shuffle)
             folder = self._write(arranged, old.layout)
             written = map(old.layout.partition_at, self._folders_below(folder, old.layout))
             if strays := set(written) - set(partitions):

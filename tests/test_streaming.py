@@ -9,8 +9,10 @@ from ledgerkit.sources.abi import load_events
 from ledgerkit.streaming.contracts import allowances_feed, new_contracts_feed
 from ledgerkit.streaming.feeds import arriving, replayed
 from ledgerkit.streaming.logs import hourly_counts_feed, logs_feed
+from ledgerkit.streaming.periods import period_counts
 from ledgerkit.streaming.transfers import decoded_feed, enriched_feed
 from tests.builders import (
+    GENESIS,
     address,
     block_time,
     log,
@@ -134,3 +136,12 @@ def test_a_late_approval_does_not_revive_a_revoked_one(warehouse, inbox, export)
     logs.deliver(approval(6, 2, 0), approval(4, 3, 99))
     logs.deliver(approval(6, 4, 2**256 - 1), approval(4, 5, 0))
     assert settle(feed, "evt_index", "unlimited") == [(4, True), (5, False)]
+
+
+def test_a_watermark_emits_each_period_once_the_chain_has_passed_it(spark, inbox, tmp_path):
+    logs, output = inbox("evm_logs"), str(tmp_path / "counts")
+    writer = period_counts(logs.stream, "day", "2 hours").writeStream.trigger(availableNow=True)
+    for blocks, expected in (((3, 25), []), ((3, 25, 25), []), ((26,), [(GENESIS, 1)])):
+        logs.deliver(*(log(n, 0, []) for n in blocks))
+        writer.start(output, checkpointLocation=str(tmp_path / "state")).awaitTermination()
+        assert rows_of(spark.read.parquet(output).drop("contract_address")) == expected

@@ -163,9 +163,18 @@ def test_replaced_rows_may_move_to_another_partition(table):
     assert table.read().where("day = '2025-01-03'").count() == 13
 
 
-def test_merge_inserts_updates_and_deletes(spark, table):
-    merge(table, numbers(spark, 38, 41), ["n"], keep="n != 39")
-    assert stored_numbers(table) == [*range(39), 40, 41]
+def test_merge_inserts_updates_and_deletes_by_order(spark, warehouse):
+    table, schema = warehouse.stored("test.keyed"), "key string, version int"
+    table.overwrite(local_frame(spark, [("a", 5), ("b", 5), ("c", 5)], schema))
+    changes = local_frame(spark, [("a", 4), ("b", 6), ("c", 9), ("d", 1)], schema)
+    merge(table, changes, ["key"], "version", keep="version != 9")
+    assert rows_of(table.read()) == [("a", 5), ("b", 6), ("d", 1)]
+
+
+def test_rows_for_other_partitions_are_refused(spark, table):
+    with pytest.raises(ValueError, match="other partitions"):
+        table.replace_partitions({("2025-01-01",)}, numbers(spark, 5, 15))
+    assert stored_numbers(table) == list(range(40))
 
 
 def test_retention_counts_only_dates_that_have_rows(table):
