@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from ledgerkit.functions.text import literal, quoted
 from ledgerkit.warehouse.definition import Definition
-from ledgerkit.warehouse.layout import Partition
+from ledgerkit.warehouse.layout import Layout, Partition
 
 # The table property that tells which definition the entry was last brought in line with.
 _VERSION = "registeredAs"
@@ -23,21 +23,21 @@ class CatalogEntry:
 
     def follow(self, definition: Definition, folders: Mapping[Partition, str]) -> None:
         """Point the entry at a definition's folders. After a stop midway, just call it again."""
-        found = self._version()
-        if found == definition.version:
-            return
+        found, layout = self._version(), definition.layout
         if found is not None and not found.startswith(definition.table_id):
             raise ValueError(f"the catalog already has another table called {self.identifier}")
-        kept: set[Partition] = set()
-        if found is not None and definition.carried:
-            kept = self._move(definition)
+        if found == definition.version:
+            listed = self._partitions(layout)
+        elif found is not None and definition.carried:
+            listed = self._move(definition)
         else:
             self._create(definition, replaces=found is not None)
-        layout = definition.layout
-        if layout.partition_by and (missing := folders.keys() - kept):
+            listed = set()
+        if layout.partition_by and (missing := folders.keys() - listed):
             added = (f"{layout.clause(each)} {self._location(folders[each])}" for each in missing)
-            self._alter(f"ADD {' '.join(added)}")
-        self.publish({**definition.properties, _VERSION: definition.version})
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+        if found != definition.version:
+            self.publish({**definition.properties, _VERSION: definition.version})
 
     def publish(self, properties: Mapping[str, str]) -> None:
         """Mirror table properties to the catalog, where other tools look for them."""
@@ -50,6 +50,12 @@ class CatalogEntry:
             return None
         return self._spark.sql(f"SHOW TBLPROPERTIES {self.identifier} ({_VERSION})").collect()[0][1]
 
+    def _partitions(self, layout: Layout) -> set[Partition]:
+        if not layout.partition_by:
+            return set()
+        shown = self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return {layout.partition_at(row.partition) for row in shown}
+
     def _create(self, definition: Definition, replaces: bool) -> None:
         if replaces:
             self._spark.sql(f"DROP TABLE {self.identifier}")
@@ -68,8 +74,7 @@ class CatalogEntry:
         """Change the location and drop all but the carried partitions, which are returned."""
         layout = definition.layout
         self._alter(f"SET {self._location(definition.folder)}")
-        shown = self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        listed = {layout.partition_at(row.partition) for row in shown}
+        listed = self._partitions(layout)
         if stale := listed - set(map(layout.partition_at, definition.carried)):
             self._alter(f"DROP {', '.join(map(layout.clause, stale))}")
         return listed - stale

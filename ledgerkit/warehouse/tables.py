@@ -167,12 +167,17 @@ class StoredTable(Table):
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows to an existing table; columns are matched by name."""
-        definition = self._registered()
+        definition = self._away_from_killed_writes()
         layout = definition.layout
         data_columns = [name for name in definition.columns if name not in layout.partition_by]
         arranged = layout.arrange(self._conformed(rows, definition), shuffle)
         stored_order = map(quoted, [*data_columns, *layout.partition_by])
-        arranged.selectExpr(*stored_order).write.insertInto(self.identifier)
+        try:
+            arranged.selectExpr(*stored_order).write.insertInto(self.identifier)
+        except BaseException:
+            # The write may have left partition folders that the catalog has not heard of.
+            self._entry_version = ""
+            raise
 
     def overwrite(
         self,
@@ -260,6 +265,20 @@ class StoredTable(Table):
                 self._entry_version = definition.version
         return definition
 
+    def _away_from_killed_writes(self) -> Definition:
+        """Move to a new location if a killed job's task output waits in the present one.
+
+        The next job to commit in that folder would publish the output along with its own.
+        """
+        definition = self._registered()
+        if not self._files.exists(f"{self.home}/{definition.folder}/_temporary"):
+            return definition
+        if definition.layout.partition_by:
+            self.replace_partitions([], None)
+        else:
+            self.replace_partitions([()], self.read(), shuffle=False)
+        return self._registered()
+
     def _conformed(self, rows: DataFrame, definition: Definition) -> DataFrame:
         columns = definition.columns
         if set(rows.columns) != set(columns):

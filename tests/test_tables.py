@@ -1,6 +1,7 @@
 """Stored tables: layout, swaps that survive a stop, upkeep and clones."""
 
 import json
+import shutil
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -106,6 +107,24 @@ def test_a_stop_while_the_catalog_is_updated_heals(warehouse, table, monkeypatch
     assert stored_numbers(later.stored(table.name)) == list(range(25))
 
 
+@pytest.mark.parametrize("layout", [LAYOUT, Layout()])
+def test_finished_tasks_of_a_killed_write_are_never_published(spark, warehouse, layout):
+    table = warehouse.stored("test.numbers").overwrite(numbers(spark, 0, 9).coalesce(1), layout)
+    [written], [location] = files_on_disk(table), local(table.home).glob("data_*")
+    # Made up for the test: a task's output, where it waits for the commit of its job.
+    leftover = location / "_temporary/0/task_1_0001_m_000000" / written.relative_to(location)
+    leftover.parent.mkdir(parents=True)
+    shutil.copyfile(written, leftover.with_name("part-killed.parquet"))
+    table.append(numbers(spark, 10, 19))
+    assert stored_numbers(table) == list(range(20))
+
+
+def test_partitions_that_a_killed_write_did_not_register_are_found(spark, warehouse, table):
+    spark.sql(f"ALTER TABLE {table.identifier} DROP PARTITION (day='2025-01-04')")
+    later = reopened(warehouse, forget_catalog=False)
+    assert stored_numbers(later.stored(table.name)) == list(range(40))
+
+
 def test_a_table_outlives_the_catalog(spark, warehouse, table):
     delete_rows(table, "n BETWEEN 5 AND 19")
     table.append(numbers(spark, 40, 44))
