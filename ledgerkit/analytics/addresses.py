@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import Export
 from ledgerkit.functions.words import ZERO_ADDRESS, ZERO_WORD
 from ledgerkit.operators.events import CHAIN_ORDER, EVENT_KEY, transfer_logs
 from ledgerkit.operators.graph import connected_components, page_rank
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.session import materialize
-from ledgerkit.sources.export import Export
 from ledgerkit.sources.uploads import fund_wallets
 
 TRAIL_HOPS = 4

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.words import ZERO_ADDRESS
+from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.export import CHAIN, LOGS, Export, build_table
 from ledgerkit.warehouse.layout import Layout
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KiB.
@@ -87,14 +88,14 @@ def rolling_active(sketches: DataFrame) -> DataFrame:
     )
 
 
-def address_sketches_job(chain: str) -> Job:
+def address_sketches_job(chain: Chain) -> Job:
     """Sketches can be merged, so this job appends block by block and never waits for a full day."""
 
     def build(step: Step) -> DataFrame:
-        return address_sketches(step.read(f"{chain}.logs"))
+        return address_sketches(step.read(chain.logs))
 
     layout = Layout(index_columns=2)
-    return Job(f"{chain}_token.address_sketches", (f"{chain}.logs",), build, layout)
+    return Job(chain.table("address_sketches", "token"), (chain.logs,), build, layout)
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +110,5 @@ def approx_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches per token, and estimate its daily and weekly active addresses."""
-    warehouse = Export(spark, data_dir).in_full(LOGS)
+    warehouse = Export(spark, data_dir).in_full(CHAIN.logs)
     return rolling_active(build_table(warehouse, address_sketches_job(CHAIN)))

@@ -10,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.session import fresh_path, materialize_and_measure
-from ledgerkit.sources.export import Export
 
 SCORED_DATES = 7
 HASHED_FEATURES = 2**15

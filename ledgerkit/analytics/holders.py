@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.functions import bigint, words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.words import ZERO_ADDRESS
@@ -14,14 +15,14 @@ from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import (
     CHAIN_ORDER,
     EVENT_KEY,
+    Event,
     logs_of,
     transfer_logs,
     value_of,
     word_of,
 )
 from ledgerkit.operators.grouping import summarize, top_per_key
-from ledgerkit.sources.abi import Event, load_events
-from ledgerkit.sources.export import Export
+from ledgerkit.sources.abi import load_events
 
 LISTED_HOLDERS = 10
 

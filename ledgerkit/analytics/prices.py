@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.functions import words
 from ledgerkit.functions.text import literal
 from ledgerkit.jobs.dex import HAS_PRICE, POOL_KEY, exchange_abis, pool_coins, swaps
@@ -15,7 +16,6 @@ from ledgerkit.operators.joins import lookup
 from ledgerkit.operators.ordered import with_previous
 from ledgerkit.session import materialize
 from ledgerkit.sources.abi import Abis
-from ledgerkit.sources.export import Export
 
 # A token's history is sorted in slices of this many blocks, so a busy token spreads over tasks.
 _SLICE_BLOCKS = 128
@@ -59,17 +59,16 @@ def valued_transfers(
     logs: DataFrame, calls: DataFrame, abis: Abis, quote_token: str | None
 ) -> DataFrame:
     """Every transfer with an amount, in raw units of the quote token; null until it has a price."""
-    transfers = once(
-        transfer_logs(logs).where("amount_word IS NOT NULL"),
-        EVENT_KEY,
-        "contract_address",
-        f"{words.uint_double('amount_word')} AS amount",
+    transfers = transfer_logs(logs).where("amount_word IS NOT NULL").selectExpr(
+        *EVENT_KEY, "contract_address", f"{words.uint_double('amount_word')} AS amount"
     )
     prices = quotes(logs, calls, abis, quote_token).selectExpr(
         *EVENT_KEY, "contract_address", "struct(block_number, price) AS quote"
     )
     events = with_slices(transfers.unionByName(prices, allowMissingColumns=True), logs)
-    timeline = with_previous(events, ["contract_address"], EVENT_KEY, "stretch", "quote")
+    timeline = with_previous(
+        events, ["contract_address"], EVENT_KEY, "stretch", "quote", has_repeats=True
+    )
     return timeline.where("amount IS NOT NULL").selectExpr(
         *EVENT_KEY,
         "contract_address",

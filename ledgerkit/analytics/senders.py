@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.session import cached, materialize_and_measure
-from ledgerkit.sources.export import Export
 
 SEGMENTS = 6
 # k-means is restarted until its segments leave at most this share of the variance unexplained.

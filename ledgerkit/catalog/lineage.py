@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import Export
+from ledgerkit.names import NODE
 from ledgerkit.operators.graph import longest_depths, shortest_distances
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.plans.runner import NODE
-from ledgerkit.sources.export import Export
 from ledgerkit.warehouse.tables import Warehouse
 
 LINEAGE_TABLE = "catalog.lineage"

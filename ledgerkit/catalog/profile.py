@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import STORED_TABLES, Export
 from ledgerkit.functions.text import literal, quoted
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.sources.export import STORED_TABLES, Export
-from ledgerkit.warehouse.tables import Warehouse
+from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 TABLE_PROFILES = "catalog.tables"
 COLUMN_PROFILES = "catalog.columns"
@@ -46,6 +46,18 @@ def column_profiles(frames: Mapping[str, DataFrame], tables: DataFrame) -> DataF
     )
 
 
+def storage_details(table: StoredTable) -> DataFrame:
+    """One row with a table's partitioning, and when its oldest and newest file were written."""
+    partition_by = table.layout().partition_by
+    return table.own_rows().selectExpr(
+        f"{literal(table.name)} AS table_name",
+        f"{literal(','.join(partition_by))} AS partition_by",
+        f"{len(table.partitions()) if partition_by else 0} AS partition_count",
+        "min(_metadata.file_modification_time) AS first_written",
+        "max(_metadata.file_modification_time) AS last_written",
+    )
+
+
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all stored tables, write the profiles as a catalog table and return it."""
     export = Export(spark, data_dir)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.catalog.lineage import CHAIN_OF_TABLE
+from ledgerkit.export import Export
 from ledgerkit.functions.text import literal
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.sql_job import STORED_SPELLING
 from ledgerkit.session import local_frame
-from ledgerkit.sources.export import Export
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 

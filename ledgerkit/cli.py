@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from ledgerkit.catalog import lineage, profile
 from ledgerkit.catalog.properties import list_tables, property_report
+from ledgerkit.export import Export, block_extent
+from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS
 from ledgerkit.plans.backlog import backlog
 from ledgerkit.plans.chain import core_jobs, job_for, load_chain
 from ledgerkit.plans.settings import Settings, parse_properties
@@ -20,14 +23,7 @@ from ledgerkit.quality.transfers import acceptance_report
 from ledgerkit.session import build_session
 from ledgerkit.sources import nodes, uploads
 from ledgerkit.sources.abi import read_abi_folder
-from ledgerkit.sources.export import (
-    ABI_FILES,
-    BLOCK_REPLIES,
-    RECEIPT_REPLIES,
-    VIEW_CALLS,
-    Export,
-    block_extent,
-)
+from ledgerkit.warehouse import maintenance
 from ledgerkit.warehouse.clones import clone_table
 from ledgerkit.warehouse.sql import query
 from ledgerkit.warehouse.tables import Warehouse
@@ -96,6 +92,12 @@ def set_properties(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.stored(args.table).set_properties(parse_properties("\n".join(args.changes)))
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files of a table, or of each of its partitions, if there are too many."""
+    done = maintenance.compact(warehouse.stored(args.table), args.max_files)
+    print("compacted" if done else "nothing to compact")
+
+
 def check(warehouse: Warehouse, args: Namespace) -> None:
     """Run the acceptance checks on a transfer table; the exit status is 1 if one fails."""
     verdicts = acceptance_report(warehouse.table(args.table).read()).collect()
@@ -107,13 +109,15 @@ def check(warehouse: Warehouse, args: Namespace) -> None:
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Show a report about all tables."""
-    tables = list_tables(warehouse)
-    if args.kind in _CATALOG_REPORTS:
-        rows = _CATALOG_REPORTS[args.kind](tables)
-    elif frames := {name: warehouse.table(name).read() for name in warehouse.names()}:
-        rows = _PROFILES[args.kind](frames, tables)
-    else:
+    if not (names := warehouse.names()):
         raise LookupError("the warehouse has no tables")
+    if args.kind == "storage":
+        rows = reduce(DataFrame.union, map(profile.storage_details, map(warehouse.stored, names)))
+    elif args.kind in _PROFILES:
+        frames = {name: warehouse.stored(name).own_rows() for name in names}
+        rows = _PROFILES[args.kind](frames, list_tables(warehouse))
+    else:
+        rows = _CATALOG_REPORTS[args.kind](list_tables(warehouse))
     rows.orderBy(rows.columns[0]).show(args.rows, truncate=False)
 
 
@@ -196,8 +200,11 @@ def _parser() -> ArgumentParser:
     argument = add(set_properties)
     argument("table")
     argument("changes", nargs="+", metavar="KEY=VALUE")
+    argument = add(compact)
+    argument("table")
+    argument("--max-files", type=int, default=200)
     add(check)("table")
-    add(report, shown)("kind", choices=[*_PROFILES, *_CATALOG_REPORTS])
+    add(report, shown)("kind", choices=["storage", *_PROFILES, *_CATALOG_REPORTS])
     add(sql, shown)("query")
     add(unused)
     return parser

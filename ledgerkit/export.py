@@ -11,32 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.text import literal
-from ledgerkit.plans.runner import NODE, Job, run_job
+from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS, Chain
+from ledgerkit.plans.runner import Job, run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.progress import EMPTY, Span
 from ledgerkit.warehouse.tables import Warehouse
 
-CHAIN = "alpha"
-
-BLOCK_REPLIES = f"{NODE}.blocks"
-RECEIPT_REPLIES = f"{NODE}.receipts"
-VIEW_CALLS = f"{NODE}.calls"
-ABI_FILES = "config.abi_files"
-
-BLOCKS = f"{CHAIN}.blocks"
-TRANSACTIONS = f"{CHAIN}.transactions"
-LOGS = f"{CHAIN}.logs"
-TRANSFERS = f"{CHAIN}_token.erc20_transfer"
-TOKENS = f"{CHAIN}_contract.erc20_tokens"
+CHAIN = Chain("alpha")
 
 # Warehouse names and the exports that hold them.
 STORED_TABLES = {
-    BLOCKS: "evm_blocks",
-    TRANSACTIONS: "evm_transactions",
-    LOGS: "evm_logs",
-    TRANSFERS: "token_transfers",
-    TOKENS: "token_registry",
+    CHAIN.blocks: "evm_blocks",
+    CHAIN.transactions: "evm_transactions",
+    CHAIN.logs: "evm_logs",
+    CHAIN.transfers: "token_transfers",
+    CHAIN.tokens: "token_registry",
 }
 _EXPORTS = {
     **STORED_TABLES,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
+from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.runner import Job, Step, run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.windows import window_count
-from ledgerkit.sources.export import CHAIN, TRANSACTIONS, Export
 from ledgerkit.warehouse.layout import Layout
 
 BACKFILL_ITERATIONS = 5
@@ -26,7 +27,7 @@ def block_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def block_totals_job(chain: str, newest_block: int) -> Job:
+def block_totals_job(chain: Chain, newest_block: int) -> Job:
     """The job for :func:`block_totals`.
 
     To audit a backfill, each row tells its window, counted back from ``newest_block``, and the
@@ -34,20 +35,20 @@ def block_totals_job(chain: str, newest_block: int) -> Job:
     """
 
     def build(step: Step) -> DataFrame:
-        return block_totals(step.read(f"{chain}.transactions")).selectExpr(
+        return block_totals(step.read(chain.transactions)).selectExpr(
             "*",
             f"({newest_block} - block_number) DIV {step.settings.window_blocks} + 1 AS window_no",
             f"{step.iteration} AS iteration",
         )
 
     layout = Layout(partition_by=("block_date",), index_columns=2)
-    return Job(f"{chain}.block_totals", (f"{chain}.transactions",), build, layout)
+    return Job(chain.table("block_totals"), (chain.transactions,), build, layout)
 
 
 def backward_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the per-block table in five committed iterations, newest first, and return it."""
-    warehouse = Export(spark, data_dir).as_committed(TRANSACTIONS)
-    span = warehouse.table(TRANSACTIONS).progress().span
+    warehouse = Export(spark, data_dir).as_committed(CHAIN.transactions)
+    span = warehouse.table(CHAIN.transactions).progress().span
     windows = window_count(span, Settings.window_blocks)
     settings = Settings(
         CHAIN,

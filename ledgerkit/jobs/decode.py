@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions import words
+from ledgerkit.names import ABI_FILES, EVENT_INFIX, SWAP_EVENTS, TOKEN_TRANSFER, Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import (
     EVENT_KEY,
     LOG_KEY,
-    TOPIC_COUNT,
     TOPICS,
+    TOPIC_COUNT,
+    Event,
     decode_event,
     decode_events,
     logs_of,
@@ -23,44 +26,40 @@ from ledgerkit.operators.events import (
 )
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.runner import Job, Step, with_load_time
-from ledgerkit.sources.abi import EVENT_INFIX, Event, known_events, load_events
-from ledgerkit.sources.export import ABI_FILES, CHAIN, LOGS, Export, build_table
+from ledgerkit.sources.abi import known_events, load_events
 from ledgerkit.warehouse.layout import by_date
 
-TOKEN_TRANSFER = "erc20_evt_transfer"
-SWAP_EVENTS = ("dex_pair_evt_swap", "dex_pool_evt_swap")
-
 
-def event_job(chain: str, name: str) -> Job:
+def event_job(chain: Chain, name: str) -> Job:
     """The job for the event table ``<abi>_evt_<event>``."""
-    logs, layout = f"{chain}.logs", by_date("block_time", *EVENT_KEY)
+    logs, layout = chain.logs, by_date("block_time", *EVENT_KEY)
 
     def build(step: Step) -> DataFrame:
         [event] = load_events(step.whole(ABI_FILES), [name])
         return with_load_time(decode_event(step.read(logs), event, step.has_repeats(logs)))
 
-    output = f"{chain}_decoded.{name.lower()}"
+    output = chain.table(name.lower(), "decoded")
     return Job(output, (logs,), build, layout, properties=_abi_property([name]))
 
 
-def united_events_job(chain: str, table: str, names: Sequence[str]) -> Job:
+def united_events_job(chain: Chain, table: str, names: Sequence[str]) -> Job:
     """The job for one table that unites several events, such as the swaps of many exchanges."""
-    logs = f"{chain}.logs"
+    logs = chain.logs
 
     def build(step: Step) -> DataFrame:
         events = load_events(step.whole(ABI_FILES), names)
         return with_load_time(decode_events(step.read(logs), events))
 
-    output = f"{chain}_decoded.{table}"
+    output = chain.table(table, "decoded")
     return Job(output, (logs,), build, by_date(), properties=_abi_property(names))
 
 
-def standard_transfers_job(chain: str) -> Job:
+def standard_transfers_job(chain: Chain) -> Job:
     """The job for a slim table of token transfers with exact amounts, which needs no ABI file."""
 
     def build(step: Step) -> DataFrame:
         return once(
-            transfer_logs(step.read(f"{chain}.logs")),
+            transfer_logs(step.read(chain.logs)),
             ["block_date", *EVENT_KEY],
             "contract_address",
             "from_address",
@@ -68,7 +67,7 @@ def standard_transfers_job(chain: str) -> Job:
             f"{words.uint_text('amount_word')} AS value",
         )
 
-    return Job(f"{chain}_token.raw_transfer", (f"{chain}.logs",), build, by_date())
+    return Job(chain.table("raw_transfer", "token"), (chain.logs,), build, by_date())
 
 
 def moved_items(logs: DataFrame, event: Event) -> DataFrame:
@@ -194,4 +193,4 @@ def _abi_property(names: Sequence[str]) -> dict[str, str]:
 
 
 def _run(export: Export, job: Job) -> DataFrame:
-    return build_table(export.in_full(LOGS, ABI_FILES), job).drop("updated_time")
+    return build_table(export.in_full(CHAIN.logs, ABI_FILES), job).drop("updated_time")

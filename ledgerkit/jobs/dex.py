@@ -10,30 +10,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.text import literal
 from ledgerkit.functions.utc import truncated
-from ledgerkit.jobs.decode import SWAP_EVENTS
 from ledgerkit.jobs.tokens import TOKEN_ABI, current_tokens, with_fresh_metadata
 from ledgerkit.jobs.transfers import TX_KEY
+from ledgerkit.names import ABI_FILES, SWAP_EVENTS, VIEW_CALLS, Chain
 from ledgerkit.operators.dedupe import once
-from ledgerkit.operators.events import CHAIN_ORDER, EVENT_KEY, logs_of, matches, value_of, word_of
+from ledgerkit.operators.events import (
+    CHAIN_ORDER,
+    EVENT_KEY,
+    Event,
+    logs_of,
+    matches,
+    value_of,
+    word_of,
+)
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.abi import Abis, Event
+from ledgerkit.sources.abi import Abis
 from ledgerkit.sources.calls import answers
-from ledgerkit.sources.export import (
-    ABI_FILES,
-    CHAIN,
-    LOGS,
-    TOKENS,
-    TRANSACTIONS,
-    VIEW_CALLS,
-    Export,
-    build_table,
-)
 from ledgerkit.warehouse.layout import Layout, by_date
 
 POOL_KEY = ("pool_address", "abi")
@@ -178,9 +177,9 @@ def daily_token_volume(
     )
 
 
-def pools_job(chain: str) -> Job:
+def pools_job(chain: Chain) -> Job:
     """The pool table. A pool is described once, by the run that first meets it."""
-    logs, tokens = upstreams = f"{chain}.logs", f"{chain}_contract.erc20_tokens"
+    logs, tokens = upstreams = chain.logs, chain.tokens
 
     def build(step: Step) -> DataFrame:
         abis = exchange_abis(step.whole(ABI_FILES))
@@ -191,40 +190,36 @@ def pools_job(chain: str) -> Job:
         return describe_pools(pools, step.whole(VIEW_CALLS), step.whole(tokens), abis)
 
     layout = Layout(index_columns=1, max_files=200)
-    return Job(f"{chain}_contract.dex_pools", upstreams, build, layout)
+    return Job(chain.table("dex_pools", "contract"), upstreams, build, layout)
 
 
-def trades_job(chain: str) -> Job:
-    logs, transactions, tokens = upstreams = (
-        f"{chain}.logs",
-        f"{chain}.transactions",
-        f"{chain}_contract.erc20_tokens",
-    )
+def trades_job(chain: Chain) -> Job:
+    logs, transactions, tokens = upstreams = chain.logs, chain.transactions, chain.tokens
 
     def build(step: Step) -> DataFrame:
         abis, calls = exchange_abis(step.whole(ABI_FILES)), step.whole(VIEW_CALLS)
         return trades(step.read(logs), step.read(transactions), calls, step.whole(tokens), abis)
 
-    return Job(f"{chain}_dex.trades", upstreams, build, by_date())
+    return Job(chain.table("trades", "dex"), upstreams, build, by_date())
 
 
-def candles_job(chain: str) -> Job:
+def candles_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
-        return hourly_candles(step.read(f"{chain}.logs"), exchange_abis(step.whole(ABI_FILES)))
+        return hourly_candles(step.read(chain.logs), exchange_abis(step.whole(ABI_FILES)))
 
     layout = Layout(index_columns=2, max_files=200)
-    return Job(f"{chain}_dex.hourly_candles", (f"{chain}.logs",), build, layout, "hour")
+    return Job(chain.table("hourly_candles", "dex"), (chain.logs,), build, layout, "hour")
 
 
-def token_volume_job(chain: str) -> Job:
-    logs, tokens = upstreams = f"{chain}.logs", f"{chain}_contract.erc20_tokens"
+def token_volume_job(chain: Chain) -> Job:
+    logs, tokens = upstreams = chain.logs, chain.tokens
 
     def build(step: Step) -> DataFrame:
         abis = exchange_abis(step.whole(ABI_FILES))
         return daily_token_volume(step.read(logs), step.whole(VIEW_CALLS), step.whole(tokens), abis)
 
     layout = Layout(index_columns=2, max_files=200)
-    return Job(f"{chain}_dex.daily_token_volume", upstreams, build, layout, "day")
+    return Job(chain.table("daily_token_volume", "dex"), upstreams, build, layout, "day")
 
 
 def dex_pool_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,4 +259,5 @@ def _net_amount(event: Event, coin: int) -> str:
 
 
 def _run(export: Export, job: Job) -> DataFrame:
-    return build_table(export.in_full(LOGS, TRANSACTIONS, TOKENS, VIEW_CALLS, ABI_FILES), job)
+    warehouse = export.in_full(CHAIN.logs, CHAIN.transactions, CHAIN.tokens, VIEW_CALLS, ABI_FILES)
+    return build_table(warehouse, job)

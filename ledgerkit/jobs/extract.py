@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.quantities import hex_to_decimal, hex_to_int, wei_to_coins
 from ledgerkit.functions.words import method_id
-from ledgerkit.jobs.origin import origin_tables, with_origin_views
+from ledgerkit.jobs.origin import with_origin_views
+from ledgerkit.names import Chain
 from ledgerkit.operators.events import TOPICS
 from ledgerkit.plans.runner import UNIQUE_KEY, Job, Step, with_load_time
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import CHAIN, Export, build_table
 from ledgerkit.warehouse.layout import by_date
 
 _OUTCOME_SCHEMA = "array<struct<transactionHash string, gasUsed string, status string>>"
 
 
-def blocks_of(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def blocks_in(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """One row per block that is in both origin tables, with its transaction and log counts."""
     headers = raw_blocks.select("block_date", "block_number", "block_time", "number_tx")
     counted = headers.join(raw_receipts.select("block_number", "number_logs"), "block_number")
     return counted.select(*headers.columns, "number_logs")
 
 
-def transactions_of(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def transactions_in(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """One row per transaction that has a receipt, which tells its gas used and success."""
     sent = replies.parsed(raw_blocks, "transactions", replies.BLOCK_SCHEMA).selectExpr(
         "block_date",
@@ -80,49 +81,53 @@ def unfold_logs(parsed: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def logs_of(raw_receipts: DataFrame) -> DataFrame:
+def logs_in(raw_receipts: DataFrame) -> DataFrame:
     """One row per event log."""
     parsed = replies.parsed(raw_receipts, "block_receipt", replies.RECEIPTS_SCHEMA)
     return unfold_logs(parsed, "block_date", "block_time", "block_number")
 
 
-def blocks_job(chain: str) -> Job:
+def blocks_job(chain: Chain) -> Job:
+    origins = chain.raw_blocks, chain.raw_receipts
+
     def build(step: Step) -> DataFrame:
-        return blocks_of(*map(step.read, origin_tables(chain)))
+        return blocks_in(*map(step.read, origins))
+
+    return Job(chain.blocks, origins, build, by_date("block_number"))
 
-    return Job(f"{chain}.blocks", origin_tables(chain), build, by_date("block_number"))
 
+def transactions_job(chain: Chain) -> Job:
+    origins, key = (chain.raw_blocks, chain.raw_receipts), {UNIQUE_KEY: "block_number,hash"}
 
-def transactions_job(chain: str) -> Job:
     def build(step: Step) -> DataFrame:
-        return with_load_time(transactions_of(*map(step.read, origin_tables(chain))), position=4)
+        return with_load_time(transactions_in(*map(step.read, origins)), position=4)
 
-    key = {UNIQUE_KEY: "block_number,hash"}
-    return Job(f"{chain}.transactions", origin_tables(chain), build, by_date(), properties=key)
+    return Job(chain.transactions, origins, build, by_date(), properties=key)
 
 
-def logs_job(chain: str) -> Job:
-    receipts = origin_tables(chain)[1]
+def logs_job(chain: Chain) -> Job:
+    key = {UNIQUE_KEY: "block_number,log_index"}
 
     def build(step: Step) -> DataFrame:
-        return with_load_time(logs_of(step.read(receipts)))
+        return with_load_time(logs_in(step.read(chain.raw_receipts)))
 
-    key = {UNIQUE_KEY: "block_number,log_index"}
-    return Job(f"{chain}.logs", (receipts,), build, by_date(), row_wise=True, properties=key)
+    return Job(chain.logs, (chain.raw_receipts,), build, by_date(), row_wise=True, properties=key)
 
 
 def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the blocks table from the node's replies and return it."""
-    return build_table(with_origin_views(Export(spark, data_dir)), blocks_job(CHAIN))
+    return _run(Export(spark, data_dir), blocks_job(CHAIN))
 
 
 def extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transactions table from the node's replies and return it without its load time."""
-    warehouse = with_origin_views(Export(spark, data_dir))
-    return build_table(warehouse, transactions_job(CHAIN)).drop("updated_time")
+    return _run(Export(spark, data_dir), transactions_job(CHAIN))
 
 
 def extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the logs table from the node's replies and return it without its load time."""
-    warehouse = with_origin_views(Export(spark, data_dir))
-    return build_table(warehouse, logs_job(CHAIN)).drop("updated_time")
+    return _run(Export(spark, data_dir), logs_job(CHAIN))
+
+
+def _run(export: Export, job: Job) -> DataFrame:
+    return build_table(with_origin_views(export, *job.upstreams), job).drop("updated_time")

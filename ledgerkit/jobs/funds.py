@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.utc import utc_date
 from ledgerkit.jobs.transfers import IS_USABLE, current_transfers
+from ledgerkit.names import Chain
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.export import CHAIN, TRANSFERS, Export, build_table
 from ledgerkit.sources.uploads import FUND_WALLETS, load_fund_wallets
 from ledgerkit.warehouse.layout import Layout
 
@@ -43,20 +44,20 @@ def daily_flows(stored: DataFrame, wallets: DataFrame) -> DataFrame:
     )
 
 
-def fund_flows_job(chain: str) -> Job:
+def fund_flows_job(chain: Chain) -> Job:
     """A snapshot table, since a new upload of wallets changes all of its history."""
-    transfers = f"{chain}_token.erc20_transfer"
+    transfers = chain.transfers
 
     def build(step: Step) -> DataFrame:
         return daily_flows(step.read(transfers), step.whole(FUND_WALLETS))
 
     layout = Layout(index_columns=3)
-    return Job(f"{chain}_token.daily_etf_flows", (transfers,), build, layout, overwrite=True)
+    return Job(chain.table("daily_etf_flows", "token"), (transfers,), build, layout, overwrite=True)
 
 
 def etf_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded fund wallets, build their daily flow table and return it."""
     export = Export(spark, data_dir)
-    warehouse = export.in_full(TRANSFERS)
+    warehouse = export.in_full(CHAIN.transfers)
     load_fund_wallets(warehouse, export["etf_csv_lines"])
     return build_table(warehouse, fund_flows_job(CHAIN))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.utc import utc_date
+from ledgerkit.names import BLOCK_REPLIES, RECEIPT_REPLIES, Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.plans.runner import Job, Step, with_load_time
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import BLOCK_REPLIES, CHAIN, RECEIPT_REPLIES, Export, build_table
 from ledgerkit.warehouse.layout import Layout, by_date
 from ledgerkit.warehouse.maintenance import delete_rows
 from ledgerkit.warehouse.tables import Warehouse
@@ -16,11 +17,6 @@ from ledgerkit.warehouse.tables import Warehouse
 REJECTED_SUFFIX = "_rejected"
 
 
-def origin_tables(chain: str) -> tuple[str, str]:
-    """The names of a chain's tables of raw blocks and of raw receipts."""
-    return f"{chain}_origin.transaction_blocks", f"{chain}_origin.blocks_receipt"
-
-
 def vet_blocks(block_replies: DataFrame) -> DataFrame:
     """Every block reply with the ``reason`` to reject it, or its time and transaction count."""
     return replies.BLOCK.checked(block_replies).selectExpr(
@@ -59,34 +55,32 @@ def raw_receipts(vetted: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def raw_blocks_job(chain: str) -> Job:
+def raw_blocks_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
         vetted = _set_invalid_aside(step, vet_blocks(step.read(BLOCK_REPLIES)))
         return with_load_time(raw_blocks(vetted))
 
-    return Job(origin_tables(chain)[0], (BLOCK_REPLIES,), build, by_date())
-
+    return Job(chain.raw_blocks, (BLOCK_REPLIES,), build, by_date())
 
-def raw_receipts_job(chain: str) -> Job:
-    blocks, receipts = origin_tables(chain)
 
+def raw_receipts_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
         vetted = _set_invalid_aside(step, vet_receipts(step.read(RECEIPT_REPLIES)))
-        return with_load_time(raw_receipts(vetted, step.read(blocks)))
+        return with_load_time(raw_receipts(vetted, step.read(chain.raw_blocks)))
 
-    return Job(receipts, (RECEIPT_REPLIES, blocks), build, by_date())
+    return Job(chain.raw_receipts, (RECEIPT_REPLIES, chain.raw_blocks), build, by_date())
 
 
-def with_origin_views(export: Export, receipts_too: bool = True) -> Warehouse:
-    """A scratch warehouse whose origin tables are computed from the replies as they are read."""
+def with_origin_views(export: Export, *names: str) -> Warehouse:
+    """A scratch warehouse in which these origin tables are computed as they are read."""
     warehouse = export.with_all_replies()
-    span = warehouse.table(BLOCK_REPLIES).progress().span
-    blocks_name, receipts_name = origin_tables(CHAIN)
-    blocks = raw_blocks(vet_blocks(warehouse.table(BLOCK_REPLIES).read()))
-    warehouse.mount(blocks_name, blocks, span)
-    if receipts_too:
-        vetted = vet_receipts(warehouse.table(RECEIPT_REPLIES).read())
-        warehouse.mount(receipts_name, raw_receipts(vetted, blocks), span)
+    blocks = raw_blocks(vet_blocks(export["node_blocks"]))
+    views = {
+        CHAIN.raw_blocks: blocks,
+        CHAIN.raw_receipts: lambda: raw_receipts(vet_receipts(export["node_receipts"]), blocks),
+    }
+    for name in names:
+        warehouse.mount(name, views[name], warehouse.table(BLOCK_REPLIES).progress().span)
     return warehouse
 
 
@@ -98,7 +92,7 @@ def land_transaction_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_blocks_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the node's receipt replies and return the stored table without its load time."""
-    warehouse = with_origin_views(Export(spark, data_dir), receipts_too=False)
+    warehouse = with_origin_views(Export(spark, data_dir), CHAIN.raw_blocks)
     return build_table(warehouse, raw_receipts_job(CHAIN)).drop("updated_time")
 
 

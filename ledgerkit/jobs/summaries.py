@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.quantities import wei_to_coins
 from ledgerkit.functions.utc import period_number, period_start, truncated
+from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.export import BLOCKS, CHAIN, LOGS, TRANSACTIONS, Export, build_table
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.progress import Span
 
@@ -129,21 +130,21 @@ def minute_activity(minutes: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary_job(chain: str) -> Job:
-    upstreams = f"{chain}.blocks", f"{chain}.transactions"
+def daily_summary_job(chain: Chain) -> Job:
+    upstreams = chain.blocks, chain.transactions
 
     def build(step: Step) -> DataFrame:
         return daily_totals(_days(step), *map(step.read, upstreams))
 
-    return Job(f"{chain}.daily_summary", upstreams, build, _LAYOUT, "day")
+    return Job(chain.table("daily_summary"), upstreams, build, _LAYOUT, "day")
 
 
-def debuts_job(chain: str) -> Job:
+def debuts_job(chain: Chain) -> Job:
     """The block in which each token first moved. A backfill adds a row when it finds an earlier."""
 
     def build(step: Step) -> DataFrame:
         firsts = summarize(
-            transfer_logs(step.read(f"{chain}.logs")),
+            transfer_logs(step.read(chain.logs)),
             ["contract_address"],
             "min(block_number) AS block_number",
             "min(block_date) AS block_date",
@@ -153,12 +154,12 @@ def debuts_job(chain: str) -> Job:
         same_token = stored.contract_address == firsts.contract_address
         return firsts.join(stored, same_token & (stored.block_number < firsts.block_number), "anti")
 
-    return Job(f"{chain}_token.debuts", (f"{chain}.logs",), build, _LAYOUT)
+    return Job(chain.table("debuts", "token"), (chain.logs,), build, _LAYOUT)
 
 
-def active_contracts_job(chain: str) -> Job:
+def active_contracts_job(chain: Chain) -> Job:
     """Run it after :func:`debuts_job`, or it must reread all earlier logs to tell what is new."""
-    logs, debuts = f"{chain}.logs", f"{chain}_token.debuts"
+    logs, debuts = chain.logs, chain.table("debuts", "token")
 
     def build(step: Step) -> DataFrame:
         earlier, table = Span(0, step.span.first - 1), step.warehouse.table
@@ -168,46 +169,47 @@ def active_contracts_job(chain: str) -> Job:
             known = transfer_logs(step.read(logs, earlier))
         return daily_contracts(_days(step), step.read(logs), known)
 
-    upstreams = f"{chain}.blocks", logs
-    return Job(f"{chain}.daily_active_contracts", upstreams, build, _LAYOUT, "day", after=(debuts,))
+    upstreams = chain.blocks, logs
+    output = chain.table("daily_active_contracts")
+    return Job(output, upstreams, build, _LAYOUT, "day", after=(debuts,))
 
 
-def hourly_gas_job(chain: str) -> Job:
+def hourly_gas_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
-        return hourly_gas(step.read(f"{chain}.transactions"))
+        return hourly_gas(step.read(chain.transactions))
 
-    return Job(f"{chain}.hourly_gas", (f"{chain}.transactions",), build, _LAYOUT, "hour")
+    return Job(chain.table("hourly_gas"), (chain.transactions,), build, _LAYOUT, "hour")
 
 
-def minute_activity_job(chain: str) -> Job:
+def minute_activity_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
-        blocks = step.read(f"{chain}.blocks", step.with_lead_in(TRAILING_MINUTES - 1))
+        blocks = step.read(chain.blocks, step.with_lead_in(TRAILING_MINUTES - 1))
         return minute_activity(step.periods(), blocks)
 
-    return Job(f"{chain}.minute_activity", (f"{chain}.blocks",), build, _LAYOUT, "minute")
+    return Job(chain.table("minute_activity"), (chain.blocks,), build, _LAYOUT, "minute")
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table of blocks and transactions for all complete days, and return it."""
-    warehouse = Export(spark, data_dir).as_committed(BLOCKS, TRANSACTIONS)
+    warehouse = Export(spark, data_dir).as_committed(CHAIN.blocks, CHAIN.transactions)
     return build_table(warehouse, daily_summary_job(CHAIN))
 
 
 def daily_active_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of active and first-seen tokens for all complete days, and return it."""
-    warehouse = Export(spark, data_dir).as_committed(BLOCKS, LOGS)
+    warehouse = Export(spark, data_dir).as_committed(CHAIN.blocks, CHAIN.logs)
     return build_table(warehouse, active_contracts_job(CHAIN))
 
 
 def hourly_gas_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly gas table, the unfinished first and last hour included, and return it."""
-    warehouse = Export(spark, data_dir).in_full(TRANSACTIONS)
+    warehouse = Export(spark, data_dir).in_full(CHAIN.transactions)
     return build_table(warehouse, hourly_gas_job(CHAIN).as_snapshot())
 
 
 def minute_chain_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gap-free table of all minutes that the blocks cover wholly, and return it."""
-    return build_table(Export(spark, data_dir).in_full(BLOCKS), minute_activity_job(CHAIN))
+    return build_table(Export(spark, data_dir).in_full(CHAIN.blocks), minute_activity_job(CHAIN))
 
 
 def _days(step: Step) -> DataFrame:

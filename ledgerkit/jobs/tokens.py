@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.jobs.decode import TOKEN_TRANSFER
+from ledgerkit.export import CHAIN, Export
+from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
 from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.operators.events import transfer_logs
 from ledgerkit.plans.runner import Job, Step, run_job
@@ -13,7 +14,6 @@ from ledgerkit.session import local_frame, materialize
 from ledgerkit.sources import nodes
 from ledgerkit.sources.abi import Abis
 from ledgerkit.sources.calls import ask
-from ledgerkit.sources.export import ABI_FILES, CHAIN, LOGS, TOKENS, VIEW_CALLS, Export
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
@@ -84,9 +84,9 @@ def upsert_tokens(
     return merged
 
 
-def tokens_job(chain: str) -> Job:
+def tokens_job(chain: Chain) -> Job:
     """The registry's job. It asks the nodes in ``rpc_list`` or, without any, the recorded calls."""
-    transfers = f"{chain}_decoded.{TOKEN_TRANSFER}"
+    transfers = chain.transfer_events
 
     def build(step: Step) -> DataFrame:
         abi_files = step.whole(ABI_FILES)
@@ -100,13 +100,13 @@ def tokens_job(chain: str) -> Job:
             calls = step.whole(VIEW_CALLS)
         return new_token_rows(unnamed, calls, Abis(abi_files, [TOKEN_ABI]))
 
-    output = f"{chain}_contract.erc20_tokens"
+    output = chain.tokens
     return Job(output, (transfers,), build, REGISTRY_LAYOUT, properties={"abi": TOKEN_ABI})
 
 
 def store_registry(warehouse: Warehouse, export: Export) -> StoredTable:
     """Start a warehouse's registry from the exported one."""
-    registry = warehouse.stored(TOKENS)
+    registry = warehouse.stored(CHAIN.tokens)
     registry.overwrite(export["token_registry"], REGISTRY_LAYOUT)
     return registry
 
@@ -114,8 +114,8 @@ def store_registry(warehouse: Warehouse, export: Export) -> StoredTable:
 def append_new_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the tokens that the registry cannot name yet, and return the appended rows."""
     export, job = Export(spark, data_dir), tokens_job(CHAIN)
-    warehouse = export.in_full(LOGS, VIEW_CALLS, ABI_FILES)
-    logs = warehouse.table(LOGS)
+    warehouse = export.in_full(CHAIN.logs, VIEW_CALLS, ABI_FILES)
+    logs = warehouse.table(CHAIN.logs)
     warehouse.mount(job.upstreams[0], transfer_logs(logs.read()), logs.progress().span)
     store_registry(warehouse, export)
     stored = run_job(warehouse, job, Settings(CHAIN)).read()

@@ -4,25 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.utc import utc_date
-from ledgerkit.jobs.decode import TOKEN_TRANSFER
 from ledgerkit.jobs.tokens import current_tokens
+from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import latest_by, once, without_repeats
 from ledgerkit.operators.events import EVENT_COLUMNS, EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
-from ledgerkit.sources.export import (
-    CHAIN,
-    LOGS,
-    TOKENS,
-    TRANSACTIONS,
-    TRANSFERS,
-    Export,
-    build_table,
-)
 from ledgerkit.warehouse.layout import Layout, by_date
 
 TX_KEY = ("block_number", "tx_hash")
@@ -116,49 +108,46 @@ def daily_volume(stored: DataFrame) -> DataFrame:
     return days.selectExpr("*", f"sum(volume) OVER ({week}) AS volume_7d")
 
 
-def transfers_job(chain: str) -> Job:
-    transactions, events, tokens = upstreams = (
-        f"{chain}.transactions",
-        f"{chain}_decoded.{TOKEN_TRANSFER}",
-        f"{chain}_contract.erc20_tokens",
-    )
-
+def transfers_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
-        tx_fields = transaction_fields(step.read(transactions), step.has_repeats(transactions))
-        return enrich(step.read(events), tx_fields, step.whole(tokens))
+        transactions = step.read(chain.transactions)
+        tx_fields = transaction_fields(transactions, step.has_repeats(chain.transactions))
+        return enrich(step.read(chain.transfer_events), tx_fields, step.whole(chain.tokens))
 
-    return Job(f"{chain}_token.erc20_transfer", upstreams, build, by_date(*EVENT_KEY))
+    upstreams = chain.transactions, chain.transfer_events, chain.tokens
+    return Job(chain.transfers, upstreams, build, by_date(*EVENT_KEY))
 
 
-def token_totals_job(chain: str) -> Job:
+def token_totals_job(chain: Chain) -> Job:
     """A snapshot table: every run replaces it, so tokens outside the committed range vanish."""
 
     def build(step: Step) -> DataFrame:
-        return token_totals(step.read(f"{chain}.logs"))
+        return token_totals(step.read(chain.logs))
 
     layout = Layout(index_columns=1)
-    return Job(f"{chain}_token.totals", (f"{chain}.logs",), build, layout, overwrite=True)
+    return Job(chain.table("totals", "token"), (chain.logs,), build, layout, overwrite=True)
 
 
-def daily_volume_job(chain: str) -> Job:
-    transfers = f"{chain}_token.erc20_transfer"
+def daily_volume_job(chain: Chain) -> Job:
+    transfers = chain.transfers
 
     def build(step: Step) -> DataFrame:
         return step.own(daily_volume(step.read(transfers, step.with_lead_in(6))))
 
-    return Job(f"{chain}_token.daily_volume", (transfers,), build, Layout(index_columns=2), "day")
+    output = chain.table("daily_volume", "token")
+    return Job(output, (transfers,), build, Layout(index_columns=2), "day")
 
 
 def enrich_erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the readable transfer table from logs, transactions and the registry, and return it."""
-    warehouse = Export(spark, data_dir).in_full(LOGS, TRANSACTIONS, TOKENS)
-    logs = warehouse.table(LOGS)
+    warehouse = Export(spark, data_dir).in_full(CHAIN.logs, CHAIN.transactions, CHAIN.tokens)
+    logs = warehouse.table(CHAIN.logs)
     events = transfer_events(logs.read())
-    warehouse.mount(f"{CHAIN}_decoded.{TOKEN_TRANSFER}", events, logs.progress().span)
+    warehouse.mount(CHAIN.transfer_events, events, logs.progress().span)
     return build_table(warehouse, transfers_job(CHAIN))
 
 
 def token_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily and trailing weekly volume per token, unfinished days included."""
-    warehouse = Export(spark, data_dir).in_full(TRANSFERS)
+    warehouse = Export(spark, data_dir).in_full(CHAIN.transfers)
     return build_table(warehouse, daily_volume_job(CHAIN).as_snapshot())

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import CHAIN, Export, block_extent
 from ledgerkit.functions.text import literal
 from ledgerkit.jobs.transfers import recomputed
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.clock import confirmed
 from ledgerkit.plans.runner import purge_unconfirmed
-from ledgerkit.sources.export import LOGS, TRANSFERS, Export, block_extent
 from ledgerkit.warehouse.clones import clone_table
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.maintenance import replace_rows, retain_newest
@@ -74,15 +74,16 @@ def foreign_rows(copy: DataFrame, source: DataFrame) -> DataFrame:
 def confirmed_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader sees of the logs on each date when only the committed range is shown."""
     export = Export(spark, data_dir)
-    return daily_extent(confirmed(export.as_committed(LOGS).table(LOGS), export["evm_blocks"]))
+    logs = export.as_committed(CHAIN.logs).table(CHAIN.logs)
+    return daily_extent(confirmed(logs, export["evm_blocks"]))
 
 
 def purge_unconfirmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers, delete those outside the committed range, and report each date."""
     export = Export(spark, data_dir)
     transfers = export["token_transfers"]
-    table = store_by_date(Warehouse.scratch(spark), TRANSFERS, transfers)
-    table.set_properties(Progress(*export.committed(TRANSFERS)).to_properties())
+    table = store_by_date(Warehouse.scratch(spark), CHAIN.transfers, transfers)
+    table.set_properties(Progress(*export.committed(CHAIN.transfers)).to_properties())
     purge_unconfirmed(table)
     return daily_change(transfers, table.read()).selectExpr(
         "block_date",
@@ -97,7 +98,7 @@ def repair_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers, repair the middle third of their blocks, and return the table."""
     export = Export(spark, data_dir)
     transfers = export["token_transfers"]
-    table = store_by_date(Warehouse.scratch(spark), TRANSFERS, transfers)
+    table = store_by_date(Warehouse.scratch(spark), CHAIN.transfers, transfers)
     if span := block_extent(transfers):
         third = (span.last - span.first) // 3
         repair_transfers(table, export["evm_transactions"], span.first + third, span.last - third)
@@ -109,7 +110,7 @@ def retain_newest_partitions(
 ) -> DataFrame:
     """Store the logs, drop all but the newest dates, and report each date."""
     logs = Export(spark, data_dir)["evm_logs"]
-    table = store_by_date(Warehouse.scratch(spark), LOGS, logs)
+    table = store_by_date(Warehouse.scratch(spark), CHAIN.logs, logs)
     retain_newest(table, dates)
     return daily_change(logs, table.read()).selectExpr(
         "block_date", "rows_after > 0 AS retained", "rows_before", "rows_after"
@@ -121,7 +122,8 @@ def clone_dev_sample(
 ) -> DataFrame:
     """Copy some of the logs into a development table, and describe the copy in one row."""
     export = Export(spark, data_dir)
-    clone = clone_table(export.mount(Warehouse.scratch(spark), LOGS), LOGS, target, limit)
+    warehouse = export.mount(Warehouse.scratch(spark), CHAIN.logs)
+    clone = clone_table(warehouse, CHAIN.logs, target, limit)
     copy = clone.read()
     strangers = foreign_rows(copy, export["evm_logs"]).select(F.lit(True).alias("is_foreign"))
     return strangers.union(copy.select(F.lit(False))).selectExpr(

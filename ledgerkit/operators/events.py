@@ -7,14 +7,15 @@ indexed parameter. The count matters: token and NFT transfers share their hash.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerkit.functions import words
 from ledgerkit.functions.keccak import signature_hash
 from ledgerkit.functions.text import literal, quoted
+from ledgerkit.names import EVENT_INFIX
 from ledgerkit.operators.dedupe import without_repeats
-from ledgerkit.sources.abi import Event, Parameter
 
 LOG_KEY = ("block_number", "log_index")
 EVENT_KEY = ("block_number", "evt_index")
@@ -33,6 +34,45 @@ IS_TOKEN_TRANSFER = (
 )
 
 
+@dataclass(frozen=True)
+class Parameter:
+    """An input of an event.
+
+    Attributes:
+        type: The type of what a log holds: of an indexed text or list, that is only the hash.
+        slot: The place, from 0, among the indexed inputs or among the others.
+    """
+
+    name: str
+    type: str
+    indexed: bool
+    slot: int
+
+
+@dataclass(frozen=True)
+class Event:
+    """An event of an ABI; ``hash`` is the first topic of its logs."""
+
+    abi: str
+    name: str
+    hash: str
+    parameters: tuple[Parameter, ...]
+
+    @property
+    def table_name(self) -> str:
+        return f"{self.abi}{EVENT_INFIX}{self.name}".lower()
+
+    @property
+    def topic_count(self) -> int:
+        return 1 + sum(parameter.indexed for parameter in self.parameters)
+
+    def parameter(self, name: str) -> Parameter:
+        for parameter in self.parameters:
+            if parameter.name == name:
+                return parameter
+        raise LookupError(f"{self.table_name} has no parameter {name!r}")
+
+
 def matches(event: Event) -> str:
     """The condition that a log is this event."""
     return f"(topic1 = '{event.hash}' AND {TOPIC_COUNT} = {event.topic_count})"

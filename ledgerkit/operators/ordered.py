@@ -7,19 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.dedupe import without_repeats
 from ledgerkit.operators.grouping import summarize
 
 SEQUENCE_PIECE = 10_000
 
 
 def with_previous(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, value: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_by: str,
+    value: str,
+    has_repeats: bool = False,
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` among the earlier rows of the same key.
 
     This is an as-of join when the frame is the union of the two sides. ``slice_by`` is an
     expression that never falls along ``order``. Rows are sorted within their slice only; one seed
     row per slice brings in the last value of all earlier slices, however far back it lies.
+
+    If the frame ``has_repeats``, they are dropped here, as the seeds can be found without that.
     """
     sliced = frame.selectExpr("*", f"{slice_by} AS slice", "false AS is_seed")
     position = f"if({value} IS NULL, NULL, struct({', '.join(order)}))"
@@ -34,8 +42,9 @@ def with_previous(
         }
     )
     within_slice = earlier.partitionBy(*keys, "slice").orderBy(F.desc("is_seed"), *order)
+    rows = without_repeats(sliced, [*order, *keys]) if has_repeats else sliced
     return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
+        rows.unionByName(seeds, allowMissingColumns=True)
         .withColumn("previous", last_value.over(within_slice))
         .where("NOT is_seed")
         .drop("slice", "is_seed")

@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.catalog.lineage import upstream_edges
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.ordered import explode_range
 from ledgerkit.plans.settings import Settings
-from ledgerkit.sources.export import CHAIN, Export
 
 # A run of five iterations, each of about a day of hourly windows.
 PLANNED_RUN = Settings(CHAIN, window_blocks=300, windows_per_iteration=24, max_iterations=5)

@@ -9,16 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.analytics import estimates
+from ledgerkit.export import Export
 from ledgerkit.jobs import decode, dex, extract, funds, origin, summaries, tokens, transfers
+from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
 from ledgerkit.plans.runner import Job, run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.sql_job import JOB_FILES
-from ledgerkit.sources.export import ABI_FILES, VIEW_CALLS, Export
 from ledgerkit.warehouse.progress import BLOCK
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 
-def core_jobs(chain: str) -> list[Job]:
+def core_jobs(chain: Chain) -> list[Job]:
     """The eight jobs from raw replies to readable transfers, each after its upstreams."""
     return [
         origin.raw_blocks_job(chain),
@@ -32,7 +33,7 @@ def core_jobs(chain: str) -> list[Job]:
     ]
 
 
-def derived_jobs(chain: str) -> list[Job]:
+def derived_jobs(chain: Chain) -> list[Job]:
     """The optional jobs that build on the core tables."""
     return [
         summaries.daily_summary_job(chain),
@@ -52,12 +53,12 @@ def derived_jobs(chain: str) -> list[Job]:
     ]
 
 
-def job_for(chain: str, table: str) -> Job:
+def job_for(chain: Chain, table: str) -> Job:
     """The built-in job that writes a table; any ``<chain>_decoded.<abi>_evt_<event>`` has one."""
     jobs = {job.output: job for job in (*core_jobs(chain), *derived_jobs(chain))}
     if table in jobs:
         return jobs[table]
-    if table.startswith(f"{chain}_decoded."):
+    if table.startswith(chain.table("", "decoded")):
         return decode.event_job(chain, table.partition(".")[2])
     raise LookupError(f"no built-in job writes {table}; there are jobs for {sorted(jobs)}")
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.catalog.lineage import CHAIN_OF_TABLE, upstream_edges
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions.text import literal
 from ledgerkit.functions.utc import PERIOD_SECONDS, period_number, period_start
+from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import join_ranges
 from ledgerkit.operators.ordered import explode_range
 from ledgerkit.plans.backlog import committed_blocks
-from ledgerkit.sources.export import CHAIN, Export
 
 
 def time_covered(ranges: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def hourly_block_ranges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def periods_due(tables: DataFrame, blocks: DataFrame, chain: str) -> DataFrame:
+def periods_due(tables: DataFrame, blocks: DataFrame, chain: Chain) -> DataFrame:
     """The periods that a chain's time tables lack although all their upstreams cover them."""
     lengths = ", ".join(f"'{grain}', {seconds}" for grain, seconds in PERIOD_SECONDS.items())
     timed = tables.selectExpr("*", f"map({lengths})[frequent_type] AS length").where("length > 0")
@@ -63,7 +64,7 @@ def periods_due(tables: DataFrame, blocks: DataFrame, chain: str) -> DataFrame:
     covers = time_covered(committed_blocks(tables), blocks).selectExpr(*cover).union(
         timed.selectExpr(*cover)
     )
-    own = timed.where(f"{CHAIN_OF_TABLE} = {literal(chain)}")
+    own = timed.where(f"{CHAIN_OF_TABLE} = {literal(chain.name)}")
     common = summarize(
         upstream_edges(own).join(covers, "upstream", "left"),
         ["table_name"],
@@ -89,7 +90,7 @@ def periods_due(tables: DataFrame, blocks: DataFrame, chain: str) -> DataFrame:
 def block_range_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each of the chain's block tables covers with its committed range."""
     export = Export(spark, data_dir)
-    own = export["warehouse_tables"].where(f"{CHAIN_OF_TABLE} = '{CHAIN}'")
+    own = export["warehouse_tables"].where(f"{CHAIN_OF_TABLE} = {literal(CHAIN.name)}")
     return time_covered(committed_blocks(own), export["evm_blocks"])
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.utc import PERIOD_SECONDS
+from ledgerkit.names import NODE
 from ledgerkit.plans import clock
 from ledgerkit.plans.clock import LOAD_TIME
 from ledgerkit.plans.settings import Settings
@@ -35,8 +36,6 @@ from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Inputs in this schema come from the chain itself and are recorded as the one upstream "node".
-NODE = "node"
 # The table property that lists the columns by which a job writes each row only once.
 UNIQUE_KEY = "uniqueKey"
 # The range outside of which the table is known to have no rows; unset while a write is open.

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from ledgerkit.names import Chain
 from ledgerkit.warehouse.progress import Span
 
 NO_LIMIT = -1
@@ -38,7 +39,7 @@ class Settings:
         variables: All keys of the properties file, for use in SQL job files.
     """
 
-    chain: str
+    chain: Chain
     backward: bool = False
     start_block: int = NO_LIMIT
     end_block: int = NO_LIMIT
@@ -64,7 +65,7 @@ class Settings:
 
     @property
     def clock(self) -> str:
-        return self.clock_table or f"{self.chain}.blocks"
+        return self.clock_table or self.chain.blocks
 
     @staticmethod
     def from_properties(properties: Mapping[str, str]) -> Settings:
@@ -78,7 +79,7 @@ class Settings:
             ends = (properties.get(f"{end}_repair_number", NO_LIMIT) for end in ("start", "end"))
             repair = _open_ended(*map(int, ends))
         return Settings(
-            chain=properties["chain_name"],
+            chain=Chain(properties["chain_name"]),
             backward=mode == "backward",
             repair=repair,
             clock_table=properties.get("origin_table"),

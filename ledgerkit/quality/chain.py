@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions.text import literal
 from ledgerkit.jobs.transfers import TX_KEY
 from ledgerkit.operators.dedupe import once
@@ -11,7 +12,6 @@ from ledgerkit.operators.events import transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.ordered import with_previous
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import LOGS, TRANSACTIONS, Export
 from ledgerkit.warehouse.progress import Span
 
 # Neighbouring blocks are compared within these slices, so the chain is never sorted as a whole.
@@ -116,18 +116,19 @@ def check_block_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed blocks whose stored transactions or logs are missing, surplus or repeated."""
     export = Export(spark, data_dir)
-    blocks, (tx_span, log_span) = export["evm_blocks"], export.committed(TRANSACTIONS, LOGS)
+    blocks = export["evm_blocks"]
+    tx_span, log_span = export.committed(CHAIN.transactions, CHAIN.logs)
     of_tx = count_mismatches(blocks, "number_tx", export["evm_transactions"], "hash", tx_span)
     of_logs = count_mismatches(blocks, "number_logs", export["evm_logs"], "log_index", log_span)
-    return of_tx.selectExpr(f"{literal(TRANSACTIONS)} AS table_name", "*").union(
-        of_logs.selectExpr(literal(LOGS), "*")
+    return of_tx.selectExpr(f"{literal(CHAIN.transactions)} AS table_name", "*").union(
+        of_logs.selectExpr(literal(CHAIN.logs), "*")
     )
 
 
 def check_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the committed transfers that lack their transaction."""
     export = Export(spark, data_dir)
-    log_span, tx_span = export.committed(LOGS, TRANSACTIONS)
+    log_span, tx_span = export.committed(CHAIN.logs, CHAIN.transactions)
     in_both = (log_span & tx_span).holds()
     events = transfer_logs(export["evm_logs"].where(in_both))
     return daily_orphans(events, export["evm_transactions"].where(in_both))

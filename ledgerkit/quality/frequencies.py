@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.jobs.transfers import IS_USABLE
 from ledgerkit.operators.grouping import summarize, top
 from ledgerkit.operators.median import exact_median
-from ledgerkit.sources.export import Export
 
 LIST_LENGTH = 10
 HIGH_DECIMALS = 30

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerkit.export import CHAIN, STORED_TABLES, Export
 from ledgerkit.functions.text import literal
 from ledgerkit.jobs.upkeep import daily_extent, store_by_date
 from ledgerkit.operators.ordered import with_previous
 from ledgerkit.quality.chain import BLOCK_SLICE
 from ledgerkit.session import local_frame
-from ledgerkit.sources.export import BLOCKS, LOGS, STORED_TABLES, TRANSACTIONS, TRANSFERS, Export
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.tables import StoredTable, Table, Warehouse
 
@@ -100,7 +100,7 @@ def date_reversals(rows: DataFrame) -> DataFrame:
 
 def check_committed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each stored block table lie outside its committed range."""
-    names = (BLOCKS, TRANSACTIONS, LOGS, TRANSFERS)
+    names = (CHAIN.blocks, CHAIN.transactions, CHAIN.logs, CHAIN.transfers)
     warehouse = Export(spark, data_dir).as_committed(*names)
     return reduce(DataFrame.union, (range_report(warehouse.table(name)) for name in names))
 
@@ -113,7 +113,7 @@ def check_block_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transfers and the logs by date, and check both against their design."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    exports = {STORED_TABLES[name]: name for name in (TRANSFERS, LOGS)}
+    exports = {STORED_TABLES[name]: name for name in (CHAIN.transfers, CHAIN.logs)}
     tables = {
         source: store_by_date(warehouse, name, export.as_stored(source))
         for source, name in exports.items()

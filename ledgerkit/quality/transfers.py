@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions import words
 from ledgerkit.functions.keccak import signature_hash
 from ledgerkit.functions.quantities import whole_tokens
@@ -14,7 +15,6 @@ from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.quality import rules
 from ledgerkit.quality.rules import WARN, Rule, any_bad_address, any_null, misdated
-from ledgerkit.sources.export import TRANSFERS, Export
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.tables import Warehouse
 
@@ -175,5 +175,6 @@ def check_transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored transfers by the integrity rules, and list the quarantined events."""
-    warehouse = Export(spark, data_dir).mount(Warehouse.scratch(spark), TRANSFERS)
-    return quarantine(warehouse, TRANSFERS).select(*STORED_EVENT_KEY, "block_number", "reasons")
+    warehouse = Export(spark, data_dir).mount(Warehouse.scratch(spark), CHAIN.transfers)
+    quarantined = quarantine(warehouse, CHAIN.transfers)
+    return quarantined.select(*STORED_EVENT_KEY, "block_number", "reasons")

@@ -3,59 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.export import Export
 from ledgerkit.functions.keccak import signature_hash, signature_hashes
 from ledgerkit.functions.text import literal
-from ledgerkit.sources.export import Export
-
-EVENT_INFIX = "_evt_"
+from ledgerkit.names import EVENT_INFIX
+from ledgerkit.operators.events import Event, Parameter
 
 _PARAMETERS = "array<struct<name string, type string, indexed boolean>>"
 _ABI_SCHEMA = f"""
     array<struct<type string, name string, inputs {_PARAMETERS}, outputs {_PARAMETERS}>>"""
 
 
-@dataclass(frozen=True)
-class Parameter:
-    """An input of an event.
-
-    Attributes:
-        type: The type of what a log holds: of an indexed text or list, that is only the hash.
-        slot: The place, from 0, among the indexed inputs or among the others.
-    """
-
-    name: str
-    type: str
-    indexed: bool
-    slot: int
-
-
-@dataclass(frozen=True)
-class Event:
-    abi: str
-    name: str
-    hash: str
-    parameters: tuple[Parameter, ...]
-
-    @property
-    def table_name(self) -> str:
-        return f"{self.abi}{EVENT_INFIX}{self.name}".lower()
-
-    @property
-    def topic_count(self) -> int:
-        return 1 + sum(parameter.indexed for parameter in self.parameters)
-
-    def parameter(self, name: str) -> Parameter:
-        for parameter in self.parameters:
-            if parameter.name == name:
-                return parameter
-        raise LookupError(f"{self.table_name} has no parameter {name!r}")
-
-
 class Abis:
     """The items of a few named ABIs, from which jobs generate their decoding expressions."""
 

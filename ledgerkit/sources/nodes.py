@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.operators.grouping import top_per_key
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.settings import Settings
@@ -20,7 +21,6 @@ from ledgerkit.session import materialize, materialize_and_measure
 from ledgerkit.sources import replies
 from ledgerkit.sources.abi import function_selectors
 from ledgerkit.sources.calls import FUNCTION_NAME
-from ledgerkit.sources.export import CHAIN, Export
 from ledgerkit.sources.rpc import NodePool
 
 # The session setting with the comma-separated node addresses for one-off fetches.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import Export
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import Export
 
 
 def unanswered_blocks(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import Export
 from ledgerkit.functions.words import is_address
 from ledgerkit.operators.dedupe import latest_by
-from ledgerkit.sources.export import Export
 from ledgerkit.warehouse.tables import Warehouse
 
 FUND_WALLETS = "ext_upload.etf_address"
 
 _FLAGS = ("track_inflow", "track_outflow", "inverse_values")
 _WALLET_FIELDS = ("issuer", "address", "etf_ticker", *_FLAGS)
+# Spaces before a field's opening quote would make the CSV reader take the quote literally.
+_PADDED_FIELD = r'\G *((?:"(?:[^"]++|"")*+")?[^,]*,?)'
 
 
 def upload_csv(warehouse: Warehouse, path: str, schema: str, table: str) -> DataFrame:
@@ -31,10 +33,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def checked_wallet_lines(lines: DataFrame) -> DataFrame:
     """The lines of a wallet list with their trimmed fields and, if they are bad, the ``reason``."""
     schema = ", ".join(f"{name} string" for name in (*_WALLET_FIELDS, "unparsed"))
-    fields = f"""from_csv(line_text, '{schema}', map(
-        'escape', '"',
-        'columnNameOfCorruptRecord', 'unparsed',
-        'ignoreLeadingWhiteSpace', 'true'))"""
+    fields = f"""from_csv(
+        regexp_replace(line_text, r'{_PADDED_FIELD}', '$1'),
+        '{schema}',
+        map('escape', '"', 'columnNameOfCorruptRecord', 'unparsed'))"""
     flags_are_good = " AND ".join(f"lower({flag}) IN ('true', 'false')" for flag in _FLAGS)
     # The generator keeps Spark from parsing each field on its own, which would miss surplus fields.
     return (

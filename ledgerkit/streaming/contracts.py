@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions import words
 from ledgerkit.operators.dedupe import latest_by
-from ledgerkit.operators.events import CHAIN_ORDER, logs_of, transfer_logs, value_of, word_of
-from ledgerkit.sources.abi import Event, load_events
-from ledgerkit.sources.export import CHAIN, Export
+from ledgerkit.operators.events import CHAIN_ORDER, Event, logs_of, transfer_logs, value_of, word_of
+from ledgerkit.sources.abi import load_events
 from ledgerkit.streaming.feeds import Feed, replayed
 from ledgerkit.streaming.sinks import KEY_BUCKETS, bucket_layout, in_key_buckets
 from ledgerkit.warehouse.maintenance import merge
@@ -79,7 +79,7 @@ def allowances_feed(
 
 def stream_new_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the queue of unregistered tokens."""
-    export, name = Export(spark, data_dir), f"{CHAIN}_contract.unregistered_tokens"
+    export, name = Export(spark, data_dir), CHAIN.table("unregistered_tokens", "contract")
     logs, registry = replayed(export, "evm_logs"), export["token_registry"]
     feed = new_contracts_feed(Warehouse.scratch(spark), name, logs, registry)
     return feed.catch_up().drop("bucket")
@@ -87,7 +87,7 @@ def stream_new_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the approvals that are open at its end."""
-    export, name = Export(spark, data_dir), f"{CHAIN}_token.allowances"
+    export, name = Export(spark, data_dir), CHAIN.table("allowances", "token")
     [approval] = load_events(export["abi_files"], ["erc20_evt_approval"])
     feed = allowances_feed(Warehouse.scratch(spark), name, replayed(export, "evm_logs"), approval)
     return feed.catch_up().drop("bucket")

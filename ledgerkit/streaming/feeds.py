@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerkit.export import Export
 from ledgerkit.session import fresh_path
-from ledgerkit.sources.export import Export
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.tables import StoredTable
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions.utc import date_of_epoch, truncated
 from ledgerkit.jobs.extract import unfold_logs
 from ledgerkit.operators.dedupe import latest_by, without_repeats
@@ -11,7 +12,6 @@ from ledgerkit.operators.events import IS_TOKEN_TRANSFER, LOG_KEY, TOPICS
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.session import cached
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import CHAIN, LOGS, Export
 from ledgerkit.streaming.feeds import Feed, replayed
 from ledgerkit.streaming.sinks import bucket_layout
 from ledgerkit.warehouse.layout import Layout
@@ -109,13 +109,13 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
 def stream_extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the receipt replies as a stream, and return the logs table that it leaves."""
     stream = replayed(Export(spark, data_dir), "node_receipts")
-    return logs_feed(Warehouse.scratch(spark), LOGS, stream).catch_up().drop("bucket")
+    return logs_feed(Warehouse.scratch(spark), CHAIN.logs, stream).catch_up().drop("bucket")
 
 
 def stream_hourly_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the counts of all closed hours."""
     stream = replayed(Export(spark, data_dir), "evm_logs")
-    feed = hourly_counts_feed(Warehouse.scratch(spark), f"{CHAIN}.hourly_logs", stream)
+    feed = hourly_counts_feed(Warehouse.scratch(spark), CHAIN.table("hourly_logs"), stream)
     return feed.catch_up().drop("block_date")
 
 

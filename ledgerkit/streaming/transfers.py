@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
-from ledgerkit.jobs.decode import TOKEN_TRANSFER
 from ledgerkit.jobs.tokens import current_tokens
 from ledgerkit.jobs.transfers import TX_FIELDS, TX_KEY
+from ledgerkit.names import TOKEN_TRANSFER
 from ledgerkit.operators.dedupe import once
-from ledgerkit.operators.events import EVENT_KEY, decode_event, matches, transfer_logs
+from ledgerkit.operators.events import EVENT_KEY, Event, decode_event, matches, transfer_logs
 from ledgerkit.operators.joins import lookup
-from ledgerkit.sources.abi import Event, load_events
-from ledgerkit.sources.export import CHAIN, TRANSFERS, Export
+from ledgerkit.sources.abi import load_events
 from ledgerkit.streaming.feeds import Feed, replayed
 from ledgerkit.streaming.sinks import append_missing, neighbourhood
 from ledgerkit.warehouse.layout import by_date
@@ -94,7 +94,7 @@ def stream_decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the decoded transfers that it stores."""
     export = Export(spark, data_dir)
     [event] = load_events(export["abi_files"], [TOKEN_TRANSFER])
-    name, logs = f"{CHAIN}_decoded.{TOKEN_TRANSFER}", replayed(export, "evm_logs")
+    name, logs = CHAIN.transfer_events, replayed(export, "evm_logs")
     return decoded_feed(Warehouse.scratch(spark), name, logs, event).catch_up()
 
 
@@ -102,5 +102,6 @@ def stream_enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay logs and transactions as two streams, and return the enriched transfers."""
     export = Export(spark, data_dir)
     streams = replayed(export, "evm_logs"), replayed(export, "evm_transactions")
-    feed = enriched_feed(Warehouse.scratch(spark), TRANSFERS, *streams, export["token_registry"])
+    registry = export["token_registry"]
+    feed = enriched_feed(Warehouse.scratch(spark), CHAIN.transfers, *streams, registry)
     return feed.catch_up().drop("block_date")

@@ -19,13 +19,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def entries(self, folder: str) -> dict[str, int]:
-        """The names and sizes of a folder's entries, without hidden ones; none if it is missing."""
+    def entries(self, folder: str) -> list[str]:
+        """The names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):
-            return {}
-        listed = self._system.listStatus(self._path(folder))
-        sizes = sorted((entry.getPath().getName(), entry.getLen()) for entry in listed)
-        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

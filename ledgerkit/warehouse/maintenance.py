@@ -16,8 +16,6 @@ from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.warehouse.layout import Partition
 from ledgerkit.warehouse.tables import StoredTable
 
-TARGET_FILE_BYTES = 32 * 2**20
-
 
 def delete_rows(table: StoredTable, condition: str) -> set[Partition]:
     """Delete the rows that meet a SQL condition; returns the partitions that had any."""
@@ -77,14 +75,12 @@ def compact(table: StoredTable, max_files: int) -> bool:
     It is rewritten to at most half the cap, so that the next append does not trigger it again. Of
     a partitioned table each partition is held to the cap. Returns whether anything was rewritten.
     """
-    compacted = False
-    for partition, folder in table.own_folders().items():
-        if len(sizes := table.file_sizes(folder)) > max_files:
-            file_count = max(min(sum(sizes) // TARGET_FILE_BYTES + 1, max_files // 2), 1)
-            rows = table.read().where(table.layout().within([partition]))
-            # The row's hash breaks ties, so that one index value can fill several files.
-            order = [*table.layout().sort_order(rows), F.xxhash64(*map(quoted, rows.columns))]
-            merged = rows.repartitionByRange(file_count, *order)
-            table.replace_partitions([partition], merged, shuffle=False)
-            compacted = True
-    return compacted
+    layout = table.layout()
+    crowded = [partition for partition, files in table.file_counts().items() if files > max_files]
+    for partition in crowded:
+        rows = table.read().where(layout.within([partition]))
+        # The row's hash breaks ties, so that one index value can fill several files.
+        order = [*layout.sort_order(rows), F.xxhash64(*map(quoted, rows.columns))]
+        merged = rows.repartitionByRange(*order).coalesce(max(max_files // 2, 1))
+        table.replace_partitions([partition], merged, shuffle=False)
+    return bool(crowded)

@@ -150,15 +150,19 @@ class StoredTable(Table):
         self._entry.publish(changes)
 
     def read(self) -> DataFrame:
-        definition = self._registered()
-        self._spark.catalog.refreshTable(self.identifier)
-        rows = self._spark.table(self.identifier).selectExpr(*map(quoted, definition.columns))
+        definition, rows = self._definition(), self.own_rows()
         if definition.base is None:
             return rows
         shadowed = definition.layout.within(map(tuple, definition.shadowed))
         inherited = self._warehouse.table(definition.base).read().where(f"NOT {shadowed}")
         return rows.unionByName(inherited)
 
+    def own_rows(self) -> DataFrame:
+        """The rows in the table's own files: all, unless it is a clone."""
+        columns = map(quoted, self._registered().columns)
+        self._spark.catalog.refreshTable(self.identifier)
+        return self._spark.table(self.identifier).selectExpr(*columns)
+
     def create(self, schema: StructType, layout: Layout, base: str | None = None) -> None:
         """Create the table unless it exists. With a ``base`` it also shows that table's rows."""
         if not self.exists():
@@ -232,24 +236,21 @@ class StoredTable(Table):
             return definition.layout.partitions_of(self.read())
         return set(self._partition_folders(definition))
 
-    def own_folders(self) -> dict[Partition, str]:
-        """The folder of each partition that the table itself has written."""
+    def file_counts(self) -> dict[Partition, int]:
+        """How many data files the table has written to each of its partitions."""
         folders = self._partition_folders(self._definition())
-        return {partition: f"{self.home}/{path}" for partition, path in folders.items()}
-
-    def file_sizes(self, folder: str) -> list[int]:
-        """The sizes in bytes of the data files in one of :meth:`own_folders`."""
-        return list(self._files.entries(folder).values())
+        return {partition: len(self._entries(path)) for partition, path in folders.items()}
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs wrote and that the table no longer reads."""
-        layout, used = self.layout(), set(self.own_folders().values())
-        found = (
+        definition = self._definition()
+        used = set(self._partition_folders(definition).values())
+        return [
             f"{self.home}/{path}"
             for location in self._files.entries(self.home)
-            for path in self._folders_below(location, layout)
-        )
-        return [path for path in found if path not in used]
+            for path in self._folders_below(location, definition.layout)
+            if path not in used
+        ]
 
     def _definition(self) -> Definition:
         if definition := definitions.load(self._files, self.home):
@@ -297,10 +298,13 @@ class StoredTable(Table):
         rows.write.mode("append").partitionBy(*layout.partition_by).parquet(f"{self.home}/{folder}")
         return folder
 
+    def _entries(self, path: str) -> list[str]:
+        return self._files.entries(f"{self.home}/{path}")
+
     def _folders_below(self, location: str, layout: Layout) -> list[str]:
         paths = [location]
         for _ in layout.partition_by:
-            paths = [f"{p}/{e}" for p in paths for e in self._files.entries(f"{self.home}/{p}")]
+            paths = [f"{path}/{name}" for path in paths for name in self._entries(path)]
         return paths
 
     def _partition_folders(self, definition: Definition) -> dict[Partition, str]:

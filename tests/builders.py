@@ -9,10 +9,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerkit.names import Chain
 from ledgerkit.operators.events import TRANSFER_HASH
 from ledgerkit.session import local_frame
 from ledgerkit.sources.schemas import SCHEMAS
 
+TEST = Chain("test")
 GENESIS = datetime(2025, 1, 1, tzinfo=UTC)
 ZERO = 0
 

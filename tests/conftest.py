@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from ledgerkit.export import Export
 from ledgerkit.session import build_session
-from ledgerkit.sources.export import Export
 from ledgerkit.warehouse.tables import Warehouse
 
 

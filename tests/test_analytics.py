@@ -5,10 +5,10 @@ import pytest
 
 from ledgerkit.analytics import addresses, estimates, failures, senders
 from ledgerkit.equivalents import expand
+from ledgerkit.export import CHAIN, Export
 from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.session import local_frame
-from ledgerkit.sources.export import CHAIN, LOGS, Export
 from tests.builders import ZERO, address, table, transaction, transfer
 from tests.support import assert_same_rows, duckdb_rows, rows_of
 
@@ -37,7 +37,7 @@ def test_active_addresses_are_within_five_percent_however_loaded(spark, export,
         WHERE day - block_date BETWEEN 0 AND 6 GROUP BY 1, 2"""))
     assert_estimates(estimates.approx_rolling_active_addresses(spark, data_dir), exact, 2)
     in_parts = Settings(CHAIN, window_blocks=100, windows_per_iteration=1)
-    sketches = run_job(export.in_full(LOGS), estimates.address_sketches_job(CHAIN), in_parts)
+    sketches = run_job(export.in_full(CHAIN.logs), estimates.address_sketches_job(CHAIN), in_parts)
     assert_estimates(estimates.rolling_active(sketches.read()), exact, 2)
 
 

@@ -60,7 +60,8 @@ def test_a_chain_is_fetched_loaded_and_reported(run, chain):
     loaded = run("load", *chain, "test.daily_summary", JOB_FILES / "daily_creations.sql")
     assert loaded.count("frequentType=day") == 2
     assert "pending " not in run("report", "backlog")
-    for kind in ("tables", "columns", "lineage", "properties"):
+    run("clone", "test.logs")
+    for kind in ("storage", "tables", "columns", "lineage", "properties"):
         assert "test.daily_summary" in run("report", kind, "--rows", 500)
 
     wanted = "SELECT contract_address, 'erc20' AS abi, 'totalSupply' AS call_text FROM test.logs"
@@ -68,6 +69,7 @@ def test_a_chain_is_fetched_loaded_and_reported(run, chain):
     run("set-properties", "test.logs", "toBlock=30")
     assert "toBlock=49" in run("load", *chain, "test.logs")
     assert len(run("unused").splitlines()) == 2
+    assert run("compact", "test.blocks", "--max-files", 1) == "compacted\n"
 
 
 def test_uploads_can_be_cloned_and_queried(run, tmp_path):

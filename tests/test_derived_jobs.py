@@ -4,19 +4,12 @@ import pytest
 
 from ledgerkit.analytics import prices
 from ledgerkit.equivalents import equivalent_sql
+from ledgerkit.export import CHAIN, STORED_TABLES, block_extent, build_table
 from ledgerkit.jobs.summaries import active_contracts_job
+from ledgerkit.names import ABI_FILES, VIEW_CALLS
 from ledgerkit.plans.chain import derived_jobs, load_chain
 from ledgerkit.plans.settings import Settings
 from ledgerkit.quality.rules import misdated
-from ledgerkit.sources.export import (
-    ABI_FILES,
-    CHAIN,
-    STORED_TABLES,
-    TRANSFERS,
-    VIEW_CALLS,
-    block_extent,
-    build_table,
-)
 from ledgerkit.sources.uploads import load_fund_wallets
 from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import Warehouse
@@ -34,7 +27,7 @@ def loaded(export, shares):
     for share in shares:
         committed = Span(chain.first, chain.first + int(share * chain.size))
         export.mount(warehouse, *STORED_TABLES, ABI_FILES, VIEW_CALLS, committed=committed)
-        warehouse.mount(TRANSFERS, well_dated, committed)
+        warehouse.mount(CHAIN.transfers, well_dated, committed)
         load_chain(warehouse, Settings(CHAIN), JOBS)
     return warehouse
 

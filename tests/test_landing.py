@@ -7,18 +7,18 @@ from decimal import Decimal
 import pytest
 
 from ledgerkit.jobs import extract, origin
+from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS
 from ledgerkit.plans.chain import core_jobs, load_chain
 from ledgerkit.plans.runner import Step, run_job, write_step
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources import replies
-from ledgerkit.sources.export import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS
 from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import Warehouse
-from tests.builders import block_json, call, receipts_json, reply, table, text_result, word
+from tests.builders import TEST, block_json, call, receipts_json, reply, table, text_result, word
 from tests.support import assert_same_rows, rows_of
 
 BLOCKS = Span(20, 29)
-SETTINGS = Settings("test")
+SETTINGS = Settings(TEST)
 
 
 def without(item, key):
@@ -115,7 +115,7 @@ def test_a_capped_tip_is_derived_from_the_base_fee(spark):
 
 
 def test_a_load_commits_all_eight_tables(loaded):
-    assert {loaded.table(job.output).progress().span for job in core_jobs("test")} == {BLOCKS}
+    assert {loaded.table(job.output).progress().span for job in core_jobs(TEST)} == {BLOCKS}
     transfers = loaded.table("test_token.erc20_transfer")
     assert rows_of(transfers.read().groupBy("symbol", "value").count()) == [("TST", 5.0, 18)]
     assert transfers.properties()["listInputTables"].count(",") == 2
@@ -127,7 +127,7 @@ def test_a_load_commits_all_eight_tables(loaded):
 
 def test_a_stop_before_every_commit_changes_no_table(spark, export, loaded):
     warehouse = chain_with_inputs(spark, export)
-    for job in core_jobs("test"):
+    for job in core_jobs(TEST):
         write_step(Step(warehouse, job, SETTINGS, BLOCKS))
         run_job(warehouse, job, SETTINGS)
     load_chain(warehouse, SETTINGS)

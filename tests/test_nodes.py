@@ -8,10 +8,10 @@ from ledgerkit.equivalents import expand
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources import nodes
 from ledgerkit.sources.rpc import NodePool, post_json
-from tests.builders import address, block_json, call, receipts_json, table, word
+from tests.builders import TEST, address, block_json, call, receipts_json, table, word
 from tests.support import assert_same_rows, duckdb_rows, rows_of
 
-SETTINGS = Settings("test", max_retries=3, retry_wait_ms=0)
+SETTINGS = Settings(TEST, max_retries=3, retry_wait_ms=0)
 
 
 @pytest.fixture

@@ -6,11 +6,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ledgerkit.catalog.profile import catalog_columns, catalog_tables
+from ledgerkit.export import CHAIN, STORED_TABLES
 from ledgerkit.quality import rules
 from ledgerkit.quality.layout import check_table_layout, layout_report
 from ledgerkit.quality.transfers import duplicate_events, quarantine
 from ledgerkit.session import local_frame
-from ledgerkit.sources.export import STORED_TABLES, TRANSFERS
 from ledgerkit.sources.uploads import FUND_WALLETS, load_fund_wallets, read_lines
 from tests.builders import address, block, block_time, table
 from tests.support import rows_of
@@ -92,8 +92,8 @@ def test_reloads_conflict_only_if_their_content_differs(spark):
 
 
 def test_every_event_is_either_clean_or_quarantined(export, warehouse):
-    bad = quarantine(export.mount(warehouse, TRANSFERS), TRANSFERS)
-    clean, key = warehouse.table(f"{TRANSFERS}_clean").read(), ["tx_hash", "evt_index"]
+    bad = quarantine(export.mount(warehouse, CHAIN.transfers), CHAIN.transfers)
+    clean, key = warehouse.table(f"{CHAIN.transfers}_clean").read(), ["tx_hash", "evt_index"]
     events = export["token_transfers"].select(key).distinct()
     assert rows_of(clean.select(key).union(bad.select(key))) == rows_of(events)
 
@@ -103,7 +103,7 @@ def test_an_upload_replaces_the_wallets_and_explains_bad_lines(spark, warehouse,
     lines = {
         "issuer,address,etf_ticker,track_inflow,track_outflow,inverse_values": "bad_address",
         f' "A, ""B"" \\ C" , {address(1)} ,"T",TRUE, false ,False': None,
-        f"#1 Fund,{address(2)},T,true,true,true": None,
+        f"\t#1 Fund,{address(2)},T,true,true,true": None,
         f'"",{address(3)},T,true,true,true': None,
         "": "blank_line",
         f"Late,{address(1)},T,true,true": "wrong_field_count",
@@ -116,7 +116,7 @@ def test_an_upload_replaces_the_wallets_and_explains_bad_lines(spark, warehouse,
     for _ in range(2):
         assert rows_of(load_fund_wallets(warehouse, read_lines(spark, str(upload)))) == [
             (address(1), 'A, "B" \\ C', "T", True, False, False, 2),
-            (address(2), "#1 Fund", "T", True, True, True, 3),
+            (address(2), "\t#1 Fund", "T", True, True, True, 3),
             (address(3), None, "T", True, True, True, 4),
         ]
     rejected = warehouse.table(f"{FUND_WALLETS}_rejected").read()

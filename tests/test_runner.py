@@ -18,9 +18,10 @@ from ledgerkit.plans.windows import pending_spans
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.progress import EMPTY, Progress, Span
 from tests import builders
+from tests.builders import TEST
 from tests.support import assert_same_rows, physical_plan, rows_of
 
-SETTINGS = Settings("test", window_blocks=10, retry_wait_ms=0)
+SETTINGS = Settings(TEST, window_blocks=10, retry_wait_ms=0)
 COPY = Job("test.copy", ("test.blocks",), lambda step: step.read("test.blocks"), by_date())
 
 SPANS = st.one_of(
@@ -48,7 +49,7 @@ def blocks_in(table):
 
 @given(SPANS, SPANS, st.integers(1, 9), st.sampled_from([-1, 1, 3]), st.booleans())
 def test_spans_keep_the_range_one_interval(available, committed, window, per_iteration, backward):
-    settings = Settings("test", backward=backward, windows_per_iteration=per_iteration)
+    settings = Settings(TEST, backward=backward, windows_per_iteration=per_iteration)
     reachable = available.touches(committed)
     for _, span in pending_spans(available, committed, window, settings):
         assert span and span & available == span
@@ -63,7 +64,7 @@ def test_spans_keep_the_range_one_interval(available, committed, window, per_ite
 @pytest.mark.parametrize("limits", [(2, 3, -1, -1), (-1, -1, 15, 70), (3, -1, 40, -1)])
 def test_planned_windows_are_what_a_run_would_do(spark, backward, limits):
     names = ("windows_per_iteration", "max_iterations", "start_block", "end_block")
-    settings = Settings("test", backward=backward, window_blocks=7, **dict(zip(names, limits)))
+    settings = Settings(TEST, backward=backward, window_blocks=7, **dict(zip(names, limits)))
     pick, rows, expected = random.Random(6), [], set()
     for n in range(150):
         offered, own = (Span(*sorted(pick.choices(range(100), k=2))) for _ in range(2))
@@ -188,7 +189,7 @@ def test_date_bounds_widen_over_missing_blocks(spark):
 
 
 def test_a_day_waits_until_every_upstream_has_passed_its_end(warehouse, offer):
-    job, midnight = summaries.active_contracts_job("test"), int(builders.GENESIS.timestamp())
+    job, midnight = summaries.active_contracts_job(TEST), int(builders.GENESIS.timestamp())
     offer(1, 47)
     assert run_job(warehouse, job, SETTINGS).read().isEmpty()
     offer(1, 48)
@@ -202,7 +203,7 @@ def test_a_day_waits_until_every_upstream_has_passed_its_end(warehouse, offer):
     "make_job", [summaries.active_contracts_job, summaries.minute_activity_job]
 )
 def test_time_tables_built_in_parts_equal_one_run(warehouse, offer, make_job):
-    job = make_job("test")
+    job = make_job(TEST)
     for last in (30, 55, 99):
         offer(0, last)
         in_parts = run_job(warehouse, job, SETTINGS)
@@ -213,7 +214,7 @@ def test_time_tables_built_in_parts_equal_one_run(warehouse, offer, make_job):
 
 def test_a_day_table_can_follow_a_minute_table(warehouse, offer):
     offer(0, 60)
-    minutes = run_job(warehouse, summaries.minute_activity_job("test"), SETTINGS).name
+    minutes = run_job(warehouse, summaries.minute_activity_job(TEST), SETTINGS).name
     daily = Job("test.daily", (minutes,), lambda step: step.read(minutes), grain="day")
     assert run_job(warehouse, daily, SETTINGS).read().count() == 2 * 1_440
     with pytest.raises(ValueError, match="time table as upstream"):
@@ -232,7 +233,7 @@ def test_settings_come_from_properties():
         end_repair_number=9
         label=a=b"""
     settings = Settings.from_properties(parse_properties(text))
-    assert (settings.chain, settings.backward, settings.max_iterations) == ("test", True, 3)
+    assert (settings.chain, settings.backward, settings.max_iterations) == (TEST, True, 3)
     assert (settings.repair, settings.variables["label"]) == (Span(5, 9), "a=b")
     with pytest.raises(ValueError, match="run_mode"):
         Settings.from_properties({"chain_name": "test", "run_mode": "sideways"})
