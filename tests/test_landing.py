@@ -110,7 +110,7 @@ def test_a_capped_tip_is_derived_from_the_base_fee(spark):
     block = {**block_json(1, value=hex(10**38), **fees), "baseFeePerGas": hex(26)}
     blocks = origin.raw_blocks(origin.vet_blocks(table(spark, "node_blocks", [reply(1, block)])))
     vetted = origin.vet_receipts(table(spark, "node_receipts", [reply(1, receipts_json(1))]))
-    [sent] = extract.transactions_of(blocks, origin.raw_receipts(vetted, blocks)).collect()
+    [sent] = extract.transactions_in(blocks, origin.raw_receipts(vetted, blocks)).collect()
     assert (sent.priority_fee_per_gas, sent.value, sent.method_id) == (Decimal(4), None, None)
 
 

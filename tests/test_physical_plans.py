@@ -33,7 +33,7 @@ def test_replies_are_parsed_once_and_unneeded_payloads_are_not_shuffled(export):
     blocks = origin.raw_blocks(origin.vet_blocks(export["node_blocks"]))
     assert physical_plan(blocks).count("from_json(") == 1
     receipts = origin.raw_receipts(origin.vet_receipts(export["node_receipts"]), blocks)
-    plan = physical_plan(extract.blocks_of(blocks, receipts))
+    plan = physical_plan(extract.blocks_in(blocks, receipts))
     shuffled = re.findall(r"1, Partial\n.*Sort.*\n.*Project \[(.*)\]", plan)
     assert shuffled and not any("payload" in re.sub(r"\(.*\)", "", each) for each in shuffled)
 
