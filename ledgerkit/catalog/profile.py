@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import STORED_TABLES, Export
 from ledgerkit.functions.text import literal, quoted
+from ledgerkit.functions.utc import utc_text
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
@@ -106,6 +107,9 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _sample(name: str, rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"string({quoted(column)})" for column in rows.columns)
+    values = ", ".join(
+        utc_text(quoted(column)) if kind == "timestamp" else f"string({quoted(column)})"
+        for column, kind in rows.dtypes
+    )
     first = rows.coalesce(1).limit(1)
     return first.selectExpr(f"{literal(name)} AS table_name", f"array({values}) AS sample")

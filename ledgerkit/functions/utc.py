@@ -27,6 +27,11 @@ def truncated(timestamp: str, grain: str) -> str:
     return period_start(period_number(timestamp, grain), grain)
 
 
+def utc_text(timestamp: str) -> str:
+    """A timestamp as the text of its UTC date and time."""
+    return f"string(timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970'))"
+
+
 def date_of_epoch(second: int) -> date:
     """The UTC date of an epoch second, for use in filters."""
     return date(1970, 1, 1) + timedelta(days=second // PERIOD_SECONDS["day"])

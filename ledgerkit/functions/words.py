@@ -18,8 +18,10 @@ MAX_WORD = "f" * WORD_DIGITS
 ZERO_ADDRESS = "0x" + "0" * 40
 
 _WORD_TYPE = "address|bool|u?int[0-9]*|bytes[0-9]+"
-# The ABI types that can be decoded: all but tuples, fixed-size lists and nested dynamic values.
-SUPPORTED_TYPE = rf"^(string|bytes|({_WORD_TYPE})(\[\])?)$"
+# The ABI types that can be decoded: all but tuples, nested lists and lists of text or bytes.
+SUPPORTED_TYPE = rf"^(string|bytes|({_WORD_TYPE})(\[[0-9]*\])?)$"
+# A list of fixed length lies in place, one word per element; any other value takes one word there.
+_FIXED_LENGTH = rf"^(?:{_WORD_TYPE})\[([0-9]+)\]$"
 
 
 def is_address(text: str) -> str:
@@ -32,9 +34,19 @@ def method_id(call_data: str) -> str:
     return f"CASE WHEN octet_length({call_data}) >= 10 THEN substring({call_data}, 1, 10) END"
 
 
-def word_at(data: str, byte_offset: int | str = 0) -> str:
-    """The word that starts at a byte offset of the data."""
-    return _digits_at(data, byte_offset, WORD_DIGITS)
+def word_at(data: str, byte_offset: int | str = 0, count: int | str = 1) -> str:
+    """The word, or ``count`` words, from a byte offset of the data."""
+    return _digits_at(data, byte_offset, f"{WORD_DIGITS} * {count}")
+
+
+def head_size(abi_type: str) -> int:
+    """How many words a value of this type takes in its place in the data."""
+    return int(match[1]) if (match := re.match(_FIXED_LENGTH, abi_type)) else 1
+
+
+def head_size_by_row(abi_type: str) -> str:
+    """Like :func:`head_size` for a type that varies by row."""
+    return f"greatest(int('0' || regexp_extract({abi_type}, r'{_FIXED_LENGTH}')), 1)"
 
 
 def address(word: str) -> str:
@@ -100,7 +112,7 @@ def packed_string(word: str) -> str:
 
 def list_words(data: str, head: str) -> str:
     """The element words of the list that the ``head`` word points to."""
-    return f"regexp_extract_all({_content(data, head, WORD_DIGITS)}, '.{{{WORD_DIGITS}}}', 0)"
+    return _split(_content(data, head, WORD_DIGITS))
 
 
 def decode(abi_type: str, data: str, head: str) -> str:
@@ -110,9 +122,10 @@ def decode(abi_type: str, data: str, head: str) -> str:
     """
     if not re.match(SUPPORTED_TYPE, abi_type):
         raise ValueError(f"cannot decode the ABI type {abi_type!r}")
-    if abi_type.endswith("[]"):
-        element = decode(abi_type.removesuffix("[]"), data, "element")
-        return f"transform({list_words(data, head)}, element -> {element})"
+    if abi_type.endswith("]"):
+        elements = list_words(data, head) if abi_type.endswith("[]") else _split(head)
+        element = decode(abi_type.partition("[")[0], data, "element")
+        return f"transform({elements}, element -> {element})"
     if abi_type == "string":
         return _utf8(_content(data, head, 2))
     if abi_type == "bytes":
@@ -130,14 +143,15 @@ def decode_as_text(abi_type: str, data: str, head: str) -> str:
     )
     size = f"try_cast(regexp_extract({abi_type}, '^bytes([0-9]+)') AS int)"
     as_text = f"element -> CASE {cases} ELSE {_fixed_bytes('element', size)} END"
+    elements = f"if(endswith({abi_type}, '[]'), {list_words(data, head)}, {_split(head)})"
     return f"""CASE
         WHEN {abi_type} = 'address' THEN {address(head)}
         WHEN {abi_type} = 'uint256' THEN {uint_text(head)}
         WHEN {abi_type} = 'string' THEN {decode("string", data, head)}
         WHEN {abi_type} = 'bytes' THEN {decode("bytes", data, head)}
         WHEN NOT {abi_type} RLIKE r'{SUPPORTED_TYPE}' THEN NULL
-        WHEN endswith({abi_type}, '[]')
-            THEN '[' || array_join(transform({list_words(data, head)}, {as_text}), ',') || ']'
+        WHEN endswith({abi_type}, ']')
+            THEN '[' || array_join(transform({elements}, {as_text}), ',') || ']'
         ELSE transform(array({head}), {as_text})[0] END"""
 
 
@@ -149,6 +163,10 @@ def _digits_at(data: str, byte_offset: int | str, count: int | str) -> str:
     )
 
 
+def _split(digits: str) -> str:
+    return f"regexp_extract_all({digits}, '.{{{WORD_DIGITS}}}', 0)"
+
+
 def _size(word: str) -> str:
     """An offset or length; one beyond 32 bits reaches past the end of any data."""
     return (

@@ -108,8 +108,9 @@ def parameter_values(logs: DataFrame, abi_files: DataFrame) -> DataFrame:
     ).selectExpr("*", f"{TOPIC_COUNT} AS topic_count")
     matched = counted.join(known_events(abi_files), ["topic1", "topic_count"])
     topic = f"get(array({', '.join(TOPICS[1:])}), slot)"
+    in_data = words.word_at("data", "32 * slot", "head_size")
     heads = matched.selectExpr("*", "inline(inputs)").selectExpr(
-        "*", f"if(indexed, substring({topic}, 3), {words.word_at('data', '32 * slot')}) AS head"
+        "*", f"if(indexed, substring({topic}, 3), {in_data}) AS head"
     )
     return heads.selectExpr(
         "block_number",

@@ -45,7 +45,7 @@ def daily_flows(stored: DataFrame, wallets: DataFrame) -> DataFrame:
 
 
 def fund_flows_job(chain: Chain) -> Job:
-    """A snapshot table, since a new upload of wallets changes all of its history."""
+    """A snapshot table: a new upload changes all its history, so follow it with a repair run."""
     transfers = chain.transfers
 
     def build(step: Step) -> DataFrame:

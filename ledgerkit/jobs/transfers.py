@@ -119,7 +119,7 @@ def transfers_job(chain: Chain) -> Job:
 
 
 def token_totals_job(chain: Chain) -> Job:
-    """A snapshot table: every run replaces it, so tokens outside the committed range vanish."""
+    """A snapshot table: it is replaced wholly, so tokens outside the committed range vanish."""
 
     def build(step: Step) -> DataFrame:
         return token_totals(step.read(chain.logs))

@@ -40,7 +40,7 @@ class Parameter:
 
     Attributes:
         type: The type of what a log holds: of an indexed text or list, that is only the hash.
-        slot: The place, from 0, among the indexed inputs or among the others.
+        slot: The place, from 0, among the indexed inputs or else among the words of the data.
     """
 
     name: str
@@ -87,7 +87,7 @@ def word_of(parameter: Parameter) -> str:
     """The word of a log that holds a parameter, or points to it."""
     if parameter.indexed:
         return f"substring({TOPICS[1 + parameter.slot]}, 3)"
-    return words.word_at("data", 32 * parameter.slot)
+    return words.word_at("data", 32 * parameter.slot, words.head_size(parameter.type))
 
 
 def value_of(parameter: Parameter) -> str:

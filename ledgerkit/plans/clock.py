@@ -48,20 +48,26 @@ def in_blocks(rows: DataFrame, span: Span, dates: tuple[date, date] | None = Non
 def range_condition(rows: DataFrame, progress: Progress) -> str | None:
     """The condition that a row lies in a range; ``None`` if rows cannot be placed in one.
 
-    Rows are placed by ``block_number``, or by their first timestamp other than the load time and
-    their first date.
+    Rows are placed by ``block_number`` or by their first timestamp other than the load time; for
+    whole days, a date that comes before it will do. ``block_date`` is bounded too, for pruning.
     """
     if progress.grain == BLOCK:
         return progress.span.holds() if "block_number" in rows.columns else None
     start, end = progress.span.seconds(progress.grain)
-    first_of = {kind: quoted(name) for name, kind in reversed(rows.dtypes) if name != LOAD_TIME}
-    parts = []
-    if time := first_of.get("timestamp"):
-        parts += [f"{time} >= timestamp_seconds({start})", f"{time} < timestamp_seconds({end})"]
-    if day := first_of.get("date"):
-        first, last = date_of_epoch(start), date_of_epoch(end - 1)
-        parts += [f"{day} >= DATE '{first}'", f"{day} <= DATE '{last}'"]
-    return f"({' AND '.join(parts)})" if parts else None
+    bounds = {
+        "timestamp": (f"timestamp_seconds({start})", f"timestamp_seconds({end})"),
+        "date": (f"DATE '{date_of_epoch(start)}'", f"DATE '{date_of_epoch(end - 1)}' + 1"),
+    }
+    kinds = {name: kind for name, kind in rows.dtypes if kind in bounds and name != LOAD_TIME}
+    exact = [name for name in kinds if kinds[name] == "timestamp" or progress.grain == "day"]
+    if not exact:
+        return None
+    parts = (
+        f"{quoted(name)} >= {bounds[kind][0]} AND {quoted(name)} < {bounds[kind][1]}"
+        for name, kind in kinds.items()
+        if name in (exact[0], "block_date")
+    )
+    return f"({' AND '.join(parts)})"
 
 
 def in_range(rows: DataFrame, progress: Progress) -> DataFrame:

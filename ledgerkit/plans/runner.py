@@ -20,8 +20,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ledgerkit.functions.text import quoted
 from ledgerkit.functions.utc import PERIOD_SECONDS
 from ledgerkit.names import NODE
 from ledgerkit.plans import clock
@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 UNIQUE_KEY = "uniqueKey"
 # The range outside of which the table is known to have no rows; unset while a write is open.
 _SETTLED = "settledRange"
-# When the first write since the last commit began, in epoch microseconds.
+# When the open write began, in epoch microseconds.
 _WRITE_STARTED = "writeStarted"
 
 
@@ -52,7 +52,7 @@ class Job:
         upstreams: The tables whose committed ranges bound what may be processed.
         build: Gives the rows of one :class:`Step`.
         grain: ``block``, or ``minute``, ``hour`` or ``day`` for a time table.
-        overwrite: Rebuild the table from the whole available range rather than append to it.
+        overwrite: Rebuild the table whenever the available range changes, rather than append.
         row_wise: The job neither joins nor groups, so if its upstream is stored in the same
             partitions, its rows are written without a shuffle.
         properties: Further properties to record with every commit.
@@ -140,21 +140,14 @@ def run_job(warehouse: Warehouse, job: Job, settings: Settings) -> StoredTable:
     """Bring a job's table as far as its upstreams and the settings allow, and return the table."""
     table = warehouse.stored(job.output)
     available, committed = available_span(warehouse, job, settings), table.progress().span
+    repairs = settings.repair is not None
     if job.overwrite:
-        _retried(_rebuild, Step(warehouse, job, settings, available))
-    elif settings.repair is not None:
-        if span := _repair_span(warehouse, job, settings) & committed & available:
-            _retried(_repair, Step(warehouse, job, settings, span))
-    else:
-        if not available.touches(committed):
-            log.warning("%s has %s, but its upstreams offer %s", job.output, committed, available)
-        window = settings.window_blocks if job.grain == BLOCK else 1
-        spans = list(pending_spans(available, committed, window, settings))
-        for iteration, span in spans or ([] if table.exists() else [(1, EMPTY)]):
-            _retried(write_step, Step(warehouse, job, settings, span, iteration))
-            committed |= span
-            table.set_properties(_commit_properties(job, committed))
-            log.info("%s committed %s in iteration %d", job.output, span, iteration)
+        if not table.exists() or (available and (repairs or available != committed)):
+            _retried(_rebuild, Step(warehouse, job, settings, available))
+    elif not repairs:
+        _extend(warehouse, job, settings, available)
+    elif span := committed & available & _repair_span(warehouse, job, settings):
+        _retried(_repair, Step(warehouse, job, settings, span))
     if table.exists():
         retain_newest(table, settings.retained_dates)
         if job.layout.max_files:
@@ -205,14 +198,15 @@ def purge_unconfirmed(table: StoredTable) -> bool:
     if started and LOAD_TIME in rows.columns:
         since_then = f"{LOAD_TIME} BETWEEN timestamp_micros({started}) AND now()"
         return bool(delete_rows(table, since_then))
+    if started:
+        log.warning("%s may hold rows of a stopped run; its job must tolerate them", table.name)
     return False
 
 
 def with_load_time(rows: DataFrame, position: int = 3) -> DataFrame:
     """Insert the load time after the first ``position`` columns."""
-    columns = [rows[f"`{name}`"] for name in rows.columns]
-    columns.insert(position, F.current_timestamp().alias(LOAD_TIME))
-    return rows.select(columns)
+    columns = list(map(quoted, rows.columns))
+    return rows.selectExpr(*columns[:position], f"now() AS {LOAD_TIME}", *columns[position:])
 
 
 def _inherits_partitions(step: Step) -> bool:
@@ -235,6 +229,23 @@ def _commit_properties(job: Job, span: Span) -> dict[str, str]:
     }
 
 
+def _extend(warehouse: Warehouse, job: Job, settings: Settings, available: Span) -> None:
+    table = warehouse.stored(job.output)
+    committed = table.progress().span
+    if not (available and available.touches(committed)):
+        log.warning("%s has %s, but its upstreams offer %s", job.output, committed, available)
+    window = settings.window_blocks if job.grain == BLOCK else 1
+    spans = list(pending_spans(available, committed, window, settings))
+    if not spans and not table.exists():
+        # An empty step creates the table, so that readers find its columns.
+        spans = [(1, EMPTY)]
+    for iteration, span in spans:
+        _retried(write_step, Step(warehouse, job, settings, span, iteration))
+        committed |= span
+        table.set_properties(_commit_properties(job, committed))
+        log.info("%s committed %s in iteration %d", job.output, span, iteration)
+
+
 def _rebuild(step: Step) -> None:
     with step.resources:
         table, job = step.warehouse.stored(step.job.output), step.job
@@ -242,6 +253,7 @@ def _rebuild(step: Step) -> None:
 
 
 def _repair(step: Step) -> None:
+    """Swap the step's rows. A keyed table such as the registry gets the keys that it lacks."""
     table = step.warehouse.stored(step.job.output)
     with step.resources:
         rows = step.job.build(step)

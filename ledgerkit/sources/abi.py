@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerkit.export import Export
 from ledgerkit.functions.keccak import signature_hash, signature_hashes
 from ledgerkit.functions.text import literal
+from ledgerkit.functions.words import head_size_by_row
 from ledgerkit.names import EVENT_INFIX
 from ledgerkit.operators.events import Event, Parameter
 
@@ -132,6 +133,7 @@ def _numbered(side: str, may_be_indexed: str) -> str:
         if(given.indexed AND given.type RLIKE '^(string|bytes|tuple)$|]$', 'bytes32', given.type)
             AS logged_type,
         {may_be_indexed} AND given.indexed IS TRUE AS indexed,
-        array_size(filter(
-            slice({side}, 1, place), other -> (other.indexed IS TRUE) = (given.indexed IS TRUE)
-        )) AS slot)) AS {side}"""
+        {head_size_by_row("given.type")} AS head_size,
+        aggregate(slice({side}, 1, place), 0, (slot, other) -> slot + CASE
+            WHEN given.indexed OR other.indexed THEN int((given.indexed AND other.indexed) IS TRUE)
+            ELSE {head_size_by_row("other.type")} END) AS slot)) AS {side}"""

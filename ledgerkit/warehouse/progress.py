@@ -21,6 +21,9 @@ class Span:
     def __bool__(self) -> bool:
         return self.first <= self.last
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}" if self else "nothing"
+
     @property
     def size(self) -> int:
         return max(self.last - self.first + 1, 0)

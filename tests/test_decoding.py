@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, rows_of
 
 INPUTS = [
     ("delta", "int64", False),
+    ("pair", "uint8[2]", False),
     ("tag", "string", True),
     ("note", "string", False),
     ("who", "address", True),
@@ -29,11 +30,11 @@ NOTED_LOG = log(
     1,
     0,
     [
-        signature_hash("Noted(int64,string,string,address,bool[],bytes4)"),
+        signature_hash("Noted(int64,uint8[2],string,string,address,bool[],bytes4)"),
         "0x" + word(77),
         "0x" + word(5),
     ],
-    "0x" + word(-3) + word(128) + word(192) + "cafebabe" + "0" * 56
+    "0x" + word(-3) + word(8) + word(9) + word(192) + word(256) + "cafebabe" + "0" * 56
     + tail("né".encode()) + word(2) + word(1) + word(0),
 )
 
@@ -50,13 +51,15 @@ def abi_files(spark, tmp_path_factory):
 def test_an_event_survives_encoding(spark, abi_files):
     [event] = load_events(abi_files, ["Diary_evt_NOTED"])
     [row] = decode_event(table(spark, "evm_logs", [NOTED_LOG] * 2), event).collect()
-    assert row[6:] == ("-3", "0x" + word(77), "né", address(5), [True, False], "0xcafebabe")
-    assert row["_5"] == "0xcafebabe"
+    assert row[6:] == (
+        "-3", ["8", "9"], "0x" + word(77), "né", address(5), [True, False], "0xcafebabe",
+    )
+    assert row["_6"] == "0xcafebabe"
 
 
 def test_a_new_abi_file_is_decoded_without_new_code(spark, abi_files):
     values = decode.parameter_values(table(spark, "evm_logs", [NOTED_LOG] * 2), abi_files)
-    texts = ["-3", "0x" + word(77), "né", address(5), "[true,false]", "0xcafebabe"]
+    texts = ["-3", "[8,9]", "0x" + word(77), "né", address(5), "[true,false]", "0xcafebabe"]
     expected = [(abi, *item) for abi in ("diary", "diary_fork") for item in enumerate(texts)]
     assert rows_of(values.select("abi", "position", "value")) == expected
 

@@ -126,9 +126,10 @@ def test_types_that_vary_by_row_decode_to_text(evaluate):
     assert evaluate(text, list(cases)) == list(cases.values())
 
 
-def test_unsupported_types_are_refused():
-    with pytest.raises(ValueError, match="uint8"):
-        words.decode("uint8[3]", "data", "head")
+@pytest.mark.parametrize("abi_type", ["tuple", "string[3]", "uint8[3][]"])
+def test_unsupported_types_are_refused(abi_type):
+    with pytest.raises(ValueError, match="cannot decode"):
+        words.decode(abi_type, "data", "head")
 
 
 def test_an_address_may_not_end_in_a_line_break(evaluate):

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from ledgerkit.jobs import summaries
 from ledgerkit.plans import clock
 from ledgerkit.plans.backlog import planned_windows
-from ledgerkit.plans.runner import Job, Step, run_job, write_step
+from ledgerkit.plans.runner import Job, Step, purge_unconfirmed, run_job, write_step
 from ledgerkit.plans.settings import Settings, parse_properties
 from ledgerkit.plans.windows import pending_spans
 from ledgerkit.warehouse.layout import by_date
@@ -212,6 +212,16 @@ def test_time_tables_built_in_parts_equal_one_run(warehouse, offer, make_job):
     assert_same_rows(in_parts.read(), at_once.read())
 
 
+def test_only_the_leading_time_column_places_a_row(warehouse, offer):
+    def build(step):
+        return step.read(TEST.blocks).selectExpr("block_date", "TIMESTAMP '2001' AS founded")
+
+    offer(0, 99)
+    job = Job("test.days", (TEST.blocks,), build, grain="day")
+    table = run_job(warehouse, job, SETTINGS)
+    assert not purge_unconfirmed(table) and table.read().count() == 96
+
+
 def test_a_day_table_can_follow_a_minute_table(warehouse, offer):
     offer(0, 60)
     minutes = run_job(warehouse, summaries.minute_activity_job(TEST), SETTINGS).name
