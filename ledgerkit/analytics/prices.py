@@ -17,8 +17,9 @@ from ledgerkit.operators.ordered import with_previous
 from ledgerkit.session import materialize
 from ledgerkit.sources.abi import Abis
 
-# A token's history is sorted in slices of this many blocks, so a busy token spreads over tasks.
-_SLICE_BLOCKS = 128
+# A token's history is sorted in runs of this many blocks, so a busy token spreads over tasks.
+RUN_BLOCKS = 128
+# A block with more logs than this is split further.
 CROWDED_BLOCK_LOGS = 4_096
 
 
@@ -42,13 +43,13 @@ def quotes(logs: DataFrame, calls: DataFrame, abis: Abis, quote_token: str | Non
     )
 
 
-def with_slices(events: DataFrame, logs: DataFrame) -> DataFrame:
+def with_stretches(events: DataFrame, logs: DataFrame) -> DataFrame:
     """Add ``stretch``, which cuts the chain into pieces of at most half a million logs.
 
     A piece is a run of blocks, unless one of them is crowded: then that run is cut block by block
     and by log index. Crowded blocks are rare, so the scan for them skips nearly everything.
     """
-    run = f"block_number DIV {_SLICE_BLOCKS} AS run"
+    run = f"block_number DIV {RUN_BLOCKS} AS run"
     crowded = logs.where(f"log_index >= {CROWDED_BLOCK_LOGS}").selectExpr(run, "true AS is_crowded")
     finer = f"if(is_crowded, struct(block_number, evt_index DIV {CROWDED_BLOCK_LOGS}), NULL)"
     marked = lookup(events.selectExpr("*", run), materialize(crowded.distinct()), ["run"])
@@ -65,7 +66,7 @@ def valued_transfers(
     prices = quotes(logs, calls, abis, quote_token).selectExpr(
         *EVENT_KEY, "contract_address", "struct(block_number, price) AS quote"
     )
-    events = with_slices(transfers.unionByName(prices, allowMissingColumns=True), logs)
+    events = with_stretches(transfers.unionByName(prices, allowMissingColumns=True), logs)
     timeline = with_previous(
         events, ["contract_address"], EVENT_KEY, "stretch", "quote", has_repeats=True
     )

@@ -6,22 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.utc import utc_date
-from ledgerkit.jobs.transfers import IS_USABLE, current_transfers
+from ledgerkit.jobs.transfers import IS_USABLE, STORED_EVENT_KEY, current_transfers
 from ledgerkit.names import Chain
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.runner import Job, Step
+from ledgerkit.session import materialize
 from ledgerkit.sources.uploads import FUND_WALLETS, load_fund_wallets
 from ledgerkit.warehouse.layout import Layout
 
 
+def events_of_wallets(stored: DataFrame, wallets: DataFrame) -> DataFrame:
+    """All stored versions of the events of which some version names a wallet.
+
+    Wallets are few, so finding these first usually spares a shuffle of the whole table.
+    """
+    parties = stored.selectExpr(
+        *STORED_EVENT_KEY, "explode(array(lower(from_address), lower(to_address))) AS address"
+    )
+    events = lookup(parties, wallets, ["address"], "inner").select(*STORED_EVENT_KEY).distinct()
+    return lookup(stored, materialize(events), STORED_EVENT_KEY, "inner")
+
+
 def daily_flows(stored: DataFrame, wallets: DataFrame) -> DataFrame:
     """Inflow, outflow and running net flow per fund, token and day.
 
     Each side of a transfer counts on its own if its wallet tracks that direction. A wallet with
     ``inverse_values`` turns its inflows into outflows and the other way about.
     """
-    sides = current_transfers(stored).where(IS_USABLE).selectExpr(
+    sides = current_transfers(events_of_wallets(stored, wallets)).where(IS_USABLE).selectExpr(
         "lower(contract_address) AS contract_address",
         f"{utc_date('block_time')} AS block_date",
         "value",

@@ -58,10 +58,8 @@ def acceptance_report(stored: DataFrame) -> DataFrame:
 def duplicate_events(stored: DataFrame) -> DataFrame:
     """The events with several rows; ``conflicting`` if these differ in more than the load time."""
     content = [name for name in stored.columns if name not in (*STORED_EVENT_KEY, "updated_time")]
-    # JSON keeps null apart from empty text, and its digest spares the shuffle the wide rows.
-    fields = ", ".join("value + 0D" if name == "value" else name for name in content)
-    exact_times = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
-    digest = f"unhex(sha2(to_json(struct({fields}), {exact_times}), 256))"
+    # A digest spares the shuffle the wide rows. The hash skips nulls, so each gets a flag.
+    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in content)})"
     loads = summarize(
         stored, [*STORED_EVENT_KEY, "updated_time", f"{digest} AS digest"], "count(*) AS copies"
     )
