@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerkit.catalog import lineage, profile
 from ledgerkit.catalog.properties import list_tables, property_report
 from ledgerkit.export import Export, block_extent
+from ledgerkit.jobs.origin import RAW_LAYOUT
 from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS
 from ledgerkit.plans.backlog import backlog
 from ledgerkit.plans.chain import core_jobs, job_for, load_chain
@@ -60,7 +61,8 @@ def fetch_blocks(warehouse: Warehouse, args: Namespace) -> None:
     fetched = _fetch(nodes.block_requests(blocks), args)
     for source in ("blocks", "receipts"):
         path = Export(warehouse.spark, args.inputs).path(f"node_{source}")
-        nodes.as_replies(fetched, source).write.mode("append").parquet(path)
+        writer = nodes.as_replies(fetched, source).write.options(**RAW_LAYOUT.parquet_options)
+        writer.mode("append").parquet(path)
 
 
 def fetch_calls(warehouse: Warehouse, args: Namespace) -> None:

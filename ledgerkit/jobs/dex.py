@@ -194,6 +194,7 @@ def pools_job(chain: Chain) -> Job:
 
 
 def trades_job(chain: Chain) -> Job:
+    """The trade table across exchanges."""
     logs, transactions, tokens = upstreams = chain.logs, chain.transactions, chain.tokens
 
     def build(step: Step) -> DataFrame:
@@ -204,6 +205,8 @@ def trades_job(chain: Chain) -> Job:
 
 
 def candles_job(chain: Chain) -> Job:
+    """The candle table, extended by complete hours."""
+
     def build(step: Step) -> DataFrame:
         return hourly_candles(step.read(chain.logs), exchange_abis(step.whole(ABI_FILES)))
 
@@ -212,6 +215,7 @@ def candles_job(chain: Chain) -> Job:
 
 
 def token_volume_job(chain: Chain) -> Job:
+    """The table of traded volume, extended by complete days."""
     logs, tokens = upstreams = chain.logs, chain.tokens
 
     def build(step: Step) -> DataFrame:

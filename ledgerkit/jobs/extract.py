@@ -88,6 +88,7 @@ def logs_in(raw_receipts: DataFrame) -> DataFrame:
 
 
 def blocks_job(chain: Chain) -> Job:
+    """The blocks table, by which other jobs translate block numbers to time."""
     origins = chain.raw_blocks, chain.raw_receipts
 
     def build(step: Step) -> DataFrame:
@@ -97,6 +98,7 @@ def blocks_job(chain: Chain) -> Job:
 
 
 def transactions_job(chain: Chain) -> Job:
+    """The transactions table, from raw blocks and their receipts."""
     origins, key = (chain.raw_blocks, chain.raw_receipts), {UNIQUE_KEY: "block_number,hash"}
 
     def build(step: Step) -> DataFrame:
@@ -106,6 +108,7 @@ def transactions_job(chain: Chain) -> Job:
 
 
 def logs_job(chain: Chain) -> Job:
+    """The logs table. It is the largest, and is written without any shuffle."""
     key = {UNIQUE_KEY: "block_number,log_index"}
 
     def build(step: Step) -> DataFrame:

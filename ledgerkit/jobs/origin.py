@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export, build_table
@@ -10,11 +12,12 @@ from ledgerkit.names import BLOCK_REPLIES, RECEIPT_REPLIES, Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.plans.runner import Job, Step, with_load_time
 from ledgerkit.sources import replies
-from ledgerkit.warehouse.layout import Layout, by_date
+from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.maintenance import delete_rows
 from ledgerkit.warehouse.tables import Warehouse
 
 REJECTED_SUFFIX = "_rejected"
+RAW_LAYOUT = replace(by_date(), row_group_rows=64)
 
 
 def vet_blocks(block_replies: DataFrame) -> DataFrame:
@@ -56,19 +59,23 @@ def raw_receipts(vetted: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def raw_blocks_job(chain: Chain) -> Job:
+    """Lands block replies; invalid ones go to ``<table>_rejected``."""
+
     def build(step: Step) -> DataFrame:
         vetted = _set_invalid_aside(step, vet_blocks(step.read(BLOCK_REPLIES)))
         return with_load_time(raw_blocks(vetted))
 
-    return Job(chain.raw_blocks, (BLOCK_REPLIES,), build, by_date())
+    return Job(chain.raw_blocks, (BLOCK_REPLIES,), build, RAW_LAYOUT)
 
 
 def raw_receipts_job(chain: Chain) -> Job:
+    """Lands the receipt replies of landed blocks; invalid ones go to ``<table>_rejected``."""
+
     def build(step: Step) -> DataFrame:
         vetted = _set_invalid_aside(step, vet_receipts(step.read(RECEIPT_REPLIES)))
         return with_load_time(raw_receipts(vetted, step.read(chain.raw_blocks)))
 
-    return Job(chain.raw_receipts, (RECEIPT_REPLIES, chain.raw_blocks), build, by_date())
+    return Job(chain.raw_receipts, (RECEIPT_REPLIES, chain.raw_blocks), build, RAW_LAYOUT)
 
 
 def with_origin_views(export: Export, *names: str) -> Warehouse:
@@ -104,6 +111,6 @@ def _set_invalid_aside(step: Step, vetted: DataFrame) -> DataFrame:
     table = step.warehouse.stored(step.job.output + REJECTED_SUFFIX)
     if table.exists():
         delete_rows(table, step.span.holds())
-    table.create(rows.schema, Layout(index_columns=1))
+    table.create(rows.schema, replace(RAW_LAYOUT, partition_by=(), index_columns=1))
     table.append(rows)
     return vetted

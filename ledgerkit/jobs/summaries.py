@@ -131,6 +131,7 @@ def minute_activity(minutes: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def daily_summary_job(chain: Chain) -> Job:
+    """The table of daily totals; a day without blocks gets a row of zeros."""
     upstreams = chain.blocks, chain.transactions
 
     def build(step: Step) -> DataFrame:
@@ -175,6 +176,8 @@ def active_contracts_job(chain: Chain) -> Job:
 
 
 def hourly_gas_job(chain: Chain) -> Job:
+    """The gas table; an hour without transactions has no row."""
+
     def build(step: Step) -> DataFrame:
         return hourly_gas(step.read(chain.transactions))
 
@@ -182,6 +185,8 @@ def hourly_gas_job(chain: Chain) -> Job:
 
 
 def minute_activity_job(chain: Chain) -> Job:
+    """The minute table; each run rereads the hour before it for the trailing total."""
+
     def build(step: Step) -> DataFrame:
         blocks = step.read(chain.blocks, step.with_lead_in(TRAILING_MINUTES - 1))
         return minute_activity(step.periods(), blocks)

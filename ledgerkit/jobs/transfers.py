@@ -109,6 +109,8 @@ def daily_volume(stored: DataFrame) -> DataFrame:
 
 
 def transfers_job(chain: Chain) -> Job:
+    """The readable transfer table. It waits for the registry, so new tokens get their symbol."""
+
     def build(step: Step) -> DataFrame:
         transactions = step.read(chain.transactions)
         tx_fields = transaction_fields(transactions, step.has_repeats(chain.transactions))
@@ -129,6 +131,7 @@ def token_totals_job(chain: Chain) -> Job:
 
 
 def daily_volume_job(chain: Chain) -> Job:
+    """The daily volume table; each run rereads the six days before it for the weekly total."""
     transfers = chain.transfers
 
     def build(step: Step) -> DataFrame:

@@ -22,17 +22,23 @@ SESSION_DEFAULTS = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A raw reply can have a megabyte, and the default of 4,096 would overflow a column vector.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.ui.enabled": "false",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Most bytes are hex text, which only an entropy coder can halve.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
 def build_session(
     name: str = "ledgerkit", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session without a web UI. The defaults yield to ``conf`` and to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = (builder.master(master) if master else builder).config(map=conf or {}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not given.contains(key) and key not in (conf or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

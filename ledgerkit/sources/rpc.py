@@ -63,11 +63,11 @@ class NodePool:
 
     def _send(self, request: Mapping[str, Any], attempt: int) -> str | None:
         turn = zlib.crc32(request["subject"].encode()) + attempt
-        method, params = _method_and_params(request)
-        body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params})
         try:
+            method, params = _method_and_params(request)
+            body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params})
             return self.post(self.endpoints[turn % len(self.endpoints)], body)
-        except (OSError, HTTPException):
+        except (OSError, HTTPException, ValueError):
             return None
 
 

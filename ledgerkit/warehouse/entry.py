@@ -63,9 +63,12 @@ class CatalogEntry:
             schema_home = literal(self._home.rpartition("/")[0])
             self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {schema_home}")
         columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in definition.columns.items())
-        partition_by = ", ".join(map(quoted, definition.layout.partition_by))
+        layout = definition.layout
+        partition_by = ", ".join(map(quoted, layout.partition_by))
+        options = ", ".join(f"'{key}' '{value}'" for key, value in layout.parquet_options.items())
         self._spark.sql(f"""
             CREATE TABLE {self.identifier} ({columns}) USING parquet
+            {f"OPTIONS ({options})" if options else ""}
             {f"PARTITIONED BY ({partition_by})" if partition_by else ""}
             {self._location(definition.folder)}
             TBLPROPERTIES ({_VERSION} = '{definition.table_id}')""")

@@ -26,12 +26,20 @@ class Layout:
         index_columns: How many leading columns the rows of a file are sorted by, which makes
             Parquet's min/max statistics on them selective.
         max_files: The table is compacted when it has more data files than this.
+        row_group_rows: The most rows in a Parquet row group. Readers never hold more at once,
+            whatever their settings, which matters when a single row has a megabyte.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     index_columns: int = 0
     max_files: int | None = None
+    row_group_rows: int | None = None
+
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        rows = self.row_group_rows
+        return {"parquet.block.row.count.limit": str(rows)} if rows else {}
 
     def arrange(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         """Distribute and sort rows for writing, so that each task writes to few partitions.

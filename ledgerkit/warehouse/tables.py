@@ -295,7 +295,8 @@ class StoredTable(Table):
 
     def _write(self, rows: DataFrame, layout: Layout) -> str:
         folder = self._new_folder()
-        rows.write.mode("append").partitionBy(*layout.partition_by).parquet(f"{self.home}/{folder}")
+        writer = rows.write.mode("append").options(**layout.parquet_options)
+        writer.partitionBy(*layout.partition_by).parquet(f"{self.home}/{folder}")
         return folder
 
     def _entries(self, path: str) -> list[str]:

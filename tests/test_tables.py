@@ -71,6 +71,13 @@ def test_appended_files_are_sorted_and_columns_matched_by_name(spark, table):
         table.append(spark.range(1))
 
 
+def test_row_groups_can_be_kept_small(spark, warehouse):
+    table = warehouse.stored("test.wide")
+    table.overwrite(spark.range(0, 9, 1, 1), Layout(row_group_rows=4))
+    table.append(spark.range(0, 9, 1, 1))
+    assert [pq.ParquetFile(path).num_row_groups for path in files_on_disk(table)] == [3, 3]
+
+
 def test_deleting_rewrites_only_affected_dates(table):
     untouched = {path for path in files_on_disk(table) if path.parent.name < "day=2025-01-03"}
     assert delete_rows(table, "n >= 25") == {("2025-01-03",), ("2025-01-04",)}
