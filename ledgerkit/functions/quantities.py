@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ledgerkit.functions.text import let
+
 
 def hex_to_long(quantity: str) -> str:
     """A quantity as bigint; null if it is malformed or too large."""
@@ -19,17 +21,14 @@ def hex_to_int(quantity: str) -> str:
 def hex_to_decimal(quantity: str) -> str:
     """A quantity as decimal(38,0); null if it has more than 38 decimal digits."""
     digits = f"substring({quantity}, 3)"
-    significant = f"trim(LEADING '0' FROM {digits})"
     high, low = (
-        f"cast(conv(substring(lpad({significant}, 32, '0'), {at}, 16), 16, 10) AS decimal(38, 0))"
+        f"cast(conv(substring(lpad(wide, 32, '0'), {at}, 16), 16, 10) AS decimal(38, 0))"
         for at in (1, 17)
     )
-    return (
-        f"CASE WHEN octet_length({quantity}) <= 18 "
-        f"THEN cast(conv({digits}, 16, 10) AS decimal(38, 0)) "
-        f"WHEN octet_length({significant}) <= 32 "
-        f"THEN try_add(try_multiply({high}, {2**64}BD), {low}) END"
-    )
+    joined = f"if(octet_length(wide) > 32, NULL, try_add(try_multiply({high}, {2**64}BD), {low}))"
+    wide = let("wide", f"trim(LEADING '0' FROM {digits})", joined)
+    narrow = f"cast(conv({digits}, 16, 10) AS decimal(38, 0))"
+    return f"if(octet_length({quantity}) > 18, {wide}, {narrow})"
 
 
 def wei_to_coins(wei: str) -> str:

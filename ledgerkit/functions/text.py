@@ -16,5 +16,9 @@ def literal(text: str | None) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and offer it to ``body`` as ``name``."""
+    """Evaluate ``value`` once and offer it to ``body`` as ``name``.
+
+    Spark interprets the body rather than inlining it. Around a rare branch this keeps generated
+    methods under the size beyond which the JVM no longer compiles them.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"

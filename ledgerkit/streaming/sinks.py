@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import StoredTable
 
 KEY_BUCKETS = 8
-_MAX_SPANS = 64
+_MAX_SPANS = 6
 
 
 def in_key_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -30,15 +31,13 @@ def bucket_layout(index_columns: int) -> Layout:
 def neighbourhood(rows: DataFrame) -> str | None:
     """A condition for the dates and blocks that these rows span; ``None`` if there are no rows.
 
-    It prunes a table's partitions by date and its row groups by block number. Unless there are
-    very many dates, each has its own span, so a late hour does not drag in the days between.
+    It prunes a table's partitions by date and its row groups by block number. The widest gaps
+    between the dates' blocks are left out, so a late hour does not drag in all that came since.
     """
     days = summarize(rows, ["block_date"], "min(block_number)", "max(block_number)").collect()
     if not days:
         return None
-    spans = [Span(first, last) for _, first, last in days]
-    if len(spans) > _MAX_SPANS:
-        spans = [reduce(or_, spans)]
+    spans = _covering([Span(first, last) for _, first, last in sorted(days)])
     dates = ", ".join(f"DATE '{day.block_date}'" for day in days)
     return f"block_date IN ({dates}) AND ({' OR '.join(span.holds() for span in spans)})"
 
@@ -47,3 +46,10 @@ def append_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str], nea
     """Append one row for every key that the table lacks; ``nearby`` is the rows' neighbourhood."""
     stored = table.read().where(nearby).select(*keys)
     table.append(without_repeats(rows, keys).join(stored, list(keys), "left_anti"))
+
+
+def _covering(spans: Sequence[Span]) -> list[Span]:
+    """At most ``_MAX_SPANS`` spans that cover these ordered ones, parted at the widest gaps."""
+    by_gap = sorted(range(1, len(spans)), key=lambda i: spans[i - 1].last - spans[i].first)
+    cuts = [0, *sorted(by_gap[: _MAX_SPANS - 1]), len(spans)]
+    return [reduce(or_, spans[start:end]) for start, end in pairwise(cuts)]

@@ -10,6 +10,7 @@ from ledgerkit.streaming.contracts import allowances_feed, new_contracts_feed
 from ledgerkit.streaming.feeds import arriving, replayed
 from ledgerkit.streaming.logs import hourly_counts_feed, logs_feed
 from ledgerkit.streaming.periods import period_counts
+from ledgerkit.streaming.sinks import neighbourhood
 from ledgerkit.streaming.transfers import decoded_feed, enriched_feed
 from tests.builders import (
     GENESIS,
@@ -69,6 +70,14 @@ def test_a_replay_has_several_batches(export):
     assert len(sizes) == 3 and sum(sizes) == export["evm_logs"].count()
 
 
+def test_a_neighbourhood_holds_its_rows_but_not_the_widest_gap(spark):
+    numbers = [0, *range(47, 400, 5)]
+    nearby = neighbourhood(table(spark, "evm_blocks", list(map(block, numbers))))
+    chain = table(spark, "evm_blocks", list(map(block, range(500))))
+    found = {row.block_number for row in chain.where(nearby).collect()}
+    assert set(numbers) <= found <= {0, *range(47, 400)}
+
+
 def test_only_a_newer_valid_reply_replaces_a_blocks_logs(warehouse, inbox):
     replies = inbox("node_receipts")
     feed = logs_feed(warehouse, OUTPUT, replies.stream)
