@@ -15,6 +15,7 @@ from ledgerkit.streaming.transfers import decoded_feed, enriched_feed
 from tests.builders import (
     GENESIS,
     address,
+    block,
     block_time,
     log,
     receipts_json,
@@ -137,8 +138,8 @@ def test_a_late_approval_does_not_revive_a_revoked_one(warehouse, inbox, export)
     logs, [event] = inbox("evm_logs"), load_events(export["abi_files"], ["erc20_evt_approval"])
     feed = allowances_feed(warehouse, OUTPUT, logs.stream, event)
 
-    def approval(block, spender, amount):
-        return transfer(block, spender, 1, spender, amount, event=event.hash)
+    def approval(number, spender, amount):
+        return transfer(number, spender, 1, spender, amount, event=event.hash)
 
     logs.deliver(approval(5, 2, 10), approval(5, 3, 0), approval(5, 4, 7), approval(5, 5, 8))
     assert settle(feed, "evt_index", "allowance") == [(2, "10"), (4, "7"), (5, "8")]

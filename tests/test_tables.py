@@ -15,7 +15,7 @@ from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.maintenance import compact, delete_rows, merge, replace_rows, retain_newest
 from ledgerkit.warehouse.sql import query
 from ledgerkit.warehouse.tables import Warehouse
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 LAYOUT = Layout(partition_by=("day",), cluster_by=("n",))
 
@@ -78,6 +78,11 @@ def test_row_groups_can_be_kept_small(spark, warehouse):
     assert [pq.ParquetFile(path).num_row_groups for path in files_on_disk(table)] == [3, 3]
 
 
+def test_selecting_partitions_lists_only_their_folders(table):
+    rows = table.read().where(LAYOUT.within([("2025-01-02",), ("2025-01-04",)]))
+    assert "InMemoryFileIndex(2 paths)" in physical_plan(rows)
+
+
 def test_deleting_rewrites_only_affected_dates(table):
     untouched = {path for path in files_on_disk(table) if path.parent.name < "day=2025-01-03"}
     assert delete_rows(table, "n >= 25") == {("2025-01-03",), ("2025-01-04",)}
