@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export
@@ -53,7 +55,7 @@ def backward_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Settings(
         CHAIN,
         backward=True,
-        windows_per_iteration=max(-(-windows // BACKFILL_ITERATIONS), 1),
+        windows_per_iteration=max(math.ceil(windows / BACKFILL_ITERATIONS), 1),
         max_iterations=BACKFILL_ITERATIONS,
     )
     return run_job(warehouse, block_totals_job(CHAIN, span.last), settings).read()

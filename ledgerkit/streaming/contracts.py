@@ -80,14 +80,15 @@ def allowances_feed(
 def stream_new_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the queue of unregistered tokens."""
     export, name = Export(spark, data_dir), CHAIN.table("unregistered_tokens", "contract")
-    logs, registry = replayed(export, "evm_logs"), export["token_registry"]
-    feed = new_contracts_feed(Warehouse.scratch(spark), name, logs, registry)
-    return feed.catch_up().drop("bucket")
+    with replayed(export, "evm_logs") as logs:
+        feed = new_contracts_feed(Warehouse.scratch(spark), name, logs, export["token_registry"])
+        return feed.catch_up().drop("bucket")
 
 
 def stream_current_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the approvals that are open at its end."""
     export, name = Export(spark, data_dir), CHAIN.table("allowances", "token")
     [approval] = load_events(export["abi_files"], ["erc20_evt_approval"])
-    feed = allowances_feed(Warehouse.scratch(spark), name, replayed(export, "evm_logs"), approval)
-    return feed.catch_up().drop("bucket")
+    with replayed(export, "evm_logs") as logs:
+        feed = allowances_feed(Warehouse.scratch(spark), name, logs, approval)
+        return feed.catch_up().drop("bucket")

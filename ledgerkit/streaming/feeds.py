@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.export import Export
-from ledgerkit.session import fresh_path
+from ledgerkit.session import shared_folder
 from ledgerkit.sources.schemas import SCHEMAS
+from ledgerkit.warehouse.files import Files
 from ledgerkit.warehouse.tables import StoredTable
 
 REPLAY_BATCHES = 3
@@ -43,18 +46,27 @@ def arriving(
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, by the declared schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def replayed(export: Export, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+@contextmanager
+def replayed(export: Export, table: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """An exported table as a stream of several batches.
 
-    A table in too few files is first copied to the shared folder in smaller ones, in load order.
+    A table in too few files is copied to the shared folder in smaller ones, in load order, for as
+    long as the stream is in use.
     """
-    rows, folder = export[table], export.path(table)
-    if len(rows.inputFiles()) < batches:
-        folder = fresh_path(export.spark, table)
-        writer = rows.write.option("maxRecordsPerFile", -(-rows.count() // batches))
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        rows = export.spark.read.schema(rows.schema).parquet(folder)
-    return arriving(export.spark, folder, table, -(-len(rows.inputFiles()) // batches))
+    spark, rows = export.spark, export[table]
+    if (file_count := len(rows.inputFiles())) >= batches:
+        yield arriving(spark, export.path(table), table, math.ceil(file_count / batches))
+        return
+    files = Files(spark, shared_folder(spark))
+    copy = files.new_folder(files.root, table)
+    try:
+        writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
+        yield arriving(spark, copy, table, math.ceil(len(files.entries(copy)) / batches))
+    finally:
+        files.remove_if_own(copy)

@@ -108,15 +108,15 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
 
 def stream_extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the receipt replies as a stream, and return the logs table that it leaves."""
-    stream = replayed(Export(spark, data_dir), "node_receipts")
-    return logs_feed(Warehouse.scratch(spark), CHAIN.logs, stream).catch_up().drop("bucket")
+    with replayed(Export(spark, data_dir), "node_receipts") as stream:
+        return logs_feed(Warehouse.scratch(spark), CHAIN.logs, stream).catch_up().drop("bucket")
 
 
 def stream_hourly_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the counts of all closed hours."""
-    stream = replayed(Export(spark, data_dir), "evm_logs")
-    feed = hourly_counts_feed(Warehouse.scratch(spark), CHAIN.table("hourly_logs"), stream)
-    return feed.catch_up().drop("block_date")
+    with replayed(Export(spark, data_dir), "evm_logs") as stream:
+        feed = hourly_counts_feed(Warehouse.scratch(spark), CHAIN.table("hourly_logs"), stream)
+        return feed.catch_up().drop("block_date")
 
 
 def _in_hours(starts: set[int]) -> str:

@@ -94,14 +94,13 @@ def stream_decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs as a stream, and return the decoded transfers that it stores."""
     export = Export(spark, data_dir)
     [event] = load_events(export["abi_files"], [TOKEN_TRANSFER])
-    name, logs = CHAIN.transfer_events, replayed(export, "evm_logs")
-    return decoded_feed(Warehouse.scratch(spark), name, logs, event).catch_up()
+    with replayed(export, "evm_logs") as logs:
+        return decoded_feed(Warehouse.scratch(spark), CHAIN.transfer_events, logs, event).catch_up()
 
 
 def stream_enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay logs and transactions as two streams, and return the enriched transfers."""
-    export = Export(spark, data_dir)
-    streams = replayed(export, "evm_logs"), replayed(export, "evm_transactions")
-    registry = export["token_registry"]
-    feed = enriched_feed(Warehouse.scratch(spark), CHAIN.transfers, *streams, registry)
-    return feed.catch_up().drop("block_date")
+    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
+    with replayed(export, "evm_logs") as logs, replayed(export, "evm_transactions") as sent:
+        feed = enriched_feed(warehouse, CHAIN.transfers, logs, sent, export["token_registry"])
+        return feed.catch_up().drop("block_date")

@@ -1,10 +1,13 @@
 """Streams give the same table whatever the order of arrival, and across stops and replays."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerkit.export import Export
+from ledgerkit.session import shared_folder
 from ledgerkit.sources.abi import load_events
 from ledgerkit.streaming.contracts import allowances_feed, new_contracts_feed
 from ledgerkit.streaming.feeds import arriving, replayed
@@ -63,12 +66,16 @@ def settle(feed, *columns):
     return rows_of(feed.catch_up().select(*columns))
 
 
-def test_a_replay_has_several_batches(export):
-    sizes = []
-    stream = replayed(export, "evm_logs")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == export["evm_logs"].count()
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_replay_has_several_batches_and_leaves_the_export_alone(spark, tmp_path, file_count):
+    export, sizes = Export(spark, tmp_path), []
+    blocks = table(spark, "evm_blocks", list(map(block, range(60))))
+    blocks.repartition(file_count).write.parquet(export.path("evm_blocks"))
+    with replayed(export, "evm_blocks") as stream:
+        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == export["evm_blocks"].count() == 60
+    assert not list(Path(shared_folder(spark)).glob("evm_blocks*"))
 
 
 def test_a_neighbourhood_holds_its_rows_but_not_the_widest_gap(spark):
