@@ -20,19 +20,19 @@ _CHUNK_ENDS = range(64, 0, -6)
 # all chunks, still fits a decimal. Five pieces hold the largest weight.
 _LIMB_DIGITS = 15
 _LIMB = 10**_LIMB_DIGITS
-_LIMB_COUNT = 5
+_WEIGHT_PIECES = [
+    [_RADIX**position // _LIMB**limb % _LIMB for position in range(len(_CHUNK_ENDS))]
+    for limb in range(5)
+]
 
 
-def chunks(word: str, signed: bool = False) -> list[str]:
-    """The chunks of a 64-digit hex word, read as unsigned or in two's complement."""
-    parts = [
+def chunks(word: str) -> list[str]:
+    """The chunks of an unsigned word of 64 hex digits."""
+    return [
         f"if(startswith({word}, '{'0' * end}'), 0L, "
         f"bigint(conv(substring({word}, {max(end - 5, 1)}, {min(end, 6)}), 16, 10)))"
         for end in _CHUNK_ENDS
     ]
-    if signed:
-        parts[-1] = f"shiftright(shiftleft({parts[-1]}, 48), 48)"
-    return parts
 
 
 def columns(name: str) -> list[str]:
@@ -60,21 +60,27 @@ def to_text(number: Sequence[str]) -> str:
     lower, upper = number[:5], number[5:]
     fits = f"({' | '.join(upper)}) = 0 AND abs({lower[4]}) < {10**8} AND abs({lower[3]}) < {10**15}"
     value = " + ".join(f"{chunk} * {_RADIX**position}BD" for position, chunk in enumerate(lower))
-    return f"CASE WHEN {fits} THEN string({value}) ELSE {wide_text(number)} END"
+    wide = _wide_text(f"array({', '.join(number)})", may_be_negative=True)
+    return f"CASE WHEN {fits} THEN string({value}) ELSE {wide} END"
+
+
+def word_to_text(word: str, signed: bool) -> str:
+    """A word, unsigned or in two's complement, in base 10 without any short cut."""
+    chunk = "bigint(conv(substring(padded, at, 6), 16, 10))"
+    if signed:
+        chunk += f" - if(at = 1 AND padded >= '008', {2**16}, 0)"
+    number = let("padded", f"'00' || {word}", f"transform(sequence(61, 1, -6), at -> {chunk})")
+    return _wide_text(number, may_be_negative=signed)
 
 
-def wide_text(number: Sequence[str], may_be_negative: bool = True) -> str:
-    """A number of any size in base 10."""
-    weights = [_RADIX**position for position in range(len(number))]
-    pieces = ", ".join(
-        f"array({', '.join(f'{weight // _LIMB**limb % _LIMB}L' for weight in weights)})"
-        for limb in range(_LIMB_COUNT)
-    )
+def _wide_text(chunk_array: str, may_be_negative: bool) -> str:
+    # Spelled as text, the table costs the analyzer five nodes and is still folded to a constant.
+    rows = ", ".join(f"split('{' '.join(map(str, row))}', ' ')" for row in _WEIGHT_PIECES)
+    pieces = f"cast(array({rows}) AS array<array<bigint>>)"
     zero = "cast(0 AS decimal(38, 0))"
     products = "zip_with(chunk, piece, (a, b) -> if(a = 0 OR b = 0, NULL, a * cast(b AS dec(15))))"
     limb = f"aggregate({products}, {zero}, (so_far, term) -> coalesce(so_far + term, so_far))"
-    every_limb = f"transform(array({pieces}), piece -> {limb})"
-    limbs = let("chunk", f"array({', '.join(number)})", every_limb)
+    limbs = let("chunk", chunk_array, f"transform({pieces}, piece -> {limb})")
     if not may_be_negative:
         return _carried(limbs, "+")
     positive, negative = _carried("limbs", "+"), _carried("limbs", "-")

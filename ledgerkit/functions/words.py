@@ -70,7 +70,7 @@ def uint_text(word: str) -> str:
         f"CASE WHEN startswith({word}, '{ZERO_WORD[:48]}') "
         f"THEN conv(substring({word}, 49), 16, 10) "
         f"WHEN startswith({word}, '{ZERO_WORD[:34]}') THEN string({_low_120_bits(word)}) "
-        f"WHEN {word} IS NOT NULL THEN {_wide_text(word, signed=False)} END"
+        f"WHEN {word} IS NOT NULL THEN {bigint.word_to_text(word, signed=False)} END"
     )
 
 
@@ -80,7 +80,7 @@ def int_text(word: str) -> str:
     return (
         f"CASE WHEN startswith({word}, '{ZERO_WORD[:34]}') THEN string({low}) "
         f"WHEN startswith({word}, '{MAX_WORD[:34]}') THEN string({low} - {2**120}BD) "
-        f"WHEN {word} IS NOT NULL THEN {_wide_text(word, signed=True)} END"
+        f"WHEN {word} IS NOT NULL THEN {bigint.word_to_text(word, signed=True)} END"
     )
 
 
@@ -144,15 +144,16 @@ def decode_as_text(abi_type: str, data: str, head: str) -> str:
     size = f"try_cast(regexp_extract({abi_type}, '^bytes([0-9]+)') AS int)"
     as_text = f"element -> CASE {cases} ELSE {_fixed_bytes('element', size)} END"
     elements = f"if(endswith({abi_type}, '[]'), {list_words(data, head)}, {_split(head)})"
+    joined = f"array_join(transform({elements}, {as_text}), ',')"
+    # The first two types are by far the commonest, so they bypass the general case.
     return f"""CASE
         WHEN {abi_type} = 'address' THEN {address(head)}
         WHEN {abi_type} = 'uint256' THEN {uint_text(head)}
         WHEN {abi_type} = 'string' THEN {decode("string", data, head)}
         WHEN {abi_type} = 'bytes' THEN {decode("bytes", data, head)}
-        WHEN NOT {abi_type} RLIKE r'{SUPPORTED_TYPE}' THEN NULL
-        WHEN endswith({abi_type}, ']')
-            THEN '[' || array_join(transform({elements}, {as_text}), ',') || ']'
-        ELSE transform(array({head}), {as_text})[0] END"""
+        WHEN {abi_type} RLIKE r'{SUPPORTED_TYPE}'
+        THEN {let("text", joined, f"if(endswith({abi_type}, ']'), '[' || text || ']', text)")}
+        END"""
 
 
 def _digits_at(data: str, byte_offset: int | str, count: int | str) -> str:
@@ -186,10 +187,6 @@ def _low_120_bits(word: str) -> str:
     return f"({high} * {2**60}BD + {low})"
 
 
-def _wide_text(word: str, signed: bool) -> str:
-    return let("wide", word, bigint.wide_text(bigint.chunks("wide", signed), signed))
-
-
 def _fixed_bytes(word: str, size: str) -> str:
     return f"concat('0x', substring({word}, 1, 2 * {size}))"
 
