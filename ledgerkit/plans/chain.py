@@ -15,7 +15,6 @@ from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
 from ledgerkit.plans.runner import Job, run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.sql_job import JOB_FILES
-from ledgerkit.warehouse.progress import BLOCK
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 
@@ -68,7 +67,8 @@ def load_chain(
 ) -> list[StoredTable]:
     """Run a chain's core jobs, or others. After a stop, run it again to resume.
 
-    A job waits for those listed before it whose tables it needs; the others run side by side.
+    A job waits for those listed before it whose tables it reads, which include the blocks table
+    that bounds its dates. The others run side by side.
     """
     jobs = jobs or core_jobs(settings.chain)
     runs: dict[str, Future[StoredTable]] = {}
@@ -80,8 +80,7 @@ def load_chain(
 
     with ThreadPoolExecutor(len(jobs)) as threads:
         for job in jobs:
-            clock = () if job.grain == BLOCK else (settings.clock,)
-            needed = {job.output, *job.upstreams, *job.after, *clock}
+            needed = {job.output, *job.upstreams, *job.after, settings.clock}
             earlier = [run for name, run in runs.items() if name in needed]
             in_this_session = inheritable_thread_target(warehouse.spark)(run_after)
             runs[job.output] = threads.submit(in_this_session, earlier, job)

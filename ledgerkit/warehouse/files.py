@@ -52,4 +52,5 @@ class Files:
         if not any(f"{path}/".startswith(f"{own}/") for own in list(self._own_folders)):
             return False
         self._system.delete(self._path(path), True)
+        self._own_folders.discard(path)
         return True
