@@ -1,52 +1,51 @@
 """Graph algorithms on frames of ``source`` and ``target`` node names.
 
 Every iteration is written to the shared folder, so plans stay short and a lost executor costs at
-most one iteration.
+most one iteration. Only the result stays there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
-from ledgerkit.session import materialize, materialize_and_measure
+from ledgerkit.operators.stages import Stages
+from ledgerkit.session import local_frame, materialize
 
-RESIDUAL_LINK_LIMIT = 200_000
 
-
-def connected_components(edges: DataFrame, residual_limit: int = RESIDUAL_LINK_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component`` (the lowest node in it) and ``component_size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    with the lowest hash, which shrinks any graph, long chains included, by a constant factor per
-    iteration. Once at most ``residual_limit`` links remain, one task joins up that remainder.
+    Each node merges into its lowest neighbour until no link is left. That collapses stars and
+    cliques at once. After an iteration that fails to halve the links, "lowest" goes by a fresh
+    hash instead of the name, which shrinks any graph, long chains included, by a constant factor
+    (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    links = materialize(_undirected(edges))
-    merges = []
-    for seed in count():
-        merges.append(materialize(_lowest_neighbours(links, seed)))
-        for end in ("source", "target"):
-            links = _follow(links, end, merges[-1])
-        links, remaining = materialize_and_measure(
-            _undirected(links.where("source != target")), "count(*)"
+    with Stages(edges.sparkSession) as stages:
+        links, remaining = stages.measure(_undirected(edges))
+        if not remaining:
+            columns = links.selectExpr("source AS node", "source AS component", "0L component_size")
+            return local_frame(edges.sparkSession, [], columns.schema.toDDL())
+
+        merges, halved = [], True
+        while remaining:
+            merges.append(stages.write(_lowest_neighbours(links, None if halved else len(merges))))
+            merged = _follow(_follow(links, "source", merges[-1]), "target", merges[-1])
+            contracted, left = stages.measure(_undirected(merged.where("source != target")))
+            stages.release(links)
+            links, remaining, halved = contracted, left, 2 * left <= remaining
+
+        roots = merges.pop()
+        for merge in reversed(merges):
+            roots = _follow(merge, "leader", roots)
+        roots = stages.write(roots) if merges else roots
+        components = summarize(
+            roots, ["leader"], "min(node) AS component", "count(*) AS component_size"
         )
-        if remaining <= residual_limit:
-            break
-
-    roots = _residual_roots(links)
-    for merge in reversed(merges):
-        roots = _follow(merge, "leader", roots)
-    roots = materialize(roots)
-    components = summarize(
-        roots, ["leader"], "min(node) AS component", "count(*) AS component_size"
-    )
-    return lookup(roots, components, ["leader"]).drop("leader")
+        return materialize(lookup(roots, components, ["leader"]).drop("leader"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -56,51 +55,58 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     one, so the base, which includes what nodes without outgoing edges give away, follows from the
     total inflow, and that is measured while an iteration is written.
     """
-    edges = materialize(edges.select("source", "target").distinct())
-    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
-    degrees = summarize(
-        ends, ["node"], "count_if(NOT sends) AS in_degree", "count_if(sends) AS out_degree"
-    )
-    # The iterations shuffle numbers rather than names. Writing the numbers down makes them stable.
-    nodes, node_count = materialize_and_measure(
-        degrees.selectExpr("*", "monotonically_increasing_id() AS id"), "greatest(count(*), 1)"
-    )
-    senders = nodes.selectExpr("node AS source", "id", "out_degree")
-    receivers = nodes.selectExpr("node AS target", "id AS receiver")
-    links = materialize(
-        lookup(lookup(edges, senders, ["source"]), receivers, ["target"]).drop("source", "target")
-    )
 
     def with_scores(frame: DataFrame) -> DataFrame:
         score = f"{(1 - damping * total) / node_count!r}D + {damping}D * coalesce(inflow, 0)"
         return lookup(frame, inflows, ["id"]).selectExpr("*", f"{score} AS score")
 
-    inflows, total = nodes.selectExpr("id", "0D AS inflow").where("false"), 0.0
-    for _ in range(iterations):
-        received = summarize(
-            with_scores(links), ["receiver AS id"], "sum(score / out_degree) AS inflow"
+    with Stages(edges.sparkSession) as stages:
+        edges = stages.write(edges.select("source", "target").distinct())
+        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
+        degrees = summarize(
+            ends, ["node"], "count_if(NOT sends) AS in_degree", "count_if(sends) AS out_degree"
+        )
+        # The iterations shuffle numbers rather than names. Writing them down makes them stable.
+        nodes, node_count = stages.measure(
+            degrees.selectExpr("*", "monotonically_increasing_id() AS id"), "greatest(count(*), 1)"
         )
-        inflows, total = materialize_and_measure(received, "coalesce(sum(inflow), 0)")
-    return with_scores(nodes).select(*degrees.columns, "score")
+        senders = nodes.selectExpr("node AS source", "id", "out_degree")
+        receivers = nodes.selectExpr("node AS target", "id AS receiver")
+        numbered = lookup(lookup(edges, senders, ["source"]), receivers, ["target"])
+        links = stages.write(numbered.drop("source", "target"))
+        stages.release(edges)
+
+        inflows, total = nodes.selectExpr("id", "0D AS inflow").where("false"), 0.0
+        for iteration in range(iterations):
+            received = summarize(
+                with_scores(links), ["receiver AS id"], "sum(score / out_degree) AS inflow"
+            )
+            received, total = stages.measure(received, "coalesce(sum(inflow), 0)")
+            if iteration:
+                stages.release(inflows)
+            inflows = received
+        return materialize(with_scores(nodes).select(*degrees.columns, "score"))
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """The ``distance`` of the shortest path of one or more edges, for every pair that has one.
 
     The length covered doubles per iteration, as a longer shortest path starts with a shortest path
-    of exactly the length covered so far.
+    of exactly the length covered so far. The result can be quadratic in the nodes, so this is for
+    graphs such as a catalog's, never for addresses.
     """
-    paths = materialize(edges.selectExpr("source", "target", "1 AS distance").distinct())
-    for covered in (2**power for power in count()):
-        longer = _chained(paths.where(f"distance = {covered}"), paths).selectExpr(
-            "source", "target", f"distance + {covered} AS distance"
-        )
-        paths, open_ended = materialize_and_measure(
-            summarize(paths.union(longer), ["source", "target"], "min(distance) AS distance"),
-            f"count_if(distance = {2 * covered})",
-        )
-        if not open_ended:
-            return paths
+    with Stages(edges.sparkSession) as stages:
+        paths = stages.write(edges.selectExpr("source", "target", "1 AS distance").distinct())
+        for covered in (2**power for power in count()):
+            longer = _chained(paths.where(f"distance = {covered}"), paths).selectExpr(
+                "source", "target", f"distance + {covered} AS distance"
+            )
+            paths, open_ended = stages.measure(
+                summarize(paths.union(longer), ["source", "target"], "min(distance) AS distance"),
+                f"count_if(distance = {2 * covered})",
+            )
+            if not open_ended:
+                return materialize(paths)
 
 
 def longest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -113,16 +119,17 @@ def longest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     hops = edges.select("source", "target").distinct()
     reached = nodes.selectExpr("node", "0 AS depth").union(hops.selectExpr("target", "1"))
     capped_before = None
-    for cap in (2**power for power in count()):
-        depths, capped = materialize_and_measure(
-            summarize(reached, ["node"], "max(depth) AS depth"), f"count_if(depth = {cap})"
-        )
-        if capped in (0, capped_before):
-            return depths.selectExpr("node", f"nullif(depth, {cap}) AS depth")
-        capped_before = capped
-        hops = materialize(hops if cap == 1 else _chained(hops, hops).distinct())
-        onward = hops.join(depths.withColumnRenamed("node", "source"), "source")
-        reached = depths.union(onward.selectExpr("target", f"depth + {cap}"))
+    with Stages(edges.sparkSession) as stages:
+        for cap in (2**power for power in count()):
+            depths, capped = stages.measure(
+                summarize(reached, ["node"], "max(depth) AS depth"), f"count_if(depth = {cap})"
+            )
+            if capped in (0, capped_before):
+                return materialize(depths.selectExpr("node", f"nullif(depth, {cap}) AS depth"))
+            capped_before = capped
+            hops = stages.write(hops if cap == 1 else _chained(hops, hops).distinct())
+            onward = hops.join(depths.withColumnRenamed("node", "source"), "source")
+            reached = depths.union(onward.selectExpr("target", f"depth + {cap}"))
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -137,12 +144,13 @@ def _undirected(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """The ``leader`` of every ``node``: whichever of it and its neighbours has the lowest hash."""
+def _lowest_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    """The ``leader`` of every ``node``: the lowest of it and its neighbours, by name or by hash."""
+    rank = "{}" if seed is None else f"xxhash64({seed}, {{}})"
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    best = summarize(ends, ["node"], f"min_by(other, xxhash64({seed}, other)) AS other")
+    best = summarize(ends, ["node"], f"min_by(other, {rank.format('other')}) AS other")
     return best.selectExpr(
-        "node", f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS leader"
+        "node", f"if({rank.format('other')} < {rank.format('node')}, other, node) AS leader"
     )
 
 
@@ -151,22 +159,3 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     led = lookup(frame, leaders.selectExpr(f"node AS {column}", "leader AS next"), [column])
     others = [name for name in frame.columns if name != column]
     return led.selectExpr(*others, f"coalesce(next, {column}) AS {column}")
-
-
-def _residual_roots(links: DataFrame) -> DataFrame:
-    """One ``leader`` per component for the nodes of a graph that is known to be small."""
-
-    def hook_and_compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches])
-        encoded = ends.dictionary_encode()
-        nodes, pairs = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while ((roots := parent[pairs])[0] != roots[1]).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent != (grandparent := parent[parent])).any():
-                parent = grandparent
-        yield pa.record_batch([nodes, nodes.take(parent)], names=["node", "leader"])
-
-    return links.coalesce(1).mapInArrow(hook_and_compress, "node string, leader string")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.session import unique_name
+
 RANGE_BUCKETS = 1_024
+BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
@@ -23,6 +26,25 @@ def lookup(
     return _detached(facts.join(_detached(dimension, keys), list(keys), how), keys)
 
 
+def filter_by_keys(
+    rows: DataFrame,
+    key: Column,
+    keys: DataFrame,
+    key_count: int,
+    how: str = "semi",
+    broadcast_keys: int = BROADCAST_KEYS,
+) -> DataFrame:
+    """The rows whose ``key`` is (``semi``) or is not (``anti``) in the only column of ``keys``.
+
+    ``key_count`` must bound the number of keys. Up to ``broadcast_keys`` of them are broadcast,
+    which spares wide rows a shuffle; beyond that this is an ordinary join with the same result.
+    """
+    name = unique_name("key")
+    keys = keys.toDF(name)
+    keys = F.broadcast(keys) if key_count <= broadcast_keys else keys
+    return rows.join(keys, key == F.col(name), how)
+
+
 def join_ranges(
     points: DataFrame, ranges: DataFrame, point: str, first: str, last: str
 ) -> DataFrame:

@@ -75,20 +75,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back.
 
     The copy survives the loss of executors and gives the optimizer its true size.
     """
-    path = fresh_path(frame.sparkSession, "stage")
+    path = path or fresh_path(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_and_measure(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+def materialize_and_measure(
+    frame: DataFrame, aggregate: str, path: str | None = None
+) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate one SQL aggregate over the rows in the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, F.expr(aggregate).alias("measure")))
+    stored = materialize(frame.observe(observation, F.expr(aggregate).alias("measure")), path)
     return stored, observation.get["measure"]
 
 

@@ -3,16 +3,17 @@
 import random
 import statistics
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from ledgerkit.operators import graph
 from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.operators.grouping import summarize, top_per_key
-from ledgerkit.operators.joins import join_ranges, lookup
+from ledgerkit.operators.joins import filter_by_keys, join_ranges, lookup
 from ledgerkit.operators.median import exact_median
 from ledgerkit.operators.ordered import SEQUENCE_PIECE, explode_range, with_previous
-from ledgerkit.session import local_frame
+from ledgerkit.session import local_frame, shared_folder
 from tests.support import physical_plan, rows_of
 
 
@@ -113,17 +114,33 @@ def test_medians_are_exact(spark, sort_limit):
     assert medians == pytest.approx(expected, rel=3e-16, abs=0)
 
 
-@pytest.mark.parametrize("residual_limit", [0, 40, 10_000])
-def test_components_of_chains_stars_and_random_links(spark, residual_limit):
+def test_components_of_chains_stars_and_random_links(spark):
     star = [("hub", f"leaf{i}") for i in range(50)]
     edges = [*chain("c", 60), *star, *star, *random_edges(3, 120, 70), ("alone", "alone")]
     both_ways = edges + [(b, a) for a, b in edges]
     groups = {node: distances_from(both_ways, node) for node, _ in both_ways}
-    found = graph.connected_components(edge_frame(spark, edges), residual_limit)
+    found = graph.connected_components(edge_frame(spark, edges))
     expected = [(node, min(group), len(group)) for node, group in groups.items()]
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "algorithm", [graph.connected_components, graph.page_rank, graph.shortest_distances]
+)
+def test_iterations_leave_only_their_result_in_the_shared_folder(spark, algorithm):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    assert algorithm(edge_frame(spark, chain("c", 5))).count() > 0
+    assert len(set(folder.iterdir()) - before) == 1
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_filtering_by_keys_does_not_depend_on_their_number(spark, broadcast_keys):
+    rows, keys = spark.range(5), spark.range(3, 9)
+    for how, expected in (("semi", [(3,), (4,)]), ("anti", [(0,), (1,), (2,)])):
+        assert rows_of(filter_by_keys(rows, rows["id"], keys, 6, how, broadcast_keys)) == expected
+
+
 def test_page_rank_redistributes_the_score_of_dead_ends(spark):
     edges = random_edges(4, 40, 70) * 2
     nodes, links = {node for edge in edges for node in edge}, set(edges)
