@@ -30,10 +30,11 @@ CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
     "degradation": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 9)
 # A link uses the terms that are this many times as common in its category as elsewhere, and whose
-# log ratio lies this many standard errors above zero.
-MIN_LIFT, MIN_EVIDENCE = 8.0, 2.5
+# G statistic is at least this, which chance gives about one term in ten thousand.
+MIN_LIFT, MIN_EVIDENCE = 8.0, 15.0
+_UNTRAINED_LOG_ODDS = -6.0
 _FILTER_BITS = 20
 
 
@@ -66,7 +67,7 @@ class ClassifierChain:
     links: Mapping[str, Link]
 
     def score(
-        self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text"
+        self, docs: DataFrame, threshold: float = 0.3, text_column: str = "text"
     ) -> DataFrame:
         """Add ``p_<category>`` for every link, and ``flagged``: the last one exceeds ``threshold``.
 
@@ -94,7 +95,7 @@ def train_chain(
     max_rows: int = 20_000,
     max_terms: int = 16_384,
     folds: int = 4,
-    penalty: float = 0.3,
+    penalty: float = 0.03,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ClassifierChain:
@@ -104,8 +105,8 @@ def train_chain(
     verdict. Seeds serve corpora that have only that verdict: a toxic text with a seed word counts
     as an example of the word's category. Pass none if the categories are labelled.
 
-    Rows with a label other than 0 or 1 are ignored. A category without examples gets a constant
-    probability of at most one half, so a chain that saw no labels flags nothing.
+    Rows with a label other than 0 or 1 are ignored. A category without examples gets a small
+    constant probability, so a chain that saw no toxic text flags nothing.
     """
     sample = labelled_sample(docs, labels, label_columns, max_rows, id_column, text_column)
     for words in reversed(list(seeds.values())):
@@ -153,30 +154,28 @@ def _out_of_fold(
 def _fit_link(
     terms: _Terms, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray, penalty: float
 ) -> Link:
-    """A logistic regression with an L1 penalty on the ``used`` texts.
+    """A logistic regression with a ridge penalty on the ``used`` texts.
 
-    Weights are the squares of the parameters, which makes the penalty smooth and keeps them from
-    turning negative.
+    The optimiser works on the square roots of the weights, which keeps them from turning negative.
     """
     telling = _telling_terms(terms, truth, used)
     kept = telling[terms.term]
     few = _Terms(terms.text[kept], (np.cumsum(telling) - 1)[terms.term[kept]])
-    count = int(telling.sum())
+    count, weights = int(telling.sum()), np.zeros(len(telling))
+    if not truth[used].any():
+        return Link(_UNTRAINED_LOG_ODDS, weights, np.zeros(earlier.shape[1]))
 
     def link_at(point: np.ndarray) -> Link:
         return Link(point[-1], point[:count] ** 2, point[count:-1] ** 2)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         loss, slope = log_loss(link_at(point).log_odds(few, earlier), truth)
-        slope *= used
+        slope, roots = slope * used, point[:-1]
         by_weight = np.concatenate((np.bincount(few.term, slope[few.text], count), slope @ earlier))
-        gradient = np.append(2 * point[:-1] * by_weight, slope.sum())
-        return loss @ used + penalties @ point**2, gradient + 2 * penalties * point
+        by_root = 2 * roots * (by_weight + 2 * penalty * roots**2)
+        return loss @ used + penalty * (roots**4).sum(), np.append(by_root, slope.sum())
 
-    start = np.append(np.full(count + earlier.shape[1], 0.5), 0.0)
-    penalties = np.append(np.full(len(start) - 1, penalty), 0.01)
-    link = link_at(minimize(objective, start) if used.any() else 0 * start)
-    weights = np.zeros(len(telling))
+    link = link_at(minimize(objective, np.append(np.full(count + earlier.shape[1], 0.5), 0.0)))
     weights[telling] = link.term_weights
     return Link(link.bias, weights, link.earlier_weights)
 
@@ -184,10 +183,11 @@ def _fit_link(
 def _telling_terms(terms: _Terms, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Whether each term is clearly more common in the used texts of a category than in the rest."""
     sides = (used & (truth == 1), used & (truth == 0))
-    inside, outside = (np.bincount(terms.term, side[terms.text]) + 0.5 for side in sides)
-    log_lift = np.log(inside / (sides[0].sum() + 1) * (sides[1].sum() + 1) / outside)
-    error = np.sqrt(1 / inside + 1 / outside)
-    return (inside > 2) & (log_lift >= np.maximum(np.log(MIN_LIFT), MIN_EVIDENCE * error))
+    counts = np.array([np.bincount(terms.term, side[terms.text]) for side in sides])
+    shares = np.array([[side.sum() + 0.5] for side in sides]) / (used.sum() + 1)
+    ratios = (counts + shares) / ((counts.sum(axis=0) + 1) * shares)
+    evidence = 2 * (counts * np.log(ratios)).sum(axis=0)
+    return (ratios[0] >= MIN_LIFT * ratios[1]) & (evidence >= MIN_EVIDENCE)
 
 
 def _vocabulary(sample: DataFrame, max_terms: int) -> np.ndarray:
