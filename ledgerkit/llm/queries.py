@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.llm.bpe import BpeCodec
 from ledgerkit.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, read_table, tokenizer_path
+from ledgerkit.llm.grid_join import link_embeddings
 from ledgerkit.llm.line_crf import train_line_crf
 from ledgerkit.llm.line_frequency import STATISTICS, apply_quality_rules
+from ledgerkit.llm.order_minhash import near_duplicate_classes
+from ledgerkit.llm.packing import pack_batches
+from ledgerkit.llm.pii import train_detector
+from ledgerkit.llm.pii_candidates import BASE_KINDS
+from ledgerkit.llm.pii_examples import synthetic_examples
 from ledgerkit.llm.token_counts import count_tokens
 from ledgerkit.llm.toxicity import train_chain
+from ledgerkit.llm.warc import PAGE_ID_FIELD, read_archives, write_archives
+from ledgerkit.operators.joins import lookup
+from ledgerkit.session import fresh_path, materialize
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 QUALITY_THRESHOLD = 0.3
@@ -68,3 +77,69 @@ def document_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
+
+
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    detector = train_detector(synthetic_examples(spark))
+    base = "filter(pii_spans, span -> span.base)"
+    counts = (
+        f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}"
+        for kind in BASE_KINDS
+    )
+    return detector.redact(read_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed(base)}, 256) AS base_sha256",
+        f"{listed('pii_spans')} AS spans",
+        "sha2(coalesce(redacted_text, ''), 256) AS redacted_sha256",
+    )
+
+
+def archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report what reading the archives back gives."""
+    folder = fresh_path(spark, "archives")
+    write_archives(read_table(spark, corpus_dir, "pages"), folder)
+    index = materialize(
+        read_archives(spark, folder).selectExpr(
+            f"bigint(fields['{PAGE_ID_FIELD.lower()}']) AS page_id",
+            "coalesce(fields['warc-refers-to'], record_id) AS response_id",
+            "bigint(length(payload)) AS payload_bytes",
+            "payload_digest",
+            "record_type",
+            "n_segments",
+            "problem",
+        )
+    )
+    payload = ("payload_bytes", "payload_digest")
+    responses = index.where("record_type = 'response'").selectExpr(
+        "response_id", "page_id AS response_page", *payload
+    )
+    return lookup(index.drop(*payload), responses, ["response_id"]).selectExpr(
+        "page_id",
+        *payload,
+        "record_type",
+        "if(record_type = 'revisit', response_page, NULL) AS refers_to",
+        "n_segments",
+        "problem",
+    )
+
+
+def training_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The tokens of all documents as sequences, each with its length bucket, batch and slot."""
+    codec = BpeCodec(spark, tokenizer_path(BYTE_BPE_FILE))
+    return pack_batches(codec.encode(read_table(spark, corpus_dir, "documents")))
+
+
+def embedding_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The links and the component of every vector, among the vectors of its label."""
+    return link_embeddings(read_table(spark, corpus_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and whether it is the one kept."""
+    return near_duplicate_classes(read_table(spark, corpus_dir, "documents"))
