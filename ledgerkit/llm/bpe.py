@@ -11,6 +11,7 @@ ever carried out, and the time is linear in the length of the text.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -18,17 +19,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import named, over_texts, text_of, vectorized
+from ledgerkit.llm.columns import named, struct_of, text_of, vectorized, with_fields
 from ledgerkit.llm.pre_tokens import character_classes, pre_tokenize
 
 # Pre-tokens advance side by side, one byte per array step. Longer ones would take their steps
 # almost alone, so the same recurrence runs for them in a plain loop.
 MAX_ARRAY_BYTES = 96
-_CHUNK_BYTES = 4 << 20
-_CHUNK_TOKENS = 1 << 19
+_CHUNK_SIZE = 2 << 20
 _NONE = -1
 _NEVER = np.iinfo(np.int32).max
 
@@ -49,13 +49,7 @@ class BpeCodec:
 
         No special token is added, but one that is spelled out in a text gets its own id.
         """
-        model = self._model
-        ids = over_texts(
-            lambda texts: model.value.encode(texts),
-            "array<int>",
-            text_of(text_column),
-            chunk_bytes=_CHUNK_BYTES,
-        )
+        ids = self._apply(BpeModel.encode, "array<int>", text_of(text_column))
         return docs.withColumn("token_ids", ids)
 
     def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
@@ -63,13 +57,26 @@ class BpeCodec:
 
         A null list is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
         """
-        model = self._model
+        text = self._apply(BpeModel.decode, "string", named(ids_column))
+        return rows.withColumn("decoded_text", text)
+
+    def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, with one Python worker per task instead of two."""
 
-        def decode(ids: pa.Array) -> pa.Array:
-            parts = ragged.slices(ids.value_lengths().fill_null(0).to_numpy(), _CHUNK_TOKENS)
-            return pa.concat_arrays([model.value.decode(ids[part]) for part in parts])
+        def both(model: BpeModel, texts: pa.Array) -> pa.Array:
+            ids = model.encode(texts)
+            return struct_of(token_ids=ids, decoded_text=model.decode(ids))
 
-        return rows.withColumn("decoded_text", vectorized(decode, "string", named(ids_column)))
+        returns = "token_ids array<int>, decoded_text string"
+        return with_fields(docs, self._apply(both, returns, text_of(text_column)))
+
+    def _apply(
+        self, method: Callable[[BpeModel, pa.Array], pa.Array], returns: str, argument: Column
+    ) -> Column:
+        model = self._model
+        return vectorized(
+            lambda values: method(model.value, values), returns, argument, chunk_size=_CHUNK_SIZE
+        )
 
 
 @dataclass(frozen=True)

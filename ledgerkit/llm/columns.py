@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from ledgerkit.llm import ragged
 from ledgerkit.session import unique_name
 from ledgerkit.shipping import ship_library
 
-CHUNK_BYTES = 1 << 20
+CHUNK_SIZE = 1 << 20
 
 
 def named(name: str) -> Column:
@@ -27,33 +28,29 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
-def vectorized(function: Callable[..., pa.Array], returns: str, *arguments: Column) -> Column:
-    """Apply a function of Arrow arrays to some columns.
+def vectorized(
+    function: Callable[..., pa.Array],
+    returns: str,
+    *arguments: Column,
+    chunk_size: int = CHUNK_SIZE,
+) -> Column:
+    """Apply a function of Arrow arrays to columns of texts or lists.
 
+    Spark sizes its batches mainly by rows, which says little about memory. So the function gets,
+    and Spark gets back, chunks of whole rows with about ``chunk_size`` bytes or elements in all.
     The call is declared non-deterministic only to keep Spark from repeating it in later filters.
     """
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch.flatten()
+            for part in ragged.slices(sum(map(_sizes, arrays)), chunk_size):
+                yield function(*(array[part] for array in arrays))
+        pa.default_memory_pool().release_unused()
 
     ship_library(SparkSession.active())
-    return F.arrow_udf(apply, returns).asNondeterministic()(*arguments)
-
-
-def over_texts(
-    function: Callable[..., pa.Array], returns: str, *texts: Column, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
-    """Like :func:`vectorized`, but handing over whole texts of about ``chunk_bytes`` in all.
-
-    Spark sizes its batches mainly by rows, which says little about the memory that texts need.
-    """
-
-    def in_chunks(*arrays: pa.Array) -> pa.Array:
-        sizes = sum(pc.binary_length(array).to_numpy() for array in arrays)
-        parts = ragged.slices(sizes, chunk_bytes)
-        return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
-
-    return vectorized(in_chunks, returns, *texts)
+    together = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(arguments)))
+    return F.arrow_udf(in_chunks, returns).asNondeterministic()(together)
 
 
 def struct_of(**fields: Sequence) -> pa.StructArray:
@@ -66,3 +63,8 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     frame = frame.withColumn(name, struct)
     fields = frame.schema[name].dataType.names
     return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)

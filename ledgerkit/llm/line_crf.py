@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import over_texts, struct_of, text_of, with_fields
+from ledgerkit.llm.columns import struct_of, text_of, vectorized, with_fields
 from ledgerkit.llm.training import labelled_sample, minimize
 from ledgerkit.llm.words import (
     ALPHANUMERIC,
@@ -49,7 +49,7 @@ class LineCrf:
         Lines are numbered from 0. A null, empty or blank text has no labels and scores 0. Each row
         is scored on its own, so repeated rows stay and get equal scores.
         """
-        return with_fields(docs, over_texts(self._score_texts, _SCORED, text_of(text_column)))
+        return with_fields(docs, vectorized(self._score_texts, _SCORED, text_of(text_column)))
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
         lines = _Lines.of(texts)
@@ -78,7 +78,7 @@ def train_line_crf(
     are ignored; without any usable one, every line is good with probability one half.
     """
     sample = labelled_sample(docs, labels, [label_column], max_rows, id_column, text_column)
-    described = over_texts(_feature_lists, "array<float>", text_of("text")).alias("features")
+    described = vectorized(_feature_lists, "array<float>", text_of("text")).alias("features")
     table = sample.selectExpr("xxhash64(id) AS turn", "labels[0] AS label", "text")
     table = table.select("turn", "label", described).toArrow().sort_by("turn")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import let, quoted
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import named, over_texts, struct_of, text_of, with_fields
+from ledgerkit.llm.columns import named, struct_of, text_of, vectorized, with_fields
 from ledgerkit.llm.words import (
     ALPHANUMERIC,
     NOT_SPACE,
@@ -80,7 +80,7 @@ def apply_quality_rules(
     """
     host = F.xxhash64(named(host_column).cast("string"))
     document = F.unhex(F.md5(F.concat_ws(" ", host, text_of(text_column))))
-    profile = over_texts(_profile, _PROFILE, text_of(text_column))
+    profile = vectorized(_profile, _PROFILE, text_of(text_column))
     profiles = with_fields(
         docs.select(host.alias("host"), document.alias("document"), profile.alias("profile")),
         F.col("profile"),

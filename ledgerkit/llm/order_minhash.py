@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.columns import named, over_texts, text_of
+from ledgerkit.llm.columns import named, text_of, vectorized
 from ledgerkit.llm.order_sketches import SIGNATURE, Members, OrderMinHash
 from ledgerkit.operators.graph import connected_components
 from ledgerkit.operators.grouping import summarize
@@ -86,7 +86,7 @@ def _classes(
     signed = texts.select(
         "id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
-        over_texts(method.signatures, SIGNATURE, F.col("text")).alias("signature"),
+        vectorized(method.signatures, SIGNATURE, F.col("text")).alias("signature"),
     )
     with Stages(docs.sparkSession) as stages:
         signed = stages.write(signed.select("id", "digest", "signature.*"))
@@ -212,7 +212,7 @@ class _Search:
         texts = self._stages.write(texts.distinct())
         for end in ("source", "target"):
             pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-        near = over_texts(self._method.are_near, "boolean", *map(F.col, pairs.columns[-2:]))
+        near = vectorized(self._method.are_near, "boolean", *map(F.col, pairs.columns[-2:]))
         links = pairs.where(near).selectExpr("source_class AS source", "target_class AS target")
         return connected_components(links).selectExpr("node AS id", "component AS class")
 

@@ -52,8 +52,7 @@ def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     codec = BpeCodec(spark, tokenizer_path(BYTE_BPE_FILE))
-    encoded = codec.encode(read_table(spark, corpus_dir, "documents"))
-    return codec.decode(encoded.select("doc_id", "token_ids")).selectExpr(
+    return codec.round_trip(read_table(spark, corpus_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

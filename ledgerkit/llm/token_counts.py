@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import over_texts, text_of
+from ledgerkit.llm.columns import text_of, vectorized
 
 # SentencePiece writes spaces as this character.
 SPACE_MARK = "▁"
 # A step merges one pair per sequence, so the steps would take quadratic time on longer pre-tokens.
 MAX_ARRAY_SYMBOLS = 256
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _NO_MERGE = 0
 _BIGRAM_BITS = 22
 
@@ -37,11 +37,11 @@ def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text") ->
     Models that normalise their input or lack byte fallback raise ``ValueError``.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-    counts = over_texts(
+    counts = vectorized(
         lambda texts: pa.array(model.value.count(texts)),
         "long",
         text_of(text_column),
-        chunk_bytes=_CHUNK_BYTES,
+        chunk_size=_CHUNK_BYTES,
     )
     return docs.withColumn("n_tokens", counts)
 

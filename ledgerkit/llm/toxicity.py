@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import over_texts, struct_of, text_of, with_fields
+from ledgerkit.llm.columns import struct_of, text_of, vectorized, with_fields
 from ledgerkit.llm.training import labelled_sample, log_loss, minimize, sigmoid
 from ledgerkit.llm.words import ALPHANUMERIC, Spans
 from ledgerkit.operators.grouping import summarize
@@ -83,7 +83,7 @@ class ClassifierChain:
 
         names = [f"p_{category}" for category in self.links]
         returns = "".join(f"`{name}` double, " for name in names) + "flagged boolean"
-        return with_fields(docs, over_texts(score_texts, returns, text_of(text_column)))
+        return with_fields(docs, vectorized(score_texts, returns, text_of(text_column)))
 
 
 def train_chain(
@@ -125,7 +125,7 @@ def train_chain(
         table = sample.select(
             F.xxhash64("text").alias("turn"),
             "labels",
-            over_texts(term_lists, "array<long>", F.col("text")).alias("terms"),
+            vectorized(term_lists, "array<long>", F.col("text")).alias("terms"),
         ).toArrow().sort_by("turn")
 
     categories, lists = [*seeds, *label_columns], table["terms"].combine_chunks()
@@ -202,7 +202,7 @@ def _vocabulary(sample: DataFrame, max_terms: int) -> np.ndarray:
 
     listed = sample.select(
         F.expr("array_max(labels) = 1").alias("abusive"),
-        over_texts(distinct_terms, "array<long>", F.col("text")).alias("terms"),
+        vectorized(distinct_terms, "array<long>", F.col("text")).alias("terms"),
     )
     mentions = listed.selectExpr("abusive", "explode(terms) AS term")
     counted = summarize(mentions, ["term"], "count_if(abusive) AS inside", "count(*) AS texts")
