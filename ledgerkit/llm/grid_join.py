@@ -192,7 +192,7 @@ def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
     ids, copies = tile["point"].to_numpy(), tile["copies"].to_numpy()
 
     links, parents, place = np.zeros(size, np.int64), np.arange(size), np.arange(size)
-    blocks = partial(_close_blocks, positions, reach)
+    blocks = partial(close_blocks, positions, reach)
     for left, right in blocks(slice(0, in_left), slice(in_left % size, size)):
         linked = (units[left] @ units[right].T >= threshold) & (place[left, None] < place[right])
         if linked.any():
@@ -205,7 +205,7 @@ def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
     return pa.table({"point": ids, "links": links, "leader": leaders[parents]}).filter(links > 0)
 
 
-def _close_blocks(
+def close_blocks(
     positions: np.ndarray, reach: float, left: slice, right: slice
 ) -> Iterator[tuple[slice, slice]]:
     """The small parts of two intervals that may hold a close pair with its left point first."""
@@ -219,10 +219,10 @@ def _close_blocks(
         yield left, right
     elif len(first) >= len(second):
         for half in _halves(left):
-            yield from _close_blocks(positions, reach, half, right)
+            yield from close_blocks(positions, reach, half, right)
     else:
         for half in _halves(right):
-            yield from _close_blocks(positions, reach, left, half)
+            yield from close_blocks(positions, reach, left, half)
 
 
 def _halves(interval: slice) -> tuple[slice, slice]:

@@ -2,7 +2,8 @@
 
 They teach a detector which formats speak for themselves and which need a cue. Every value is
 generated from a template, in which ``#`` stands for a digit, ``^`` for a capital, ``~`` for a small
-letter, ``%`` for a hex digit, ``*`` for a letter or digit, and a final ``!`` for a Luhn check digit.
+letter, ``%`` for a hex digit, ``*`` for a letter or digit, ``&`` for a digit or space and ``$`` for
+a digit or separator. A final ``!`` is the right Luhn check digit, and ``?`` a wrong one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ _ALPHABETS = {
     "~": _SMALL,
     "%": _DIGITS + "abcdef",
     "*": _DIGITS + _SMALL + _SMALL.upper(),
+    "&": _DIGITS + "    ",
+    "$": _DIGITS + " .-/",
 }
 
 _PLAIN = ("", "and then ", "it was ", "see ", "about ", "the total is ", "result: ", "x = ", "(")
@@ -51,7 +54,8 @@ _TOKENS = (
 )
 _NEVER_PERSONAL = (
     "20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:3#:0#", "#:##:##", "#.##.#.####",
-    "978-#-###-#####-#", "#.########", "# # # # # # # #", "## ## ## ##", "1############",
+    "978-#-###-#####-#", "#.########", "# # # # # # # #", "## ## ## ##", "1###########?",
+    "# " * 20, "## " * 12, "### " * 8, "&" * 12, "&" * 30, "$" * 10, "$" * 30,
 )
 
 # The kind (empty for none), what comes before the value, the value's templates, and what follows.
@@ -61,7 +65,7 @@ _PATTERNS = (
     ("", _PLAIN, ("look at ~~~~~~.com", "~~~~~~~~~ at www.~~~~.org", "~~~ at ##.##"), _ENDINGS),
     ("ip", (*_PLAIN, "IP ", "client ", "address: "), _ADDRESSES, _ENDINGS),
     ("card", (*_PLAIN, "card ", "Visa: ", "card number "), _CARDS, _ENDINGS),
-    ("card", ("card ", "Visa: "), ("4###############", "5### #### #### ####"), _ENDINGS),
+    ("card", ("card ", "Visa: "), ("4##############?", "5### #### #### ###?"), _ENDINGS),
     ("phone", (*_PLAIN, "call ", "Tel: "), _PHONES, _ENDINGS),
     ("phone", ("call ", "Tel: ", "phone number ", "fax ", "mobile: ", "call me on "), _NUMBERS, _ENDINGS),
     ("national_id", (*_PLAIN, "SSN "), ("###-##-####",), _ENDINGS),
@@ -72,20 +76,20 @@ _PATTERNS = (
     ("secret", ("password=", 'token = "', "api_key: ", "my password is ", "Bearer "), _TOKENS, _ENDINGS),
     ("", _PLAIN, _NUMBERS, _ENDINGS + _UNITS),
     ("", _PLAIN, _TOKENS + _CODES, _ENDINGS),
-    ("", _PLAIN, ("################", "#### #### #### ####", "#" * 18), _ENDINGS),
+    ("", _PLAIN, ("#" * 15 + "?", "#### #### #### ###?", "#" * 17 + "?"), _ENDINGS),
     ("", _HARMLESS, _NUMBERS + _TOKENS + _CODES + ("###-###-####", "###-##-####"), _ENDINGS),
     ("", (*_PLAIN, *_HARMLESS, "call on ", "server time "), _NEVER_PERSONAL, _ENDINGS),
 )
 
 
-def synthetic_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
-    """``count`` rows of ``text`` and its ``spans`` (kind, start, end), the same on every call."""
+def synthetic_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
+    """``count`` rows of ``text`` and its ``spans`` (kind, start, end), fixed by the ``seed``."""
 
     def texts(values: tuple[str, ...]) -> str:
         return f"array({', '.join(map(literal, values))})"
 
     def one_of(options: str) -> str:
-        return f"{options}[pmod(hash(id, {literal(options)}), size({options}))]"
+        return f"{options}[pmod(hash({seed}, id, {literal(options)}), size({options}))]"
 
     patterns = ", ".join(
         f"struct({literal(kind)} AS kind, {texts(leads)} AS leads, {texts(templates)} AS templates,"
@@ -96,9 +100,10 @@ def synthetic_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     letter = let(
         "letters",
         f"coalesce(map({alphabets})[sign], sign)",
-        "substr(letters, pmod(hash(id, place), length(letters)) + 1, 1)",
+        f"substr(letters, pmod(hash({seed}, id, place), length(letters)) + 1, 1)",
     )
     check_sum = luhn_sum("concat(regexp_replace(value, '[^0-9]', ''), '0')")
+    check_digits = let("total", check_sum, "concat(pmod(-total, 10), pmod(1 - total, 10))")
     return (
         spark.range(count)
         .selectExpr("id", f"array({patterns})[int(id % {len(_PATTERNS)})] AS pattern")
@@ -110,7 +115,7 @@ def synthetic_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
             f"{one_of('pattern.endings')} AS ending",
         )
         .selectExpr(
-            f"concat(lead, replace(value, '!', string(pmod(-{check_sum}, 10))), ending) AS text",
+            f"concat(lead, translate(value, '!?', {check_digits}), ending) AS text",
             "filter(array(struct(kind, length(lead) AS start, length(lead || value) AS end)),"
             " span -> span.kind != '') AS spans",
         )

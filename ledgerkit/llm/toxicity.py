@@ -39,7 +39,7 @@ _FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
-class _Terms:
+class Terms:
     """Which texts contain which terms of a vocabulary: a sparse matrix of ones."""
 
     text: np.ndarray
@@ -54,7 +54,7 @@ class Link:
     term_weights: np.ndarray
     earlier_weights: np.ndarray
 
-    def log_odds(self, terms: _Terms, earlier: np.ndarray) -> np.ndarray:
+    def log_odds(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
         from_terms = np.bincount(terms.text, self.term_weights[terms.term], len(earlier))
         return self.bias + from_terms + earlier @ self.earlier_weights
 
@@ -129,30 +129,30 @@ def train_chain(
         ).toArrow().sort_by("turn")
 
     categories, lists = [*seeds, *label_columns], table["terms"].combine_chunks()
-    terms = _Terms(ragged.owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
+    terms = Terms(ragged.owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
     truths = table["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
     fold, earlier, links = table["turn"].to_numpy() % folds, np.empty((len(table), 0)), {}
     for category, truth in zip(categories, truths.T, strict=True):
-        links[category] = _fit_link(terms, earlier, truth, fold >= 0, penalty)
+        links[category] = fit_link(terms, earlier, truth, fold >= 0, penalty)
         if category != categories[-1]:
-            unseen = _out_of_fold(terms, earlier, truth, fold, penalty)
+            unseen = out_of_fold(terms, earlier, truth, fold, penalty)
             earlier = np.column_stack((earlier, unseen))
     return ClassifierChain(vocabulary, links)
 
 
-def _out_of_fold(
-    terms: _Terms, earlier: np.ndarray, truth: np.ndarray, fold: np.ndarray, penalty: float
+def out_of_fold(
+    terms: Terms, earlier: np.ndarray, truth: np.ndarray, fold: np.ndarray, penalty: float
 ) -> np.ndarray:
     """Each text's probability under a model that was fitted on the other folds."""
     probabilities = np.zeros(len(truth))
     for held_out in (fold == number for number in np.unique(fold)):
-        link = _fit_link(terms, earlier, truth, ~held_out, penalty)
+        link = fit_link(terms, earlier, truth, ~held_out, penalty)
         probabilities[held_out] = sigmoid(link.log_odds(terms, earlier))[held_out]
     return probabilities
 
 
-def _fit_link(
-    terms: _Terms, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray, penalty: float
+def fit_link(
+    terms: Terms, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray, penalty: float
 ) -> Link:
     """A logistic regression with a ridge penalty on the ``used`` texts.
 
@@ -160,7 +160,7 @@ def _fit_link(
     """
     telling = _telling_terms(terms, truth, used)
     kept = telling[terms.term]
-    few = _Terms(terms.text[kept], (np.cumsum(telling) - 1)[terms.term[kept]])
+    few = Terms(terms.text[kept], (np.cumsum(telling) - 1)[terms.term[kept]])
     count, weights = int(telling.sum()), np.zeros(len(telling))
     if not truth[used].any():
         return Link(_UNTRAINED_LOG_ODDS, weights, np.zeros(earlier.shape[1]))
@@ -180,7 +180,7 @@ def _fit_link(
     return Link(link.bias, weights, link.earlier_weights)
 
 
-def _telling_terms(terms: _Terms, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
+def _telling_terms(terms: Terms, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Whether each term is clearly more common in the used texts of a category than in the rest."""
     sides = (used & (truth == 1), used & (truth == 0))
     counts = np.array([np.bincount(terms.term, side[terms.text]) for side in sides])
@@ -223,7 +223,7 @@ def _terms_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> _Terms:
+def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> Terms:
     text, hashes = _terms_of(texts)
     # A table of leading bits rules out nearly all words before the slower exact search.
     possible, shift = np.zeros(1 << _FILTER_BITS, bool), np.uint64(64 - _FILTER_BITS)
@@ -232,4 +232,4 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> _Terms:
     term = np.searchsorted(vocabulary[:-1], hashes[likely])
     found = vocabulary[term] == hashes[likely]
     pairs = np.unique(text[likely[found]] << 32 | term[found])
-    return _Terms(pairs >> 32, pairs & 0xFFFFFFFF)
+    return Terms(pairs >> 32, pairs & 0xFFFFFFFF)
