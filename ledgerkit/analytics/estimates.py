@@ -10,8 +10,8 @@ from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import transfer_logs
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.plans.runner import Job, Step
-from ledgerkit.warehouse.layout import Layout
+from ledgerkit.plans.job import Job, Step
+from ledgerkit.warehouse.layout import DAILY_SUMMARY
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KiB.
 SKETCH_BITS = 14
@@ -94,8 +94,8 @@ def address_sketches_job(chain: Chain) -> Job:
     def build(step: Step) -> DataFrame:
         return address_sketches(step.read(chain.logs))
 
-    layout = Layout(index_columns=2)
-    return Job(chain.table("address_sketches", "token"), (chain.logs,), build, layout)
+    output = chain.table("address_sketches", "token")
+    return Job(output, (chain.logs,), build, DAILY_SUMMARY, repeatable=True)
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:

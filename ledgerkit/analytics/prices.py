@@ -63,7 +63,7 @@ def valued_transfers(
     transfers = transfer_logs(logs).where("amount_word IS NOT NULL").selectExpr(
         *EVENT_KEY, "contract_address", f"{words.uint_double('amount_word')} AS amount"
     )
-    prices = quotes(logs, calls, abis, quote_token).selectExpr(
+    prices = materialize(quotes(logs, calls, abis, quote_token)).selectExpr(
         *EVENT_KEY, "contract_address", "struct(block_number, price) AS quote"
     )
     events = with_stretches(transfers.unionByName(prices, allowMissingColumns=True), logs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 TABLE_PROFILES = "catalog.tables"
 COLUMN_PROFILES = "catalog.columns"
+STORAGE_DETAILS = "catalog.storage"
 EXAMPLE_LENGTH = 80
 
 
@@ -48,15 +49,37 @@ def column_profiles(frames: Mapping[str, DataFrame], tables: DataFrame) -> DataF
 
 
 def storage_details(table: StoredTable) -> DataFrame:
-    """One row with a table's partitioning, and when its oldest and newest file were written."""
+    """A table's partitioning, its own rows, and when it was created and last written."""
     partition_by = table.layout().partition_by
+    created, rewritten = (f"timestamp_seconds({second:.6f})" for second in table.times())
     return table.own_rows().selectExpr(
         f"{literal(table.name)} AS table_name",
-        f"{literal(','.join(partition_by))} AS partition_by",
-        f"{len(table.partitions()) if partition_by else 0} AS partition_count",
-        "min(_metadata.file_modification_time) AS first_written",
-        "max(_metadata.file_modification_time) AS last_written",
+        f"{literal(','.join(partition_by))} AS partition_columns",
+        f"{len(table.partitions()) if partition_by else 0}L AS partition_count",
+        "count(*) AS row_count",
+        f"{created} AS created_at",
+        f"greatest({rewritten}, max(_metadata.file_modification_time)) AS modified_at",
+    )
+
+
+def describe_storage(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Replace the catalog's :func:`storage_details`, adding what has moved since the last ones.
+
+    A table that should grow daily and shows no ``rows_added`` has gone stale.
+    """
+    details = reduce(DataFrame.union, (storage_details(warehouse.stored(name)) for name in names))
+    catalog = warehouse.stored(STORAGE_DETAILS)
+    last = catalog.read() if catalog.exists() else details.limit(0)
+    before = last.selectExpr("table_name", "struct(row_count, created_at, modified_at) AS before")
+    compared = details.join(before, "table_name", "left").selectExpr(
+        "* EXCEPT (created_at, modified_at, before)",
+        "row_count - coalesce(before.row_count, 0) AS rows_added",
+        "created_at",
+        "modified_at",
+        "(created_at != before.created_at) IS TRUE AS created_moved",
+        "(modified_at != before.modified_at) IS TRUE AS modified_moved",
     )
+    return catalog.overwrite(compared).read()
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:

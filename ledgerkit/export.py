@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.text import literal
 from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS, Chain
-from ledgerkit.plans.runner import Job, run_job
+from ledgerkit.plans.job import Job
+from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources.schemas import SCHEMAS
 from ledgerkit.warehouse.progress import EMPTY, Span
@@ -92,5 +93,5 @@ def block_extent(rows: DataFrame) -> Span:
 
 
 def build_table(warehouse: Warehouse, job: Job) -> DataFrame:
-    """Run a job over all that is available, in one iteration, and read its table."""
+    """Run a job over all that is available, and read its table."""
     return run_job(warehouse, job, Settings(CHAIN)).read()

@@ -6,13 +6,6 @@ It is needed once per ABI item, never per log.
 
 from __future__ import annotations
 
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _BLOCK_BYTES = 136
 _LANE_MASK = 2**64 - 1
 
@@ -33,17 +26,6 @@ def signature_hash(signature: str) -> str:
     return "0x" + keccak256(signature.encode()).hex()
 
 
-def signature_hashes(signature: Column | str) -> Column:
-    """:func:`signature_hash` for a column. The code travels with the task."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def hash_batch(signatures: pa.Array) -> pa.Array:
-        hashes = [text if text is None else signature_hash(text) for text in signatures.to_pylist()]
-        return pa.array(hashes, pa.string())
-
-    return F.arrow_udf(hash_batch, "string")(signature)
-
-
 def _rotate(lane: int, bits: int) -> int:
     return (lane << bits | lane >> 64 - bits) & _LANE_MASK
 

@@ -18,7 +18,7 @@ MAX_WORD = "f" * WORD_DIGITS
 ZERO_ADDRESS = "0x" + "0" * 40
 
 _WORD_TYPE = "address|bool|u?int[0-9]*|bytes[0-9]+"
-# The ABI types that can be decoded: all but tuples, nested lists and lists of text or bytes.
+# The ABI types decoded here. Tuples, and lists of anything but words, are left to `nested`.
 SUPPORTED_TYPE = rf"^(string|bytes|({_WORD_TYPE})(\[[0-9]*\])?)$"
 # A list of fixed length lies in place, one word per element; any other value takes one word there.
 _FIXED_LENGTH = rf"^(?:{_WORD_TYPE})\[([0-9]+)\]$"

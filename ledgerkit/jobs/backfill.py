@@ -10,7 +10,8 @@ from ledgerkit.export import CHAIN, Export
 from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.plans.runner import Job, Step, run_job
+from ledgerkit.plans.job import Job, Step
+from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.windows import window_count
 from ledgerkit.warehouse.layout import Layout

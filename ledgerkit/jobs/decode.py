@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export, build_table
-from ledgerkit.functions import words
+from ledgerkit.functions import nested, words
+from ledgerkit.functions.text import let, literal
 from ledgerkit.names import ABI_FILES, EVENT_INFIX, SWAP_EVENTS, TOKEN_TRANSFER, Chain
-from ledgerkit.operators.dedupe import once
+from ledgerkit.operators.dedupe import once, without_repeats
 from ledgerkit.operators.events import (
     EVENT_KEY,
     LOG_KEY,
     TOPICS,
     TOPIC_COUNT,
     Event,
+    Parameter,
     decode_event,
     decode_events,
     logs_of,
+    matches,
     split_events,
     transfer_logs,
     value_of,
     word_of,
 )
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.plans.runner import Job, Step, with_load_time
+from ledgerkit.plans.job import Job, Step, with_load_time
+from ledgerkit.session import materialize
 from ledgerkit.sources.abi import known_events, load_events
 from ledgerkit.warehouse.layout import by_date
 
@@ -101,12 +105,13 @@ def moved_items(logs: DataFrame, event: Event) -> DataFrame:
 def parameter_values(logs: DataFrame, abi_files: DataFrame) -> DataFrame:
     """One row per log, matching event and parameter, with the value as text.
 
-    The ABIs are joined as data, so the plan stays the same size however many there are.
+    The ABIs are joined as data, so the plan stays the same size however many there are. They are
+    written down first, which shows Spark that they are small enough to broadcast, and logs that
+    they do not explain are dropped before any shuffle.
     """
-    counted = once(
-        logs.where("topic1 IS NOT NULL"), LOG_KEY, "contract_address", *TOPICS, "data"
-    ).selectExpr("*", f"{TOPIC_COUNT} AS topic_count")
-    matched = counted.join(known_events(abi_files), ["topic1", "topic_count"])
+    events, kind = materialize(known_events(abi_files)), ["topic1", "topic_count"]
+    known = logs.selectExpr("*", f"{TOPIC_COUNT} AS topic_count").join(events, kind, "left_semi")
+    matched = without_repeats(known, LOG_KEY).join(events, kind)
     topic = f"get(array({', '.join(TOPICS[1:])}), slot)"
     in_data = words.word_at("data", "32 * slot", "head_size")
     heads = matched.selectExpr("*", "inline(inputs)").selectExpr(
@@ -121,10 +126,58 @@ def parameter_values(logs: DataFrame, abi_files: DataFrame) -> DataFrame:
         "item_name AS event_name",
         "name AS param_name",
         "type AS param_type",
-        f"{words.decode_as_text('logged_type', 'data', 'head')} AS value",
+        f"{text_by_type(events)} AS value",
     )
 
 
+def text_by_type(items: DataFrame) -> str:
+    """The text of any input of some ABI items, from ``data``, its ``head`` word and its columns.
+
+    Each distinct nested type among the inputs gets a decoder of its own.
+    """
+    listed = items.selectExpr("explode(inputs.logged_type) AS type")
+    unusual = listed.where(f"type NOT RLIKE r'{words.SUPPORTED_TYPE}'").collect()
+    text = words.decode_as_text("logged_type", "data", "head")
+    for kind in map(nested.AbiType.parse, sorted({row.type for row in unusual})):
+        if kind.is_nested:
+            decoded = nested.decode(kind, "data", "slot")
+            value = let("decoded", decoded, nested.as_text(kind, "decoded"))
+            text = f"if(logged_type = '{kind.text}', {value}, {text})"
+    return text
+
+
+def innermost_values(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
+    """One row per log of some events and single value in its data, however deeply that is nested.
+
+    To the logs' other columns this adds ``event_hash``, the ``indexed`` parameters as a map, the
+    ``param_name``, and the ``path``, ``value_type`` and ``value`` within that parameter.
+    """
+
+    def as_map(describe: Callable[[Parameter], str], indexed: bool) -> str:
+        cases = []
+        for event in events:
+            chosen = [given for given in event.parameters if given.indexed == indexed]
+            pairs = ", ".join(f"{literal(given.name)}, {describe(given)}" for given in chosen)
+            cases.append(f"WHEN {matches(event)} THEN map({pairs})")
+        return f"CASE {' '.join(cases)} END"
+
+    def as_text(given: Parameter) -> str:
+        return f"string({value_of(given)})"
+
+    def taken_apart(given: Parameter) -> str:
+        parts = nested.innermost(nested.AbiType.parse(given.type), "decoded")
+        return let("decoded", value_of(given), parts)
+
+    others = [name for name in logs.columns if name not in (*TOPICS, "data")]
+    described = logs.where(" OR ".join(map(matches, events))).selectExpr(
+        *others,
+        "topic1 AS event_hash",
+        f"{as_map(as_text, indexed=True)} AS indexed",
+        f"explode({as_map(taken_apart, indexed=False)}) AS (param_name, innermost)",
+    )
+    return described.selectExpr("* EXCEPT (innermost)", "inline(innermost)")
+
+
 def coverage(logs: DataFrame, abi_files: DataFrame) -> DataFrame:
     """The kinds of logs, by hash and topic count, with the event table that explains each."""
     kind = ["event_hash", "topic_count"]

@@ -14,7 +14,7 @@ from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.functions.text import literal
-from ledgerkit.functions.utc import truncated
+from ledgerkit.functions.utc import truncated, utc_date
 from ledgerkit.jobs.tokens import TOKEN_ABI, current_tokens, with_fresh_metadata
 from ledgerkit.jobs.transfers import TX_KEY
 from ledgerkit.names import ABI_FILES, SWAP_EVENTS, VIEW_CALLS, Chain
@@ -30,10 +30,10 @@ from ledgerkit.operators.events import (
 )
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
-from ledgerkit.plans.runner import Job, Step
+from ledgerkit.plans.job import Job, Step, first_sightings
 from ledgerkit.sources.abi import Abis
 from ledgerkit.sources.calls import answers
-from ledgerkit.warehouse.layout import Layout, by_date
+from ledgerkit.warehouse.layout import DAILY_SUMMARY, Layout, by_date
 
 POOL_KEY = ("pool_address", "abi")
 COINS = (0, 1)
@@ -80,6 +80,14 @@ def pool_coins(calls: DataFrame, abis: Abis) -> DataFrame:
     return reduce(DataFrame.union, per_abi)
 
 
+def with_decimals(pools: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the registry's ``decimals0`` and ``decimals1`` for the coins of some pools."""
+    decimals = current_tokens(registry).select("contract_address", "decimals")
+    for coin in COINS:
+        pools = lookup(pools, decimals.toDF(f"token{coin}", f"decimals{coin}"), [f"token{coin}"])
+    return pools
+
+
 def describe_pools(
     pools: DataFrame, calls: DataFrame, registry: DataFrame, abis: Abis
 ) -> DataFrame:
@@ -108,10 +116,7 @@ def trades(
     logs: DataFrame, transactions: DataFrame, calls: DataFrame, registry: DataFrame, abis: Abis
 ) -> DataFrame:
     """The swaps that put one coin in and took the other out: who sold how much for what."""
-    decimals = current_tokens(registry).select("contract_address", "decimals")
-    pools = pool_coins(calls, abis)
-    for coin in COINS:
-        pools = lookup(pools, decimals.toDF(f"token{coin}", f"decimals{coin}"), [f"token{coin}"])
+    pools = with_decimals(pool_coins(calls, abis), registry)
     senders = once(transactions, ["block_number", "hash AS tx_hash"], "from_address AS tx_from")
     opposed = swaps(
         logs, abis, "block_date", "block_time", "tx_hash", *POOL_KEY, "trader", "net0", "net1"
@@ -178,19 +183,20 @@ def daily_token_volume(
 
 
 def pools_job(chain: Chain) -> Job:
-    """The pool table. A pool is described once, by the run that first meets it."""
+    """The pool table. A pool is described by the run that meets its earliest swap."""
     logs, tokens = upstreams = chain.logs, chain.tokens
 
     def build(step: Step) -> DataFrame:
         abis = exchange_abis(step.whole(ABI_FILES))
-        swapped = swaps(step.read(logs), abis, *POOL_KEY)
-        pools = summarize(swapped, POOL_KEY, "min(block_number) AS first_block")
-        if (stored := step.existing()) is not None:
-            pools = pools.join(stored, list(POOL_KEY), "left_anti")
+
+        def swapped(rows: DataFrame) -> DataFrame:
+            return swaps(rows, abis, *POOL_KEY).selectExpr(*POOL_KEY, "block_number AS first_block")
+
+        pools = first_sightings(step, logs, swapped)
         return describe_pools(pools, step.whole(VIEW_CALLS), step.whole(tokens), abis)
 
-    layout = Layout(index_columns=1, max_files=200)
-    return Job(chain.table("dex_pools", "contract"), upstreams, build, layout)
+    output, layout = chain.table("dex_pools", "contract"), Layout(index_columns=1)
+    return Job(output, upstreams, build, layout, key=POOL_KEY, block_column="first_block")
 
 
 def trades_job(chain: Chain) -> Job:
@@ -208,10 +214,10 @@ def candles_job(chain: Chain) -> Job:
     """The candle table, extended by complete hours."""
 
     def build(step: Step) -> DataFrame:
-        return hourly_candles(step.read(chain.logs), exchange_abis(step.whole(ABI_FILES)))
+        candles = hourly_candles(step.read(chain.logs), exchange_abis(step.whole(ABI_FILES)))
+        return candles.selectExpr("*", f"{utc_date('hour_start')} AS block_date")
 
-    layout = Layout(index_columns=2, max_files=200)
-    return Job(chain.table("hourly_candles", "dex"), (chain.logs,), build, layout, "hour")
+    return Job(chain.table("hourly_candles", "dex"), (chain.logs,), build, DAILY_SUMMARY, "hour")
 
 
 def token_volume_job(chain: Chain) -> Job:
@@ -222,8 +228,7 @@ def token_volume_job(chain: Chain) -> Job:
         abis = exchange_abis(step.whole(ABI_FILES))
         return daily_token_volume(step.read(logs), step.whole(VIEW_CALLS), step.whole(tokens), abis)
 
-    layout = Layout(index_columns=2, max_files=200)
-    return Job(chain.table("daily_token_volume", "dex"), upstreams, build, layout, "day")
+    return Job(chain.table("daily_token_volume", "dex"), upstreams, build, DAILY_SUMMARY, "day")
 
 
 def dex_pool_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +243,7 @@ def dex_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dex_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly candles of all pools, the unfinished first and last hour included."""
-    return _run(Export(spark, data_dir), candles_job(CHAIN).as_snapshot())
+    return _run(Export(spark, data_dir), candles_job(CHAIN).as_snapshot()).drop("block_date")
 
 
 def daily_dex_token_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.quantities import hex_to_decimal, hex_to_int, wei_to_coins
+from ledgerkit.functions.utc import utc_date
 from ledgerkit.functions.words import method_id
 from ledgerkit.jobs.origin import with_origin_views
-from ledgerkit.names import Chain
+from ledgerkit.names import BLOCK_REPLIES, RECEIPT_REPLIES, Chain
 from ledgerkit.operators.events import TOPICS
-from ledgerkit.plans.runner import UNIQUE_KEY, Job, Step, with_load_time
+from ledgerkit.plans.job import UNIQUE_KEY, Job, Step, with_load_time
 from ledgerkit.sources import replies
 from ledgerkit.warehouse.layout import by_date
 
 _OUTCOME_SCHEMA = "array<struct<transactionHash string, gasUsed string, status string>>"
+_OUTCOMES = "transform(reply, given -> struct(given.transactionHash, given.gasUsed, given.status))"
 
 
 def blocks_in(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
@@ -26,23 +30,43 @@ def blocks_in(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
 
 def transactions_in(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """One row per transaction that has a receipt, which tells its gas used and success."""
-    sent = replies.parsed(raw_blocks, "transactions", replies.BLOCK_SCHEMA).selectExpr(
-        "block_date",
+    blocks = replies.parsed(raw_blocks, "transactions", replies.BLOCK_SCHEMA)
+    receipts = replies.parsed(raw_receipts, "block_receipt", _OUTCOME_SCHEMA)
+    return unfold_transactions(blocks, receipts)
+
+
+def replied_transactions(block_replies: DataFrame, receipt_replies: DataFrame) -> DataFrame:
+    """:func:`transactions_in` without the origin tables: the parse that vets a reply is used."""
+    checked = replies.BLOCK.checked(block_replies)
+    blocks = replies.current(checked, f"{replies.BLOCK_TIME} AS block_time", "reply")
+    return unfold_transactions(
+        blocks, replies.current(replies.RECEIPTS.checked(receipt_replies), f"{_OUTCOMES} AS reply")
+    )
+
+
+def unfold_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+    """:func:`transactions_in` for one parsed ``reply`` per block on either side.
+
+    The replies are joined by block, and transactions meet their receipts within that row. Nodes
+    list both in the same order, so a receipt is searched for only if it is out of place.
+    """
+    outcomes = receipts.selectExpr("block_number", "reply AS outcomes")
+    outcome = """if(get(outcomes, place).transactionHash = sent.hash, outcomes[place],
+        get(filter(outcomes, other -> other.transactionHash = sent.hash), 0))"""
+    with_outcome = f"(sent, place) -> struct(sent, {outcome} AS outcome)"
+    paired = blocks.join(outcomes, "block_number").selectExpr(
+        f"{utc_date('block_time')} AS block_date",
         "block_number",
         "block_time",
         "reply.hash AS block_hash",
         "reply.baseFeePerGas",
-        "inline(reply.transactions)",
-    )
-    outcomes = (
-        replies.parsed(raw_receipts, "block_receipt", _OUTCOME_SCHEMA)
-        .selectExpr("block_number", "inline(reply)")
-        .withColumnRenamed("transactionHash", "hash")
+        f"inline(transform(reply.transactions, {with_outcome}))",
     )
+    sent = paired.where("outcome IS NOT NULL").select("*", "sent.*", "outcome.*")
     # The tip is the full priority fee unless the fee cap cut it short; then it takes the base fee.
     tip = f"""CASE WHEN gas_price < max_fee_per_gas THEN max_priority_fee_per_gas
         WHEN max_fee_per_gas IS NOT NULL THEN gas_price - {hex_to_decimal("baseFeePerGas")} END"""
-    return sent.join(outcomes, ["block_number", "hash"]).selectExpr(
+    return sent.selectExpr(
         "block_date",
         "block_number",
         "block_time",
@@ -124,7 +148,12 @@ def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transactions table from the node's replies and return it without its load time."""
-    return _run(Export(spark, data_dir), transactions_job(CHAIN))
+
+    def build(step: Step) -> DataFrame:
+        rows = replied_transactions(step.read(BLOCK_REPLIES), step.read(RECEIPT_REPLIES))
+        return with_load_time(rows, position=4)
+
+    return _run(Export(spark, data_dir), replace(transactions_job(CHAIN), build=build))
 
 
 def extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerkit.jobs.transfers import IS_USABLE, STORED_EVENT_KEY, current_transf
 from ledgerkit.names import Chain
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
-from ledgerkit.plans.runner import Job, Step
+from ledgerkit.plans.job import Job, Step
 from ledgerkit.session import materialize
 from ledgerkit.sources.uploads import FUND_WALLETS, load_fund_wallets
 from ledgerkit.warehouse.layout import Layout

@@ -1,23 +1,33 @@
-"""The origin layer: one validated raw reply per block, from which all other tables derive."""
+"""The origin layer: one validated raw reply per block, from which all other tables derive.
+
+Each row keeps the time at which its reply was fetched. That is how a later run recognises replies
+that came after their block was committed; it lands them, and the tables downstream follow.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.utc import utc_date
 from ledgerkit.names import BLOCK_REPLIES, RECEIPT_REPLIES, Chain
 from ledgerkit.operators.dedupe import once
-from ledgerkit.plans.runner import Job, Step, with_load_time
+from ledgerkit.operators.joins import BROADCAST_KEYS, filter_by_keys
+from ledgerkit.operators.stages import Stages
+from ledgerkit.plans.job import Job, Step, with_load_time
 from ledgerkit.sources import replies
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.maintenance import delete_rows
-from ledgerkit.warehouse.tables import Warehouse
+from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 REJECTED_SUFFIX = "_rejected"
 RAW_LAYOUT = replace(by_date(), row_group_rows=64)
+_REPLY_KEY = ["block_number", "fetched_at"]
+_LOAD_COLUMNS = ("updated_time", "fetched_at")
 
 
 def vet_blocks(block_replies: DataFrame) -> DataFrame:
@@ -46,6 +56,7 @@ def raw_blocks(vetted: DataFrame) -> DataFrame:
         "block_time",
         "payload AS transactions",
         "number_tx",
+        "fetched_at",
     )
 
 
@@ -54,28 +65,28 @@ def raw_receipts(vetted: DataFrame, blocks: DataFrame) -> DataFrame:
     timed = blocks.select("block_date", "block_number", "block_time")
     current = replies.current(vetted, "payload AS block_receipt", "number_tx", "number_logs")
     return current.join(timed, "block_number").select(
-        *timed.columns, "block_receipt", "number_tx", "number_logs"
+        *timed.columns, "block_receipt", "number_tx", "number_logs", "fetched_at"
     )
 
 
 def raw_blocks_job(chain: Chain) -> Job:
     """Lands block replies; invalid ones go to ``<table>_rejected``."""
-
-    def build(step: Step) -> DataFrame:
-        vetted = _set_invalid_aside(step, vet_blocks(step.read(BLOCK_REPLIES)))
-        return with_load_time(raw_blocks(vetted))
-
-    return Job(chain.raw_blocks, (BLOCK_REPLIES,), build, RAW_LAYOUT)
+    landing = _Landing(BLOCK_REPLIES, vet_blocks, lambda _, rows: raw_blocks(rows), "transactions")
+    return landing.job(chain.raw_blocks)
 
 
 def raw_receipts_job(chain: Chain) -> Job:
     """Lands the receipt replies of landed blocks; invalid ones go to ``<table>_rejected``."""
 
-    def build(step: Step) -> DataFrame:
-        vetted = _set_invalid_aside(step, vet_receipts(step.read(RECEIPT_REPLIES)))
-        return with_load_time(raw_receipts(vetted, step.read(chain.raw_blocks)))
+    def landed(step: Step, vetted: DataFrame) -> DataFrame:
+        blocks = step.read(chain.raw_blocks).select("block_date", "block_number", "block_time")
+        if step.span.size <= BROADCAST_KEYS:
+            # That bounds the rows, one per block. Sending them keeps the payloads in place.
+            blocks = F.broadcast(blocks)
+        return raw_receipts(vetted, blocks)
 
-    return Job(chain.raw_receipts, (RECEIPT_REPLIES, chain.raw_blocks), build, RAW_LAYOUT)
+    landing = _Landing(RECEIPT_REPLIES, vet_receipts, landed, "block_receipt")
+    return landing.job(chain.raw_receipts, chain.raw_blocks)
 
 
 def with_origin_views(export: Export, *names: str) -> Warehouse:
@@ -94,23 +105,78 @@ def with_origin_views(export: Export, *names: str) -> Warehouse:
 def land_transaction_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the node's block replies and return the stored table without its load time."""
     warehouse = Export(spark, data_dir).in_full(BLOCK_REPLIES)
-    return build_table(warehouse, raw_blocks_job(CHAIN)).drop("updated_time")
+    return build_table(warehouse, raw_blocks_job(CHAIN)).drop(*_LOAD_COLUMNS)
 
 
 def land_blocks_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the node's receipt replies and return the stored table without its load time."""
     warehouse = with_origin_views(Export(spark, data_dir), CHAIN.raw_blocks)
-    return build_table(warehouse, raw_receipts_job(CHAIN)).drop("updated_time")
-
-
-def _set_invalid_aside(step: Step, vetted: DataFrame) -> DataFrame:
-    """Store the step's invalid replies, replacing those of an earlier try, and pass all on."""
-    vetted = step.keep(vetted)
-    invalid = vetted.where("reason IS NOT NULL")
-    rows = with_load_time(once(invalid, ["block_number", "fetched_at"], "reason", "payload"))
-    table = step.warehouse.stored(step.job.output + REJECTED_SUFFIX)
-    if table.exists():
-        delete_rows(table, step.span.holds())
+    return build_table(warehouse, raw_receipts_job(CHAIN)).drop(*_LOAD_COLUMNS)
+
+
+@dataclass(frozen=True)
+class _Landing:
+    """How the replies of a ``source`` are vetted and landed, and the column of their payload."""
+
+    source: str
+    vet: Callable[[DataFrame], DataFrame]
+    landed: Callable[[Step, DataFrame], DataFrame]
+    payload: str
+
+    def job(self, output: str, *upstreams: str) -> Job:
+        upstreams = (self.source, *upstreams)
+        return Job(output, upstreams, self.build, RAW_LAYOUT, ordered=True, amended=self.amended)
+
+    def build(self, step: Step) -> DataFrame:
+        """Payloads are shuffled once, by ranges of blocks, which serves dedupe and write alike."""
+        vetted = self.vet(step.read(self.source).repartitionByRange("block_number"))
+        if step.span and not step.only:
+            vetted = step.keep(vetted)
+            if (rejected := _rejected(step)).exists():
+                delete_rows(rejected, step.span.holds())
+            _set_invalid_aside(rejected, vetted)
+        return with_load_time(self.landed(step, vetted))
+
+    def amended(self, step: Step) -> DataFrame | None:
+        """The committed blocks for which a new valid reply differs from what is stored, if any.
+
+        New replies are found by their keys alone, so a run without any reads no payload.
+        """
+        offered, stored = step.read(self.source), step.among(step.existing())
+        known = stored.selectExpr("block_number", "fetched_at AS landed_at")
+        unseen = offered.select(_REPLY_KEY).join(known, "block_number", "left")
+        unseen = unseen.where("landed_at IS NULL OR fetched_at > landed_at").select(_REPLY_KEY)
+        if (rejected := _rejected(step)).exists():
+            unseen = unseen.join(rejected.read(), _REPLY_KEY, "left_anti")
+        stages = step.resources.enter_context(Stages(step.warehouse.spark))
+        unseen, count = stages.measure(unseen.distinct())
+        if not count:
+            return None
+
+        def of_these_blocks(rows: DataFrame) -> DataFrame:
+            return filter_by_keys(rows, F.col("block_number"), unseen.select("block_number"), count)
+
+        vetted = step.keep(self.vet(of_these_blocks(offered).join(unseen, _REPLY_KEY, "left_semi")))
+        if not vetted.where("reason IS NOT NULL").isEmpty():
+            _set_invalid_aside(rejected, vetted)
+        stored = of_these_blocks(stored)
+        old, new = (
+            rows.selectExpr("block_number", "block_time", f"sha2({self.payload}, 256) AS digest")
+            for rows in (
+                stored.where(RAW_LAYOUT.within(RAW_LAYOUT.partitions_of(stored))),
+                self.landed(step, vetted),
+            )
+        )
+        changed = new.join(old, ["block_number", "digest"], "left_anti")
+        # A new reply may move its block to another time, and the old one must be cleared too.
+        return changed.unionByName(old.join(changed, "block_number", "left_semi"))
+
+
+def _rejected(step: Step) -> StoredTable:
+    return step.warehouse.stored(step.job.output + REJECTED_SUFFIX)
+
+
+def _set_invalid_aside(table: StoredTable, vetted: DataFrame) -> None:
+    rows = with_load_time(once(vetted.where("reason IS NOT NULL"), _REPLY_KEY, "reason", "payload"))
     table.create(rows.schema, replace(RAW_LAYOUT, partition_by=(), index_columns=1))
     table.append(rows)
-    return vetted

@@ -1,4 +1,8 @@
-"""Time tables of chain activity. A period is written once, when all upstreams cover it wholly."""
+"""Time tables of chain activity.
+
+A period is written when all upstreams cover it wholly, and corrected if earlier history changes.
+These tables have one row, or a few, per period, so they stay small without partitions.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,13 @@ from ledgerkit.names import Chain
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.events import EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.plans.runner import Job, Step
+from ledgerkit.operators.ordered import with_trailing_sum
+from ledgerkit.plans.job import Job, Step, first_sightings
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.progress import Span
 
 TRAILING_MINUTES = 60
-_DAY_MINUTES = 1_440
+TRAILING_HOURS = 24
 _LAYOUT = Layout(index_columns=1, max_files=200)
 
 
@@ -93,11 +98,7 @@ def hourly_gas(transactions: DataFrame) -> DataFrame:
 
 
 def minute_activity(minutes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Activity in each minute ``period`` of ``minutes``, with the transactions of the last hour.
-
-    The trailing total is taken day by day, with each day's last minutes repeated in the next, so
-    that years of minutes are never sorted in one task.
-    """
+    """Activity in each minute ``period`` of ``minutes``, with the transactions of the last hour."""
     mined = once(
         blocks,
         ["block_number"],
@@ -113,20 +114,31 @@ def minute_activity(minutes: DataFrame, blocks: DataFrame) -> DataFrame:
         "coalesce(sum(number_tx), 0) AS tx_count",
         "coalesce(sum(number_logs), 0) AS log_count",
     )
-    own_day = f"floor(period / {_DAY_MINUTES})"
-    last_day = f"floor((period + {TRAILING_MINUTES - 1}) / {_DAY_MINUTES})"
-    trailing = f"PARTITION BY day ORDER BY period RANGE {TRAILING_MINUTES - 1} PRECEDING"
-    return (
-        counted.selectExpr("*", f"explode(sequence({own_day}, {last_day})) AS day")
-        .selectExpr("*", f"sum(tx_count) OVER ({trailing}) AS tx_last_hour")
-        .where(f"is_wanted AND day = {own_day}")
-        .selectExpr(
-            f"{period_start('period', 'minute')} AS minute_start",
-            "block_count",
-            "tx_count",
-            "log_count",
-            "tx_last_hour",
-        )
+    totals = with_trailing_sum(counted, "tx_count", TRAILING_MINUTES, "tx_last_hour")
+    return totals.where("is_wanted").selectExpr(
+        f"{period_start('period', 'minute')} AS minute_start",
+        "block_count",
+        "tx_count",
+        "log_count",
+        "tx_last_hour",
+    )
+
+
+def hourly_senders(hours: DataFrame, transactions: DataFrame, debuts: DataFrame) -> DataFrame:
+    """Per ``period`` of ``hours``: its transactions, those of the last day, and new senders."""
+    period = f"{period_number('block_time', 'hour')} AS period"
+    sent, debuted = once(transactions, ["hash"], period), debuts.selectExpr(period, "from_address")
+    events = sent.unionByName(debuted, allowMissingColumns=True)
+    counted = summarize(
+        hours.selectExpr("*", "true AS is_wanted").unionByName(events, allowMissingColumns=True),
+        ["period"],
+        "bool_or(is_wanted) AS is_wanted",
+        "count(hash) AS tx_count",
+        "count(from_address) AS new_senders",
+    )
+    totals = with_trailing_sum(counted, "tx_count", TRAILING_HOURS, "tx_24h")
+    return totals.where("is_wanted").selectExpr(
+        f"{period_start('period', 'hour')} AS hour_start", "tx_count", "tx_24h", "new_senders"
     )
 
 
@@ -141,38 +153,69 @@ def daily_summary_job(chain: Chain) -> Job:
 
 
 def debuts_job(chain: Chain) -> Job:
-    """The block in which each token first moved. A backfill adds a row when it finds an earlier."""
+    """The block in which each token first moved."""
+
+    def moves(logs: DataFrame) -> DataFrame:
+        return transfer_logs(logs).select("contract_address", "block_number", "block_date")
 
     def build(step: Step) -> DataFrame:
-        firsts = summarize(
-            transfer_logs(step.read(chain.logs)),
-            ["contract_address"],
-            "min(block_number) AS block_number",
-            "min(block_date) AS block_date",
-        )
-        if (stored := step.existing()) is None:
-            return firsts
-        same_token = stored.contract_address == firsts.contract_address
-        return firsts.join(stored, same_token & (stored.block_number < firsts.block_number), "anti")
+        return first_sightings(step, chain.logs, moves)
 
-    return Job(chain.table("debuts", "token"), (chain.logs,), build, _LAYOUT)
+    output, layout = chain.table("debuts", "token"), Layout(index_columns=1)
+    return Job(output, (chain.logs,), build, layout, key=("contract_address",))
 
 
 def active_contracts_job(chain: Chain) -> Job:
     """Run it after :func:`debuts_job`, or it must reread all earlier logs to tell what is new."""
     logs, debuts = chain.logs, chain.table("debuts", "token")
 
+    def moves(step: Step, last_day: int) -> DataFrame:
+        """At least the first transfer of every token that had one by this day."""
+        listed, logged = (step.warehouse.table(name).progress().span for name in (debuts, logs))
+        if logged and listed & logged == logged:
+            return step.read(debuts, Span(0, last_day))
+        return transfer_logs(step.read(logs, Span(0, last_day)))
+
     def build(step: Step) -> DataFrame:
-        earlier, table = Span(0, step.span.first - 1), step.warehouse.table
-        if table(debuts).exists() and table(debuts).progress() == table(logs).progress():
-            known = step.read(debuts, earlier)
-        else:
-            known = transfer_logs(step.read(logs, earlier))
-        return daily_contracts(_days(step), step.read(logs), known)
+        return daily_contracts(_days(step), step.read(logs), moves(step, step.span.first - 1))
+
+    def revise(step: Step) -> DataFrame:
+        moved = moves(step, step.span.last)
+        firsts = summarize(moved, ["contract_address"], "min(block_date) AS block_date")
+        return _recounted(step, firsts.select("block_date"), "new_contracts")
 
     upstreams = chain.blocks, logs
     output = chain.table("daily_active_contracts")
-    return Job(output, upstreams, build, _LAYOUT, "day", after=(debuts,))
+    return Job(output, upstreams, build, _LAYOUT, "day", after=(debuts,), revise=revise)
+
+
+def sender_debuts_job(chain: Chain) -> Job:
+    """The block in which each address first sent a transaction."""
+
+    def sent(transactions: DataFrame) -> DataFrame:
+        return transactions.select("from_address", "block_number", "block_time")
+
+    def build(step: Step) -> DataFrame:
+        return first_sightings(step, chain.transactions, sent)
+
+    output, layout = chain.table("sender_debuts"), Layout(index_columns=1)
+    return Job(output, (chain.transactions,), build, layout, key=("from_address",))
+
+
+def hourly_senders_job(chain: Chain) -> Job:
+    """The gap-free hour table of transactions and first-time senders."""
+    transactions, debuts = upstreams = chain.transactions, chain.table("sender_debuts")
+
+    def build(step: Step) -> DataFrame:
+        sent = step.read(transactions, step.with_lead_in())
+        return hourly_senders(step.periods(), sent, step.read(debuts))
+
+    def revise(step: Step) -> DataFrame:
+        hours = step.read(debuts).selectExpr(f"{truncated('block_time', 'hour')} AS hour_start")
+        return _recounted(step, hours, "new_senders")
+
+    output, lead_in = chain.table("hourly_senders"), TRAILING_HOURS - 1
+    return Job(output, upstreams, build, _LAYOUT, "hour", lead_in=lead_in, revise=revise)
 
 
 def hourly_gas_job(chain: Chain) -> Job:
@@ -188,10 +231,11 @@ def minute_activity_job(chain: Chain) -> Job:
     """The minute table; each run rereads the hour before it for the trailing total."""
 
     def build(step: Step) -> DataFrame:
-        blocks = step.read(chain.blocks, step.with_lead_in(TRAILING_MINUTES - 1))
+        blocks = step.read(chain.blocks, step.with_lead_in())
         return minute_activity(step.periods(), blocks)
 
-    return Job(chain.table("minute_activity"), (chain.blocks,), build, _LAYOUT, "minute")
+    output = chain.table("minute_activity")
+    return Job(output, (chain.blocks,), build, _LAYOUT, "minute", lead_in=TRAILING_MINUTES - 1)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +265,13 @@ def _days(step: Step) -> DataFrame:
     return step.periods().selectExpr("date_from_unix_date(int(period)) AS block_date")
 
 
+def _recounted(step: Step, debuts: DataFrame, column: str) -> DataFrame:
+    """The stored periods whose ``column`` is not their number of ``debuts``, with that number."""
+    counts = summarize(debuts, debuts.columns, "count(*) AS debuts")
+    compared = step.own(step.existing()).join(counts, debuts.columns, "left").fillna(0, "debuts")
+    return compared.where(f"{column} != debuts").withColumn(column, compared.debuts).drop("debuts")
+
+
 def _on_every_day(days: DataFrame, *totals: DataFrame) -> DataFrame:
     for total in totals:
         days = days.join(total, "block_date", "left")

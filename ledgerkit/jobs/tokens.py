@@ -8,7 +8,8 @@ from ledgerkit.export import CHAIN, Export
 from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
 from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.operators.events import transfer_logs
-from ledgerkit.plans.runner import Job, Step, run_job
+from ledgerkit.plans.job import Job, Step
+from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.session import local_frame, materialize
 from ledgerkit.sources import nodes
@@ -100,8 +101,8 @@ def tokens_job(chain: Chain) -> Job:
             calls = step.whole(VIEW_CALLS)
         return new_token_rows(unnamed, calls, Abis(abi_files, [TOKEN_ABI]))
 
-    output = chain.tokens
-    return Job(output, (transfers,), build, REGISTRY_LAYOUT, properties={"abi": TOKEN_ABI})
+    output, properties = chain.tokens, {"abi": TOKEN_ABI}
+    return Job(output, (transfers,), build, REGISTRY_LAYOUT, properties=properties, repeatable=True)
 
 
 def store_registry(warehouse: Warehouse, export: Export) -> StoredTable:

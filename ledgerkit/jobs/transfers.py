@@ -14,8 +14,8 @@ from ledgerkit.operators.dedupe import latest_by, once, without_repeats
 from ledgerkit.operators.events import EVENT_COLUMNS, EVENT_KEY, transfer_logs
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
-from ledgerkit.plans.runner import Job, Step
-from ledgerkit.warehouse.layout import Layout, by_date
+from ledgerkit.plans.job import Job, Step
+from ledgerkit.warehouse.layout import DAILY_SUMMARY, Layout, by_date
 
 TX_KEY = ("block_number", "tx_hash")
 # Columns of a transfer that are copied from its transaction, and their names there.
@@ -131,14 +131,17 @@ def token_totals_job(chain: Chain) -> Job:
 
 
 def daily_volume_job(chain: Chain) -> Job:
-    """The daily volume table; each run rereads the six days before it for the weekly total."""
+    """The daily volume table; each run rereads the six days before it for the weekly total.
+
+    Stored dates can be wrong, so transfers are read by their time.
+    """
     transfers = chain.transfers
 
     def build(step: Step) -> DataFrame:
-        return step.own(daily_volume(step.read(transfers, step.with_lead_in(6))))
+        return step.own(daily_volume(step.read(transfers, step.with_lead_in(), trust_dates=False)))
 
     output = chain.table("daily_volume", "token")
-    return Job(output, (transfers,), build, Layout(index_columns=2), "day")
+    return Job(output, (transfers,), build, DAILY_SUMMARY, "day", lead_in=6)
 
 
 def enrich_erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.export import CHAIN, Export, block_extent
+from ledgerkit.export import CHAIN, Export, block_extent, build_table
 from ledgerkit.functions.text import literal
 from ledgerkit.jobs.transfers import recomputed
+from ledgerkit.operators.dedupe import without_repeats
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.plans.clock import confirmed
-from ledgerkit.plans.runner import purge_unconfirmed
+from ledgerkit.plans.job import UNIQUE_KEY, Job, Step
+from ledgerkit.plans.runner import purge_unconfirmed, run_job
+from ledgerkit.plans.settings import Settings
+from ledgerkit.session import materialize
 from ledgerkit.warehouse.clones import clone_table
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.maintenance import replace_rows, retain_newest
@@ -26,6 +33,16 @@ def store_by_date(warehouse: Warehouse, name: str, exported: DataFrame) -> Store
     return warehouse.stored(name).overwrite(exported, by_date(), shuffle=False)
 
 
+def import_job(output: str, source: str, key: Sequence[str]) -> Job:
+    """The job that stores the rows of a mounted block table by date, once per ``key``."""
+    properties = {UNIQUE_KEY: ",".join(key)}
+
+    def build(step: Step) -> DataFrame:
+        return without_repeats(step.read(source), key)
+
+    return Job(output, (source,), build, by_date(), properties=properties)
+
+
 def daily_extent(rows: DataFrame) -> DataFrame:
     """Per ``block_date``: the rows, the distinct blocks, and the lowest and highest block."""
     return summarize(
@@ -117,6 +134,38 @@ def retain_newest_partitions(
     )
 
 
+def load_with_retention(
+    spark: SparkSession, data_dir: str, dates: int = RETAINED_DATES
+) -> DataFrame:
+    """Load the transactions under retention, forward and then backward, and summarise their days.
+
+    Each date of the first load is reported with its rows then and now, and with its count in the
+    day table, which has none for a date that has expired or is incomplete.
+    """
+    export, source = Export(spark, data_dir), CHAIN.table("transactions", "export")
+    warehouse = export.in_full(CHAIN.blocks)
+    warehouse.mount(source, export["evm_transactions"], *export.committed(CHAIN.transactions))
+    job = import_job(CHAIN.transactions, source, ["hash"])
+    retaining = Settings(CHAIN, retained_dates=dates)
+
+    def rows_per_day(rows: DataFrame, name: str) -> DataFrame:
+        return summarize(rows, ["block_date"], f"count(*) AS {name}")
+
+    def count_days(step: Step) -> DataFrame:
+        return rows_per_day(step.read(job.output), "tx_count")
+
+    loaded = materialize(rows_per_day(build_table(warehouse, job), "loaded_rows"))
+    run_job(warehouse, job, retaining)
+    table = run_job(warehouse, job, replace(retaining, backward=True))
+    days = Job(CHAIN.table("daily_transactions"), (job.output,), count_days, grain="day")
+    return (
+        loaded.join(rows_per_day(table.read(), "stored_rows"), "block_date", "left")
+        .fillna(0)
+        .join(build_table(warehouse, days), "block_date", "left")
+        .selectExpr("*", f"{table.progress().span.first}L AS from_block")
+    )
+
+
 def clone_dev_sample(
     spark: SparkSession, data_dir: str, limit: int = SAMPLE_ROWS, target: str | None = None
 ) -> DataFrame:

@@ -6,12 +6,13 @@ indexed parameter. The count matters: token and NFT transfers share their hash.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerkit.functions import words
+from ledgerkit.functions import nested, words
 from ledgerkit.functions.keccak import signature_hash
 from ledgerkit.functions.text import literal, quoted
 from ledgerkit.names import EVENT_INFIX
@@ -51,16 +52,21 @@ class Parameter:
 
 @dataclass(frozen=True)
 class Event:
-    """An event of an ABI; ``hash`` is the first topic of its logs."""
+    """An event of an ABI; ``hash`` is the first topic of its logs.
+
+    If its name is ``overloaded``, the name of its table ends with the first digits of the hash.
+    """
 
     abi: str
     name: str
     hash: str
     parameters: tuple[Parameter, ...]
+    overloaded: bool = False
 
     @property
     def table_name(self) -> str:
-        return f"{self.abi}{EVENT_INFIX}{self.name}".lower()
+        suffix = f"_{self.hash[2:10]}" if self.overloaded else ""
+        return f"{self.abi}{EVENT_INFIX}{self.name}{suffix}".lower()
 
     @property
     def topic_count(self) -> int:
@@ -92,6 +98,8 @@ def word_of(parameter: Parameter) -> str:
 
 def value_of(parameter: Parameter) -> str:
     """A parameter's decoded value."""
+    if (kind := nested.AbiType.parse(parameter.type)).is_nested:
+        return nested.decode(kind, "data", parameter.slot)
     return words.decode(parameter.type, "data", word_of(parameter))
 
 
@@ -149,7 +157,7 @@ def transfer_logs(logs: DataFrame) -> DataFrame:
 def _by_source(variants: dict[str, Parameter]) -> str:
     """One column for a parameter of several events; as text if they decode to different types."""
     values = {name: value_of(parameter) for name, parameter in variants.items()}
-    if len({(p.type.startswith("bool"), p.type.endswith("]")) for p in variants.values()}) > 1:
+    if len({re.sub(r"\b(?!bool)\w+", "", given.type) for given in variants.values()}) > 1:
         values = {name: f"string({value})" for name, value in values.items()}
     cases = " ".join(f"WHEN {literal(name)} THEN {value}" for name, value in values.items())
     return f"CASE source_table {cases} END"

@@ -51,6 +51,22 @@ def with_previous(
     )
 
 
+def with_trailing_sum(periods: DataFrame, value: str, length: int, name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row's ``period`` and the ``length - 1`` before it.
+
+    It is taken stretch by stretch, with the last periods of each repeated in the next, so that
+    years of minutes are never sorted in one task.
+    """
+    own, last = (f"floor((period + {ahead}) / {24 * length})" for ahead in (0, length - 1))
+    trailing = f"PARTITION BY stretch ORDER BY period RANGE {length - 1} PRECEDING"
+    return (
+        periods.selectExpr("*", f"explode(sequence({own}, {last})) AS stretch")
+        .selectExpr("*", f"sum({value}) OVER ({trailing}) AS {name}")
+        .where(f"stretch = {own}")
+        .drop("stretch")
+    )
+
+
 def explode_range(frame: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``; not at all if there is none.
 

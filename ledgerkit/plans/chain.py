@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.analytics import estimates
 from ledgerkit.export import Export
-from ledgerkit.jobs import decode, dex, extract, funds, origin, summaries, tokens, transfers
+from ledgerkit.jobs import calls, decode, dex, extract, funds, origin, summaries, tokens, transfers
+from ledgerkit.jobs.liquidity import liquidity_job
 from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
-from ledgerkit.plans.runner import Job, run_job
-from ledgerkit.plans.settings import Settings
+from ledgerkit.plans.job import Job
+from ledgerkit.plans.runner import run_job
+from ledgerkit.plans.settings import NO_LIMIT, Settings
 from ledgerkit.plans.sql_job import JOB_FILES
+from ledgerkit.warehouse.maintenance import retain_newest
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 
@@ -40,6 +44,8 @@ def derived_jobs(chain: Chain) -> list[Job]:
         summaries.active_contracts_job(chain),
         summaries.hourly_gas_job(chain),
         summaries.minute_activity_job(chain),
+        summaries.sender_debuts_job(chain),
+        summaries.hourly_senders_job(chain),
         transfers.token_totals_job(chain),
         transfers.daily_volume_job(chain),
         funds.fund_flows_job(chain),
@@ -47,6 +53,8 @@ def derived_jobs(chain: Chain) -> list[Job]:
         dex.trades_job(chain),
         dex.candles_job(chain),
         dex.token_volume_job(chain),
+        liquidity_job(chain),
+        calls.arguments_job(chain),
         decode.standard_transfers_job(chain),
         estimates.address_sketches_job(chain),
     ]
@@ -68,7 +76,8 @@ def load_chain(
     """Run a chain's core jobs, or others. After a stop, run it again to resume.
 
     A job waits for those listed before it whose tables it reads, which include the blocks table
-    that bounds its dates. The others run side by side.
+    that bounds its dates. The others run side by side. Retention comes last, so that no date
+    expires before the tables downstream have read it.
     """
     jobs = jobs or core_jobs(settings.chain)
     runs: dict[str, Future[StoredTable]] = {}
@@ -76,7 +85,7 @@ def load_chain(
     def run_after(earlier: list[Future[StoredTable]], job: Job) -> StoredTable:
         for run in earlier:
             run.result()
-        return run_job(warehouse, job, settings)
+        return run_job(warehouse, job, replace(settings, retained_dates=NO_LIMIT))
 
     with ThreadPoolExecutor(len(jobs)) as threads:
         for job in jobs:
@@ -84,12 +93,19 @@ def load_chain(
             earlier = [run for name, run in runs.items() if name in needed]
             in_this_session = inheritable_thread_target(warehouse.spark)(run_after)
             runs[job.output] = threads.submit(in_this_session, earlier, job)
-    return [run.result() for run in runs.values()]
+    tables = [run.result() for run in runs.values()]
+    for table in filter(StoredTable.exists, tables):
+        retain_newest(table, settings.retained_dates)
+    return tables
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all core tables from the node's replies and a registry, and return the transfers."""
-    export, settings = Export(spark, data_dir), Settings.from_file(JOB_FILES / "alpha.properties")
+def ready_to_load(export: Export) -> tuple[Warehouse, Settings]:
+    """A scratch warehouse with an export's replies, calls, ABIs and registry, and its settings."""
     warehouse = export.mount(export.with_all_replies(), VIEW_CALLS, ABI_FILES)
     tokens.store_registry(warehouse, export)
-    return load_chain(warehouse, settings)[-1].read().drop("updated_time")
+    return warehouse, Settings.from_file(JOB_FILES / "alpha.properties")
+
+
+def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all core tables from the node's replies and a registry, and return the transfers."""
+    return load_chain(*ready_to_load(Export(spark, data_dir)))[-1].read().drop("updated_time")

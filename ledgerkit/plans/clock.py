@@ -45,11 +45,12 @@ def in_blocks(rows: DataFrame, span: Span, dates: tuple[date, date] | None = Non
     return rows
 
 
-def range_condition(rows: DataFrame, progress: Progress) -> str | None:
+def range_condition(rows: DataFrame, progress: Progress, trust_dates: bool = True) -> str | None:
     """The condition that a row lies in a range; ``None`` if rows cannot be placed in one.
 
     Rows are placed by ``block_number`` or by their first timestamp other than the load time; for
     whole days, a date that comes before it will do. ``block_date`` is bounded too, for pruning.
+    Without ``trust_dates``, dates play no part.
     """
     if progress.grain == BLOCK:
         return progress.span.holds() if "block_number" in rows.columns else None
@@ -58,7 +59,8 @@ def range_condition(rows: DataFrame, progress: Progress) -> str | None:
         "timestamp": (f"timestamp_seconds({start})", f"timestamp_seconds({end})"),
         "date": (f"DATE '{date_of_epoch(start)}'", f"DATE '{date_of_epoch(end - 1)}' + 1"),
     }
-    kinds = {name: kind for name, kind in rows.dtypes if kind in bounds and name != LOAD_TIME}
+    usable = bounds if trust_dates else ["timestamp"]
+    kinds = {name: kind for name, kind in rows.dtypes if kind in usable and name != LOAD_TIME}
     exact = [name for name in kinds if kinds[name] == "timestamp" or progress.grain == "day"]
     if not exact:
         return None
@@ -70,9 +72,9 @@ def range_condition(rows: DataFrame, progress: Progress) -> str | None:
     return f"({' AND '.join(parts)})"
 
 
-def in_range(rows: DataFrame, progress: Progress) -> DataFrame:
+def in_range(rows: DataFrame, progress: Progress, trust_dates: bool = True) -> DataFrame:
     """The rows that lie in a range; all of them if they cannot be placed in one."""
-    return rows.where(range_condition(rows, progress) or "true")
+    return rows.where(range_condition(rows, progress, trust_dates) or "true")
 
 
 def confirmed(table: Table, blocks: DataFrame | None = None) -> DataFrame:

@@ -1,190 +1,117 @@
-"""Incremental jobs: each writes one table and extends its committed range.
+"""Incremental runs: each job writes one table and extends its committed range.
 
-A run takes the range that all upstreams have committed, cuts what the table still lacks into
-iterations, and moves the table's progress only after each write has succeeded. Rows that a stopped
-run left behind are deleted before the next write, so reruns leave neither gaps nor repeats.
+A run first corrects the committed rows whose input has changed since they were built. It then
+takes the range that all upstreams have committed, cuts what the table still lacks into iterations,
+and moves the table's progress only after each write has succeeded. Rows that a stopped run left
+behind are deleted before the next write, so reruns leave neither gaps nor repeats.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field, replace
-from datetime import date
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import partial, reduce
 from operator import and_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.errors.exceptions.captured import CapturedException
-from pyspark.sql import DataFrame
 
-from ledgerkit.functions.text import quoted
 from ledgerkit.functions.utc import PERIOD_SECONDS
 from ledgerkit.names import NODE
-from ledgerkit.plans import clock
+from ledgerkit.plans import amendments, clock
 from ledgerkit.plans.clock import LOAD_TIME
+from ledgerkit.plans.job import Job, Step
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.windows import pending_spans
-from ledgerkit.session import cached
-from ledgerkit.warehouse.layout import Layout
-from ledgerkit.warehouse.maintenance import compact, delete_rows, replace_rows, retain_newest
-from ledgerkit.warehouse.progress import BLOCK, EMPTY, GRAINS, Progress, Span
+from ledgerkit.warehouse import maintenance
+from ledgerkit.warehouse.progress import BLOCK, EMPTY, RETAINED_FROM, Progress, Span
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The table property that lists the columns by which a job writes each row only once.
-UNIQUE_KEY = "uniqueKey"
 # The range outside of which the table is known to have no rows; unset while a write is open.
 _SETTLED = "settledRange"
 # When the open write began, in epoch microseconds.
 _WRITE_STARTED = "writeStarted"
-
-
-@dataclass(frozen=True)
-class Job:
-    """How one table is built.
-
-    Attributes:
-        upstreams: The tables whose committed ranges bound what may be processed.
-        build: Gives the rows of one :class:`Step`.
-        grain: ``block``, or ``minute``, ``hour`` or ``day`` for a time table.
-        overwrite: Rebuild the table whenever the available range changes, rather than append.
-        row_wise: The job neither joins nor groups, so if its upstream is stored in the same
-            partitions, its rows are written without a shuffle.
-        properties: Further properties to record with every commit.
-        after: Tables that do not bound the job, but should be brought up to date before it.
-    """
-
-    output: str
-    upstreams: tuple[str, ...]
-    build: Callable[[Step], DataFrame]
-    layout: Layout = Layout()
-    grain: str = BLOCK
-    overwrite: bool = False
-    row_wise: bool = False
-    properties: Mapping[str, str] = field(default_factory=dict)
-    after: tuple[str, ...] = ()
-
-    def __post_init__(self) -> None:
-        if self.grain not in GRAINS:
-            raise ValueError(f"the grain of {self.output} must be one of {GRAINS}")
-        if not set(self.upstreams) - {self.output}:
-            raise ValueError(f"{self.output} needs an upstream other than itself")
-
-    def as_snapshot(self) -> Job:
-        """The same table rebuilt from all available blocks, so unfinished periods are in it too."""
-        return replace(self, grain=BLOCK, overwrite=True)
-
-
-@dataclass
-class Step:
-    """One write of a job: a span of blocks or periods, and the job's view of its inputs."""
-
-    warehouse: Warehouse
-    job: Job
-    settings: Settings
-    span: Span
-    iteration: int = 1
-    resources: ExitStack = field(default_factory=ExitStack)
-
-    def read(self, name: str, span: Span | None = None) -> DataFrame:
-        """An upstream's confirmed rows in the step's span, or in another of the same grain."""
-        table, wanted = self.warehouse.table(name), self.span if span is None else span
-        if self.job.grain != BLOCK:
-            return clock.in_range(clock.confirmed(table), Progress(wanted, self.job.grain))
-        committed = table.progress().span
-        prunes = span is None and wanted != committed
-        return clock.in_blocks(table.read(), wanted & committed, self.dates if prunes else None)
-
-    def with_lead_in(self, length: int) -> Span:
-        """The step's span and the periods before it that a trailing total needs."""
-        return Span(self.span.first - length, self.span.last)
-
-    def own(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to the step, without those of a lead-in."""
-        return clock.in_range(rows, Progress(self.span, self.job.grain))
-
-    def has_repeats(self, name: str) -> bool:
-        """False if an upstream's job vouches for one row per key, which spares a shuffle."""
-        return UNIQUE_KEY not in self.warehouse.table(name).properties()
-
-    def whole(self, name: str) -> DataFrame:
-        """All rows of a table that is not ordered by block, such as token metadata."""
-        return self.warehouse.table(name).read()
-
-    def existing(self) -> DataFrame | None:
-        """The rows that the job's own table has so far; ``None`` before its first write."""
-        output = self.warehouse.table(self.job.output)
-        return output.read() if output.exists() else None
-
-    def periods(self) -> DataFrame:
-        """The ``period`` numbers of the step, for tables that must have no gaps."""
-        return self.warehouse.spark.range(self.span.first, self.span.last + 1).toDF("period")
-
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Cache a frame until the step's write has ended."""
-        return self.resources.enter_context(cached(frame))
-
-    @cached_property
-    def dates(self) -> tuple[date, date] | None:
-        """Bounds on the dates of the step's blocks, if the chain's blocks table exists."""
-        blocks = self.warehouse.table(self.settings.clock)
-        return clock.date_bounds(blocks.read(), self.span) if blocks.exists() else None
+# Where each upstream's range began when the table was last brought in line with it.
+_HISTORY = "historyFrom"
+# The SQLSTATE classes of errors that the same query on the same data would raise again.
+_LASTING_ERRORS = ("0A", "21", "22", "23", "42", "P0")
 
 
 def run_job(warehouse: Warehouse, job: Job, settings: Settings) -> StoredTable:
     """Bring a job's table as far as its upstreams and the settings allow, and return the table."""
     table = warehouse.stored(job.output)
     available, committed = available_span(warehouse, job, settings), table.progress().span
-    repairs = settings.repair is not None
+    stored = Step(warehouse, job, settings, committed & available, repairs=True)
+    done, due = amendments.applied(table), _due_amendments(stored)
+    inputs = {**amendments.as_property(due), _HISTORY: _history_starts(warehouse, job)}
+
     if job.overwrite:
-        if not table.exists() or (available and (repairs or available != committed)):
-            _retried(_rebuild, Step(warehouse, job, settings, available))
-    elif not repairs:
-        _extend(warehouse, job, settings, available)
-    elif span := committed & available & _repair_span(warehouse, job, settings):
-        _retried(_repair, Step(warehouse, job, settings, span))
+        is_stale = settings.repair is not None or available != committed or due != done
+        if not table.exists() or (available and is_stale):
+            _retried(partial(_rebuild, inputs), Step(warehouse, job, settings, available))
+    elif settings.repair is not None:
+        _repair_from(stored, _repair_span(warehouse, job, settings))
+    else:
+        if committed and any(table.properties().get(key, "") != inputs[key] for key in inputs):
+            _follow_changes(stored, amendments.pending(warehouse, done, due), inputs[_HISTORY])
+            table.set_properties(inputs)
+        _extend(Step(warehouse, job, settings, available), inputs)
+
     if table.exists():
-        retain_newest(table, settings.retained_dates)
+        maintenance.retain_newest(table, settings.retained_dates)
         if job.layout.max_files:
-            compact(table, job.layout.max_files)
+            maintenance.compact(table, job.layout.max_files)
     return table
 
 
 def available_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
-    """The blocks that every upstream has committed, or the periods that every one covers wholly."""
-    upstreams = [warehouse.table(name).progress() for name in job.upstreams if name != job.output]
+    """The blocks that every upstream has committed, or the periods that every one covers wholly.
+
+    What retention has taken from the job's table is not available to it again.
+    """
+    upstreams = [warehouse.table(name).progress() for name in job.inputs]
     by_block = [upstream.span for upstream in upstreams if upstream.grain == BLOCK]
     if job.grain == BLOCK:
         if len(by_block) < len(upstreams):
             raise ValueError(f"the block table {job.output} cannot have a time table as upstream")
-        return reduce(and_, by_block, settings.bounds)
-    if not all(upstream.span for upstream in upstreams):
+        span = reduce(and_, by_block, settings.bounds)
+    elif all(upstream.span for upstream in upstreams):
+        covers = [each.span.seconds(each.grain) for each in upstreams if each.grain != BLOCK]
+        if by_block:
+            covers += clock.seconds_covered(warehouse.table(settings.clock).read(), by_block)
+        span = reduce(and_, (Span.of_whole_periods(job.grain, *cover) for cover in covers))
+    else:
         return EMPTY
-    covers = [each.span.seconds(each.grain) for each in upstreams if each.grain != BLOCK]
-    if by_block:
-        covers += clock.seconds_covered(warehouse.table(settings.clock).read(), by_block)
-    return reduce(and_, (Span.of_whole_periods(job.grain, *cover) for cover in covers))
+    floor = warehouse.table(job.output).properties().get(RETAINED_FROM, span.first)
+    return span & Span(int(floor), span.last)
 
 
 def write_step(step: Step) -> None:
-    """Append the rows of one step without committing them."""
-    table = step.warehouse.stored(step.job.output)
+    """Add the rows of one step without committing them.
+
+    Rows that replace stored ones could not be taken back, so a step that has such is committed in
+    the same switch.
+    """
+    job, table = step.job, step.warehouse.stored(step.job.output)
     if table.exists() and table.properties().get(_SETTLED) != str(table.progress().span):
-        purge_unconfirmed(table)
-    started = time.time_ns() // 1_000
+        _clear_leftovers(step, table)
+    started = str(time.time_ns() // 1_000)
     with step.resources:
-        rows = step.job.build(step)
-        table.create(rows.schema, step.job.layout)
-        table.set_properties(
-            {_SETTLED: "", _WRITE_STARTED: str(started), "frequentType": step.job.grain}
-        )
+        rows = step.keep(job.build(step)) if job.key and table.exists() else job.build(step)
+        if job.key and table.exists() and not table.read().join(rows, list(job.key)).isEmpty():
+            progress = _commit_properties(job, table.progress().span | step.span)
+            maintenance.replace_keys(table, rows.select(*job.key), rows, properties=progress)
+            return
+        table.create(rows.schema, job.layout)
+        table.set_properties({_SETTLED: "", _WRITE_STARTED: started, "frequentType": job.grain})
         if step.span:
-            table.append(rows, shuffle=not _inherits_partitions(step))
+            table.append(rows, shuffle=not (job.ordered or _inherits_partitions(step)))
 
 
 def purge_unconfirmed(table: StoredTable) -> bool:
@@ -194,19 +121,24 @@ def purge_unconfirmed(table: StoredTable) -> bool:
     """
     rows, started = table.read(), table.properties().get(_WRITE_STARTED)
     if inside := clock.range_condition(rows, table.progress()):
-        return bool(delete_rows(table, f"NOT {inside}"))
+        return bool(maintenance.delete_rows(table, f"NOT {inside}"))
     if started and LOAD_TIME in rows.columns:
         since_then = f"{LOAD_TIME} BETWEEN timestamp_micros({started}) AND now()"
-        return bool(delete_rows(table, since_then))
+        return bool(maintenance.delete_rows(table, since_then))
     if started:
         log.warning("%s may hold rows of a stopped run; its job must tolerate them", table.name)
     return False
 
 
-def with_load_time(rows: DataFrame, position: int = 3) -> DataFrame:
-    """Insert the load time after the first ``position`` columns."""
-    columns = list(map(quoted, rows.columns))
-    return rows.selectExpr(*columns[:position], f"now() AS {LOAD_TIME}", *columns[position:])
+def _clear_leftovers(step: Step, table: StoredTable) -> None:
+    """Purge a table, but only once it is clear that its rows are this job's to delete."""
+    with step.resources:
+        table.create(step.job.build(replace(step, span=EMPTY)).schema, step.job.layout)
+    rows = table.read()
+    if "frequentType" in table.properties() or table.progress().span:
+        purge_unconfirmed(table)
+    elif clock.range_condition(rows, Progress(EMPTY, step.job.grain)) and not rows.isEmpty():
+        raise ValueError(f"{table.name} has rows that no job wrote; set its range first")
 
 
 def _inherits_partitions(step: Step) -> bool:
@@ -229,38 +161,93 @@ def _commit_properties(job: Job, span: Span) -> dict[str, str]:
     }
 
 
-def _extend(warehouse: Warehouse, job: Job, settings: Settings, available: Span) -> None:
-    table = warehouse.stored(job.output)
+def _due_amendments(stored: Step) -> dict[str, int]:
+    """The amendments that the upstreams have applied, and those that the job finds itself."""
+    warehouse, job = stored.warehouse, stored.job
+    due = amendments.offered([warehouse.table(name) for name in job.inputs])
+    if job.amended:
+        with stored.resources:
+            blocks = job.amended(stored) if stored.span else None
+            due |= amendments.record(warehouse, job.output, blocks)
+    return due
+
+
+def _history_starts(warehouse: Warehouse, job: Job) -> str:
+    if not (job.lead_in or job.revise):
+        return ""
+    spans = {name: warehouse.table(name).progress().span for name in job.inputs}
+    return json.dumps({name: span.first for name, span in spans.items() if span})
+
+
+def _follow_changes(stored: Step, amended: amendments.AmendedBlocks | None, history: str) -> None:
+    """Correct the committed rows for amended blocks, and for history that was loaded after them."""
+    job, table = stored.job, stored.warehouse.table(stored.job.output)
+    if amended:
+        scattered = replace(stored, only=amended) if job.grain == BLOCK else stored
+        _repair_from(scattered, amended.extent(job.grain))
+    before = json.loads(table.properties().get(_HISTORY, "{}"))
+    if any(first < before.get(name, first) for name, first in json.loads(history or "{}").items()):
+        _repair_from(stored, Span(stored.span.first, stored.span.first))
+
+
+def _repair_from(stored: Step, changed: Span) -> None:
+    """Build again what a change of input in some blocks or periods can have made wrong."""
+    if not changed:
+        return
+    if span := stored.span & Span(changed.first, changed.last + stored.job.lead_in):
+        _retried(_repair, replace(stored, span=span))
+    if stored.job.revise and stored.span:
+        _retried(_revise, stored)
+
+
+def _extend(offer: Step, inputs: Mapping[str, str]) -> None:
+    job, available, table = offer.job, offer.span, offer.warehouse.stored(offer.job.output)
     committed = table.progress().span
     if not (available and available.touches(committed)):
         log.warning("%s has %s, but its upstreams offer %s", job.output, committed, available)
-    window = settings.window_blocks if job.grain == BLOCK else 1
-    spans = list(pending_spans(available, committed, window, settings))
+    window = offer.settings.window(job.grain)
+    spans = list(pending_spans(available, committed, window, offer.settings))
     if not spans and not table.exists():
         # An empty step creates the table, so that readers find its columns.
         spans = [(1, EMPTY)]
     for iteration, span in spans:
-        _retried(write_step, Step(warehouse, job, settings, span, iteration))
+        _retried(write_step, replace(offer, span=span, iteration=iteration))
         committed |= span
-        table.set_properties(_commit_properties(job, committed))
+        table.set_properties({**_commit_properties(job, committed), **inputs})
         log.info("%s committed %s in iteration %d", job.output, span, iteration)
 
 
-def _rebuild(step: Step) -> None:
+def _rebuild(inputs: Mapping[str, str], step: Step) -> None:
     with step.resources:
         table, job = step.warehouse.stored(step.job.output), step.job
-        table.overwrite(job.build(step), job.layout, _commit_properties(job, step.span))
+        properties = {**_commit_properties(job, step.span), **inputs}
+        table.overwrite(job.build(step), job.layout, properties)
 
 
 def _repair(step: Step) -> None:
-    """Swap the step's rows. A keyed table such as the registry gets the keys that it lacks."""
-    table = step.warehouse.stored(step.job.output)
+    """Swap the step's stored rows for newly built ones."""
+    job, table = step.job, step.warehouse.stored(step.job.output)
     with step.resources:
-        rows = step.job.build(step)
-        if condition := clock.range_condition(rows, Progress(step.span, step.job.grain)):
-            replace_rows(table, condition, rows)
-        else:
+        rows = job.build(step)
+        in_span = clock.range_condition(rows, Progress(step.span, job.grain))
+        if job.key:
+            changed = step.among(table.read(), job.block_column).unionByName(rows)
+            maintenance.replace_keys(table, changed.select(*job.key), rows)
+        elif in_span and step.only:
+            blocks, dates = step.only.numbers.where(in_span), step.only.on_their_dates(rows)
+            maintenance.replace_keys(table, blocks, step.among(rows), dates)
+        elif in_span:
+            maintenance.replace_rows(table, in_span, rows)
+        elif job.repeatable:
             table.append(rows)
+        else:
+            log.warning("%s names no blocks, so %s cannot be repaired", table.name, step.span)
+
+
+def _revise(step: Step) -> None:
+    with step.resources:
+        rows = step.job.revise(step)
+        maintenance.replace_keys(step.warehouse.stored(step.job.output), rows.select(rows[0]), rows)
 
 
 def _repair_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
@@ -274,12 +261,14 @@ def _repair_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
 
 
 def _retried(action: Callable[[Step], None], step: Step) -> None:
-    """Repeat a step that fails while it runs. A query that Spark rejects would fail again."""
+    """Repeat a step that fails, unless the fault lies in the query or its data."""
     for retries_left in range(step.settings.max_retries, -1, -1):
         try:
             return action(step)
         except (Py4JJavaError, CapturedException, OSError) as error:
-            if not retries_left or isinstance(error, AnalysisException):
+            state = (isinstance(error, CapturedException) and error.getSqlState()) or ""
+            lasting = isinstance(error, AnalysisException) or state.startswith(_LASTING_ERRORS)
+            if lasting or not retries_left:
                 raise
             log.warning("%s failed on %s and is retried: %s", step.job.output, step.span, error)
             time.sleep(step.settings.retry_wait_ms / 1_000)

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from ledgerkit.functions.utc import PERIOD_SECONDS
 from ledgerkit.names import Chain
-from ledgerkit.warehouse.progress import Span
+from ledgerkit.warehouse.progress import BLOCK, Span
 
 NO_LIMIT = -1
 _HIGHEST_BLOCK = 2**62
@@ -23,6 +24,7 @@ _NUMBER_KEYS = {
     "wait_miliseconds": "retry_wait_ms",
     "number_partition_retention": "retained_dates",
     "max_concurrent_blocks": "concurrent_requests",
+    "fetch_tasks": "fetch_tasks",
 }
 
 
@@ -32,8 +34,10 @@ class Settings:
 
     Attributes:
         backward: Take new blocks first and then work back into history, rather than only forward.
-        window_blocks: Block numbers per window. For time tables a window is one period.
-        windows_per_iteration: Windows that are written and committed together.
+        window_blocks: Block numbers per window. For time tables a window is a day of periods.
+        windows_per_iteration: Windows that are written and committed together, which bounds what
+            a failure costs and what a step holds.
+        fetch_tasks: The tasks that send requests to nodes; by default one per core of the cluster.
         repair: Recompute these committed blocks instead of processing new ones.
         clock_table: The table that maps blocks to time; ``<chain>.blocks`` by default.
         variables: All keys of the properties file, for use in SQL job files.
@@ -44,17 +48,20 @@ class Settings:
     start_block: int = NO_LIMIT
     end_block: int = NO_LIMIT
     window_blocks: int = 300
-    windows_per_iteration: int = NO_LIMIT
+    windows_per_iteration: int = 240
     max_iterations: int = NO_LIMIT
     max_retries: int = 10
     retry_wait_ms: int = 100
     retained_dates: int = NO_LIMIT
     concurrent_requests: int = 16
+    fetch_tasks: int = NO_LIMIT
     repair: Span | None = None
     clock_table: str | None = None
     variables: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if not isinstance(self.chain, Chain):
+            raise TypeError(f"expected a Chain, such as Chain({self.chain!r})")
         if self.window_blocks < 1 or self.windows_per_iteration == 0:
             raise ValueError("a window needs at least one block, and an iteration one window")
 
@@ -67,6 +74,12 @@ class Settings:
     def clock(self) -> str:
         return self.clock_table or self.chain.blocks
 
+    def window(self, grain: str) -> int:
+        """How many blocks or periods make a window."""
+        if grain == BLOCK:
+            return self.window_blocks
+        return PERIOD_SECONDS["day"] // PERIOD_SECONDS[grain]
+
     @staticmethod
     def from_properties(properties: Mapping[str, str]) -> Settings:
         mode = properties.get("run_mode", "forward")

@@ -1,6 +1,4 @@
-SELECT block_date, block_number, contract_address AS pool, count(*) AS swap_count,
-    (SELECT arg_min(value, abi) FROM call_answers a
-        WHERE a.contract_address = l.contract_address AND call_text = 'coins 0') AS first_coin
-FROM matched_logs l
-WHERE decoded_table IN ('dex_pair_evt_swap', 'dex_pool_evt_swap')
-GROUP BY 1, 2, 3
+SELECT block_date, block_number, pool_address AS pool, count(*) AS swap_count,
+    first(token0 ORDER BY abi) AS first_coin
+FROM swaps
+GROUP BY ALL

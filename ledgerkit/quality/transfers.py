@@ -13,9 +13,10 @@ from ledgerkit.jobs.transfers import STORED_EVENT_KEY, TX_FIELDS, TX_KEY, curren
 from ledgerkit.operators.dedupe import once
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
+from ledgerkit.operators.stages import Stages
 from ledgerkit.quality import rules
 from ledgerkit.quality.rules import WARN, Rule, any_bad_address, any_null, misdated
-from ledgerkit.warehouse.layout import Layout
+from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.tables import Warehouse
 
 VALUE_TOLERANCE = 1e-6
@@ -137,10 +138,12 @@ def quarantine(warehouse: Warehouse, name: str) -> DataFrame:
     vetted = current_transfers(warehouse.table(name).read()).selectExpr(
         "*", f"{rules.broken_rules(QUARANTINE_RULES)} AS reasons"
     )
-    layout = Layout(index_columns=3)
-    clean, bad = vetted.where("reasons = ''").drop("reasons"), vetted.where("reasons != ''")
-    warehouse.stored(f"{name}_clean").overwrite(clean, layout)
-    return warehouse.stored(f"{name}_quarantine").overwrite(bad, layout).read()
+    with Stages(warehouse.spark) as stages:
+        # Arranged once, the rows of a date lie together for both writes.
+        vetted = stages.write(by_date().arrange(vetted))
+        clean, bad = vetted.where("reasons = ''").drop("reasons"), vetted.where("reasons != ''")
+        warehouse.stored(f"{name}_clean").overwrite(clean, by_date(), shuffle=False)
+        return warehouse.stored(f"{name}_quarantine").overwrite(bad, by_date()).read()
 
 
 def transfer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from ledgerkit.export import Export
-from ledgerkit.functions.keccak import signature_hash, signature_hashes
 from ledgerkit.functions.text import literal
-from ledgerkit.functions.words import head_size_by_row
 from ledgerkit.names import EVENT_INFIX
 from ledgerkit.operators.events import Event, Parameter
-
-_PARAMETERS = "array<struct<name string, type string, indexed boolean>>"
-_ABI_SCHEMA = f"""
-    array<struct<type string, name string, inputs {_PARAMETERS}, outputs {_PARAMETERS}>>"""
+from ledgerkit.sources.abi_items import ITEMS_TYPE, parse_items
+from ledgerkit.shipping import ship_library
 
 
 class Abis:
@@ -24,24 +23,39 @@ class Abis:
 
     def __init__(self, abi_files: DataFrame, names: Sequence[str]):
         wanted = ", ".join(literal(name.lower().partition(EVENT_INFIX)[0]) for name in names)
-        self._items: list[Row] = abi_items(abi_files.where(f"lower(abi) IN ({wanted})")).collect()
+        files = abi_files.where(f"lower(abi) IN ({wanted})").collect()
+        self._items = [(file.abi, item) for file in files for item in parse_items(file.abi_json)]
+
+    def events(self) -> list[Event]:
+        """All events. Those that share their name within an ABI are marked as overloaded."""
+        items = [(abi, item) for abi, item in self._items if item.kind == "event"]
+        names, events = [(abi, item.item_name.lower()) for abi, item in items], []
+        for (abi, item), name in zip(items, names, strict=True):
+            inputs = tuple(
+                Parameter(p.name or f"_{p.position}", p.logged_type, p.indexed, p.slot)
+                for p in item.inputs
+            )
+            events.append(Event(abi, item.item_name, item.hash, inputs, names.count(name) > 1))
+        return events
 
     def event(self, table_name: str) -> Event:
         """The event that a name such as ``erc20_evt_transfer`` stands for, whatever its case."""
-        for item in self._items:
-            name = f"{item.abi}{EVENT_INFIX}{item.item_name}"
-            if item.kind == "event" and name.lower() == table_name.lower():
-                inputs = tuple(
-                    Parameter(p.name or f"_{p.position}", p.logged_type, p.indexed, p.slot)
-                    for p in item.inputs
-                )
-                return Event(item.abi, item.item_name, signature_hash(item.signature), inputs)
-        raise LookupError(f"no ABI file has the event {table_name}")
+        events = {event.table_name: event for event in self.events()}
+        if table_name.lower() not in events:
+            raise LookupError(f"no ABI file has the event {table_name}; there are {sorted(events)}")
+        return events[table_name.lower()]
+
+    def functions(self, abi: str) -> list[str]:
+        """The names of an ABI's functions."""
+        items = (item for name, item in self._items if name == abi and item.kind == "function")
+        if names := [item.item_name for item in items]:
+            return names
+        raise LookupError(f"no ABI file called {abi} has any function")
 
     def return_type(self, abi: str, function: str) -> str:
         """The type of a view function's first output."""
-        for item in self._items:
-            if (item.abi, item.item_name) == (abi, function) and item.outputs:
+        for name, item in self._items:
+            if (name, item.item_name) == (abi, function) and item.outputs:
                 return item.outputs[0].type
         raise LookupError(f"the ABI {abi} has no function {function!r} that returns a value")
 
@@ -60,27 +74,25 @@ def read_abi_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abi_items(abi_files: DataFrame) -> DataFrame:
-    """One row per event and function, with its ``signature``, ``inputs`` and ``outputs``."""
-    items = abi_files.selectExpr("abi", f"inline(from_json(abi_json, '{_ABI_SCHEMA}'))")
-    return items.where("type IN ('event', 'function')").selectExpr(
-        "abi",
-        "type AS kind",
-        "name AS item_name",
-        "name || '(' || coalesce(array_join(inputs.type, ','), '') || ')' AS signature",
-        _numbered("inputs", may_be_indexed="type = 'event'"),
-        _numbered("outputs", may_be_indexed="false"),
-    )
+    """One row per event and function, with the ``abi`` and the fields of ``AbiItem``."""
+    ship_library(abi_files.sparkSession)
+    arrow_type = to_arrow_type(DataType.fromDDL(ITEMS_TYPE))
+
+    def parse(files: pa.Array) -> pa.Array:
+        return pa.array(list(map(parse_items, files.to_pylist())), arrow_type)
+
+    items = F.arrow_udf(parse, ITEMS_TYPE)("abi_json")
+    return abi_files.select("abi", F.inline_outer(items)).where("kind IS NOT NULL")
 
 
 def known_events(abi_files: DataFrame) -> DataFrame:
     """Every event with the ``topic1`` and ``topic_count`` by which its logs are recognised."""
-    events = abi_items(abi_files).where("kind = 'event'")
-    return events.select(
+    return abi_items(abi_files).where("kind = 'event'").selectExpr(
         "abi",
         "item_name",
         "inputs",
-        signature_hashes("signature").alias("topic1"),
-        F.expr("1 + array_size(filter(inputs, given -> given.indexed)) AS topic_count"),
+        "hash AS topic1",
+        "1 + array_size(filter(inputs, given -> given.indexed)) AS topic_count",
     )
 
 
@@ -95,15 +107,12 @@ def function_selectors(abi_files: DataFrame) -> DataFrame:
     """The ``selector`` with which a call to each ``abi`` and ``function_name`` starts."""
     functions = abi_items(abi_files).where("kind = 'function'")
     named = functions.groupBy("abi", F.expr("item_name AS function_name"))
-    signed = named.agg(F.min("signature").alias("signature"))
-    selector = F.substring(signature_hashes("signature"), 1, 10)
-    return signed.select("abi", "function_name", selector.alias("selector"))
+    return named.agg(F.expr("left(min_by(hash, signature), 10) AS selector"))
 
 
 def parameter_table(abi_files: DataFrame) -> DataFrame:
     """One row per input and output of every event and function, with the item's selector."""
-    items = abi_items(abi_files).withColumn("hash", signature_hashes("signature"))
-    sides = items.selectExpr(
+    sides = abi_items(abi_files).selectExpr(
         "*", "explode(map('input', inputs, 'output', outputs)) AS (direction, side)"
     )
     return sides.selectExpr("*", "inline(side)").selectExpr(
@@ -123,17 +132,3 @@ def parameter_table(abi_files: DataFrame) -> DataFrame:
 def abi_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, functions and parameters of all ABI files, with their on-chain selectors."""
     return parameter_table(Export(spark, data_dir)["abi_files"])
-
-
-def _numbered(side: str, may_be_indexed: str) -> str:
-    return f"""transform(coalesce({side}, array()), (given, place) -> struct(
-        place AS position,
-        coalesce(given.name, '') AS name,
-        given.type AS type,
-        if(given.indexed AND given.type RLIKE '^(string|bytes|tuple)$|]$', 'bytes32', given.type)
-            AS logged_type,
-        {may_be_indexed} AND given.indexed IS TRUE AS indexed,
-        {head_size_by_row("given.type")} AS head_size,
-        aggregate(slice({side}, 1, place), 0, (slot, other) -> slot + CASE
-            WHEN given.indexed OR other.indexed THEN int((given.indexed AND other.indexed) IS TRUE)
-            ELSE {head_size_by_row("other.type")} END) AS slot)) AS {side}"""

@@ -8,23 +8,18 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerkit.export import CHAIN, Export
-from ledgerkit.operators.grouping import top_per_key
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.settings import Settings
-from ledgerkit.session import materialize, materialize_and_measure
+from ledgerkit.session import materialize_and_measure
 from ledgerkit.sources import replies
 from ledgerkit.sources.abi import function_selectors
 from ledgerkit.sources.calls import FUNCTION_NAME
 from ledgerkit.sources.rpc import NodePool
 
-# The session setting with the comma-separated node addresses for one-off fetches.
-ENDPOINTS_SETTING = "spark.ledgerkit.rpc_list"
 REQUEST_COLUMNS = ("source", "subject", "selector")
 
 # Adds ``fetched_at`` and ``payload`` to the requests of one attempt, counted from 1.
@@ -42,7 +37,8 @@ def node_pool(settings: Settings) -> NodePool | None:
     """The nodes named by the setting ``rpc_list``, if there are any."""
     listed = (entry.strip() for entry in settings.variables.get("rpc_list", "").split(","))
     endpoints = tuple(filter(None, listed))
-    return NodePool(endpoints, settings.concurrent_requests) if endpoints else None
+    tasks = settings.fetch_tasks if settings.fetch_tasks > 0 else None
+    return NodePool(endpoints, settings.concurrent_requests, tasks) if endpoints else None
 
 
 def block_requests(blocks: DataFrame) -> DataFrame:
@@ -97,54 +93,3 @@ def as_calls(fetched: DataFrame) -> DataFrame:
         "if(reason IS NULL, payload, NULL) AS result_hex",
         "fetched_at AS called_at",
     )
-
-
-def playback(recorded: DataFrame, max_retries: int) -> Sender:
-    """A sender without a network: the n-th attempt at a request gets its n-th recorded reply."""
-    request = ["source", "subject"]
-    numbered = materialize(top_per_key(recorded.distinct(), request, max_retries + 1, "fetched_at"))
-
-    def send(requests: DataFrame, attempt: int) -> DataFrame:
-        return requests.join(numbered.where(f"place = {attempt}").drop("place"), request, "left")
-
-    return send
-
-
-def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every block and view call that the export mentions, and tell how each request ended.
-
-    The nodes are those in ``spark.ledgerkit.rpc_list``. Without that setting the export's recorded
-    replies are played back in their place.
-    """
-    export = Export(spark, data_dir)
-    blocks = export["node_blocks"].union(export["node_receipts"]).select("block_number").distinct()
-    calls = export["contract_calls"].select("contract_address", "abi", "call_text").distinct()
-    settings = Settings(CHAIN, variables={"rpc_list": spark.conf.get(ENDPOINTS_SETTING, "")})
-    if send := node_pool(settings):
-        calls = call_requests(calls, export["abi_files"])
-    else:
-        settings = replace(settings, retry_wait_ms=0)
-        send = playback(_recorded(export), settings.max_retries)
-        calls = calls.selectExpr("'calls' AS source", _CALL_SUBJECT)
-    requests = block_requests(blocks).unionByName(calls, allowMissingColumns=True)
-    last_attempts = fetch(requests, send, settings).where(
-        f"reason IS NULL OR attempt > {settings.max_retries}"
-    )
-    return last_attempts.selectExpr(
-        "source",
-        "subject",
-        "attempt AS attempts",
-        "reason IS NULL AS answered",
-        "reason",
-        "payload",
-    )
-
-
-def _recorded(export: Export) -> DataFrame:
-    reply = ("string(block_number) AS subject", "fetched_at", "payload")
-    blocks, receipts = (
-        export[f"node_{source}"].selectExpr(f"'{source}' AS source", *reply)
-        for source in ("blocks", "receipts")
-    )
-    calls = export["contract_calls"].selectExpr("'calls'", _CALL_SUBJECT, "called_at", "result_hex")
-    return blocks.union(receipts).union(calls)

@@ -30,12 +30,13 @@ def post_json(endpoint: str, body: str) -> str:
 class NodePool:
     """Sends each request to one of the ``endpoints``, and every retry to the next one.
 
-    At most ``tasks`` times ``concurrent_requests`` requests are under way at once.
+    At most ``tasks`` times ``concurrent_requests`` requests are under way at once. By default
+    there is one task per core of the cluster.
     """
 
     endpoints: tuple[str, ...]
     concurrent_requests: int = 16
-    tasks: int = 8
+    tasks: int | None = None
     post: Callable[[str, str], str] = post_json
 
     def __call__(self, requests: DataFrame, attempt: int) -> DataFrame:
@@ -50,7 +51,8 @@ class NodePool:
                     bodies = threads.map(lambda row: self._send(row, attempt), part.to_pylist())
                     yield part.append_column("body", pa.array(list(bodies), pa.string()))
 
-        spread = requests.repartition(self.tasks, "subject")
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.repartition(tasks, "subject")
         responses = spread.mapInArrow(send_all, f"{requests.schema.toDDL()}, body string")
         # A call that the contract itself refuses is answered for good, with an empty result.
         is_refused = "source = 'calls' AND lower(body) LIKE '%execution reverted%'"

@@ -1,34 +1,32 @@
 """Streams that keep one row per key: newly seen tokens, and open approvals.
 
-Each row records the log that decided it, so the table is its own state: a batch is merged by chain
-order, and neither late nor repeated logs can undo a newer decision.
+Each row records the log that decided it, so the table is its own state, and neither late nor
+repeated logs can undo a newer decision. A batch writes about as much as it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions import words
 from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.operators.events import CHAIN_ORDER, Event, logs_of, transfer_logs, value_of, word_of
-from ledgerkit.sources.abi import load_events
-from ledgerkit.streaming.feeds import Feed, replayed
-from ledgerkit.streaming.sinks import KEY_BUCKETS, bucket_layout, in_key_buckets
-from ledgerkit.warehouse.maintenance import merge
+from ledgerkit.session import cached
+from ledgerkit.streaming.feeds import Feed
+from ledgerkit.warehouse.layout import Layout
+from ledgerkit.warehouse.maintenance import replace_keys
 from ledgerkit.warehouse.tables import Warehouse
 
 _APPROVAL_KEY = ("contract_address", "owner", "spender")
 
 
 def new_contracts_feed(
-    warehouse: Warehouse,
-    name: str,
-    logs: DataFrame,
-    registry: DataFrame,
-    buckets: int = KEY_BUCKETS,
+    warehouse: Warehouse, name: str, logs: DataFrame, registry: DataFrame
 ) -> Feed:
-    """Queue every token that the registry lacks, with its first transfer in chain order."""
+    """Queue every token that the registry lacks, with its first transfer in chain order.
+
+    New tokens are appended. Only a late log that precedes a stored one has the queue rewritten.
+    """
     key, earliest = ["contract_address"], "struct(-first_block, -first_evt_index)"
     sightings = transfer_logs(logs).selectExpr(
         *key,
@@ -37,23 +35,29 @@ def new_contracts_feed(
         "block_time AS first_time",
         "tx_hash AS first_tx_hash",
     )
-    changes, table = in_key_buckets(sightings, key, buckets), warehouse.stored(name)
-    registered = registry.select(key).distinct()
+    table, registered = warehouse.stored(name), registry.select(key).distinct()
 
     def apply(batch: DataFrame) -> None:
+        queued = table.read().selectExpr(*key, f"{earliest} AS queued")
         unregistered = latest_by(batch, key, earliest).join(registered, key, "left_anti")
-        merge(table, unregistered, key, earliest)
+        better = unregistered.join(queued, key, "left").where(f"({earliest} > queued) IS NOT FALSE")
+        with cached(better):
+            changes, corrections = better.selectExpr("count(*)", "count(queued)").first()
+            if corrections:
+                replace_keys(table, better.select(key), better.drop("queued"))
+            elif changes:
+                table.append(better.drop("queued").hint("rebalance"))
 
-    table.create(changes.schema, bucket_layout(index_columns=1))
-    return Feed(changes, table, apply)
+    table.create(sightings.schema, Layout(index_columns=1))
+    return Feed(sightings, table, apply)
 
 
-def allowances_feed(
-    warehouse: Warehouse, name: str, logs: DataFrame, approval: Event, buckets: int = KEY_BUCKETS
-) -> Feed:
+def allowances_feed(warehouse: Warehouse, name: str, logs: DataFrame, approval: Event) -> Feed:
     """Keep the open approvals: the last one of a key decides, and an amount of zero revokes it.
 
-    The table ``<name>_revoked`` remembers the revocations, lest a late approval revive one.
+    A batch appends its inserts, updates and deletes without reading the table, and they are merged
+    on reading, by :func:`open_allowances`. Tidying up drops the superseded rows but keeps the
+    revocations, lest a late approval revive one.
     """
     amount = approval.parameter("value")
     approvals = logs_of(logs, [approval]).where(f"{word_of(amount)} IS NOT NULL").selectExpr(
@@ -65,30 +69,19 @@ def allowances_feed(
         "block_number",
         "evt_index",
     )
-    changes = in_key_buckets(approvals, _APPROVAL_KEY, buckets)
-    table, revoked = warehouse.stored(name), warehouse.stored(f"{name}_revoked")
+    table = warehouse.stored(name)
 
     def apply(batch: DataFrame) -> None:
-        revoked.append(batch.where("allowance = '0'"))
-        merge(table, batch, _APPROVAL_KEY, CHAIN_ORDER, "allowance != '0'", revoked.read())
+        table.append(_deciding(batch))
 
-    for each in (table, revoked):
-        each.create(changes.schema, bucket_layout(index_columns=3))
-    return Feed(changes, table, apply)
+    table.create(approvals.schema, Layout(index_columns=3))
+    return Feed(approvals, table, apply, open_allowances, _deciding)
 
 
-def stream_new_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the logs as a stream, and return the queue of unregistered tokens."""
-    export, name = Export(spark, data_dir), CHAIN.table("unregistered_tokens", "contract")
-    with replayed(export, "evm_logs") as logs:
-        feed = new_contracts_feed(Warehouse.scratch(spark), name, logs, export["token_registry"])
-        return feed.catch_up().drop("bucket")
+def open_allowances(stored: DataFrame) -> DataFrame:
+    """The approvals that are open, given the table of :func:`allowances_feed`."""
+    return _deciding(stored).where("allowance != '0'")
 
 
-def stream_current_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the logs as a stream, and return the approvals that are open at its end."""
-    export, name = Export(spark, data_dir), CHAIN.table("allowances", "token")
-    [approval] = load_events(export["abi_files"], ["erc20_evt_approval"])
-    with replayed(export, "evm_logs") as logs:
-        feed = allowances_feed(Warehouse.scratch(spark), name, logs, approval)
-        return feed.catch_up().drop("bucket")
+def _deciding(approvals: DataFrame) -> DataFrame:
+    return latest_by(approvals, _APPROVAL_KEY, CHAIN_ORDER)

@@ -2,43 +2,66 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerkit.export import Export
-from ledgerkit.session import shared_folder
+from ledgerkit.session import cached
 from ledgerkit.sources.schemas import SCHEMAS
-from ledgerkit.warehouse.files import Files
+from ledgerkit.streaming.sinks import tidy_up
 from ledgerkit.warehouse.tables import StoredTable
 
-REPLAY_BATCHES = 3
-# Small row groups let several tasks share a batch that is a single file.
-_ROW_GROUP_BYTES = 4 * 2**20
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, the table that it keeps up, and the function that applies one batch to it."""
+    """A stream, the table that it keeps up, and the function that applies one batch to it.
+
+    The table has no committed range, so no batch job will write to it, nor a feed to a job's.
+
+    Attributes:
+        current: Turns the stored rows into what readers should see.
+        condensed: Drops stored rows that can never matter again.
+        side_tables: Further tables in which the feed keeps its state.
+        tidy_every: After this many batches, the small files that they left are merged.
+    """
 
     rows: DataFrame
     table: StoredTable
     apply: Callable[[DataFrame], None]
+    current: Callable[[DataFrame], DataFrame] = _unchanged
+    condensed: Callable[[DataFrame], DataFrame] = _unchanged
+    side_tables: Sequence[StoredTable] = ()
+    tidy_every: int = 64
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream; its checkpoint lies beside the table's data."""
-        writer = self.rows.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        if self.table.progress().span:
+            raise ValueError(f"{self.table.name} is loaded by a job; give the feed its own table")
+        writer = self.rows.writeStream.foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.table.home}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and read the table."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.current(self.table.read())
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.apply(batch)
+        if (batch_id + 1) % self.tidy_every == 0:
+            tidy_up(self.table, self.condensed, self.tidy_every // 2)
+            for table in self.side_tables:
+                tidy_up(table, DataFrame.distinct, self.tidy_every // 2)
 
 
 def arriving(
@@ -49,24 +72,3 @@ def arriving(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-@contextmanager
-def replayed(export: Export, table: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """An exported table as a stream of several batches.
-
-    A table in too few files is copied to the shared folder in smaller ones, in load order, for as
-    long as the stream is in use.
-    """
-    spark, rows = export.spark, export[table]
-    if (file_count := len(rows.inputFiles())) >= batches:
-        yield arriving(spark, export.path(table), table, math.ceil(file_count / batches))
-        return
-    files = Files(spark, shared_folder(spark))
-    copy = files.new_folder(files.root, table)
-    try:
-        writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
-        yield arriving(spark, copy, table, math.ceil(len(files.entries(copy)) / batches))
-    finally:
-        files.remove_if_own(copy)

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerkit.export import CHAIN, Export
-from ledgerkit.functions.utc import date_of_epoch, truncated
+from ledgerkit.functions.utc import PERIOD_SECONDS, date_of_epoch, truncated
 from ledgerkit.jobs.extract import unfold_logs
 from ledgerkit.operators.dedupe import latest_by, without_repeats
 from ledgerkit.operators.events import IS_TOKEN_TRANSFER, LOG_KEY, TOPICS
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.session import cached
 from ledgerkit.sources import replies
-from ledgerkit.streaming.feeds import Feed, replayed
-from ledgerkit.streaming.sinks import bucket_layout
+from ledgerkit.streaming.feeds import Feed
 from ledgerkit.warehouse.layout import Layout
+from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import Warehouse
 
 BUCKET_BLOCKS = 2_000
 
+_HOUR = PERIOD_SECONDS["hour"]
 _LOG_COLUMNS = (
     *LOG_KEY, "fetched_at", "block_hash", "contract_address", *TOPICS, "data", "tx_hash",
 )
@@ -29,34 +28,44 @@ _OPEN_HOUR = "openHourEpochSecond"
 def logs_feed(warehouse: Warehouse, name: str, receipt_replies: DataFrame) -> Feed:
     """Extract logs from arriving replies; a newer valid reply replaces all logs of its block.
 
-    The table ``<name>_versions`` remembers when each block was fetched, also for blocks without
-    logs, so that an older reply that arrives late is recognised.
+    New blocks are appended, and stored ones are rewritten only where a reply supersedes them. The
+    table ``<name>_versions`` remembers when each block was fetched, also for blocks without logs,
+    so that an older reply that arrives late is recognised.
     """
     version = ["block_number", "fetched_at", "bucket"]
     valid = replies.RECEIPTS.checked(receipt_replies).where("reason IS NULL").selectExpr(
         "block_number", "fetched_at", f"block_number DIV {BUCKET_BLOCKS} AS bucket", "reply"
     )
-    layout = bucket_layout(index_columns=2)
+    layout = Layout(partition_by=("bucket",), index_columns=2)
     table, versions = warehouse.stored(name), warehouse.stored(f"{name}_versions")
 
     def logs_in(parsed: DataFrame) -> DataFrame:
         return unfold_logs(parsed, *version).select(*_LOG_COLUMNS, "bucket")
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch):
-            if not (buckets := layout.partitions_of(batch)):
-                return
-            nearby = layout.within(buckets)
-            versions.append(batch.select(version), shuffle=False)
-            newest = latest_by(versions.read().where(nearby), ["block_number"], "fetched_at")
-            arrived = latest_by(batch, ["block_number"], "fetched_at")
-            winners = arrived.join(newest, version, "left_semi")
-            others = table.read().where(nearby).join(winners, "block_number", "left_anti")
-            table.replace_partitions(buckets, others.unionByName(logs_in(winners)))
+        extents = summarize(batch, ["bucket"], "min(block_number)", "max(block_number)").collect()
+        if not extents:
+            return
+        buckets, firsts, lasts = zip(*extents)
+        blocks = Span(min(firsts), max(lasts))
+        nearby = f"bucket IN ({', '.join(map(str, buckets))}) AND {blocks.holds()}"
+        versions.append(batch.select(version), shuffle=False)
+        newest = latest_by(versions.read().where(nearby), ["block_number"], "fetched_at")
+        stored = table.read().where(nearby).select(version).distinct()
+        # What the table has already is left out, so that a replayed batch changes nothing.
+        missing = newest.join(stored, version, "left_anti")
+        winners = without_repeats(batch.join(missing, version, "left_semi"), ["block_number"])
+        if superseded := layout.partitions_of(stored.join(newest, version, "left_anti")):
+            rewritten = layout.within(superseded)
+            others = table.read().where(rewritten).join(missing, "block_number", "left_anti")
+            table.replace_partitions(superseded, others.union(logs_in(winners.where(rewritten))))
+            apply(batch.where(f"NOT {rewritten}"))
+        else:
+            table.append(logs_in(winners))
 
     table.create(logs_in(valid).schema, layout)
     versions.create(valid.select(version).schema, layout)
-    return Feed(valid, table, apply)
+    return Feed(valid, table, apply, lambda rows: rows.drop("bucket"), side_tables=[versions])
 
 
 def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed:
@@ -103,23 +112,15 @@ def hourly_counts_feed(warehouse: Warehouse, name: str, logs: DataFrame) -> Feed
     layout = Layout(partition_by=("block_date",), index_columns=3)
     seen.create(narrow.schema, layout)
     table.create(counts_of(narrow).schema, layout)
-    return Feed(narrow, table, apply)
-
-
-def stream_extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the receipt replies as a stream, and return the logs table that it leaves."""
-    with replayed(Export(spark, data_dir), "node_receipts") as stream:
-        return logs_feed(Warehouse.scratch(spark), CHAIN.logs, stream).catch_up().drop("bucket")
-
-
-def stream_hourly_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the logs as a stream, and return the counts of all closed hours."""
-    with replayed(Export(spark, data_dir), "evm_logs") as stream:
-        feed = hourly_counts_feed(Warehouse.scratch(spark), CHAIN.table("hourly_logs"), stream)
-        return feed.catch_up().drop("block_date")
+    return Feed(narrow, table, apply, side_tables=[seen])
 
 
 def _in_hours(starts: set[int]) -> str:
-    dates = ", ".join(f"DATE '{date}'" for date in set(map(date_of_epoch, starts)))
-    hours = ", ".join(f"timestamp_seconds({start})" for start in starts)
-    return f"block_date IN ({dates}) AND hour_start IN ({hours})"
+    """The condition for some hours, with one range for each run of consecutive ones."""
+    firsts = sorted(start for start in starts if start - _HOUR not in starts)
+    lasts = sorted(start for start in starts if start + _HOUR not in starts)
+    return " OR ".join(
+        f"block_date BETWEEN DATE '{date_of_epoch(first)}' AND DATE '{date_of_epoch(last)}'"
+        f" AND hour_start BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
+        for first, last in zip(firsts, lasts, strict=True)
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -11,21 +11,12 @@ from pyspark.sql import DataFrame
 
 from ledgerkit.operators.dedupe import without_repeats
 from ledgerkit.operators.grouping import summarize
-from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import StoredTable
 
-KEY_BUCKETS = 8
 _MAX_SPANS = 6
-
-
-def in_key_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Add ``bucket``, a hash of the key; a merge rewrites only the buckets that it changes."""
-    return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(keys)}), {buckets})) AS bucket")
-
-
-def bucket_layout(index_columns: int) -> Layout:
-    return Layout(partition_by=("bucket",), index_columns=index_columns)
+# The table property with the most files that any partition had after it was last tidied up.
+_TIDY_FILES = "tidyFiles"
 
 
 def neighbourhood(rows: DataFrame) -> str | None:
@@ -48,6 +39,21 @@ def append_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str], nea
     table.append(without_repeats(rows, keys).join(stored, list(keys), "left_anti"))
 
 
+def tidy_up(table: StoredTable, condensed: Callable[[DataFrame], DataFrame], slack: int) -> None:
+    """Rewrite the partitions in which appended files have piled up, in as few as their size allows.
+
+    That takes ``slack`` files more than twice what a rewrite left, so a large table is rewritten
+    ever more rarely and the cost per batch stays level.
+    """
+    tidy = int(table.properties().get(_TIDY_FILES, 0))
+    counts = table.file_counts()
+    if crowded := {partition for partition, files in counts.items() if files > 2 * tidy + slack}:
+        rows = table.read().where(table.layout().within(crowded))
+        table.replace_partitions(crowded, condensed(rows).hint("rebalance"))
+        counts = table.file_counts()
+        table.set_properties({_TIDY_FILES: str(max(tidy, *(counts[each] for each in crowded)))})
+
+
 def _covering(spans: Sequence[Span]) -> list[Span]:
     """At most ``_MAX_SPANS`` spans that cover these ordered ones, parted at the widest gaps."""
     by_gap = sorted(range(1, len(spans)), key=lambda i: spans[i - 1].last - spans[i].first)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerkit.export import CHAIN, Export
 from ledgerkit.functions import words
 from ledgerkit.functions.quantities import whole_tokens
 from ledgerkit.jobs.tokens import current_tokens
 from ledgerkit.jobs.transfers import TX_FIELDS, TX_KEY
-from ledgerkit.names import TOKEN_TRANSFER
 from ledgerkit.operators.dedupe import once
-from ledgerkit.operators.events import EVENT_KEY, Event, decode_event, matches, transfer_logs
+from ledgerkit.operators.events import EVENT_KEY, Event, decode_event, transfer_logs
 from ledgerkit.operators.joins import lookup
-from ledgerkit.sources.abi import load_events
-from ledgerkit.streaming.feeds import Feed, replayed
+from ledgerkit.streaming.feeds import Feed
 from ledgerkit.streaming.sinks import append_missing, neighbourhood
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.tables import Warehouse
@@ -22,19 +19,15 @@ from ledgerkit.warehouse.tables import Warehouse
 
 def decoded_feed(warehouse: Warehouse, name: str, logs: DataFrame, event: Event) -> Feed:
     """Decode an event from arriving logs, storing each log once however often it arrives."""
-    table = warehouse.stored(name)
-
-    def decoded(rows: DataFrame) -> DataFrame:
-        parties = {"from": "from_address", "to": "to_address"}
-        return decode_event(rows, event, drop_repeats=False).withColumnsRenamed(parties)
+    table, parties = warehouse.stored(name), {"from": "from_address", "to": "to_address"}
+    decoded = decode_event(logs, event, drop_repeats=False).withColumnsRenamed(parties)
 
     def apply(batch: DataFrame) -> None:
         if nearby := neighbourhood(batch):
-            append_missing(table, decoded(batch), EVENT_KEY, nearby)
+            append_missing(table, batch, EVENT_KEY, nearby)
 
-    table.create(decoded(logs).schema, by_date())
-    matching = logs.where(matches(event)).drop("updated_time", "block_hash", "tx_index")
-    return Feed(matching, table, apply)
+    table.create(decoded.schema, by_date())
+    return Feed(decoded, table, apply)
 
 
 def enriched_feed(
@@ -87,20 +80,4 @@ def enriched_feed(
 
     arrivals.create(both.schema, by_date())
     table.create(paired(arrivals.read()).schema, by_date())
-    return Feed(both, table, apply)
-
-
-def stream_decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the logs as a stream, and return the decoded transfers that it stores."""
-    export = Export(spark, data_dir)
-    [event] = load_events(export["abi_files"], [TOKEN_TRANSFER])
-    with replayed(export, "evm_logs") as logs:
-        return decoded_feed(Warehouse.scratch(spark), CHAIN.transfer_events, logs, event).catch_up()
-
-
-def stream_enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay logs and transactions as two streams, and return the enriched transfers."""
-    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    with replayed(export, "evm_logs") as logs, replayed(export, "evm_transactions") as sent:
-        feed = enriched_feed(warehouse, CHAIN.transfers, logs, sent, export["token_registry"])
-        return feed.catch_up().drop("block_date")
+    return Feed(both, table, apply, side_tables=[arrivals])

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.tables import StoredTable, Warehouse
 
+log = logging.getLogger(__name__)
+
 DEV_SUFFIX = "_dev"
 
 
 def clone_table(
     warehouse: Warehouse, source: str, target: str | None = None, limit: int | None = None
 ) -> StoredTable:
-    """Make a table for development, by default named like the source plus ``_dev``.
+    """Make or refresh a table for development, by default named like the source plus ``_dev``.
+
+    Without ``limit`` no data is copied. The clone is a snapshot: it keeps the rows and the progress
+    that the source has now, and neither sees the other's later changes. With ``limit`` it is an
+    independent copy of that many rows, which claims no range, as it holds none completely.
 
-    Without ``limit`` no data is copied: the clone shows the source's present rows and keeps its
-    own inserts and deletions to itself. With ``limit`` it is an independent copy of that many
-    rows. Either way it starts with the source's properties.
+    An existing target is replaced only if its name ends in ``_dev``.
     """
     original = warehouse.table(source)
     if not original.exists():
         raise LookupError(f"cannot clone {source}: there is no such table")
     clone = warehouse.stored(target or source + DEV_SUFFIX)
     if clone.exists():
-        raise ValueError(f"cannot clone {source}: {clone.name} already exists")
-    layout = original.layout() if isinstance(original, StoredTable) else Layout()
-    properties = {**original.properties(), "cloneOf": source}
+        if clone is original or not clone.name.endswith(DEV_SUFFIX):
+            raise ValueError(f"cannot clone {source}: {clone.name} already exists")
+        log.warning("%s is replaced by a new clone of %s", clone.name, source)
     if limit is None:
-        clone.create(original.read().schema, layout, base=source)
-        clone.set_properties(properties)
+        clone.reset_to(original, {**original.properties(), "cloneOf": source})
     else:
+        layout = original.layout() if isinstance(original, StoredTable) else Layout()
+        properties = {**dict.fromkeys(clone.properties(), ""), "cloneOf": source}
         # A lone task stops after ``limit`` rows, whereas every one of many would read that many.
         clone.overwrite(original.read().coalesce(1).limit(limit), layout, properties)
     return clone

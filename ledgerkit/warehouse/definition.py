@@ -21,8 +21,10 @@ class Definition:
         columns: Names and SQL types, in their declared order.
         folder: The table's location, relative to its home folder.
         carried: Partition folders in earlier locations that still belong to the table.
-        base: For a clone, the table whose rows it shows in addition to its own.
-        shadowed: Partitions of the base that the clone has rewritten or dropped.
+        inherited: For a clone, the data files of its source that it shows in addition to its own,
+            by their folders relative to the warehouse.
+        base: For a clone of a mounted input, which has no files to list, the name of that input.
+        created, rewritten: When the table was made and last had rows replaced, in epoch seconds.
     """
 
     table_id: str
@@ -31,8 +33,10 @@ class Definition:
     folder: str
     carried: list[str] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
+    inherited: dict[str, list[str]] = field(default_factory=dict)
     base: str | None = None
-    shadowed: list[list[str | None]] = field(default_factory=list)
+    created: float = 0.0
+    rewritten: float = 0.0
     revision: int = 0
 
     @property
@@ -60,7 +64,8 @@ def load(files: Files, home: str) -> Definition | None:
         return None
     newest = max(stored, key=lambda fields: fields["revision"])
     layout = {k: tuple(v) if isinstance(v, list) else v for k, v in newest["layout"].items()}
-    return Definition(**{**newest, "layout": Layout(**layout)})
+    known = {key: newest[key] for key in newest.keys() & Definition.__dataclass_fields__}
+    return Definition(**{**known, "layout": Layout(**layout)})
 
 
 def _slot(home: str, revision: int) -> str:

@@ -54,6 +54,11 @@ class Files:
         self._own_folders.add(folder)
         return folder
 
+    def spare(self, parent: str) -> None:
+        """Never remove the folders that this object has made in ``parent`` so far."""
+        inside = [own for own in list(self._own_folders) if own.startswith(f"{parent}/")]
+        self._own_folders.difference_update(inside)
+
     def remove_if_own(self, path: str) -> bool:
         """Remove a path only if it is, or lies in, a folder that this object made."""
         if not any(f"{path}/".startswith(f"{own}/") for own in list(self._own_folders)):

@@ -95,3 +95,7 @@ def by_date(*cluster_by: str) -> Layout:
     End ``cluster_by`` with the row's key, so that even a huge block can be split over tasks.
     """
     return Layout(partition_by=("block_date",), cluster_by=cluster_by, index_columns=3)
+
+
+# The layout of summaries with many rows a day, whose first two columns are their key.
+DAILY_SUMMARY = Layout(partition_by=("block_date",), index_columns=2)

@@ -6,14 +6,17 @@ a job that stops midway leaves the table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import quoted
-from ledgerkit.operators.dedupe import latest_by
+from ledgerkit.functions.utc import PERIOD_SECONDS
+from ledgerkit.session import cached
 from ledgerkit.warehouse.layout import Partition
+from ledgerkit.warehouse.progress import BLOCK, RETAINED_FROM, Progress, Span
 from ledgerkit.warehouse.tables import StoredTable
 
 
@@ -29,43 +32,46 @@ def delete_rows(table: StoredTable, condition: str) -> set[Partition]:
 def replace_rows(table: StoredTable, condition: str, rows: DataFrame) -> None:
     """Swap the rows that meet a SQL condition for others, which may be derived from them."""
     stored, layout = table.read(), table.layout()
-    if touched := layout.partitions_of(stored.where(condition).unionByName(rows)):
-        kept = stored.where(f"{layout.within(touched)} AND ({condition}) IS NOT TRUE")
-        table.replace_partitions(touched, kept.unionByName(rows))
+    with cached(rows):
+        if touched := layout.partitions_of(stored.where(condition).unionByName(rows)):
+            kept = stored.where(f"{layout.within(touched)} AND ({condition}) IS NOT TRUE")
+            table.replace_partitions(touched, kept.unionByName(rows))
 
 
-def merge(
+def replace_keys(
     table: StoredTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    keep: str = "true",
-    deletions: DataFrame | None = None,
+    keys: DataFrame,
+    rows: DataFrame,
+    nearby: str = "true",
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Insert, update and delete: of a key's stored row and changes, the highest ``order`` wins.
+    """Insert, update and delete: swap the stored rows that have one of the ``keys`` for ``rows``.
 
-    A winner that does not meet the condition ``keep`` deletes its key. If changes can arrive out of
-    order, pass all earlier ``deletions`` too. The partition of a row must follow from its key.
+    ``keys`` has some of the table's columns. If all rows with these keys are known to meet the
+    condition ``nearby``, the others are not searched. ``properties`` change in the same step.
     """
-    layout, known = table.layout(), table.read()
-    if deletions is not None:
-        known = known.unionByName(deletions)
-    if touched := layout.partitions_of(changes):
-        rivals = known.where(layout.within(touched)).unionByName(changes)
-        table.replace_partitions(touched, latest_by(rivals, keys, order).where(keep))
+    stored, layout = table.read(), table.layout()
+    with cached(rows):
+        stale = stored.where(nearby).join(keys, keys.columns, "left_semi")
+        if touched := layout.partitions_of(stale.unionByName(rows)):
+            kept = stored.where(layout.within(touched)).join(keys, keys.columns, "left_anti")
+            table.replace_partitions(touched, kept.unionByName(rows), properties)
 
 
 def retain_newest(table: StoredTable, count: int) -> set[Partition]:
     """Keep the ``count`` newest dates of a table partitioned by date first; -1 keeps all.
 
-    No row is read or rewritten. Returns the expired partitions.
+    No row is rewritten. The committed range is cut in the same step, so that no job downstream
+    takes an expired date for an empty one. Returns the expired partitions.
     """
-    if count < 0 or not table.layout().partition_by:
+    leading = table.layout().partition_by[:1]
+    if count < 0 or (*leading, "date") not in table.read().dtypes:
         return set()
     partitions = table.partitions()
     dates = sorted({partition[0] for partition in partitions} - {None}, reverse=True)
     if expired := {partition for partition in partitions if partition[0] in set(dates[count:])}:
-        table.replace_partitions(expired, None)
+        oldest_kept = {partition for partition in partitions if partition[0] in dates[:count][-1:]}
+        table.replace_partitions(expired, None, _range_from(table, oldest_kept))
     return expired
 
 
@@ -84,3 +90,21 @@ def compact(table: StoredTable, max_files: int) -> bool:
         merged = rows.repartitionByRange(*order).coalesce(max(max_files // 2, 1))
         table.replace_partitions([partition], merged, shuffle=False)
     return bool(crowded)
+
+
+def _range_from(table: StoredTable, oldest: set[Partition]) -> dict[str, str]:
+    """The properties that let a table's range begin with some partitions of one date, if any."""
+    progress = table.progress()
+    if not progress.span:
+        return {}
+    if not oldest:
+        first = progress.span.last + 1
+    elif progress.grain != BLOCK:
+        midnight = datetime.fromisoformat(next(iter(oldest))[0]).replace(tzinfo=UTC)
+        first = int(midnight.timestamp()) // PERIOD_SECONDS[progress.grain]
+    elif "block_number" in (rows := table.read()).columns:
+        [first] = rows.where(table.layout().within(oldest)).selectExpr("min(block_number)").first()
+    else:
+        return {}
+    kept = Progress(progress.span & Span(first, progress.span.last), progress.grain)
+    return {**kept.to_properties(), RETAINED_FROM: str(first)}

@@ -9,6 +9,8 @@ from ledgerkit.functions.utc import PERIOD_SECONDS
 
 BLOCK = "block"
 GRAINS = (BLOCK, *PERIOD_SECONDS)
+# The table property with the first block or period that retention has left; none before it loads.
+RETAINED_FROM = "retainedFrom"
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 import re
+import time
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from threading import Lock
@@ -151,11 +153,16 @@ class StoredTable(Table):
 
     def read(self) -> DataFrame:
         definition, rows = self._definition(), self.own_rows()
-        if definition.base is None:
-            return rows
-        shadowed = definition.layout.within(map(tuple, definition.shadowed))
-        inherited = self._warehouse.table(definition.base).read().where(f"NOT {shadowed}")
-        return rows.unionByName(inherited)
+        if definition.base:
+            rows = rows.unionByName(self._warehouse.table(definition.base).read())
+        root, depth = self._files.root, len(definition.layout.partition_by)
+        paths = defaultdict(list)
+        for folder, names in definition.inherited.items():
+            paths[folder.rsplit("/", depth)[0]] += [f"{root}/{folder}/{name}" for name in names]
+        for location, files in paths.items():
+            reader = self._spark.read.schema(rows.schema).option("basePath", f"{root}/{location}")
+            rows = rows.unionByName(reader.parquet(*files))
+        return rows
 
     def own_rows(self) -> DataFrame:
         """The rows in the table's own files: all, unless it is a clone."""
@@ -163,11 +170,29 @@ class StoredTable(Table):
         self._spark.catalog.refreshTable(self.identifier)
         return self._spark.table(self.identifier).selectExpr(*columns)
 
-    def create(self, schema: StructType, layout: Layout, base: str | None = None) -> None:
-        """Create the table unless it exists. With a ``base`` it also shows that table's rows."""
-        if not self.exists():
+    def times(self) -> tuple[float, float]:
+        """When the table was created, and when rows were last replaced in it, in epoch seconds."""
+        definition = self._definition()
+        return definition.created, max(definition.created, definition.rewritten)
+
+    def create(self, schema: StructType, layout: Layout) -> None:
+        """Create the table unless it exists, in which case it must have these columns."""
+        if existing := definitions.load(self._files, self.home):
+            self._require_columns(schema.names, existing)
+        else:
             definition = _first_definition(schema, layout, self._new_folder())
-            definitions.save(self._files, self.home, replace(definition, base=base))
+            definitions.save(self._files, self.home, definition)
+
+    def reset_to(self, source: Table, properties: Mapping[str, str]) -> None:
+        """Make the table show the rows that ``source`` has now, and no others, without a copy."""
+        if isinstance(source, StoredTable):
+            self._files.spare(source.home)
+            original = source._definition()
+            layout, base, inherited = original.layout, original.base, source._files_read()
+        else:
+            layout, base, inherited = Layout(), source.name, {}
+        new = _first_definition(source.read().schema, layout, self._new_folder())
+        self._start_over(replace(new, base=base, inherited=inherited, properties=dict(properties)))
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows to an existing table; columns are matched by name."""
@@ -193,11 +218,7 @@ class StoredTable(Table):
         """Create the table or replace it wholly, columns and layout too, in one step."""
         folder = self._write(layout.arrange(rows, shuffle), layout)
         new = _first_definition(rows.schema, layout, folder)
-        if old := definitions.load(self._files, self.home):
-            new = replace(
-                new, table_id=old.table_id, properties=old.properties, revision=old.revision
-            )
-        self._switch(_with_properties(new, properties or {}), old.locations if old else ())
+        self._start_over(_with_properties(new, {**self.properties(), **(properties or {})}))
         return self
 
     def replace_partitions(
@@ -225,16 +246,20 @@ class StoredTable(Table):
             _with_properties(old, properties or {}),
             folder=folder,
             carried=[path for partition, path in folders.items() if partition not in partitions],
-            shadowed=list({*map(tuple, old.shadowed), *partitions}) if old.base else [],
+            inherited={
+                path: names
+                for path, names in old.inherited.items()
+                if old.layout.partition_at(path) not in partitions
+            },
+            base=None if partitions else old.base,
         )
         self._switch(new, {*folders.values(), *old.locations} - {*new.carried, *new.locations})
 
     def partitions(self) -> set[Partition]:
-        """The partitions that the table has; only for a clone must rows be read to tell."""
+        """The partitions that the table has, told by its folders."""
         definition = self._definition()
-        if definition.base:
-            return definition.layout.partitions_of(self.read())
-        return set(self._partition_folders(definition))
+        inherited = map(definition.layout.partition_at, definition.inherited)
+        return {*self._partition_folders(definition), *inherited}
 
     def file_counts(self) -> dict[Partition, int]:
         """How many data files the table has written to each of its partitions."""
@@ -242,16 +267,25 @@ class StoredTable(Table):
         return {partition: len(self._entries(path)) for partition, path in folders.items()}
 
     def unused_folders(self) -> list[str]:
-        """Folders that earlier runs wrote and that the table no longer reads."""
-        definition = self._definition()
-        used = set(self._partition_folders(definition).values())
+        """Folders that earlier runs wrote and that neither the table nor a clone reads any more."""
+        definition, tables = self._definition(), map(self._warehouse.table, self._warehouse.names())
+        used = {f"{self.home}/{path}" for path in self._partition_folders(definition).values()}
+        for clone in (table for table in tables if isinstance(table, StoredTable)):
+            used |= {f"{self._files.root}/{path}" for path in clone._definition().inherited}
         return [
             f"{self.home}/{path}"
             for location in self._files.entries(self.home)
             for path in self._folders_below(location, definition.layout)
-            if path not in used
+            if f"{self.home}/{path}" not in used
         ]
 
+    def _files_read(self) -> dict[str, list[str]]:
+        """The names of all data files that the table shows, by their folders in the warehouse."""
+        definition, home = self._definition(), self.name.replace(".", "/")
+        folders = self._partition_folders(definition).values()
+        own = {f"{home}/{path}": names for path in folders if (names := self._entries(path))}
+        return definition.inherited | own
+
     def _definition(self) -> Definition:
         if definition := definitions.load(self._files, self.home):
             return definition
@@ -280,10 +314,13 @@ class StoredTable(Table):
             self.replace_partitions([()], self.read(), shuffle=False)
         return self._registered()
 
+    def _require_columns(self, names: list[str], definition: Definition) -> None:
+        if set(names) != set(definition.columns):
+            raise ValueError(f"{self.name} has columns {list(definition.columns)}, not {names}")
+
     def _conformed(self, rows: DataFrame, definition: Definition) -> DataFrame:
         columns = definition.columns
-        if set(rows.columns) != set(columns):
-            raise ValueError(f"{self.name} has columns {list(columns)}, not {rows.columns}")
+        self._require_columns(rows.columns, definition)
         if dict(rows.dtypes) == columns and rows.columns == list(columns):
             return rows
         return rows.selectExpr(
@@ -312,9 +349,15 @@ class StoredTable(Table):
         paths = [*definition.carried, *self._folders_below(definition.folder, definition.layout)]
         return {definition.layout.partition_at(path): path for path in paths}
 
+    def _start_over(self, new: Definition) -> None:
+        """Switch to a definition that shares no folder with the present one, if there is one."""
+        if old := definitions.load(self._files, self.home):
+            new = replace(new, table_id=old.table_id, created=old.created, revision=old.revision)
+        self._switch(new, old.locations if old else ())
+
     def _switch(self, definition: Definition, retired: Collection[str]) -> None:
         """Make a new definition the current one; until it is saved, readers see the old table."""
-        definitions.save(self._files, self.home, definition)
+        definitions.save(self._files, self.home, replace(definition, rewritten=time.time()))
         self._registered()
         for folder in retired:
             if not self._files.remove_if_own(f"{self.home}/{folder}"):
@@ -325,7 +368,7 @@ def _first_definition(schema: StructType, layout: Layout, folder: str) -> Defini
     columns = {field.name: field.dataType.simpleString() for field in schema}
     if unknown := {*layout.partition_by, *layout.cluster_by} - set(columns):
         raise ValueError(f"cannot arrange rows by {sorted(unknown)}: they have {list(columns)}")
-    return Definition(unique_name("table"), columns, layout, folder)
+    return Definition(unique_name("table"), columns, layout, folder, created=time.time())
 
 
 def _with_properties(definition: Definition, changes: Mapping[str, str]) -> Definition:

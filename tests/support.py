@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import ledgerkit
-from ledgerkit.sources.schemas import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -34,10 +33,9 @@ def library_queries() -> list[Callable]:
 def duckdb_rows(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

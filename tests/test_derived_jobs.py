@@ -1,6 +1,7 @@
-"""Derived tables that follow a growing upstream end up as if they had been built in one run."""
+"""Derived tables end up as if built in one run, in whatever order input is loaded or mended."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerkit.analytics import prices
 from ledgerkit.equivalents import equivalent_sql
@@ -9,7 +10,6 @@ from ledgerkit.jobs.summaries import active_contracts_job
 from ledgerkit.names import ABI_FILES, VIEW_CALLS
 from ledgerkit.plans.chain import derived_jobs, load_chain
 from ledgerkit.plans.settings import Settings
-from ledgerkit.quality.rules import misdated
 from ledgerkit.sources.uploads import load_fund_wallets
 from ledgerkit.warehouse.progress import Span
 from ledgerkit.warehouse.tables import Warehouse
@@ -19,34 +19,62 @@ from tests.support import assert_same_rows, duckdb_rows
 JOBS = [job for job in derived_jobs(CHAIN) if not job.output.endswith("sketches")]
 
 
-def loaded(export, shares):
-    """A warehouse after one run for each share of the chain that its inputs have committed."""
+def loaded(export, *shares):
+    """A warehouse after one run for each part of the chain that its inputs have committed."""
     warehouse, chain = Warehouse.scratch(export.spark), block_extent(export["evm_blocks"])
     load_fund_wallets(warehouse, export["etf_csv_lines"])
-    well_dated = export["token_transfers"].where(f"NOT ({misdated()})")
-    for share in shares:
-        committed = Span(chain.first, chain.first + int(share * chain.size))
+    for ends in shares:
+        committed = Span(*(chain.first + int(end * chain.size) for end in ends))
         export.mount(warehouse, *STORED_TABLES, ABI_FILES, VIEW_CALLS, committed=committed)
-        warehouse.mount(CHAIN.transfers, well_dated, committed)
-        load_chain(warehouse, Settings(CHAIN), JOBS)
+        load_chain(warehouse, Settings(CHAIN, backward=True), JOBS)
     return warehouse
 
 
 @pytest.fixture(scope="module")
 def at_once(export):
-    return loaded(export, [1])
+    return loaded(export, (0, 1))
 
 
 @pytest.fixture(scope="module")
 def in_parts(export):
-    return loaded(export, [0.2, 0.6, 1])
+    return loaded(export, (0, 0.2), (0, 0.6), (0, 1))
+
+
+@pytest.fixture(scope="module")
+def backward(export):
+    return loaded(export, (0.7, 1), (0.2, 1), (0, 1))
+
+
+@pytest.fixture(scope="module")
+def repaired(export, at_once):
+    """Some blocks first hold made-up rows instead of their own, and are then repaired."""
+    warehouse, whole = Warehouse.scratch(export.spark), at_once.table(CHAIN.logs).progress().span
+    damaged = Span(*(whole.first + int(end * whole.size) for end in (0.15, 0.2)))
+    damages = [damaged, Span(damaged.first + whole.size // 4, damaged.last + whole.size // 4)]
+    is_damaged = " OR ".join(span.holds() for span in damages)
+    load_fund_wallets(export.mount(warehouse, ABI_FILES, VIEW_CALLS), export["etf_csv_lines"])
+    for name in STORED_TABLES:
+        rows = at_once.table(name).read()
+        if "block_number" in rows.columns:
+            parties = {"contract_address", "from_address", "number_tx"} & set(rows.columns)
+            wrong = {party: F.lit(7).cast(rows.schema[party].dataType) for party in parties}
+            intact = rows.where(f"NOT ({is_damaged})")
+            rows = intact.union(rows.where(is_damaged).withColumns(wrong))
+        warehouse.mount(name, rows, whole)
+    load_chain(warehouse, Settings(CHAIN), JOBS)
+    export.mount(warehouse, *STORED_TABLES, committed=whole)
+    for span in damages:
+        load_chain(warehouse, Settings(CHAIN, repair=span), JOBS)
+    return warehouse
 
 
 @pytest.mark.parametrize("name", [job.output for job in JOBS])
-def test_three_runs_give_the_table_of_one(at_once, in_parts, name):
+@pytest.mark.parametrize("history", ["in_parts", "backward", "repaired"])
+def test_several_runs_give_the_table_of_one(at_once, request, history, name):
+    table = request.getfixturevalue(history).table(name)
     assert not at_once.table(name).read().isEmpty()
-    assert in_parts.table(name).progress() == at_once.table(name).progress()
-    assert_same_rows(in_parts.table(name).read(), at_once.table(name).read())
+    assert table.progress() == at_once.table(name).progress()
+    assert_same_rows(table.read(), at_once.table(name).read())
 
 
 def test_the_debuts_table_stands_in_for_the_history_of_logs(export, in_parts):

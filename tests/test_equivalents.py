@@ -1,29 +1,11 @@
 """Every query against its DuckDB statement, and on tables without rows."""
 
-import shutil
-
-import pyarrow.parquet as pq
 import pytest
 
 from ledgerkit.equivalents import equivalent_sql
-from ledgerkit.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, duckdb_rows, library_queries
 
 QUERIES = library_queries()
-CONFIGURATION = ("abi_files", "warehouse_tables")
-
-
-@pytest.fixture(scope="module")
-def empty_dir(data_dir, tmp_path_factory):
-    """An export of a chain that is set up but has no data yet."""
-    folder = tmp_path_factory.mktemp("empty")
-    for table in SCHEMAS:
-        source, target = f"{data_dir}/{table}.parquet", folder / f"{table}.parquet"
-        if table in CONFIGURATION:
-            shutil.copyfile(source, target)
-        else:
-            pq.write_table(pq.read_schema(source).empty_table(), target)
-    return str(folder)
 
 
 @pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES)))

@@ -9,7 +9,8 @@ import pytest
 from ledgerkit.jobs import extract, origin
 from ledgerkit.names import ABI_FILES, BLOCK_REPLIES, RECEIPT_REPLIES, VIEW_CALLS
 from ledgerkit.plans.chain import core_jobs, load_chain
-from ledgerkit.plans.runner import Step, run_job, write_step
+from ledgerkit.plans.job import Step
+from ledgerkit.plans.runner import run_job, write_step
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources import replies
 from ledgerkit.warehouse.progress import Span
@@ -146,3 +147,49 @@ def test_a_refetched_block_is_loaded_by_a_repair(spark, export):
     per_block = transfers.read().groupBy("block_number").count()
     assert rows_of(per_block) == [(n, 2) for n in range(20, 30)]
     assert warehouse.table("test_origin.transaction_blocks_rejected").read().isEmpty()
+
+
+def test_late_replies_reach_every_table_although_runs_stop_midway(spark, export):
+    def with_late_replies(warehouse):
+        # Block 25 is answered at last, 27 loses its transfers, and 21 gets nothing but noise.
+        late = {
+            BLOCK_REPLIES: [reply(25, block_json(25), 1), reply(21, block_json(21), 1)],
+            RECEIPT_REPLIES: [reply(27, receipts_json(27, transfers=0), 1), reply(21, "<html>", 1)],
+        }
+        for name, rows in late.items():
+            so_far = warehouse.table(name).read()
+            warehouse.mount(name, so_far.union(table(spark, "node_blocks", rows)), BLOCKS)
+        return warehouse
+
+    def files():
+        tables = map(warehouse.table, warehouse.names())
+        return {path for each in tables for path in each.read().inputFiles()}
+
+    warehouse, fresh = (chain_with_inputs(spark, export) for _ in range(2))
+    *_, transfers = load_chain(warehouse, SETTINGS)
+    first_day = {path for path in files() if "2025-01-01" in path}
+    bystanders = rows_of(transfers.read().where("block_number != 27"))
+    load_chain(with_late_replies(warehouse), SETTINGS, core_jobs(TEST)[:1])
+    load_chain(warehouse, SETTINGS, core_jobs(TEST)[:5])
+    load_chain(warehouse, SETTINGS)
+
+    for expected in load_chain(with_late_replies(fresh), SETTINGS):
+        rows = warehouse.table(expected.name).read().drop("updated_time", "fetched_at")
+        rows = rows.distinct() if expected.name == TEST.tokens else rows
+        assert_same_rows(rows, expected.read().drop("updated_time", "fetched_at"))
+    assert rows_of(transfers.read().where("block_number NOT IN (25, 27)")) == bystanders
+    assert warehouse.table("test_origin.blocks_receipt_rejected").read().count() == 1
+    settled = files()
+    load_chain(warehouse, SETTINGS)
+    assert first_day < settled == files()
+
+
+def test_receipts_are_matched_in_any_order(spark):
+    block, [first], [second] = block_json(1), receipts_json(1), receipts_json(2)
+    block["transactions"] += [*block_json(2)["transactions"], *block_json(3)["transactions"]]
+    payloads = block, [{**second, "status": "0x0"}, first]
+    sides = (table(spark, "node_blocks", [reply(1, payload)]) for payload in payloads)
+    sent = extract.replied_transactions(*sides)
+    assert rows_of(sent.select("hash", "success")) == [
+        (first["transactionHash"], True), (second["transactionHash"], False),
+    ]

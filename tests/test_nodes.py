@@ -4,12 +4,11 @@ import json
 
 import pytest
 
-from ledgerkit.equivalents import expand
 from ledgerkit.plans.settings import Settings
 from ledgerkit.sources import nodes
 from ledgerkit.sources.rpc import NodePool, post_json
 from tests.builders import TEST, address, block_json, call, receipts_json, table, word
-from tests.support import assert_same_rows, duckdb_rows, rows_of
+from tests.support import rows_of
 
 SETTINGS = Settings(TEST, max_retries=3, retry_wait_ms=0)
 
@@ -67,18 +66,7 @@ def test_a_response_is_returned_as_text():
     assert post_json('data:application/json,{"result":"0x1"}', "{}") == '{"result":"0x1"}'
 
 
-def test_playback_stops_at_the_first_valid_recorded_reply(spark, data_dir):
-    outcomes = nodes.fetch_from_live_nodes(spark, data_dir)
-    expected = """
-        SELECT block_number::VARCHAR AS subject, min(place) AS attempts,
-            arg_min(payload, place) AS payload
-        FROM (SELECT block_number, fetched_at,
-            dense_rank() OVER (PARTITION BY block_number ORDER BY fetched_at) AS place
-            FROM node_blocks)
-        JOIN valid_block_replies USING (block_number, fetched_at)
-        WHERE place <= 11 GROUP BY 1"""
-    blocks = outcomes.where("source = 'blocks' AND answered")
-    answered = blocks.select("subject", "attempts", "payload")
-    assert_same_rows(answered, duckdb_rows(data_dir, expand(expected)))
-    assert outcomes.count() == outcomes.select("source", "subject").distinct().count()
-    assert rows_of(outcomes.where("NOT answered").select("attempts").distinct()) == [(11,)]
+def test_the_settings_decide_how_many_tasks_fetch():
+    given = {"chain_name": "test", "rpc_list": "first, second", "max_concurrent_blocks": "3"}
+    assert nodes.node_pool(Settings.from_properties(given)) == NodePool(("first", "second"), 3)
+    assert nodes.node_pool(Settings.from_properties(given | {"fetch_tasks": "40"})).tasks == 40

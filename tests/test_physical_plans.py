@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerkit.analytics.holders import balance_changes
-from ledgerkit.jobs import extract, origin, transfers
+from ledgerkit.jobs import decode, extract, origin, transfers
 from ledgerkit.operators.events import TRANSFER_HASH, decode_event
 from ledgerkit.sources.abi import load_events
 from tests.support import physical_plan
@@ -38,6 +38,18 @@ def test_replies_are_parsed_once_and_unneeded_payloads_are_not_shuffled(export):
     assert shuffled and not any("payload" in re.sub(r"\(.*\)", "", each) for each in shuffled)
 
 
+def test_transactions_take_one_parse_and_one_shuffle_of_each_reply(export):
+    sent = extract.replied_transactions(export["node_blocks"], export["node_receipts"])
+    plan = physical_plan(sent)
+    assert plan.count("from_json(") == plan.count("FileScan") == shuffles(plan) == 2
+
+
+def test_logs_are_never_shuffled_by_their_event_hash(export):
+    plan = physical_plan(decode.parameter_values(export["evm_logs"], export["abi_files"]))
+    assert plan.count("BroadcastHashJoin") == 2 and shuffles(plan) == 1
+    assert plan.index("Exchange hashpartitioning(block_number") < plan.index("LeftSemi")
+
+
 def test_enriching_forces_no_broadcast_and_skips_call_data(export, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     events = transfers.transfer_events(export["evm_logs"])

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from ledgerkit.catalog.profile import catalog_columns, catalog_tables
 from ledgerkit.export import CHAIN, STORED_TABLES
 from ledgerkit.quality import rules
+from ledgerkit.quality.bounds import Expectations, bounds_report
 from ledgerkit.quality.layout import check_table_layout, layout_report
 from ledgerkit.quality.transfers import duplicate_events, quarantine
 from ledgerkit.session import local_frame
@@ -121,3 +122,16 @@ def test_an_upload_replaces_the_wallets_and_explains_bad_lines(spark, warehouse,
         ]
     rejected = warehouse.table(f"{FUND_WALLETS}_rejected").read()
     assert [row[-1] for row in rows_of(rejected)] == list(filter(None, lines.values()))
+
+
+def test_expectations_for_a_symbol_override_what_its_rows_suggest(spark):
+    cases = [("A", 18, 5.0)] * 2 + [("A", 6, 5.0), ("B", 2, float("nan")), ("B", None, 1.0)]
+    rows = [block(n, symbol=s, decimals=d, value=v) for n, (s, d, v) in enumerate(cases)]
+    expected = Expectations(blocks_per_day=(5, 5), decimals={"A": 6}, values={"A": (1, 5)})
+    assert rows_of(bounds_report(table(spark, "token_transfers", rows), expected)) == [
+        ("blocks_per_day", "2025-01-01", None, 5, 5, True),
+        ("symbol_decimals", "A", 6, 3, 2, False),
+        ("symbol_decimals", "B", 2, 2, 1, False),
+        ("symbol_values", "A", 6, 3, 1, True),
+        ("symbol_values", "B", 2, 2, 0, False),
+    ]

@@ -1,20 +1,25 @@
 """Incremental runs: any order of runs, stops and retries gives the table of one full run."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from ledgerkit.jobs import summaries
 from ledgerkit.plans import clock
 from ledgerkit.plans.backlog import planned_windows
-from ledgerkit.plans.runner import Job, Step, purge_unconfirmed, run_job, write_step
+from ledgerkit.plans.chain import load_chain
+from ledgerkit.plans.job import Job, Step
+from ledgerkit.plans.runner import purge_unconfirmed, run_job, write_step
 from ledgerkit.plans.settings import Settings, parse_properties
 from ledgerkit.plans.windows import pending_spans
+from ledgerkit.warehouse.clones import clone_table
 from ledgerkit.warehouse.layout import by_date
 from ledgerkit.warehouse.progress import EMPTY, Progress, Span
 from tests import builders
@@ -132,13 +137,15 @@ def test_moving_the_range_back_reloads_its_end(warehouse, offer):
     assert blocks_in(run_job(warehouse, COPY, SETTINGS)) == list(range(41))
 
 
-def test_failed_iterations_are_retried_and_never_committed(warehouse, offer):
+def test_failed_iterations_are_retried_and_never_committed(spark, warehouse, offer, tmp_path):
+    # Deliberately unreadable, as a file is while its storage has an outage.
+    (tmp_path / "lost.parquet").write_text("not here")
     tries = []
 
     def flaky(step):
-        tries.append(step.span)
-        fails = len(tries) % 3 != 0
-        return COPY.build(step).where("raise_error('lost') IS NULL" if fails else "true")
+        tries.extend([step.span] if step.span else [])
+        rows = COPY.build(step)
+        return spark.read.schema(rows.schema).parquet(str(tmp_path)) if len(tries) % 3 else rows
 
     offer(0, 9)
     job = replace(COPY, build=flaky)
@@ -149,14 +156,34 @@ def test_failed_iterations_are_retried_and_never_committed(warehouse, offer):
     assert len(tries) == 5 and warehouse.table(job.output).progress().span == Span(0, 9)
 
 
-def test_a_query_that_spark_rejects_is_not_retried(warehouse, offer, caplog):
+@pytest.mark.parametrize("fault", ["nope", "1 DIV (number_tx - 1) > 0", "raise_error('x') IS NULL"])
+def test_a_fault_of_the_query_or_its_data_is_not_retried(warehouse, offer, caplog, fault):
     offer(0, 9)
-    with pytest.raises(AnalysisException):
-        misspelled = replace(COPY, build=lambda step: COPY.build(step).select("nope"))
-        run_job(warehouse, misspelled, SETTINGS)
+    faulty = replace(COPY, build=lambda step: COPY.build(step).where(fault))
+    with pytest.raises(PySparkException):
+        run_job(warehouse, faulty, SETTINGS)
     assert "retried" not in caplog.text
 
 
+@pytest.mark.parametrize(("dropped", "complaint"), [("number_tx", "has columns"), ("", "no job")])
+def test_a_job_never_deletes_rows_that_something_else_stored(warehouse, offer, dropped, complaint):
+    offer(0, 9)
+    rows = warehouse.table("test.blocks").read().drop(dropped)
+    table = warehouse.stored(COPY.output).overwrite(rows, by_date())
+    with pytest.raises(ValueError, match=complaint):
+        run_job(warehouse, COPY, SETTINGS)
+    assert blocks_in(table) == list(range(100))
+
+
+def test_a_job_resumes_a_clone_from_the_clones_own_progress(warehouse, offer):
+    offer(0, 9)
+    clone = clone_table(warehouse, run_job(warehouse, COPY, SETTINGS).name)
+    offer(0, 19)
+    run_job(warehouse, COPY, SETTINGS)
+    run_job(warehouse, replace(COPY, output=clone.name), SETTINGS)
+    assert blocks_in(clone) == list(range(20))
+
+
 def test_repair_recomputes_only_its_blocks(warehouse, offer):
     offer(0, 60)
     run_job(warehouse, COPY, replace(SETTINGS, end_block=50))
@@ -174,6 +201,41 @@ def test_retention_follows_a_run(warehouse, offer):
     assert blocks_in(table) == list(range(72, 100))
 
 
+def test_expired_dates_are_neither_reloaded_nor_taken_for_empty(warehouse, offer):
+    offer(0, 99)
+    run_job(warehouse, COPY, replace(SETTINGS, retained_dates=3))
+    table = run_job(warehouse, COPY, replace(SETTINGS, backward=True))
+    assert table.progress().span == Span(48, 99) and blocks_in(table) == list(range(48, 100))
+    days = Job("test.days", (COPY.output,), lambda step: step.periods(), grain="day")
+    assert run_job(warehouse, days, SETTINGS).read().count() == 2
+
+
+def test_a_load_expires_no_date_before_the_tables_downstream_have_read_it(warehouse, offer):
+    kept_forever = Job("test.archive", (COPY.output,), lambda step: step.read(COPY.output))
+    one_date = replace(SETTINGS, retained_dates=1)
+    for last in (9, 99):
+        offer(0, last)
+        copy, archive = load_chain(warehouse, one_date, [COPY, kept_forever])
+    assert (blocks_in(copy), blocks_in(archive)) == (list(range(96, 100)), list(range(100)))
+
+
+def test_by_default_a_long_history_is_committed_in_several_iterations():
+    spans = [span for _, span in pending_spans(Span(0, 999_999), EMPTY, 300, Settings(TEST))]
+    assert len(spans) > 10 and sum(span.size for span in spans) == 1_000_000
+
+
+def test_the_example_job_of_the_readme_runs_twice(spark, warehouse, monkeypatch):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n([^`]*run_job[^`]*)```", readme)
+    monkeypatch.setattr("ledgerkit.warehouse.tables.Warehouse", lambda *_: warehouse)
+    creations = [builders.transaction(n, to_address=None) for n in range(6)]
+    for last in (2, 5):
+        sent = builders.table(spark, "evm_transactions", creations)
+        warehouse.mount("alpha.transactions", sent, Span(0, last))
+        exec(example, {})
+    assert blocks_in(warehouse.table("alpha.creations")) == list(range(6))
+
+
 def test_a_step_prunes_the_dates_of_a_stored_upstream(warehouse, offer):
     offer(0, 99)
     run_job(warehouse, COPY, SETTINGS)

@@ -1,16 +1,14 @@
 """Streams give the same table whatever the order of arrival, and across stops and replays."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerkit.export import Export
-from ledgerkit.session import shared_folder
+from ledgerkit.operators.events import TRANSFER_HASH
 from ledgerkit.sources.abi import load_events
 from ledgerkit.streaming.contracts import allowances_feed, new_contracts_feed
-from ledgerkit.streaming.feeds import arriving, replayed
+from ledgerkit.streaming.feeds import arriving
 from ledgerkit.streaming.logs import hourly_counts_feed, logs_feed
 from ledgerkit.streaming.periods import period_counts
 from ledgerkit.streaming.sinks import neighbourhood
@@ -66,18 +64,6 @@ def settle(feed, *columns):
     return rows_of(feed.catch_up().select(*columns))
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_a_replay_has_several_batches_and_leaves_the_export_alone(spark, tmp_path, file_count):
-    export, sizes = Export(spark, tmp_path), []
-    blocks = table(spark, "evm_blocks", list(map(block, range(60))))
-    blocks.repartition(file_count).write.parquet(export.path("evm_blocks"))
-    with replayed(export, "evm_blocks") as stream:
-        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-        writer.trigger(availableNow=True).start().awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == export["evm_blocks"].count() == 60
-    assert not list(Path(shared_folder(spark)).glob("evm_blocks*"))
-
-
 def test_a_neighbourhood_holds_its_rows_but_not_the_widest_gap(spark):
     numbers = [0, *range(47, 400, 5)]
     nearby = neighbourhood(table(spark, "evm_blocks", list(map(block, numbers))))
@@ -96,8 +82,9 @@ def test_only_a_newer_valid_reply_replaces_a_blocks_logs(warehouse, inbox):
         reply(2, "null", 6),
         reply(3, receipts_json(3, 4), 4),
         reply(9_000, [], 6),
+        reply(5_000, receipts_json(5_000, 1), 6),
     )
-    assert settle(feed, "block_number", "log_index") == [(1, 0), (2, 0), (2, 1)]
+    assert settle(feed, "block_number", "log_index") == [(1, 0), (2, 0), (2, 1), (5_000, 0)]
 
 
 def test_repeated_and_late_transfers_are_stored_once(warehouse, inbox, export):
@@ -155,6 +142,40 @@ def test_a_late_approval_does_not_revive_a_revoked_one(warehouse, inbox, export)
     assert settle(feed, "evt_index", "unlimited") == [(4, True), (5, False)]
 
 
+def test_a_small_batch_leaves_the_stored_files_alone(warehouse, inbox, export, registry):
+    logs, replies = inbox("evm_logs"), inbox("node_receipts")
+    [event] = load_events(export["abi_files"], ["erc20_evt_approval"])
+    feeds = [
+        allowances_feed(warehouse, "test.allowances", logs.stream, event),
+        new_contracts_feed(warehouse, "test.contracts", logs.stream, registry),
+        logs_feed(warehouse, "test.logs", replies.stream),
+    ]
+    files = set()
+    for numbers in (range(10, 210), [210]):
+        kinds = enumerate((event.hash, TRANSFER_HASH))
+        rows = (transfer(n, i, 1, n, token=n, event=kind) for i, kind in kinds for n in numbers)
+        logs.deliver(*rows)
+        replies.deliver(*(reply(n, receipts_json(n)) for n in numbers))
+        assert [feed.catch_up().count() for feed in feeds] == [numbers[-1] - 9] * 3
+        earlier, files = files, {path for feed in feeds for path in feed.table.read().inputFiles()}
+    assert earlier < files
+
+
+def test_tidying_up_drops_superseded_rows_but_remembers_revocations(warehouse, inbox, export):
+    logs, [event] = inbox("evm_logs"), load_events(export["abi_files"], ["erc20_evt_approval"])
+    feed = replace(allowances_feed(warehouse, OUTPUT, logs.stream, event), tidy_every=2)
+    for number, amount, stored, open_ in ((5, 10, 1, 1), (6, 0, 1, 0), (4, 99, 2, 0)):
+        logs.deliver(transfer(number, 0, 1, 2, amount, event=event.hash))
+        assert (feed.catch_up().count(), feed.table.read().count()) == (open_, stored)
+
+
+def test_a_feed_refuses_the_table_of_a_job(warehouse, inbox):
+    feed = hourly_counts_feed(warehouse, OUTPUT, inbox("evm_logs").stream)
+    feed.table.set_properties({"fromBlock": "0", "toBlock": "9"})
+    with pytest.raises(ValueError, match="loaded by a job"):
+        feed.catch_up()
+
+
 def test_a_watermark_emits_each_period_once_the_chain_has_passed_it(spark, inbox, tmp_path):
     logs, output = inbox("evm_logs"), str(tmp_path / "counts")
     writer = period_counts(logs.stream, "day", "2 hours").writeStream.trigger(availableNow=True)

@@ -8,11 +8,18 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerkit.catalog.profile import describe_storage
 from ledgerkit.session import local_frame
 from ledgerkit.warehouse.clones import clone_table, insert_test_rows
 from ledgerkit.warehouse.entry import CatalogEntry
 from ledgerkit.warehouse.layout import Layout
-from ledgerkit.warehouse.maintenance import compact, delete_rows, merge, replace_rows, retain_newest
+from ledgerkit.warehouse.maintenance import (
+    compact,
+    delete_rows,
+    replace_keys,
+    replace_rows,
+    retain_newest,
+)
 from ledgerkit.warehouse.sql import query
 from ledgerkit.warehouse.tables import Warehouse
 from tests.support import physical_plan, rows_of
@@ -194,11 +201,11 @@ def test_replaced_rows_may_move_to_another_partition(table):
     assert table.read().where("day = '2025-01-03'").count() == 13
 
 
-def test_merge_inserts_updates_and_deletes_by_order(spark, warehouse):
+def test_replacing_keys_inserts_updates_and_deletes(spark, warehouse):
     table, schema = warehouse.stored("test.keyed"), "key string, version int"
     table.overwrite(local_frame(spark, [("a", 5), ("b", 5), ("c", 5)], schema))
-    changes = local_frame(spark, [("a", 4), ("b", 6), ("c", 9), ("d", 1)], schema)
-    merge(table, changes, ["key"], "version", keep="version != 9")
+    changes = local_frame(spark, [("b", 6), ("c", 9), ("d", 1)], schema)
+    replace_keys(table, changes.select("key"), changes.where("version != 9"))
     assert rows_of(table.read()) == [("a", 5), ("b", 6), ("d", 1)]
 
 
@@ -246,10 +253,38 @@ def test_a_clone_copies_nothing_and_keeps_changes_to_itself(spark, warehouse, ta
     assert stored_numbers(table) == list(range(40))
 
 
-def test_a_limited_clone_is_independent(warehouse, table):
+def test_a_clone_is_a_snapshot_until_it_is_refreshed(spark, warehouse, table, caplog):
+    clone = clone_table(warehouse, table.name)
+    second = clone_table(warehouse, clone.name)
+    table.append(numbers(spark, 0, 0))
+    delete_rows(table, "n >= 15")
+    insert_test_rows(warehouse, clone.name, numbers(spark, 40, 40))
+    assert (stored_numbers(clone), stored_numbers(second)) == (list(range(41)), list(range(40)))
+    assert not table.unused_folders()
+    assert stored_numbers(clone_table(warehouse, table.name)) == [0, *range(15)]
+    assert "is replaced" in caplog.text and stored_numbers(second) == list(range(40))
+
+
+def test_a_limited_clone_is_independent_and_claims_no_range(warehouse, table):
+    table.set_properties({"fromBlock": "0", "toBlock": "39"})
     clone = clone_table(warehouse, table.name, "test.sample_dev", limit=15)
     delete_rows(table, "true")
-    assert len(set(stored_numbers(clone))) == 15
+    assert len(set(stored_numbers(clone))) == 15 and not clone.progress().span
+
+
+def test_storage_details_move_only_with_the_rows(spark, warehouse, table):
+    def described():
+        [row] = describe_storage(reopened(warehouse), [table.name]).collect()
+        assert row.created_at <= row.modified_at and not row.created_moved
+        return row.partition_columns, row.partition_count, row.rows_added, row.modified_moved
+
+    assert described() == ("day", 4, 40, False)
+    table.set_properties({"note": "no row changes"})
+    assert described() == ("day", 4, 0, False)
+    table.append(numbers(spark, 40, 44))
+    assert described() == ("day", 5, 5, True)
+    retain_newest(table, 2)
+    assert described() == ("day", 2, -30, True)
 
 
 def test_clones_and_test_rows_are_guarded(spark, warehouse, table):
