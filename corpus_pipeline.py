@@ -10,6 +10,7 @@ that ``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from ledgerkit.llm.pii import train_detector
 from ledgerkit.llm.pii_examples import synthetic_examples
 from ledgerkit.llm.toxicity import train_chain
 from ledgerkit.operators.stages import Stages
-from ledgerkit.session import build_session, materialize
+from ledgerkit.session import build_session, materialize, unique_name
+
+_USED_COLUMNS = ("text", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay, and so do repeated rows.
     """
     chain = train_chain(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return chain.score(_wrapped(docs)).where("NOT flagged").select("row.*")
+    return _in_place(docs, lambda rows: chain.score(rows).where("NOT flagged"))
 
 
 def enforce_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def enforce_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts are too short. Repeated rows stay, and a null source is a source.
     """
-    return _with_text(apply_quality_rules(_wrapped(docs, "source")).where("kept"), "clean_text")
+    return _in_place(docs, lambda rows: apply_quality_rules(rows).where("kept"), "clean_text")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags. Every row stays, and null and empty texts are unchanged."""
     detector = train_detector(synthetic_examples(spark))
-    return _with_text(detector.redact(_wrapped(docs)), "redacted_text")
+    return _in_place(docs, detector.redact, "redacted_text")
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,29 +79,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each to the stored result of the one before."""
-    *cleaning, (_, finish) = STAGES
+    """Apply all stages to the folder's ``documents``, each to the stored result of the last.
+
+    The cleaned documents stay in the shared folder; earlier results go as soon as they are read.
+    """
+    *early, last_cleaning, packing = (stage for _, stage in STAGES)
     source = docs = read_table(spark, sf_dir, "documents")
     with Stages(spark) as stages:
-        for _, stage in cleaning:
+        for stage in early:
             previous, docs = docs, stages.write(stage(spark, docs, sf_dir))
             if previous is not source:
                 stages.release(previous)
-        return materialize(finish(spark, docs, sf_dir))
+        cleaned = materialize(last_cleaning(spark, docs, sf_dir))
+    return packing(spark, cleaned, sf_dir)
 
 
-def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The text beside the whole ``row``, where no column that an operator adds can replace one."""
-    return docs.select("text", *needed, F.struct("*").alias("row"))
+def _in_place(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], new_text: str = "text"
+) -> DataFrame:
+    """The rows that an operator leaves, with just their own columns and with its ``new_text``.
 
-
-def _with_text(wrapped: DataFrame, new_text: str) -> DataFrame:
-    """The wrapped rows with another text, and with its length where it has changed."""
-    row = F.col("row").withField("text", F.col(new_text))
-    if "n_chars" in wrapped.schema["row"].dataType.names:
-        n_chars = f"if({new_text} <=> row.text, row.n_chars, length({new_text}))"
-        row = row.withField("n_chars", F.expr(n_chars))
-    return wrapped.select(row.alias("row")).select("row.*")
+    Further columns pass through under other names, so that none that it adds can replace one.
+    """
+    names = [name if name in _USED_COLUMNS else unique_name("other") for name in docs.columns]
+    changes = {"text": F.col(new_text)}
+    if "n_chars" in names:
+        changes["n_chars"] = F.expr(f"if({new_text} <=> text, n_chars, length({new_text}))")
+    return operator(docs.toDF(*names)).withColumns(changes).select(names).toDF(*docs.columns)
 
 
 if __name__ == "__main__":

@@ -43,8 +43,8 @@ class BoostedTrees:
             predicted, node = sigmoid(log_odds), np.ones(len(rows), int)
             slope, curvature = counts * (predicted - truth), counts * predicted * (1 - predicted)
             for width in (1 << level for level in range(depth)):
-                level = slice(width, 2 * width)
-                features[level], cuts[level] = _best_splits(rows, node - width, width, slope, curvature)
+                splits = _best_splits(rows, node - width, width, slope, curvature)
+                features[width : 2 * width], cuts[width : 2 * width] = splits
                 node = 2 * node + (rows[every, features[node]] > cuts[node])
             leaf = node - len(leaves)
             totals = [np.bincount(leaf, values, len(leaves)) for values in (slope, curvature)]
@@ -64,7 +64,7 @@ class BoostedTrees:
         return self.leaves[tree, node - self.leaves.shape[1]].sum(axis=0)
 
     def log_odds_sql(self, row: str) -> str:
-        """:meth:`log_odds` of an array variable. The trees are one constant, so plans stay small."""
+        """:meth:`log_odds` of an array variable. As one constant, the trees keep plans small."""
         fields = {"feature": self.features, "cut": self.cuts, "leaf": self.leaves}
         trees = [dict(zip(fields, map(np.ndarray.tolist, tree))) for tree in zip(*fields.values())]
         schema = "array<struct<feature array<int>, cut array<int>, leaf array<double>>>"

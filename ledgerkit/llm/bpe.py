@@ -61,7 +61,7 @@ class BpeCodec:
         return rows.withColumn("decoded_text", text)
 
     def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """:meth:`encode` and then :meth:`decode`, with one Python worker per task instead of two."""
+        """:meth:`encode` and :meth:`decode`, with one Python worker per task instead of two."""
 
         def both(model: BpeModel, texts: pa.Array) -> pa.Array:
             ids = model.encode(texts)
@@ -81,7 +81,7 @@ class BpeCodec:
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Reads bytes and knows the ``longest`` token that ends there, and each one's next ``shorter``."""
+    """Reads bytes, and knows the ``longest`` token that ends there and the next ``shorter``."""
 
     edges: ragged.PairTable
     fallback: np.ndarray
@@ -114,7 +114,7 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class BpeModel:
-    """A vocabulary as arrays over ids: each token's bytes, its two ``parts`` and when it is ``made``.
+    """A vocabulary as arrays over ids: each token's bytes, its ``parts`` and when it is ``made``.
 
     A merge of rank r has time 2r. Equal ranks go from left to right, so the times in between can
     tell whether a token was made before or after an equal merge beside it.
@@ -136,9 +136,10 @@ class BpeModel:
         vocabulary, alphabet = settings["model"]["vocab"], _byte_alphabet()
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         spellings = [b""] * (max([*vocabulary.values(), *specials.values()]) + 1)
-        for token, id_ in (vocabulary | specials).items():
-            special = token in specials
-            spellings[id_] = token.encode() if special else token.translate(alphabet).encode("latin1")
+        for token in vocabulary.keys() - specials:
+            spellings[vocabulary[token]] = token.translate(alphabet).encode("latin1")
+        for token, id_ in specials.items():
+            spellings[id_] = token.encode()
 
         made = {vocabulary[chr(letter)]: _NONE for letter in alphabet}
         parts, merge_times = np.full((2, len(spellings)), _NONE), {}

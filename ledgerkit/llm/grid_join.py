@@ -143,12 +143,12 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, reach: float) -> DataFra
 
 
 def _in_leaves(ordered: DataFrame, leaf_size: int) -> DataFrame:
-    """Cut each group's sequence into numbered intervals, given only the sizes of its sorted runs."""
+    """Cut each group's sequence into numbered intervals, by the sizes of its sorted runs alone."""
     runs = summarize(ordered, [*_GROUP, "run"], "min(sequence) AS first", "count(*) AS size")
     before = f"sum(size) OVER (PARTITION BY {', '.join(_GROUP)} ORDER BY run) - size"
     shifts = runs.selectExpr(*_GROUP, "run", f"{before} - first AS shift")
-    shifted = lookup(ordered, shifts, [*_GROUP, "run"])
-    return shifted.selectExpr("*", f"(sequence + shift) DIV {leaf_size} AS leaf").drop("run", "shift")
+    leaf = f"(sequence + shift) DIV {leaf_size} AS leaf"
+    return lookup(ordered, shifts, [*_GROUP, "run"]).selectExpr("* EXCEPT (run, shift)", leaf)
 
 
 def _close_leaves(ordered: DataFrame, axis_count: int, reach: float, stages: Stages) -> DataFrame:
@@ -212,8 +212,8 @@ def close_blocks(
     if left.start >= right.stop - 1:
         return
     first, second = positions[left], positions[right]
-    gaps = np.maximum(first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0))
-    if np.linalg.norm(gaps.clip(min=0)) > reach:
+    gaps = first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0)
+    if np.linalg.norm(np.maximum(*gaps).clip(min=0)) > reach:
         return
     if max(len(first), len(second)) <= _BLOCK_ROWS:
         yield left, right

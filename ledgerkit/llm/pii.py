@@ -45,13 +45,13 @@ class PiiDetector:
         Null and empty texts have no spans and stay as they are. Repeated rows stay.
         """
         text, found = f"make_valid_utf8(string({quoted(text_column)}))", unique_name("spans")
-        named = f"{_KIND_NAMES}[span.kind] AS kind, span.start, span.end, span.base, span.probability"
-        by_kind = "struct(span.kind, span.start, span.end, span.base, span.probability)"
-        listed = f"transform(sort_array(transform({found}, span -> {by_kind})), span -> struct({named}))"
+        details = "span.start, span.end, span.base, span.probability"
+        by_kind = f"sort_array(transform({found}, span -> struct(span.kind, {details})))"
+        named = f"struct({_KIND_NAMES}[span.kind] AS kind, {details})"
         return (
             evaluated_once(docs, self._spans(f"coalesce({text}, '')"), found)
             .withColumns({
-                "pii_spans": F.expr(listed),
+                "pii_spans": F.expr(f"transform({by_kind}, span -> {named})"),
                 "redacted_text": F.expr(f"if(size({found}) = 0, {text}, {_redacted(text, found)})"),
             })
             .drop(found)
@@ -61,22 +61,22 @@ class PiiDetector:
         """The chosen spans by start; ``covered`` is how far the spans before each one reach."""
         slope, offset = self.calibration
         log_odds = let("features", feature_vector(), self.trees.log_odds_sql("features"))
-        probability = f"if(candidate.base, 1D, 1 / (1 + exp(-({slope!r}D * {log_odds} + {offset!r}D))))"
+        calibrated = f"1 / (1 + exp(-({slope!r}D * {log_odds} + {offset!r}D)))"
         scored = let(
             "probability",
-            probability,
-            "struct(candidate.start, -candidate.end AS longest_first, NOT candidate.base AS base_first,"
-            " -probability AS likeliest_first, candidate.kind, candidate.end, candidate.base, probability)",
+            f"if(candidate.base, 1D, {calibrated})",
+            """struct(candidate.start, -candidate.end AS longest_first,
+                NOT candidate.base AS base_first, -probability AS likeliest_first,
+                candidate.kind, candidate.end, candidate.base, probability)""",
         )
         needed = ", ".join(f"{self.thresholds[kind]!r}D" for kind in KINDS)
         accepted = (
             f"sort_array(filter(transform({candidates(text)}, candidate -> {scored}),"
             f" span -> span.base OR span.probability > array({needed})[span.kind]))"
         )
-        placed = (
-            "transform(accepted, (span, place) -> struct(span.kind, span.start, span.end, span.base,"
-            " span.probability, if(place = 0, 0, reach[place - 1]) AS covered))"
-        )
+        placed = """transform(accepted, (span, place) -> struct(
+            span.kind, span.start, span.end, span.base, span.probability,
+            if(place = 0, 0, reach[place - 1]) AS covered))"""
         uncovered = f"filter({placed}, span -> span.base OR span.end > span.covered)"
         reach = running("transform(accepted, span -> span.end)", "greatest({}, {})")
         return let("accepted", accepted, let("reach", reach, uncovered))
@@ -143,7 +143,8 @@ def _redacted(text: str, spans: str) -> str:
         return f"decode(concat(X'0000FEFF', substr(wide, 4 * {start} + 1, {length})), 'UTF-32')"
 
     gap = between("span.covered", "4 * greatest(span.start - span.covered, 0)")
-    tagged = f"if(span.end > span.covered, {gap} || '[' || upper({_KIND_NAMES}[span.kind]) || ']', '')"
+    tag = f"'[' || upper({_KIND_NAMES}[span.kind]) || ']'"
+    tagged = f"if(span.end > span.covered, {gap} || {tag}, '')"
     rest = between(f"array_max({spans}.end)", "length(wide)")
     joined = f"array_join(transform({spans}, span -> {tagged}), '') || {rest}"
     return let("wide", f"encode({text}, 'UTF-32')", joined)

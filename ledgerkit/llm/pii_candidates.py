@@ -27,7 +27,8 @@ _MARK = "'\\u0001'"
 
 def luhn_sum(digits: str) -> str:
     """The Luhn sum of a string of digits, which ends in 0 for a valid card number."""
-    weighted = "(digit, place) -> if(place % 2 = 0, int(digit), int(digit) * 2 % 10 + int(digit) DIV 5)"
+    doubled = "int(digit) * 2 % 10 + int(digit) DIV 5"
+    weighted = f"(digit, place) -> if(place % 2 = 0, int(digit), {doubled})"
     return f"aggregate(transform(split(reverse({digits}), ''), {weighted}), 0L, (a, b) -> a + b)"
 
 
@@ -52,7 +53,7 @@ class Generator:
     """A pattern whose leftmost matches are candidates of a kind.
 
     ``needs`` is a cheap condition without which the pattern cannot match. A base generator has a
-    condition on the ``value`` and its ``digits`` that makes a match ``valid``, and drops the others.
+    condition on the ``value`` and its ``digits`` that makes a match ``valid``; others are dropped.
     """
 
     kind: str
@@ -173,7 +174,9 @@ def candidates(text: str) -> str:
         if generator.valid
     )
     check = f"CASE cut.generator {checks} ELSE true END"
-    valid = let("value", "cut.parts[odd]", let("digits", "regexp_replace(value, '[^0-9]', '')", check))
+    check = let("digits", "regexp_replace(value, '[^0-9]', '')", check)
+    check = let("value", "cut.parts[odd]", check)
+    valid = f"filter(sequence(1, size(cut.parts) - 2, 2), odd -> {check})"
     described = (
         "struct(cut.kind AS kind, ends[odd - 1] AS start, ends[odd] AS end, cut.base AS base,"
         f" cut.parts[odd] AS value, right(cut.parts[odd - 1], {_CONTEXT_CHARS}) AS before,"
@@ -182,8 +185,9 @@ def candidates(text: str) -> str:
     of_cut = let(
         "ends",
         running("transform(cut.parts, part -> length(part))", "{} + {}"),
-        f"transform(filter(sequence(1, size(cut.parts) - 2, 2), odd -> {valid}), odd -> {described})",
+        f"transform({valid}, odd -> {described})",
     )
-    found = f"flatten(transform(filter(array({cuts}), cut -> size(cut.parts) > 1), cut -> {of_cut}))"
+    with_matches = f"filter(array({cuts}), cut -> size(cut.parts) > 1)"
+    found = f"flatten(transform({with_matches}, cut -> {of_cut}))"
     unmarked = f"replace({text}, {_MARK}, '\\u0002')"
     return let("source", unmarked, let("has_digit", _matches("source", "[0-9]"), found))

@@ -29,6 +29,8 @@ _HARMLESS = (
     "order ", "Invoice no ", "ISBN ", "serial: ", "version ", "build ", "commit ", "sha1=",
     "checksum: ", "ticket ", "SKU ", "model ",
 )
+_PHONE_CUES = ("call ", "Tel: ", "phone number ", "fax ", "mobile: ", "call me on ")
+_SECRET_CUES = ("password=", 'token = "', "api_key: ", "my password is ", "Bearer ")
 _ENDINGS = ("", ".", ", thanks", " and more", ")", " today", '"', "\nNext")
 _UNITS = (" USD", " people", " km", " views", " bytes", " euros")
 
@@ -37,6 +39,7 @@ _SPELLED_EMAILS = (
     "~~[at]~~~[dot]de", "~~~~~~~~~ {at} ~~~~~~~~ {dot} co {dot} uk", "~~~ at ~~~~~~~ dot com",
     "~~~~~~~.~~~~~~ AT ~~~~~ DOT org",
 )
+_SPACED_EMAILS = ("~~~~ @ ~~~~.com", "~~~.~~~ at ~~~~.org")
 _ADDRESSES = ("2001:db8:%%%%::%%%", "fe80::%%%%:%%%%:%%%%:%%%%", "2a0%:%%%%:%%:%%%%:%:%%%:%%%%:%%")
 _CARDS = ("4##############!", "5###.####.####.###!", "4###/####/####/###!", "4### #### #### ###!")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "(0##) #### ####")
@@ -44,7 +47,7 @@ _NUMBERS = (
     "#######", "#########", "##########", "0##########", "### ### ###", "###-####", "## ### ###",
     "0## ########", "0# ## ## ## ##", "### ### ####", "###.###.###", "############",
 )
-_ACCOUNTS = ("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES## #### #### #### ####")
+_ACCOUNTS = ("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES##" + " ####" * 4)
 _CODES = ("^^####################", "^^##^^^^##########", "^^##########")
 _KEYS = ("AKIA^^#^^^#^^^^#^^^^", "ghp_#" + "*" * 35, "sk_live_#" + "*" * 23, "AIza#" + "*" * 34)
 _TOKENS = (
@@ -61,19 +64,19 @@ _NEVER_PERSONAL = (
 # The kind (empty for none), what comes before the value, the value's templates, and what follows.
 _PATTERNS = (
     ("email", (*_PLAIN, "email: ", "contact ", "write to "), _SPELLED_EMAILS, _ENDINGS),
-    ("email", ("email: ", "mail ", "contact "), ("~~~~ @ ~~~~.com", "~~~.~~~ at ~~~~.org"), _ENDINGS),
+    ("email", ("email: ", "mail ", "contact "), _SPACED_EMAILS, _ENDINGS),
     ("", _PLAIN, ("look at ~~~~~~.com", "~~~~~~~~~ at www.~~~~.org", "~~~ at ##.##"), _ENDINGS),
     ("ip", (*_PLAIN, "IP ", "client ", "address: "), _ADDRESSES, _ENDINGS),
     ("card", (*_PLAIN, "card ", "Visa: ", "card number "), _CARDS, _ENDINGS),
     ("card", ("card ", "Visa: "), ("4##############?", "5### #### #### ###?"), _ENDINGS),
     ("phone", (*_PLAIN, "call ", "Tel: "), _PHONES, _ENDINGS),
-    ("phone", ("call ", "Tel: ", "phone number ", "fax ", "mobile: ", "call me on "), _NUMBERS, _ENDINGS),
+    ("phone", _PHONE_CUES, _NUMBERS, _ENDINGS),
     ("national_id", (*_PLAIN, "SSN "), ("###-##-####",), _ENDINGS),
     ("national_id", ("SSN: ", "tax id ", "passport "), ("#########", "### ## ####"), _ENDINGS),
     ("bank_account", (*_PLAIN, "IBAN "), _ACCOUNTS, _ENDINGS),
     ("bank_account", ("IBAN: ", "account ", "transfer to "), _CODES, _ENDINGS),
     ("secret", (*_PLAIN, "key: "), _KEYS, _ENDINGS),
-    ("secret", ("password=", 'token = "', "api_key: ", "my password is ", "Bearer "), _TOKENS, _ENDINGS),
+    ("secret", _SECRET_CUES, _TOKENS, _ENDINGS),
     ("", _PLAIN, _NUMBERS, _ENDINGS + _UNITS),
     ("", _PLAIN, _TOKENS + _CODES, _ENDINGS),
     ("", _PLAIN, ("#" * 15 + "?", "#### #### #### ###?", "#" * 17 + "?"), _ENDINGS),

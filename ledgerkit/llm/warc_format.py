@@ -38,8 +38,8 @@ def sha1_base32(content: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record without the blank line that ends it."""
-    complete = {**fields, "Content-Length": len(block)}
-    header = "".join(f"{name}: {value}\r\n" for name, value in complete.items() if value is not None)
+    complete = {**fields, "Content-Length": len(block)}.items()
+    header = "".join(f"{name}: {value}\r\n" for name, value in complete if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b" % (header.encode(), block)
 
 

@@ -20,7 +20,7 @@ def plain_statistics(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeating = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
+    repeating = {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeating)
 
@@ -46,7 +46,10 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     bodies = [prose(30, number) for number in range(5)]
     cases = [
         # Four documents of a host share a line, one more than may.
-        *((f"{line}\n{body}\n--\n{line}", "a", f"{body}\n--", True) for line, body in zip(spellings, bodies)),
+        *(
+            (f"{line}\n{body}\n--\n{line}", "a", f"{body}\n--", True)
+            for line, body in zip(spellings, bodies)
+        ),
         # Three documents meet the limit, however often each has the line or is copied.
         *((f"{notice}\n{body}\n{notice}", "b", None, True) for body in bodies[:3] * 4),
         # Rows without a host are one host. Too few words are left, or too small a part.
@@ -73,7 +76,8 @@ def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):
     ]
     limits = Limits(max_line_share=0.1, min_line_documents=1, max_line_documents=6)
     rows = by_id(apply_quality_rules(documents(spark, *zip(*cases)), limits))
-    assert Counter(row["source"] for row in rows if row["n_removed_lines"]) == {"small": 4, "large": 7}
+    stripped = [row["source"] for row in rows if row["n_removed_lines"]]
+    assert Counter(stripped) == {"small": 4, "large": 7}
 
 
 def test_an_empty_table_stays_empty(odd_documents):

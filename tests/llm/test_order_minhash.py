@@ -65,7 +65,9 @@ def test_sketches_notice_order_and_repetition_which_shingle_sets_do_not():
 
 def test_nearly_all_pairs_above_the_threshold_become_candidates():
     originals = [words(random.Random(n).choice((10, 30, 200)), n) for n in range(300)]
-    copies = [edited(text, len(text) * (10 + n % 11) // 100, n + 900) for n, text in enumerate(originals)]
+    copies = [
+        edited(text, len(text) * (10 + n % 11) // 100, n + 900) for n, text in enumerate(originals)
+    ]
     assert np.mean([shared_sketches(*pair) > 0 for pair in zip(originals, copies)]) > 0.97
 
 
@@ -102,7 +104,8 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, tile_size):
         if 5 * edit_distance(first, second) <= max(len(first), len(second))
     ]
     docs = documents(spark, [" ".join(text) for text in texts])
-    expected = [(n, lowest, n == lowest) for n, lowest in enumerate(lowest_connected(len(texts), links))]
+    classes = lowest_connected(len(texts), links)
+    expected = [(n, lowest, n == lowest) for n, lowest in enumerate(classes)]
     assert rows_of(near_duplicate_classes(docs, tile_size=tile_size)) == expected
 
 

@@ -14,10 +14,11 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of
 
 COLUMNS = "doc_id long, token_ids array<int>"
+histograms = st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9)
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(histograms, st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, max_buckets):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
@@ -52,7 +53,7 @@ def test_batches_hold_every_token_once_and_fill_their_budget(spark):
 
 
 def test_empty_repeated_and_nameless_documents_keep_their_rows(spark):
-    odd = local_frame(spark, [(1, None), (2, []), (3, [5, 6]), (3, [5, 6]), (None, [7, 8])], COLUMNS)
+    odd = local_frame(spark, [(1, None), (2, []), *[(3, [5, 6])] * 2, (None, [7, 8])], COLUMNS)
     rows = rows_of(pack_batches(with_clashing_columns(odd)))
     assert rows[1:3] == [(doc_id, 0, 0, None, None, None, None, []) for doc_id in (1, 2)]
     assert sorted(row[5:7] for row in rows if row[2]) == [(0, 0), (0, 1), (0, 2)]

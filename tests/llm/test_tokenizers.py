@@ -48,7 +48,7 @@ def unbroken_runs(around):
     """Pre-tokens full of tied merges, on both sides of a length and far beyond it."""
     letters = "".join(random.Random(0).choices("etaoin", k=5_000))
     lengths = (*range(1, 40), *range(around - 2, around + 3), 5_000)
-    return [(unit * length)[:length] for unit in ("a", " ", "=", "an", letters) for length in lengths]
+    return [(unit * n)[:n] for unit in ("a", " ", "=", "an", letters) for n in lengths]
 
 
 @settings(deadline=None, max_examples=200)
@@ -102,7 +102,8 @@ def test_odd_rows_survive_the_round_trip(codec, byte_bpe, odd_documents):
 
 
 def test_null_and_unknown_ids_are_skipped(spark, codec):
-    lists = local_frame(spark, [(0, None), (1, [64, None, -3, 99_999, 65])], "doc_id int, ids array<int>")
+    rows = [(0, None), (1, [64, None, -3, 99_999, 65])]
+    lists = local_frame(spark, rows, "doc_id int, ids array<int>")
     assert [row["decoded_text"] for row in by_id(codec.decode(lists, "ids"))] == ["", "ab"]
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerkit.llm import toxicity
+from ledgerkit.llm.corpus import read_table
 from ledgerkit.session import local_frame
 from tests.llm.corpora import (
     assert_other_columns_kept,
@@ -21,7 +22,7 @@ def chain(corpus):
 
 
 def test_held_out_toxic_documents_are_flagged_and_clean_ones_are_not(spark, data_root):
-    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{x}.parquet") for x in ("documents", "labels"))
+    docs, labels = (read_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
     chain = toxicity.train_chain(docs, labels.where("doc_id % 5 != 0"))
     rows = by_id(chain.score(docs.join(labels.where("doc_id % 5 = 0"), "doc_id")))
     assert list(chain.links) == ["insult", "degradation", "toxic"]

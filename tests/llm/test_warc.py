@@ -44,7 +44,9 @@ def test_chunked_framing_round_trips_and_a_cut_is_noticed(payload, chunk_bytes):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"", b"\r\n", b"\r\n\r\n\r", stored(b"inner")])), st.integers(1, 99))
+@given(
+    st.lists(st.sampled_from([b"", b"\r\n", b"\r\n\r\n\r", stored(b"inner")])), st.integers(1, 99)
+)
 def test_records_are_parsed_wherever_the_stream_is_cut(blocks, size):
     stream = b"".join(map(stored, blocks))
     pieces = [stream[start : start + size] for start in range(0, len(stream), size)]
@@ -87,7 +89,8 @@ def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp
         "cut off": "truncated",
         None: "malformed",
     }
-    assert {(row.n_segments, row.http_status) for row in rows if row.payload} == {(3, 404), (1, 200)}
+    intact = {(row.n_segments, row.http_status) for row in rows if row.payload}
+    assert intact == {(3, 404), (1, 200)}
 
 
 def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
@@ -99,7 +102,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     write_archives(frame, str(tmp_path / "out"), segment_bytes=5_000, chunk_bytes=777)
 
     rows = read_archives(spark, str(tmp_path / "out")).collect()
-    assert [(row.record_type, row.problem) for row in rows] == [("response", None)] * (len(pages) - 1)
+    assert len(rows) == len(pages) - 1
+    assert {(row.record_type, row.problem) for row in rows} == {("response", None)}
     assert {str(row.fields.get("page-id")): row.payload.decode() for row in rows} == {
         str(page_id): html or "" for page_id, _, html in pages
     }
@@ -114,7 +118,8 @@ def test_copies_revisit_the_page_with_the_lowest_id(spark, tmp_path, least, revi
     pages = [(10, "u", "same"), (2, "v", "same"), (9, "w", "same"), (4, "x", ""), (5, "y", None)]
     write_archives(local_frame(spark, pages, PAGES), str(tmp_path / "out"), min_revisit_bytes=least)
     rows = {row.record_id: row for row in read_archives(spark, str(tmp_path / "out")).collect()}
-    found = [(r, rows[r.fields["warc-refers-to"]]) for r in rows.values() if r.record_type == "revisit"]
+    later = [row for row in rows.values() if row.record_type == "revisit"]
+    found = [(row, rows[row.fields["warc-refers-to"]]) for row in later]
     assert {int(a.fields["page-id"]): int(b.fields["page-id"]) for a, b in found} == revisits
     assert all(a.payload is None and a.payload_digest == b.payload_digest for a, b in found)
 
