@@ -7,12 +7,13 @@ candidates that align well enough. No bucket is capped, and yet no bucket's pair
 2. Every text is aligned with just two of its candidates, the lowest and the closest. That joins up
    a family of near copies, however large, at linear cost.
 3. What remains are the candidates that are still in different classes, so within each bucket only
-   the texts outside its largest class are probed, against all its members.
+   the texts outside its largest class are probed, against all its members. A lower bound on the
+   edit distance clears nearly all of them without fetching a text.
+4. The suspects that are left meet again with their texts, and are aligned until they are connected.
 
-Both steps cut buckets into tiles of bounded size, where a lower bound on the edit distance
-dismisses most candidates before any text is fetched. So the classes are exactly those that
-aligning all candidates would give. Texts that merely share a long passage still meet in tiles,
-at a few nanoseconds per pair; removing boilerplate first spares that work.
+The last two steps work in tiles of bounded size and return texts or spanning links, never pairs.
+So no link is lost that aligning all candidates would find. Texts that merely share a long passage
+still meet in tiles, at some nanoseconds per pair; removing boilerplate first spares that work.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.columns import named, text_of, vectorized
-from ledgerkit.llm.order_sketches import SIGNATURE, Members, OrderMinHash
+from ledgerkit.llm import ragged
+from ledgerkit.llm.columns import CHUNK_SIZE, named, text_of, vectorized
+from ledgerkit.llm.order_sketches import SIGNATURE, Members, OrderMinHash, TextMembers
 from ledgerkit.operators.graph import connected_components
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import filter_by_keys, lookup
@@ -33,6 +36,8 @@ from ledgerkit.operators.stages import Stages
 from ledgerkit.session import materialize_and_measure, unique_name
 
 Batches = Iterator[pa.RecordBatch]
+# In a tile of texts, a long one takes the place of one more member for every so many bytes.
+_TEXT_WEIGHT_BYTES = 16_384
 
 
 def near_duplicate_classes(
@@ -48,7 +53,7 @@ def near_duplicate_classes(
     Ids are integers. A similarity of exactly the threshold links. Null, empty and blank texts are
     copies of each other. Rows that repeat an id are one document and get the same result. A row
     without an id links with nothing: it is kept, with a null class. ``tile_size`` bounds the work
-    of one task and has no effect on the result.
+    of one task; it never costs a candidate.
     """
     classes, _ = _classes(docs, method, tile_size, id_column, text_column)
     ids = docs.select(_id_of(id_column).alias("id"))
@@ -93,10 +98,10 @@ def _classes(
         copies, copy_count = stages.measure(_exact_copies(signed))
         spare = copies.where("class != id").select("id")
         distinct = filter_by_keys(signed, F.col("id"), spare, copy_count, "anti")
-        search = _Search(method, stages, texts, distinct)
+        search = _Search(method, tile_size, stages, texts, distinct)
 
-        likely = search.components(search.likeliest_pairs(max(tile_size // 8, 1)))
-        further = search.components(search.remaining_pairs(likely, tile_size))
+        likely = _components(search.likeliest_links())
+        further = _components(search.links_among(search.suspects(likely)))
 
         found = copies.unionByName(likely, True).unionByName(further, True)
         classes = summarize(found, ["id"], "min(class) AS class", "any(repeated) AS repeated")
@@ -105,7 +110,7 @@ def _classes(
 
 
 def _exact_copies(signed: DataFrame) -> DataFrame:
-    """The ids that are ``repeated``, or whose text also has a lower id, which is their ``class``."""
+    """The ids that are ``repeated``, or whose text also has a lower id: their ``class``."""
     firsts = summarize(signed, ["digest"], "min(id) AS class")
     rows = lookup(signed.select("id", "digest"), firsts, ["digest"])
     by_id = summarize(rows, ["id"], "min(class) AS class", "count(*) > 1 AS repeated")
@@ -118,22 +123,32 @@ def _relabel(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return merged.withColumn("class", F.coalesce("merged", "class")).drop("merged")
 
 
-class _Search:
-    """The buckets of the distinct texts, and the steps that turn them into classes.
+def _components(links: DataFrame) -> DataFrame:
+    """The new ``class`` of each old one, as ``id``, that some links connect."""
+    return connected_components(links).selectExpr("node AS id", "component AS class")
 
-    Pairs are rows of two ids, ``source`` and ``target``, with the class that each is known to have.
-    """
 
-    def __init__(self, method: OrderMinHash, stages: Stages, texts: DataFrame, signed: DataFrame):
+class _Search:
+    """The buckets of the distinct texts, and the steps that find the links in them."""
+
+    def __init__(
+        self,
+        method: OrderMinHash,
+        tile_size: int,
+        stages: Stages,
+        texts: DataFrame,
+        signed: DataFrame,
+    ):
         self._method, self._stages, self._texts = method, stages, texts
+        self._tile_size, self._small_tile_size = tile_size, max(tile_size // 8, 1)
         self._parities = signed.select("id", "n_words", "parity").distinct()
         entries = signed.selectExpr("id", "explode(sketches) AS bucket")
         shared = summarize(entries, ["bucket"], "count(*) AS size").where("size > 1")
         # Writing the shared buckets down tells Spark their size before it plans the join.
         self._entries = stages.write(entries.join(stages.write(shared), "bucket"))
 
-    def likeliest_pairs(self, tile_size: int) -> DataFrame:
-        """Every text with the lowest and the closest of the candidates that it meets in a tile."""
+    def likeliest_links(self) -> DataFrame:
+        """Align every text with the lowest and the closest of the candidates that it meets."""
         method = self._method
 
         def choose(batches: Batches) -> Batches:
@@ -144,42 +159,40 @@ class _Search:
                     firsts = np.flatnonzero(np.diff(probe, prepend=-1))
                     best = np.minimum.reduceat(bound << 32 | np.arange(len(bound)), firsts)
                     yield pa.record_batch({
-                        "id": members.ids[probe[firsts]],
+                        "source": members.ids[probe[firsts]],
                         "lowest": np.minimum.reduceat(others, firsts),
                         "closest": others[best & 0xFFFFFFFF],
                         "bound": best >> 32,
                     })
 
-        tiles = self._blocks(self._entries.selectExpr("*", "id AS class"), "size", tile_size)
-        choices = tiles.select("members").mapInArrow(
-            choose, "id long, lowest long, closest long, bound long"
-        )
-        best = summarize(choices, ["id"], "array(min(lowest), min_by(closest, bound)) AS others")
-        return (
-            best.selectExpr("id", "explode(others) AS other")
-            .selectExpr("greatest(id, other) AS source", "least(id, other) AS target")
-            .selectExpr("*", "source AS source_class", "target AS target_class")
+        entries = self._with_parities(self._entries.selectExpr("*", "id AS class"))
+        blocks = _blocks(entries, "size", self._small_tile_size).select("members")
+        choices = blocks.mapInArrow(choose, "source long, lowest long, closest long, bound long")
+        best = summarize(choices, ["source"], "array(min(lowest), min_by(closest, bound)) AS two")
+        pairs, count = self._stages.measure(
+            best.selectExpr("source", "explode(array_distinct(two)) AS target")
         )
+        ends = pairs.select("source").union(pairs.select("target"))
+        texts = self._stages.write(self._texts_of(ends, 2 * count))
+        for end in ("source", "target"):
+            pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        near = vectorized(method.are_near, "boolean", F.col("source_text"), F.col("target_text"))
+        return pairs.where(near).select("source", "target")
 
-    def remaining_pairs(self, classes: DataFrame, tile_size: int) -> DataFrame:
-        """All candidates in different ``classes`` that the lower bound cannot dismiss."""
+    def suspects(self, classes: DataFrame) -> DataFrame:
+        """The texts that may be near one of another class, with their bucket's ``largest``."""
         method = self._method
 
         def screen(batches: Batches) -> Batches:
             for batch in batches:
-                probes, targets = Members(batch["probes"]), Members(batch["targets"])
-                for probe, target, _ in method.plausible_pairs(probes, targets):
-                    largest = batch["largest"].to_numpy().repeat(probes.counts)[probe]
-                    # Two probes of a bucket meet twice, once in each role.
-                    once = (targets.classes[target] == largest) | (
-                        probes.ids[probe] > targets.ids[target]
-                    )
-                    yield pa.record_batch({
-                        "source": probes.ids[probe[once]],
-                        "target": targets.ids[target[once]],
-                        "source_class": probes.classes[probe[once]],
-                        "target_class": targets.classes[target[once]],
-                    })
+                sides = Members(batch["probes"]), Members(batch["targets"])
+                marks = [np.zeros(len(side.ids), bool) for side in sides]
+                for probe, target, _ in method.plausible_pairs(*sides):
+                    marks[0][probe] = marks[1][target] = True
+                for side, marked in zip(sides, marks, strict=True):
+                    largest = batch["largest"].to_numpy().repeat(side.counts)
+                    members = {"largest": largest, "id": side.ids, "class": side.classes}
+                    yield pa.record_batch(members).filter(marked)
 
         entries = _relabel(self._entries.selectExpr("*", "id AS class"), classes)
         mixed = summarize(
@@ -189,38 +202,71 @@ class _Search:
             "sum(texts) - max(texts) AS outside",
         ).where("outside > 0")
         entries = self._stages.write(lookup(entries, mixed, ["bucket"], "inner"))
+        tiles = _tiles(self._with_parities(entries), self._tile_size)
+        return tiles.mapInArrow(screen, "largest long, id long, class long").distinct()
 
-        outsiders = entries.where("class != largest")
-        probes = self._blocks(outsiders, "outside", tile_size, "size", "largest").selectExpr(
-            "bucket", "block AS row", "largest", "members AS probes",
-            f"explode(sequence(0L, ceil(size / {tile_size}) - 1)) AS column",
-        )
-        targets = self._blocks(entries, "size", tile_size, "outside").selectExpr(
-            "bucket", "block AS column", "members AS targets",
-            f"explode(sequence(0L, ceil(outside / {tile_size}) - 1)) AS row",
-        )
-        tiles = probes.join(targets, ["bucket", "row", "column"])
-        return tiles.select("largest", "probes", "targets").mapInArrow(
-            screen, "source long, target long, source_class long, target_class long"
-        )
+    def links_among(self, suspects: DataFrame) -> DataFrame:
+        """Links between classes, from one bucket for all the suspects around each largest class.
 
-    def components(self, pairs: DataFrame) -> DataFrame:
-        """Align some pairs, and give the new ``class`` of each old one, as ``id``, that they link."""
-        pairs, count = self._stages.measure(pairs.distinct())
-        wanted = pairs.selectExpr("explode(array(source, target))").distinct()
-        texts = filter_by_keys(self._texts, F.col("id"), wanted, 2 * count)
-        texts = self._stages.write(texts.distinct())
-        for end in ("source", "target"):
-            pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-        near = vectorized(self._method.are_near, "boolean", *map(F.col, pairs.columns[-2:]))
-        links = pairs.where(near).selectExpr("source_class AS source", "target_class AS target")
-        return connected_components(links).selectExpr("node AS id", "component AS class")
-
-    def _blocks(self, entries: DataFrame, total: str, size: int, *carried: str) -> DataFrame:
-        """Deal the ``total`` entries of each bucket into lists of about ``size`` members."""
-        block = f"pmod(xxhash64(id, bucket), ceil({total} / {size})) AS block"
-        return summarize(
-            lookup(entries, self._parities, ["id"], "inner"),
-            ["bucket", block, *carried],
-            "collect_list(struct(id, class, n_words, parity)) AS members",
+        A family shares dozens of sketches, so this compares its texts once, not once per sketch.
+        """
+        method = self._method
+
+        def align(batches: Batches) -> Batches:
+            for batch in batches:
+                sizes = _text_bytes(batch["probes"]) + _text_bytes(batch["targets"])
+                for part in (batch[part] for part in ragged.slices(sizes, CHUNK_SIZE)):
+                    sides = TextMembers(part["probes"]), TextMembers(part["targets"])
+                    if links := list(method.spanning_links(*sides, part["largest"].to_numpy())):
+                        yield pa.record_batch(list(np.array(links).T), ["source", "target"])
+
+        suspects, count = self._stages.measure(suspects)
+        entries = self._stages.write(
+            suspects.join(self._texts_of(suspects.select("id"), count), "id").selectExpr(
+                "largest AS bucket",
+                *suspects.columns,
+                "struct(id, class, text) AS member",
+                f"1 + octet_length(text) DIV {_TEXT_WEIGHT_BYTES} AS weight",
+            )
         )
+        outside = "sum(if(class = largest, 0, weight)) AS outside"
+        sizes = summarize(entries, ["bucket"], "sum(weight) AS size", outside)
+        tiles = _tiles(lookup(entries, sizes, ["bucket"], "inner"), self._small_tile_size)
+        return tiles.mapInArrow(align, "source long, target long")
+
+    def _texts_of(self, ids: DataFrame, count: int) -> DataFrame:
+        return filter_by_keys(self._texts, F.col("id"), ids, count).distinct()
+
+    def _with_parities(self, entries: DataFrame) -> DataFrame:
+        described = lookup(entries, self._parities, ["id"], "inner")
+        return described.selectExpr("*", "struct(id, class, n_words, parity) AS member")
+
+
+def _blocks(entries: DataFrame, total: str, size: int, *carried: str) -> DataFrame:
+    """Deal each bucket's entries, which weigh ``total``, into ``members`` of about ``size``."""
+    block = f"pmod(xxhash64(id, bucket), ceil({total} / {size})) AS block"
+    return summarize(entries, ["bucket", block, *carried], "collect_list(member) AS members")
+
+
+def _tiles(entries: DataFrame, size: int) -> DataFrame:
+    """Each block of ``probes``, from outside a bucket's largest class, with each of its blocks."""
+    outsiders = entries.where("class != largest")
+    probes = _blocks(outsiders, "outside", size, "size", "largest").selectExpr(
+        "bucket",
+        "block AS row",
+        f"explode(sequence(0L, ceil(size / {size}) - 1)) AS column",
+        "largest",
+        "members AS probes",
+    )
+    targets = _blocks(entries, "size", size, "outside").selectExpr(
+        "bucket",
+        f"explode(sequence(0L, ceil(outside / {size}) - 1)) AS row",
+        "block AS column",
+        "members AS targets",
+    )
+    return probes.join(targets, ["bucket", "row", "column"]).select("largest", "probes", "targets")
+
+
+def _text_bytes(lists: pa.ListArray) -> np.ndarray:
+    sizes = pc.binary_length(lists.flatten().field("text")).to_numpy()
+    return ragged.sums(sizes, lists.value_lengths().to_numpy())

@@ -25,6 +25,8 @@ from ledgerkit.llm.words import Spans, sliding_hashes
 SIGNATURE = "n_words int, parity binary, sketches array<long>"
 _VALUES_AT_ONCE = 1 << 20
 _MIN_PARITY_BITS = 256
+# Bits per word: few for the parities that are shuffled, more for sharper ones made from the texts.
+_STORED_BITS, _SHARP_BITS = 2, 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class OrderMinHash:
         sketches = self._sketches(*self._labelled_kmers(words, counts)).view(np.int64)
         return struct_of(
             n_words=counts.astype(np.int32),
-            parity=_parities(words, counts),
+            parity=_parities(words, counts, _STORED_BITS),
             sketches=ragged.as_lists(sketches.ravel(), np.full(len(texts), self.sketch_count)),
         )
 
@@ -93,8 +95,35 @@ class OrderMinHash:
             if (close := bound <= 2 * limit[open_]).any():
                 yield probe[close], target[close], bound[close]
 
+    def spanning_links(
+        self, probes: TextMembers, targets: TextMembers, largest: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Just enough pairs of classes to connect all near copies among the members of some tiles.
+
+        Targets outside their tile's ``largest`` class are probes too, so such pairs come twice.
+        """
+        parents: dict[int, int] = {}
+
+        def root(class_: int) -> int:
+            while class_ in parents:
+                parents[class_] = class_ = parents.get(parents[class_], parents[class_])
+            return class_
+
+        is_inside = targets.classes == largest.repeat(targets.counts)
+        for probe, target, bound in self.plausible_pairs(probes, targets):
+            once = np.flatnonzero(is_inside[target] | (probes.ids[probe] > targets.ids[target]))
+            limits = self.edit_limit(probes.n_words[probe], targets.n_words[target])
+            known = probes.classes[probe], targets.classes[target]
+            pairs = np.column_stack((probe, target, *known, limits))
+            for first, second, *classes, limit in pairs[once[np.argsort(bound[once])]].tolist():
+                low, high = sorted(map(root, classes))
+                words = probes.words[first], targets.words[second]
+                if low != high and banded_distance(*words, limit) is not None:
+                    parents[high] = low
+                    yield high, low
+
     def _labelled_kmers(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The k-mers and their number per text. They overhang both ends, so short texts have some."""
+        """The k-mers and their number per text. They overhang its ends, so any text has some."""
         overhang = self.kmer_words - 1
         padded = np.zeros(len(words) + overhang * (len(counts) + 1), np.uint64)
         padded[np.arange(len(words)) + overhang * (ragged.owners(counts) + 1)] = words
@@ -105,10 +134,10 @@ class OrderMinHash:
         salts = ragged.mix(np.uint64(self.seed), np.arange(1, self.sketch_count + 1))
         multipliers, values = salts.astype(np.uint32) | 1, kmers.astype(np.uint32)
         chosen = np.empty((len(counts), self.kmers_per_sketch, self.sketch_count), np.int64)
-        for text, (start, count) in enumerate(zip(ragged.offsets(counts).tolist(), counts.tolist())):
-            step = max(_VALUES_AT_ONCE // count, 1)
+        for text, own in enumerate(np.split(values, np.cumsum(counts)[:-1])):
+            step = max(_VALUES_AT_ONCE // len(own), 1)
             for first in range(0, self.sketch_count, step):
-                ranks = multipliers[first : first + step, None] * values[start : start + count]
+                ranks = multipliers[first : first + step, None] * own
                 for lowest in chosen[text, :, first : first + step]:
                     lowest[:] = ranks.argmin(axis=1)
                     ranks[np.arange(len(ranks)), lowest] = 0xFFFFFFFF
@@ -124,10 +153,10 @@ class Members:
     """One side of some tiles, from lists of ``id``, ``class``, ``n_words`` and ``parity``."""
 
     def __init__(self, lists: pa.ListArray):
-        ids, classes, n_words, parities = lists.flatten().flatten()
+        members = lists.flatten()
         self.counts = lists.value_lengths().to_numpy().astype(np.int64)
-        self.ids, self.classes = ids.to_numpy(), classes.to_numpy()
-        self.n_words = n_words.to_numpy()
+        self.ids, self.classes = members.field("id").to_numpy(), members.field("class").to_numpy()
+        self.n_words, parities = self._describe(members)
         self._bits, self.widths = ragged.from_binaries(parities, np.uint64)
         self._starts = ragged.offsets(self.widths)
 
@@ -138,6 +167,18 @@ class Members:
             stored = np.bitwise_xor(*np.hsplit(stored, 2))
         return stored
 
+    def _describe(self, members: pa.StructArray) -> tuple[np.ndarray, pa.Array]:
+        return members.field("n_words").to_numpy(), members.field("parity")
+
+
+class TextMembers(Members):
+    """Members that come with their ``text`` instead, and so have ``words`` to align."""
+
+    def _describe(self, members: pa.StructArray) -> tuple[np.ndarray, pa.Array]:
+        words, counts = _word_hashes(members.field("text"))
+        self.words = np.split(words, np.cumsum(counts))
+        return counts, _parities(words, counts, _SHARP_BITS)
+
 
 def _differing_bits(
     probes: Members, probe: np.ndarray, targets: Members, target: np.ndarray
@@ -157,11 +198,13 @@ def _word_hashes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.counts_in(texts)
 
 
-def _parities(words: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Each text's parity, of two to four bits per word; sizes are powers of two."""
-    sizes = 1 << np.ceil(np.log2(np.maximum(2 * counts, _MIN_PARITY_BITS))).astype(np.int64)
+def _parities(words: np.ndarray, counts: np.ndarray, bits_per_word: int) -> pa.Array:
+    """Each text's parity, its size rounded up to a power of two."""
+    least = np.maximum(bits_per_word * counts, _MIN_PARITY_BITS)
+    sizes = 1 << np.ceil(np.log2(least)).astype(np.int64)
     bounds = ragged.offsets(sizes)
     labelled = ragged.mix(words, ragged.occurrences(words, counts)).view(np.int64)
     flipped = np.repeat(bounds[:-1], counts) + (labelled & np.repeat(sizes - 1, counts))
-    bits = np.bincount(flipped, minlength=bounds[-1]).astype(np.uint8) & 1
-    return ragged.as_binaries(np.packbits(bits), bounds // 8).cast(pa.binary())
+    parities = np.zeros(bounds[-1] // 8, np.uint8)
+    np.bitwise_xor.at(parities, flipped >> 3, (1 << (flipped & 7)).astype(np.uint8))
+    return ragged.as_binaries(parities, bounds // 8).cast(pa.binary())
