@@ -15,6 +15,8 @@ from ledgerkit.operators.joins import lookup
 from ledgerkit.operators.stages import Stages
 from ledgerkit.session import local_frame, materialize
 
+_LINKS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component`` (the lowest node in it) and ``component_size``.
@@ -32,9 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         merges, halved = [], True
         while remaining:
-            merges.append(stages.write(_lowest_neighbours(links, None if halved else len(merges))))
+            leaders = _lowest_neighbours(links, None if halved else len(merges))
+            merges.append(stages.write(_sized_for(leaders, remaining)))
             merged = _follow(_follow(links, "source", merges[-1]), "target", merges[-1])
-            contracted, left = stages.measure(_undirected(merged.where("source != target")))
+            contracted = _undirected(merged.where("source != target"))
+            contracted, left = stages.measure(_sized_for(contracted, remaining))
             stages.release(links)
             links, remaining, halved = contracted, left, 2 * left <= remaining
 
@@ -138,6 +142,12 @@ def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     return lead_in.join(second.withColumnRenamed("source", "via"), "via").drop("via")
 
 
+def _sized_for(frame: DataFrame, links: int) -> DataFrame:
+    """A frame in no more files than the cores or the links call for, as the graph shrinks fast."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(cores, links // _LINKS_PER_TASK))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"
