@@ -12,6 +12,7 @@ from ledgerkit.operators.events import CHAIN_ORDER, EVENT_KEY, transfer_logs
 from ledgerkit.operators.graph import connected_components, page_rank
 from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
+from ledgerkit.operators.stages import Stages
 from ledgerkit.session import materialize
 from ledgerkit.sources.uploads import fund_wallets
 
@@ -40,23 +41,24 @@ def trails(logs: DataFrame, origins: DataFrame, max_hops: int = TRAIL_HOPS) -> D
     holding = ["contract_address", "address"]
     receiving = ["contract_address", "to_address AS address"]
     origins = origins.select("address")
-    moves = materialize(
-        payments(logs).selectExpr(
-            "contract_address", "from_address AS address", "to_address", *EVENT_KEY
+    with Stages(logs.sparkSession) as stages:
+        moves = stages.write(
+            payments(logs).selectExpr(
+                "contract_address", "from_address AS address", "to_address", *EVENT_KEY
+            )
         )
-    )
-    onward, reached = lookup(moves, origins, ["address"], "inner"), []
-    for hop in range(1, max_hops + 1):
-        arrivals = materialize(summarize(onward, receiving, f"min({CHAIN_ORDER}) AS arrival"))
-        reached.append(arrivals.selectExpr("*", f"{hop} AS hop"))
-        onward = lookup(moves, arrivals, holding, "inner").where(f"{CHAIN_ORDER} > arrival")
-    ends = summarize(
-        reduce(DataFrame.union, reached),
-        holding,
-        "min(hop) AS hops",
-        "min(arrival.block_number) AS first_block",
-    )
-    return lookup(ends, origins, ["address"], "left_anti").select(ends.columns)
+        onward, reached = lookup(moves, origins, ["address"], "inner"), []
+        for hop in range(1, max_hops + 1):
+            arrivals = stages.write(summarize(onward, receiving, f"min({CHAIN_ORDER}) AS arrival"))
+            reached.append(arrivals.selectExpr("*", f"{hop} AS hop"))
+            onward = lookup(moves, arrivals, holding, "inner").where(f"{CHAIN_ORDER} > arrival")
+        ends = summarize(
+            reduce(DataFrame.union, reached),
+            holding,
+            "min(hop) AS hops",
+            "min(arrival.block_number) AS first_block",
+        )
+        return materialize(lookup(ends, origins, ["address"], "left_anti").select(ends.columns))
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:

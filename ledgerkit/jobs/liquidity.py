@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.export import CHAIN, Export, build_table
 from ledgerkit.functions.quantities import whole_tokens
+from ledgerkit.functions.utc import date_of_epoch
 from ledgerkit.jobs.dex import COINS, exchange_abis, pool_coins, with_decimals
 from ledgerkit.names import ABI_FILES, VIEW_CALLS, Chain
 from ledgerkit.operators.events import CHAIN_ORDER, Event, decode_event
@@ -15,8 +16,10 @@ from ledgerkit.operators.grouping import summarize
 from ledgerkit.operators.joins import lookup
 from ledgerkit.plans.job import Job, Step
 from ledgerkit.warehouse.layout import DAILY_SUMMARY
+from ledgerkit.warehouse.progress import Span
 
 RESERVES_EVENT = "dex_pair_evt_reserves"
+_ALL_DAYS = date.max.toordinal()
 
 
 def daily_closes(logs: DataFrame, reserves: Event) -> DataFrame:
@@ -55,23 +58,39 @@ def carried_forward(closes: DataFrame, pools: DataFrame, last_date: date) -> Dat
 
 
 def liquidity_job(chain: Chain) -> Job:
-    """A snapshot table, since a reserve is carried over any number of days."""
+    """The table of complete days. A change to one day has all later ones built again."""
     logs, tokens = upstreams = chain.logs, chain.tokens
 
     def build(step: Step) -> DataFrame:
         abis = exchange_abis(step.whole(ABI_FILES))
         reserves = abis.event(RESERVES_EVENT)
         pools = pool_coins(step.whole(VIEW_CALLS), abis).where(f"abi = '{reserves.abi}'")
-        [last_date] = step.read(logs).selectExpr("max(block_date)").first()
         closes = daily_closes(step.read(logs), reserves)
+        if step.job.overwrite:
+            last_date = step.read(logs).selectExpr("max(block_date)").first()[0] or date.min
+        else:
+            closes = closes.union(_on_the_eve(step, logs, reserves))
+            last_date = date_of_epoch(step.span.seconds("day")[1] - 1)
         described = with_decimals(pools, step.whole(tokens))
-        return carried_forward(closes, described, last_date or date.min)
+        return step.own(carried_forward(closes, described, last_date))
 
     output = chain.table("daily_liquidity", "dex")
-    return Job(output, upstreams, build, DAILY_SUMMARY, overwrite=True)
+    return Job(output, upstreams, build, DAILY_SUMMARY, "day", lead_in=_ALL_DAYS)
 
 
 def dex_daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gap-free daily table of every pool's reserves, and return it."""
     warehouse = Export(spark, data_dir).in_full(CHAIN.logs, CHAIN.tokens, VIEW_CALLS, ABI_FILES)
-    return build_table(warehouse, liquidity_job(CHAIN))
+    return build_table(warehouse, liquidity_job(CHAIN).as_snapshot())
+
+
+def _on_the_eve(step: Step, logs: str, reserves: Event) -> DataFrame:
+    """The closes of the day before a step: from the table if it has that day, else from logs."""
+    eve = Span(step.span.first - 1, step.span.first - 1)
+    if eve & step.warehouse.table(step.job.output).progress().span:
+        close = "struct(as_of_block AS block_number, reserve0, reserve1) AS close"
+        latest = step.read(step.job.output, eve).selectExpr("pool_address", close)
+    else:
+        history = daily_closes(step.read(logs, Span(0, eve.last)), reserves)
+        latest = summarize(history, ["pool_address"], "max_by(close, block_date) AS close")
+    return latest.selectExpr("pool_address", f"date_from_unix_date({eve.last})", "0L", "close")

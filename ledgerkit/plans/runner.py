@@ -41,13 +41,16 @@ _WRITE_STARTED = "writeStarted"
 _HISTORY = "historyFrom"
 # The SQLSTATE classes of errors that the same query on the same data would raise again.
 _LASTING_ERRORS = ("0A", "21", "22", "23", "42", "P0")
+# How many small files a keyed table, which has no date partitions, may collect before a merge.
+_SPARE_FILES = 200
 
 
 def run_job(warehouse: Warehouse, job: Job, settings: Settings) -> StoredTable:
     """Bring a job's table as far as its upstreams and the settings allow, and return the table."""
     table = warehouse.stored(job.output)
-    available, committed = available_span(warehouse, job, settings), table.progress().span
-    stored = Step(warehouse, job, settings, committed & available, repairs=True)
+    offered, committed = offered_span(warehouse, job, settings), table.progress().span
+    available = offered & settings.bounds if job.grain == BLOCK else offered
+    stored = Step(warehouse, job, settings, committed & offered, repairs=True)
     done, due = amendments.applied(table), _due_amendments(stored)
     inputs = {**amendments.as_property(due), _HISTORY: _history_starts(warehouse, job)}
 
@@ -67,20 +70,22 @@ def run_job(warehouse: Warehouse, job: Job, settings: Settings) -> StoredTable:
         maintenance.retain_newest(table, settings.retained_dates)
         if job.layout.max_files:
             maintenance.compact(table, job.layout.max_files)
+        elif job.key:
+            maintenance.tidy_up(table, _SPARE_FILES)
     return table
 
 
-def available_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
+def offered_span(warehouse: Warehouse, job: Job, settings: Settings) -> Span:
     """The blocks that every upstream has committed, or the periods that every one covers wholly.
 
-    What retention has taken from the job's table is not available to it again.
+    What retention has taken from the job's table is not offered to it again.
     """
     upstreams = [warehouse.table(name).progress() for name in job.inputs]
     by_block = [upstream.span for upstream in upstreams if upstream.grain == BLOCK]
     if job.grain == BLOCK:
         if len(by_block) < len(upstreams):
             raise ValueError(f"the block table {job.output} cannot have a time table as upstream")
-        span = reduce(and_, by_block, settings.bounds)
+        span = reduce(and_, by_block)
     elif all(upstream.span for upstream in upstreams):
         covers = [each.span.seconds(each.grain) for each in upstreams if each.grain != BLOCK]
         if by_block:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.session import cached
 from ledgerkit.sources.schemas import SCHEMAS
-from ledgerkit.streaming.sinks import tidy_up
+from ledgerkit.warehouse.maintenance import tidy_up
 from ledgerkit.warehouse.tables import StoredTable
 
 
@@ -59,9 +59,9 @@ class Feed:
         with cached(batch):
             self.apply(batch)
         if (batch_id + 1) % self.tidy_every == 0:
-            tidy_up(self.table, self.condensed, self.tidy_every // 2)
+            tidy_up(self.table, self.tidy_every // 2, self.condensed)
             for table in self.side_tables:
-                tidy_up(table, DataFrame.distinct, self.tidy_every // 2)
+                tidy_up(table, self.tidy_every // 2, DataFrame.distinct)
 
 
 def arriving(

@@ -6,7 +6,7 @@ a job that stops midway leaves the table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,9 @@ from ledgerkit.warehouse.layout import Partition
 from ledgerkit.warehouse.progress import BLOCK, RETAINED_FROM, Progress, Span
 from ledgerkit.warehouse.tables import StoredTable
 
+# The table property with the most files that any partition had after it was last tidied up.
+_TIDY_FILES = "tidyFiles"
+
 
 def delete_rows(table: StoredTable, condition: str) -> set[Partition]:
     """Delete the rows that meet a SQL condition; returns the partitions that had any."""
@@ -92,6 +95,25 @@ def compact(table: StoredTable, max_files: int) -> bool:
     return bool(crowded)
 
 
+def tidy_up(
+    table: StoredTable, slack: int, condensed: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Rewrite the partitions in which appended files have piled up, in as few as their size allows.
+
+    Unlike :func:`compact` this suits growing tables. It takes ``slack`` files more than twice what
+    a rewrite left, so a large table is rewritten ever more rarely and the cost per append stays
+    level. ``condensed`` may drop rows that can never matter again.
+    """
+    tidy = int(table.properties().get(_TIDY_FILES, 0))
+    counts = table.file_counts()
+    if crowded := {partition for partition, files in counts.items() if files > 2 * tidy + slack}:
+        rows = table.read().where(table.layout().within(crowded))
+        rows = condensed(rows) if condensed else rows
+        table.replace_partitions(crowded, rows.hint("rebalance"))
+        left = [files for partition, files in table.file_counts().items() if partition in crowded]
+        table.set_properties({_TIDY_FILES: str(max([tidy, *left]))})
+
+
 def _range_from(table: StoredTable, oldest: set[Partition]) -> dict[str, str]:
     """The properties that let a table's range begin with some partitions of one date, if any."""
     progress = table.progress()

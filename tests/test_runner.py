@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from ledgerkit.jobs import summaries
+from ledgerkit.jobs.transfers import token_totals_job
 from ledgerkit.plans import clock
 from ledgerkit.plans.backlog import planned_windows
 from ledgerkit.plans.chain import load_chain
@@ -195,6 +196,29 @@ def test_repair_recomputes_only_its_blocks(warehouse, offer):
     assert table.progress().span == Span(0, 50)
 
 
+def test_amended_blocks_reach_time_keyed_and_snapshot_tables(spark, warehouse):
+    amended = [builders.block(n) for n in (20, 70)]
+    source = Job(
+        TEST.logs,
+        ("node.logs",),
+        lambda step: step.read("node.logs"),
+        by_date(),
+        amended=lambda _: builders.table(spark, "evm_blocks", amended),
+    )
+    makers = summaries.debuts_job, summaries.active_contracts_job, token_totals_job
+    blocks = builders.table(spark, "evm_blocks", list(map(builders.block, range(100))))
+    warehouse.mount(TEST.blocks, blocks, Span(0, 99))
+    # Token 1 loses its first transfer, and token 3 gets an earlier one.
+    for tokens in ({20: 1, 50: 1, 70: 2, 90: 3}, {20: 3, 50: 1, 90: 3}):
+        logs = [builders.transfer(n, 0, 1, 2, token=token) for n, token in tokens.items()]
+        warehouse.mount("node.logs", builders.table(spark, "evm_logs", logs), Span(0, 99))
+        _, *tables = load_chain(warehouse, SETTINGS, [source, *(make(TEST) for make in makers)])
+    debuts, days, totals = (rows_of(table.read()) for table in tables)
+    assert [row[1] for row in debuts] == [50, 20]
+    assert [row[1:] for row in days] == [(1, 1, 1), (0, 0, 0), (1, 1, 1), (1, 1, 0)]
+    assert [row[1] for row in totals] == [1, 2]
+
+
 def test_retention_follows_a_run(warehouse, offer):
     offer(0, 99)
     table = run_job(warehouse, COPY, replace(SETTINGS, retained_dates=2))
