@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 return the columns of their input. :func:`run` stores each stage's result as Parquet in the folder
 that ``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier stage.
 
+In every stage long texts are processed whole, ties are settled as its operator says, and an empty
+table gives an empty result. Extra columns, whatever their names, pass unchanged up to the packing.
+
     spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 

@@ -36,9 +36,12 @@ _NEVER = np.iinfo(np.int32).max
 class BpeCodec:
     """Encodes and decodes with a byte-level BPE file of the ``tokenizers`` library.
 
-    Each direction is one pass without a shuffle, in which repeated rows stay. The file is read by
-    the process that plans the job; one that asks for anything but plain byte-level BPE raises
-    ``ValueError``. Its truncation and padding settings are not used.
+    Each direction is one pass without a shuffle. Repeated rows stay, the new columns replace any of
+    their names, and an empty table stays empty. Ties go to the leftmost pair, as in the library,
+    and no text is truncated or padded.
+
+    Executors need no access to the file. One that asks for anything but plain byte-level BPE raises
+    ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -59,7 +59,8 @@ def link_embeddings(
     Ids are integers. A vector links with nothing if its label is null, or if it is null, zero or
     has a null or non-finite component; nor do vectors of different lengths link. Rows that repeat
     an id count as one vector and get the same result. A row without an id is kept, unlinked. With
-    no ``label_column``, all vectors are compared.
+    no ``label_column``, all vectors are compared. A cosine of exactly the threshold links, other
+    columns play no part, and an empty table gives no rows.
 
     The axes are fitted on at most ``sample_size`` vectors. They, ``grid_axes`` and ``leaf_size``
     change only the amount of work, never the result.

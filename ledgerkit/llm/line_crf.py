@@ -47,7 +47,9 @@ class LineCrf:
         """Add ``score``, from 0 to 1, and ``line_labels``, the marginal of each line with a word.
 
         Lines are numbered from 0. A null, empty or blank text has no labels and scores 0. Each row
-        is scored on its own, so repeated rows stay and get equal scores.
+        is scored on its own, so repeated rows stay and get equal scores. A marginal of exactly one
+        half is good. Every line of a long text counts, the new columns replace any of their names,
+        and an empty table stays empty.
         """
         return with_fields(docs, vectorized(self._score_texts, _SCORED, text_of(text_column)))
 

@@ -77,6 +77,8 @@ def apply_quality_rules(
     never removed, nor is one that just meets its limit. Equal texts of a host are one document, so
     repeated rows and copies do not wipe each other out; they all stay and get the same verdict.
     Rows without a host form a host of their own. A null text has no words and stays null.
+    Long texts count in full, the new columns replace any of their names, and an empty table stays
+    empty.
     """
     host = F.xxhash64(named(host_column).cast("string"))
     document = F.unhex(F.md5(F.concat_ws(" ", host, text_of(text_column))))

@@ -53,7 +53,8 @@ def near_duplicate_classes(
     Ids are integers. A similarity of exactly the threshold links. Null, empty and blank texts are
     copies of each other. Rows that repeat an id are one document and get the same result. A row
     without an id links with nothing: it is kept, with a null class. ``tile_size`` bounds the work
-    of one task; it never costs a candidate.
+    of one task; it never costs a candidate. Texts of any length are aligned whole, other columns
+    play no part, and an empty table gives no rows.
     """
     classes, _ = _classes(docs, method, tile_size, id_column, text_column)
     ids = docs.select(_id_of(id_column).alias("id"))
@@ -70,10 +71,13 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_classes` keeps, unchanged; of a repeated id, only one."""
-    classes, count = _classes(docs, method, tile_size, id_column, text_column)
+    """The rows that :func:`near_duplicate_classes` keeps; of a repeated id, only one.
+
+    They have all their columns unchanged, whatever these are called.
+    """
+    classes, (count, repeats) = _classes(docs, method, tile_size, id_column, text_column)
     id_, key = _id_of(id_column), unique_name("id")
-    repeated = filter_by_keys(docs, id_, classes.where("class = id").select("id"), count)
+    repeated = filter_by_keys(docs, id_, classes.where("class = id").select("id"), repeats)
     once = repeated.withColumn(key, id_).dropDuplicates([key]).drop(key)
     return filter_by_keys(docs, id_, classes.select("id"), count, "anti").union(once)
 
@@ -84,8 +88,11 @@ def _id_of(name: str) -> Column:
 
 def _classes(
     docs: DataFrame, method: OrderMinHash, tile_size: int, id_column: str, text_column: str
-) -> tuple[DataFrame, int]:
-    """The ``class`` of each ``id`` that is repeated or not its class's lowest, and their number."""
+) -> tuple[DataFrame, list[int]]:
+    """The ``class`` of each ``id`` that is repeated or not its class's lowest.
+
+    With it come the number of these ids, and of those among them that are merely repeated.
+    """
     texts = docs.select(_id_of(id_column).alias("id"), text_of(text_column).alias("text"))
     texts = texts.where("id IS NOT NULL")
     signed = texts.select(
@@ -106,7 +113,8 @@ def _classes(
         found = copies.unionByName(likely, True).unionByName(further, True)
         classes = summarize(found, ["id"], "min(class) AS class", "any(repeated) AS repeated")
         classes = _relabel(_relabel(classes, likely), further).where("class != id OR repeated")
-        return materialize_and_measure(classes.select("id", "class"), "count(*)")
+        counts = "array(count(*), count_if(class = id))"
+        return materialize_and_measure(classes.select("id", "class"), counts)
 
 
 def _exact_copies(signed: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def pack_batches(
 
     A long document becomes several pieces, so no token is lost. One with no tokens, or null, keeps
     a row with ``n_tokens`` 0 that is in no bucket or batch. Repeated rows and rows without an id
-    are packed like any other. The result depends on ``seed``, not on the partitioning.
+    are packed like any other. Sequences of equal length are ordered by a hash, so the result
+    depends on ``seed`` but not on the partitioning. An empty table gives no rows.
     """
     if not 0 < max_length <= token_budget or max_buckets < 1:
         raise ValueError("a batch must hold a whole sequence, and there must be a bucket")

@@ -42,7 +42,9 @@ class PiiDetector:
         start. They may overlap, but one that is not a base span is left out if another covers it;
         of equal spans, a base span or else the likelier stays.
 
-        Null and empty texts have no spans and stay as they are. Repeated rows stay.
+        Null and empty texts have no spans and stay as they are. Long texts are searched whole.
+        Repeated rows stay, the new columns replace any of their names, and an empty table stays
+        empty.
         """
         text, found = f"make_valid_utf8(string({quoted(text_column)}))", unique_name("spans")
         details = "span.start, span.end, span.base, span.probability"

@@ -34,7 +34,9 @@ def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text") ->
 
     This is one pass without a shuffle, and executors need no access to ``model_path``. Null and
     empty texts have 0 tokens, strings such as ``<s>`` are ordinary text, and repeated rows stay.
-    Models that normalise their input or lack byte fallback raise ``ValueError``.
+    Of tied pairs the leftmost merges first, and no text is truncated. An input column ``n_tokens``
+    is replaced, and an empty table stays empty. Models that normalise their input or lack byte
+    fallback raise ``ValueError``.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
     counts = vectorized(

@@ -72,7 +72,9 @@ class ClassifierChain:
         """Add ``p_<category>`` for every link, and ``flagged``: the last one exceeds ``threshold``.
 
         A null or empty text gets the probabilities of any text without a known term. Each row is
-        scored on its own, so repeated rows stay and get equal results.
+        scored on its own, so repeated rows stay and get equal results. A tie with the threshold
+        is not flagged. Every word of a long text counts, the new columns replace any of their
+        names, and an empty table stays empty.
         """
 
         def score_texts(texts: pa.Array) -> pa.Array:

@@ -88,6 +88,7 @@ def write_archives(
 
     A null payload is empty, a null or empty URL becomes ``about:blank``, and control characters in
     a URL are percent-encoded. Repeated rows are written once. A null id counts as the highest.
+    No payload is truncated, other columns play no part, and no pages make an empty archive.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -181,13 +182,13 @@ class _Formatter:
             "Content-Type": HTTP_RESPONSE,
         }
         if first_key:
-            reference = {
+            pointer = {
                 "WARC-Profile": REVISIT_PROFILE,
                 "WARC-Refers-To": f"<{uuid.UUID(first_key, version=3).urn}>",
                 "WARC-Refers-To-Target-URI": _one_line(first_url or "about:blank"),
                 "WARC-Refers-To-Date": self.date,
             }
-            yield format_record(fields | reference, _HTTP_HEAD)
+            yield format_record(fields | pointer, _HTTP_HEAD)
             return
 
         block = _HTTP_HEAD + frame_in_chunks(payload, self.chunk_bytes)
