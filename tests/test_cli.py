@@ -68,6 +68,8 @@ def test_a_chain_is_fetched_loaded_and_reported(run, chain):
     run("fetch-calls", *chain, wanted)
     run("set-properties", "test.logs", "toBlock=30")
     assert "toBlock=49" in run("load", *chain, "test.logs")
+    assert not run("unused"), "the clone still reads the replaced dates"
+    run("clone", "test.logs")
     assert len(run("unused").splitlines()) == 2
     assert run("compact", "test.blocks", "--max-files", 1) == "compacted\n"
 
