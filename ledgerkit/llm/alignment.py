@@ -1,49 +1,60 @@
-"""Banded alignment of two sequences by furthest-reaching diagonals (Ukkonen, 1985)."""
+"""Banded alignment of two sequences (Ukkonen, 1985) with bit-parallel columns (Myers, 1999)."""
 
 from __future__ import annotations
 
 import numpy as np
 
+_FIRST_BAND = 512
+_COLUMNS_PER_WINDOW = 2_048
+
 
 def banded_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | None:
-    """The edit distance of two sequences of 64-bit hashes, or ``None`` if it exceeds ``limit``.
+    """The edit distance of two sequences, or ``None`` if it exceeds ``limit``.
 
-    Diagonal k of the alignment matrix pairs ``first[i]`` with ``second[i + k]``. For each number of
-    edits, only the furthest row reached on each diagonal is kept, and only within the band of
-    diagonals from which the last cell can still be reached. Close copies therefore cost about one
-    pass, however long they are, and memory is linear.
+    An alignment with few edits stays near the diagonal, so only a band around it is computed. The
+    band starts narrow and widens as needed; close copies cost one pass, however long they are.
     """
-    rows, columns = len(first), len(second)
-    goal = columns - rows
-    if abs(goal) > limit:
-        return None
-    # Two end marks that equal nothing else stop every run of matches.
-    first = np.append(first | np.uint64(2), np.uint64(0))
-    second = np.append(second | np.uint64(2), np.uint64(1))
-    centre = limit + 1
-    diagonals = np.arange(-centre, centre + 1)
-    last_rows = np.minimum(rows, columns - diagonals)
-    reach = np.full(len(diagonals), -1)
-
-    for edits in range(limit + 1):
-        low = centre + max(-edits, goal - (limit - edits), -rows)
-        high = centre + min(edits, goal + (limit - edits), columns) + 1
-        replaced_or_deleted = np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1
-        edited = np.maximum(replaced_or_deleted, reach[low - 1 : high - 1])
-        band = reach[low:high] = np.minimum(edited, last_rows[low:high])
-        across = band + diagonals[low:high]
-        for at in (first[band] == second[across]).nonzero()[0].tolist():
-            reach[low + at] += _matching_run(first[band[at] :], second[across[at] :])
-        if reach[centre + goal] == rows:
-            return edits
+    for _ in ("ends", "starts"):
+        first, second = first[::-1], second[::-1]
+        shorter = min(len(first), len(second))
+        equal = np.append(first[:shorter] != second[:shorter], True).argmax()
+        first, second = first[equal:], second[equal:]
+    columns, rows = sorted((first.tolist(), second.tolist()), key=len)
+
+    band = max(min(_FIRST_BAND, limit), len(rows) - len(columns))
+    while band <= limit:
+        if (distance := _cheapest_in_band(rows, columns, band)) <= band:
+            return distance
+        band = max(min(4 * band, distance, limit), band + 1)
     return None
 
 
-def _matching_run(first: np.ndarray, second: np.ndarray) -> int:
-    """The length of the common prefix of two sequences that start alike and end differently."""
-    if first[1] != second[1]:
-        return 1
-    size, most = 128, min(len(first), len(second))
-    while not (run := (first[: min(size, most)] != second[: min(size, most)]).argmax()):
-        size *= 8
-    return run
+def _cheapest_in_band(rows: list[int], columns: list[int], band: int) -> int:
+    """The cost of some alignment, and of the best one if that has at most ``band`` edits.
+
+    A column of the matrix is two integers, whose bits tell in which rows the cost ``rises`` and
+    ``falls``. They cover the rows from ``top`` to ``bottom``, a window that follows the diagonal.
+    """
+    above = (band - len(rows) + len(columns)) // 2
+    top = bottom = rises = falls = cost_at_top = 0
+    for start in range(0, len(columns), _COLUMNS_PER_WINDOW):
+        items = columns[start : start + _COLUMNS_PER_WINDOW]
+        dropped = max(start - above, 0) - top
+        added = min(start + len(items) + band - above, len(rows)) - bottom
+        rises |= ((1 << added) - 1) << (bottom - top)
+        gone = (1 << dropped) - 1
+        cost_at_top += (rises & gone).bit_count() - (falls & gone).bit_count() + len(items)
+        top, bottom = top + dropped, bottom + added
+        rises, falls, window = rises >> dropped, falls >> dropped, (1 << (bottom - top)) - 1
+
+        places = dict.fromkeys(items, 0)
+        for row, item in enumerate(rows[top:bottom]):
+            if item in places:
+                places[item] |= 1 << row
+        for item in items:
+            matches = places[item] | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            right_rises = (falls | (window ^ (level | rises))) << 1 | 1
+            rises = ((level & rises) << 1 | (window ^ (level | right_rises))) & window
+            falls = right_rises & level & window
+    return cost_at_top + rises.bit_count() - falls.bit_count() + len(rows) - bottom

@@ -13,7 +13,7 @@ candidates that align well enough. No bucket is capped, and yet no bucket's pair
 
 The last two steps work in tiles of bounded size and return texts or spanning links, never pairs.
 So no link is lost that aligning all candidates would find. Texts that merely share a long passage
-still meet in tiles, at some nanoseconds per pair; removing boilerplate first spares that work.
+still meet in tiles, which is cheap per pair but quadratic; removing boilerplate first avoids it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def near_duplicate_classes(
     docs: DataFrame,
     method: OrderMinHash = OrderMinHash(),
     *,
-    tile_size: int = 1_024,
+    tile_size: int = 4_096,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -67,7 +67,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     method: OrderMinHash = OrderMinHash(),
     *,
-    tile_size: int = 1_024,
+    tile_size: int = 4_096,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -148,7 +148,8 @@ class _Search:
         signed: DataFrame,
     ):
         self._method, self._stages, self._texts = method, stages, texts
-        self._tile_size, self._small_tile_size = tile_size, max(tile_size // 8, 1)
+        # Tiles that carry texts, or that need not be complete, are kept smaller.
+        self._tile_size, self._small_tile_size = tile_size, max(tile_size // 32, 1)
         self._parities = signed.select("id", "n_words", "parity").distinct()
         entries = signed.selectExpr("id", "explode(sketches) AS bucket")
         shared = summarize(entries, ["bucket"], "count(*) AS size").where("size > 1")
@@ -176,7 +177,8 @@ class _Search:
         entries = self._with_parities(self._entries.selectExpr("*", "id AS class"))
         blocks = _blocks(entries, "size", self._small_tile_size).select("members")
         choices = blocks.mapInArrow(choose, "source long, lowest long, closest long, bound long")
-        best = summarize(choices, ["source"], "array(min(lowest), min_by(closest, bound)) AS two")
+        closest = "min(struct(bound, closest)).closest"
+        best = summarize(choices, ["source"], f"array(min(lowest), {closest}) AS two")
         pairs, count = self._stages.measure(
             best.selectExpr("source", "explode(array_distinct(two)) AS target")
         )

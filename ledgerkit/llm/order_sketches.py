@@ -47,6 +47,10 @@ class OrderMinHash:
     sketch_count: int = 64
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.threshold <= 1 or not 1 <= self.kmers_per_sketch < self.kmer_words:
+            raise ValueError("need a threshold from 0.5 to 1, and fewer k-mers per sketch than k")
+
     def edit_limit(self, words: np.ndarray, other_words: np.ndarray) -> np.ndarray:
         """The most edits by which near copies of these lengths may differ."""
         return (np.maximum(words, other_words) * (1 - self.threshold) + 1e-9).astype(np.int64)
@@ -79,11 +83,15 @@ class OrderMinHash:
 
         Yields their positions and twice the lower bound on their distance, ordered by probe.
         """
-        tile = ragged.owners(probes.counts)
-        partners, first_partner = targets.counts[tile], ragged.offsets(targets.counts)[tile]
+        # In the order of their lengths, the targets that a probe can be near are one stretch.
+        keys = ragged.owners(targets.counts) << 32 | targets.n_words
+        order, tile = np.lexsort((targets.ids, keys)), ragged.owners(probes.counts) << 32
+        lengths = np.outer((self.threshold, 1 / self.threshold), probes.n_words).astype(np.int64)
+        first_partner, end = np.searchsorted(keys[order], tile + lengths + [[0], [2]])
+        partners = end - first_partner
         for part in ragged.slices(partners * probes.widths, _VALUES_AT_ONCE):
             probe = ragged.owners(partners[part]) + part.start
-            target = ragged.ranges(first_partner[part], partners[part])
+            target = order[ragged.ranges(first_partner[part], partners[part])]
             words, other_words = probes.n_words[probe], targets.n_words[target]
             limit, bound = self.edit_limit(words, other_words), np.abs(words - other_words)
             open_ = np.flatnonzero(

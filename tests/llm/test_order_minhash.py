@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerkit.llm.alignment import banded_distance
+from ledgerkit.llm import alignment
 from ledgerkit.llm.order_minhash import near_duplicate_classes
 from ledgerkit.llm.order_sketches import Members, OrderMinHash
 from tests.llm.corpora import (
@@ -22,7 +23,7 @@ from tests.llm.corpora import (
 )
 from tests.support import rows_of
 
-sequences = st.lists(st.sampled_from([4, 8, 12]), max_size=14)
+sequences = st.lists(st.sampled_from([4, 8, 12]), max_size=25)
 
 
 def edit_distance(first, second):
@@ -30,7 +31,7 @@ def edit_distance(first, second):
     for item in first:
         row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (second != item)))
         row = np.minimum.accumulate(row - np.arange(len(row))) + np.arange(len(row))
-    return row[-1]
+    return int(row[-1])
 
 
 def edited(original, edits, seed):
@@ -47,13 +48,22 @@ def shared_sketches(first, second):
 
 
 @settings(deadline=None, max_examples=400)
-@given(sequences, sequences, st.integers(0, 15))
-def test_the_band_gives_the_edit_distance_up_to_its_limit(first, second, limit):
-    found = banded_distance(np.array(first, np.uint64), np.array(second, np.uint64), limit)
+@given(sequences, sequences, st.integers(0, 15), st.sampled_from([1, 2, 5, 99]))
+def test_the_band_gives_the_edit_distance_up_to_its_limit(first, second, limit, size):
+    with patch.multiple(alignment, _FIRST_BAND=size, _COLUMNS_PER_WINDOW=size):
+        found = alignment.banded_distance(np.array(first), np.array(second), limit)
     distance = edit_distance(first, second)
     assert found == (distance if distance <= limit else None)
 
 
+def test_long_sequences_are_aligned_through_several_windows_and_bands():
+    first = words(5_000, "long")
+    first, second = (np.array(list(map(hash, text))) for text in (first, edited(first, 700, 1)))
+    distance = edit_distance(first, second)
+    found = [alignment.banded_distance(first, second, limit) for limit in (distance - 1, 1_000)]
+    assert found == [None, distance]
+
+
 def test_sketches_notice_order_and_repetition_which_shingle_sets_do_not():
     blocks = [words(200, number) for number in range(8)]
     forwards, backwards = sum(blocks, []), sum(reversed(blocks), [])
@@ -87,7 +97,7 @@ def test_the_parity_bound_dismisses_strangers_but_never_a_near_copy():
             assert plausible[i, j] <= 2 * distance
 
 
-@pytest.mark.parametrize("tile_size", [6, 1_024])
+@pytest.mark.parametrize("tile_size", [6, 4_096])
 def test_classes_equal_those_of_aligning_all_pairs(spark, tile_size):
     original, passage, tie = words(50, "family"), words(30, "passage"), words(50, "tie")
     texts = [edited(original, n % 6, n) for n in range(40)]
