@@ -26,6 +26,7 @@ from ledgerkit.llm.warc_format import (
     HTTP_RESPONSE,
     REVISIT_PROFILE,
     Record,
+    compress_record,
     format_record,
     frame_in_chunks,
     join_segments,
@@ -84,7 +85,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the lowest id is a
     ``response`` and the others are ``revisit`` records that refer to it. Payloads are framed in
     chunks of ``chunk_bytes``, and a response of more than ``segment_bytes`` goes on in
-    ``continuation`` records. The id is stored in the field ``Page-ID``.
+    ``continuation`` records. The id is stored in the field ``Page-ID``. Each record is compressed
+    on its own, so that other tools can index the files and seek to it.
 
     A null payload is empty, a null or empty URL becomes ``about:blank``, and control characters in
     a URL are percent-encoded. Repeated rows are written once. A null id counts as the highest.
@@ -111,12 +113,12 @@ def write_archives(
         formatted = records.toDF(*"key id url payload first_key first_url".split()).mapInArrow(
             _Formatter(date, segment_bytes, chunk_bytes).format, from_arrow_schema(_FORMATTED)
         )
-        formatted.select(F.col("record").cast("string")).write.text(
-            path, compression="gzip", lineSep=BLANK_LINE.decode()
-        )
+        # The text writer ends every row with a separator, so it supplies each record's last byte.
+        lines = formatted.selectExpr("string(substr(record, 1, length(record) - 1))")
+        lines.write.text(path, compression="none", lineSep="\0")
     files = Files(spark, path)
     for name in files.entries(files.root):
-        files.rename(f"{files.root}/{name}", f"{files.root}/{name.replace('.txt.gz', '.warc.gz')}")
+        files.rename(f"{files.root}/{name}", f"{files.root}/{name.replace('.txt', '.warc.gz')}")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +168,7 @@ class _Formatter:
 
     def format(self, batches: Batches) -> Batches:
         records = chain.from_iterable(self._records_of(*page) for page in _rows(batches))
-        return _batches(((record,) for record in records), _FORMATTED)
+        return _batches(((compress_record(record),) for record in records), _FORMATTED)
 
     def _records_of(
         self, key: str, id_: object, url: str, payload: bytes, first_key: str, first_url: str

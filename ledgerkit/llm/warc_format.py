@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
@@ -13,6 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 HTTP_RESPONSE = "application/http;msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# A gzip member ends in its length, lowest byte first. Up to this length, the last byte is zero.
+_MEMBER_BYTES = (1 << 24) - 1
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
@@ -43,6 +46,16 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b" % (header.encode(), block)
 
 
+def compress_record(record: bytes) -> bytes:
+    """A formatted record and its blank line as a gzip member; one of 16 MiB or more as several.
+
+    Indexes and replay tools rely on this to read a record by its offset. The last byte is zero.
+    """
+    whole = record + BLANK_LINE
+    parts = (whole[start : start + _MEMBER_BYTES] for start in range(0, len(whole), _MEMBER_BYTES))
+    return b"".join(gzip.compress(part, compresslevel=6, mtime=0) for part in parts)
+
+
 def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
     """The records in a stream of bytes that may be cut anywhere, holding one record at a time.
 

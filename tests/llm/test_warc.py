@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -124,6 +125,27 @@ def test_copies_revisit_the_page_with_the_lowest_id(spark, tmp_path, least, revi
     assert all(a.payload is None and a.payload_digest == b.payload_digest for a, b in found)
 
 
+def test_every_record_can_be_read_from_its_own_gzip_member(spark, tmp_path):
+    pages = [(n, "u", f"page {n % 30}\0" * (n % 30)) for n in range(40)]
+    write_archives(local_frame(spark, pages, PAGES), str(tmp_path / "out"), segment_bytes=200)
+    kinds = []
+    for file in (tmp_path / "out").glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            (record,) = warc_format.parse_records([member.decompress(rest)])
+            assert member.eof and record.problem is None
+            kinds.append(record.fields["warc-type"])
+            rest = member.unused_data
+    assert (kinds.count("response"), kinds.count("revisit")) == (30, 10) and "continuation" in kinds
+
+
+@pytest.mark.parametrize("size", [0, (1 << 24) - 5, (1 << 24) - 4, 1 << 25])
+def test_a_compressed_record_of_any_size_ends_in_a_zero_byte(size):
+    compressed = warc_format.compress_record(b"x" * size)
+    assert compressed[-1] == 0 and gzip.decompress(compressed) == b"x" * size + b"\r\n\r\n"
+
+
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     write_archives(local_frame(spark, [], PAGES), str(tmp_path / "out"))
     assert read_archives(spark, str(tmp_path / "out")).collect() == []
