@@ -10,7 +10,8 @@ that survive become tasks, which carry the recursion on down to small matrix pro
 counts and a spanning forest instead of pairs, and equal vectors take part only once.
 
 The result is exact for any data. The work is small when the leading axes hold much of the
-variance; for vectors without such structure it stays quadratic within a label.
+variance; for vectors without such structure it stays quadratic within a label. A vector is
+shuffled once for every leaf that its own may be close to, so large labels get larger leaves.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from ledgerkit.session import materialize
 FAN_OUT = 8
 _GROUP = ["label", "width"]
 _BLOCK_ROWS = 256
+# Leaves stop growing at this many components. A narrow vector counts as one of the least width.
+_LEAF_COMPONENTS, _LEAST_WIDTH = 1 << 21, 64
 # Added to ε, so that rounding never skips a pair that lies right on the threshold.
 _SLACK = 1e-7
 
@@ -46,6 +49,7 @@ def link_embeddings(
     *,
     grid_axes: int = 8,
     leaf_size: int = 2_048,
+    leaves_per_label: int = 32,
     sample_size: int = 2_048,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -62,8 +66,9 @@ def link_embeddings(
     no ``label_column``, all vectors are compared. A cosine of exactly the threshold links, other
     columns play no part, and an empty table gives no rows.
 
-    The axes are fitted on at most ``sample_size`` vectors. They, ``grid_axes`` and ``leaf_size``
-    change only the amount of work, never the result.
+    A leaf has ``leaf_size`` vectors. Where that would give a label more than ``leaves_per_label``,
+    they grow as far as a task's memory allows. The axes are fitted on at most ``sample_size``
+    vectors. They, ``grid_axes`` and the leaves change only the amount of work, never the result.
     """
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be a cosine below 1")
@@ -83,7 +88,8 @@ def link_embeddings(
             summarize(usable, ["label", "vector"], "min(id) AS point", "count(*) AS copies")
         )
         axes = _principal_axes(points, grid_axes, sample_size)
-        ordered = _in_leaves(stages.write(_in_grid_order(points, axes, reach)), leaf_size)
+        ordered = stages.write(_in_grid_order(points, axes, reach))
+        ordered = in_leaves(ordered, leaf_size, leaves_per_label)
         sides = _close_leaves(ordered, grid_axes, reach, stages).selectExpr(
             "*", "explode(array_distinct(array(left, right))) AS leaf"
         )
@@ -143,13 +149,20 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, reach: float) -> DataFra
     )
 
 
-def _in_leaves(ordered: DataFrame, leaf_size: int) -> DataFrame:
+def in_leaves(ordered: DataFrame, leaf_size: int, leaves_per_label: int) -> DataFrame:
     """Cut each group's sequence into numbered intervals, by the sizes of its sorted runs alone."""
     runs = summarize(ordered, [*_GROUP, "run"], "min(sequence) AS first", "count(*) AS size")
-    before = f"sum(size) OVER (PARTITION BY {', '.join(_GROUP)} ORDER BY run) - size"
-    shifts = runs.selectExpr(*_GROUP, "run", f"{before} - first AS shift")
-    leaf = f"(sequence + shift) DIV {leaf_size} AS leaf"
-    return lookup(ordered, shifts, [*_GROUP, "run"]).selectExpr("* EXCEPT (run, shift)", leaf)
+    group = f"PARTITION BY {', '.join(_GROUP)}"
+    wanted = f"ceil(sum(size) OVER ({group}) / {leaves_per_label})"
+    fitting = f"{_LEAF_COMPONENTS} DIV greatest(width, {_LEAST_WIDTH})"
+    cuts = runs.selectExpr(
+        *_GROUP,
+        "run",
+        f"sum(size) OVER ({group} ORDER BY run) - size - first AS shift",
+        f"greatest({leaf_size}, least({wanted}, {fitting})) AS step",
+    )
+    leaf = "(sequence + shift) DIV step AS leaf"
+    return lookup(ordered, cuts, [*_GROUP, "run"]).selectExpr("* EXCEPT (run, shift, step)", leaf)
 
 
 def _close_leaves(ordered: DataFrame, axis_count: int, reach: float, stages: Stages) -> DataFrame:
@@ -195,8 +208,8 @@ def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
     links, parents, place = np.zeros(size, np.int64), np.arange(size), np.arange(size)
     blocks = partial(close_blocks, positions, reach)
     for left, right in blocks(slice(0, in_left), slice(in_left % size, size)):
-        linked = (units[left] @ units[right].T >= threshold) & (place[left, None] < place[right])
-        if linked.any():
+        if (linked := units[left] @ units[right].T >= threshold).any():
+            linked &= place[left, None] < place[right]
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked
             parents = _united(parents, np.argwhere(linked).T + [[left.start], [right.start]])

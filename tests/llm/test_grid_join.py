@@ -5,15 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from ledgerkit.llm.grid_join import close_blocks, link_embeddings
+from ledgerkit.llm.grid_join import close_blocks, in_leaves, link_embeddings
 from ledgerkit.session import local_frame
 from tests.llm.corpora import lowest_connected, with_clashing_columns
 from tests.support import rows_of
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
+GROUP_SIZES = "label int, width int, size int"
 
 
-@pytest.mark.parametrize(("width", "leaf_size"), [(4, 25), (32, 2_048)])
+@pytest.mark.parametrize(("width", "leaf_size"), [(4, 25), (8, 3), (32, 2_048)])
 def test_links_and_components_equal_brute_force(spark, width, leaf_size):
     rng = np.random.default_rng(width)
     centres = rng.normal(size=(120, width))
@@ -32,6 +33,14 @@ def test_links_and_components_equal_brute_force(spark, width, leaf_size):
     assert rows_of(link_embeddings(frame, leaf_size=leaf_size)) == expected
 
 
+def test_leaves_grow_with_their_label_until_they_fill_a_task(spark):
+    labels = local_frame(spark, [(0, 8, 25), (1, 8, 200), (2, 1 << 16, 200)], GROUP_SIZES)
+    ordered = labels.selectExpr("label", "width", "explode(sequence(0, size - 1)) AS place")
+    ordered = ordered.selectExpr("*", "place DIV 70 AS run", "run * 1000 + place AS sequence")
+    leaves = in_leaves(ordered, leaf_size=10, leaves_per_label=4).groupBy("label", "leaf").count()
+    assert [size for _, _, size in rows_of(leaves)] == [10, 10, 5, *[50] * 4, *[32] * 6, 8]
+
+
 def test_distant_blocks_are_skipped():
     positions, everything = np.linspace(-1, 1, 8_192)[:, None], slice(0, 8_192)
     blocks = list(close_blocks(positions, 0.05, everything, everything))
