@@ -4,17 +4,19 @@ Each link is a logistic regression on the words and word stems that a text conta
 probabilities that the earlier links gave it. In training, those probabilities come from models
 that did not see the text, so a link learns how far to trust its predecessors on new texts.
 
-Weights are never negative, so padding abuse with harmless text does not lower its score. Scoring
-is one pass without a shuffle.
+Weights are never negative, so padding abuse with harmless text does not lower its score. A term
+counts for more when it is repeated, up to a limit. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,26 @@ STEM_BYTES = range(4, 9)
 # A link uses the terms that are this many times as common in its category as elsewhere, and whose
 # G statistic is at least this, which chance gives about one term in ten thousand.
 MIN_LIFT, MIN_EVIDENCE = 8.0, 15.0
+# However often a term is repeated, it weighs less than this many single mentions.
+SATURATION = 3.0
 _UNTRAINED_LOG_ODDS = -6.0
 _FILTER_BITS = 20
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_TERM_COUNTS = "array<struct<term long, count long>>"
 
 
 @dataclass(frozen=True)
 class Terms:
-    """Which texts contain which terms of a vocabulary: a sparse matrix of ones."""
+    """How often some texts contain the terms of a vocabulary, as a sparse matrix."""
 
     text: np.ndarray
     term: np.ndarray
+    count: np.ndarray
+
+    @cached_property
+    def strength(self) -> np.ndarray:
+        """The feature values: 1 for a single mention, and less for each further one, as in BM25."""
+        return SATURATION * self.count / (self.count + SATURATION - 1)
 
 
 @dataclass(frozen=True)
@@ -55,7 +67,8 @@ class Link:
     earlier_weights: np.ndarray
 
     def log_odds(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
-        from_terms = np.bincount(terms.text, self.term_weights[terms.term], len(earlier))
+        weighted = self.term_weights[terms.term] * terms.strength
+        from_terms = np.bincount(terms.text, weighted, len(earlier))
         return self.bias + from_terms + earlier @ self.earlier_weights
 
 
@@ -118,7 +131,8 @@ def train_chain(
 
     def term_lists(texts: pa.Array) -> pa.Array:
         found = _known_terms(texts, vocabulary)
-        return ragged.as_lists(found.term, np.bincount(found.text, minlength=len(texts)))
+        counted = struct_of(term=found.term, count=found.count)
+        return ragged.as_lists(counted, np.bincount(found.text, minlength=len(texts)))
 
     with Stages(docs.sparkSession) as stages:
         sample = stages.write(sample)
@@ -127,11 +141,12 @@ def train_chain(
         table = sample.select(
             F.xxhash64("text").alias("turn"),
             "labels",
-            vectorized(term_lists, "array<long>", F.col("text")).alias("terms"),
+            vectorized(term_lists, _TERM_COUNTS, F.col("text")).alias("terms"),
         ).toArrow().sort_by("turn")
 
     categories, lists = [*seeds, *label_columns], table["terms"].combine_chunks()
-    terms = Terms(ragged.owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
+    term, count = (field.to_numpy() for field in lists.flatten().flatten())
+    terms = Terms(ragged.owners(lists.value_lengths().to_numpy()), term, count)
     truths = table["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
     fold, earlier, links = table["turn"].to_numpy() % folds, np.empty((len(table), 0)), {}
     for category, truth in zip(categories, truths.T, strict=True):
@@ -162,7 +177,7 @@ def fit_link(
     """
     telling = _telling_terms(terms, truth, used)
     kept = telling[terms.term]
-    few = Terms(terms.text[kept], (np.cumsum(telling) - 1)[terms.term[kept]])
+    few = Terms(terms.text[kept], (np.cumsum(telling) - 1)[terms.term[kept]], terms.count[kept])
     count, weights = int(telling.sum()), np.zeros(len(telling))
     if not truth[used].any():
         return Link(_UNTRAINED_LOG_ODDS, weights, np.zeros(earlier.shape[1]))
@@ -173,7 +188,8 @@ def fit_link(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         loss, slope = log_loss(link_at(point).log_odds(few, earlier), truth)
         slope, roots = slope * used, point[:-1]
-        by_weight = np.concatenate((np.bincount(few.term, slope[few.text], count), slope @ earlier))
+        by_term = np.bincount(few.term, slope[few.text] * few.strength, count)
+        by_weight = np.concatenate((by_term, slope @ earlier))
         by_root = 2 * roots * (by_weight + 2 * penalty * roots**2)
         return loss @ used + penalty * (roots**4).sum(), np.append(by_root, slope.sum())
 
@@ -215,7 +231,8 @@ def _vocabulary(sample: DataFrame, max_terms: int) -> np.ndarray:
 
 def _terms_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every lower-cased word, and of the stems of the longer words."""
-    texts = Spans.of_texts(strings, lower_case=True)
+    separated = pc.replace_substring_regex(strings, _SEPARATOR_BEYOND_ASCII, " ")
+    texts = Spans.of_texts(separated, lower_case=True)
     words = texts.words(ALPHANUMERIC)
     owners, hashes = [ragged.owners(words.counts_in(texts))], [words.hashes()]
     for length in STEM_BYTES:
@@ -233,5 +250,5 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> Terms:
     likely = np.flatnonzero(possible[(hashes >> shift).view(np.int64)])
     term = np.searchsorted(vocabulary[:-1], hashes[likely])
     found = vocabulary[term] == hashes[likely]
-    pairs = np.unique(text[likely[found]] << 32 | term[found])
-    return Terms(pairs >> 32, pairs & 0xFFFFFFFF)
+    pairs, counts = np.unique(text[likely[found]] << 32 | term[found], return_counts=True)
+    return Terms(pairs >> 32, pairs & 0xFFFFFFFF, counts)

@@ -49,12 +49,24 @@ def test_an_out_of_fold_prediction_cannot_use_what_only_its_own_fold_shows():
     fold = np.arange(200) % 4
     truth = ((fold == 0) & (np.arange(200) < 80)).astype(float)
     marked = np.flatnonzero(truth)
-    terms, earlier = toxicity.Terms(marked, 0 * marked), np.empty((200, 0))
+    terms, earlier = toxicity.Terms(marked, 0 * marked, np.ones_like(marked)), np.empty((200, 0))
     fitted = toxicity.fit_link(terms, earlier, truth, fold >= 0, 0.03)
     assert (fitted.log_odds(terms, earlier)[marked] > 0).all()
     assert (toxicity.out_of_fold(terms, earlier, truth, fold, 0.03)[marked] < 0.01).all()
 
 
+def test_a_repeated_insult_weighs_more_but_not_without_limit(spark, chain):
+    rows = by_id(chain.score(documents(spark, ["idiot " * n for n in (0, 1, 2, 5_000)])))
+    none, once, twice, endless = (np.log(row["p_insult"] / (1 - row["p_insult"])) for row in rows)
+    assert none < once < twice < endless < none + toxicity.SATURATION * (once - none)
+
+
+def test_typographic_marks_and_emoji_do_not_hide_words(spark, chain):
+    texts = ["you stupid idiot", "you “stupid” «idiot»", "you\u00a0stupid—idiot…", "😀stupid😀idiot"]
+    rows = by_id(chain.score(documents(spark, texts)))
+    assert {(row["p_toxic"], row["flagged"]) for row in rows} == {(rows[0]["p_toxic"], True)}
+
+
 def test_odd_rows_are_scored_as_harmless(chain, odd_documents):
     rows = by_id(chain.score(with_clashing_columns(odd_documents)))
     assert [row["flagged"] for row in rows] == [False] * 11
