@@ -204,9 +204,10 @@ class BpeModel:
         data, lengths = ragged.from_binaries(pre_tokens)
         bounds = ragged.offsets(lengths)
         starts, last_token = bounds[:-1], np.empty(len(data), np.int32)
-        short = lengths <= MAX_ARRAY_BYTES
+        order, long = pc.sort_indices(pre_tokens).to_numpy(), lengths > MAX_ARRAY_BYTES
+        short = order[~long[order]]
         self._fill_side_by_side(last_token, data, starts[short], lengths[short])
-        for start, length in zip(starts[~short], lengths[~short], strict=True):
+        for start, length in zip(starts[long], lengths[long], strict=True):
             prefixes = slice(start, start + length)
             last_token[prefixes] = self._one_by_one.last_tokens(data[prefixes].tobytes())
         for special, id_ in self.specials.items():
@@ -224,14 +225,20 @@ class BpeModel:
     def _fill_side_by_side(
         self, last_token: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> None:
-        """Store, at the last byte of every prefix of some pre-tokens, its encoding's last token."""
-        states = np.zeros(len(starts), np.int32)
+        """Store, at the last byte of every prefix of some pre-tokens, its encoding's last token.
+
+        A prefix that neighbours share is worked out once, so sorted pre-tokens cost the least.
+        """
+        states, prefixes = np.zeros(1, np.int32), np.zeros(len(starts), np.int64)
         for length in range(1, lengths.max(initial=0) + 1):
             going = np.flatnonzero(lengths >= length)
-            starts, lengths = starts[going], lengths[going]
-            at = starts + length - 1
-            states = self.automaton.read(states[going], data[at])
-            tokens = self.automaton.longest[states]
+            starts, lengths, prefixes = starts[going], lengths[going], prefixes[going]
+            ends = starts + length - 1
+            is_new = np.diff(prefixes << 8 | data[ends], prepend=-1) != 0
+            new = np.flatnonzero(is_new)
+            at = new_ends = ends[new]
+            states = self.automaton.read(states[prefixes[new]], data[at])
+            tokens, prefixes = self.automaton.longest[states], np.cumsum(is_new) - 1
             while len(at):
                 last_token[at] = tokens
                 # The whole prefix needs no test, and neither does the only candidate that is left.
@@ -240,6 +247,7 @@ class BpeModel:
                 at, tokens = at[tested], tokens[tested]
                 failed = np.flatnonzero(~self.compatible(last_token[at - sizes[tested]], tokens))
                 at, tokens = at[failed], self.automaton.shorter[tokens[failed]]
+            last_token[ends] = last_token[new_ends][prefixes]
 
     @cached_property
     def _one_by_one(self) -> _ScalarModel:
