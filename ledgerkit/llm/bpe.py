@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerkit.llm import ragged
 from ledgerkit.llm.columns import named, struct_of, text_of, vectorized, with_fields
+from ledgerkit.llm.compact_ids import compacted
 from ledgerkit.llm.pre_tokens import character_classes, pre_tokenize
 
 # Pre-tokens advance side by side, one byte per array step. Longer ones would take their steps
@@ -45,7 +46,9 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._model = spark.sparkContext.broadcast(BpeModel.load(path))
+        model = BpeModel.load(path)
+        self._model = spark.sparkContext.broadcast(model)
+        self.id_bytes = 2 if len(model.spellings) <= 1 << 16 else 4
 
     def encode(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``token_ids``; null and empty texts have none.
@@ -55,6 +58,15 @@ class BpeCodec:
         ids = self._apply(BpeModel.encode, "array<int>", text_of(text_column))
         return docs.withColumn("token_ids", ids)
 
+    def encode_compact(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Like :meth:`encode`, but ``token_ids`` is a binary with ``id_bytes`` for each id."""
+        id_bytes = self.id_bytes
+
+        def encode(model: BpeModel, texts: pa.Array) -> pa.Array:
+            return compacted(model.encode(texts), id_bytes)
+
+        return docs.withColumn("token_ids", self._apply(encode, "binary", text_of(text_column)))
+
     def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add ``decoded_text``, special tokens included.
 

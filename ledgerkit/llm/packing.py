@@ -8,12 +8,14 @@ sequences are dealt in a shuffled order into batches that fill a token budget.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.columns import named
+from ledgerkit.llm.columns import named, vectorized
+from ledgerkit.llm.compact_ids import expanded
 from ledgerkit.session import materialize
 
 SHARD_BITS = 12
@@ -28,6 +30,7 @@ def pack_batches(
     seed: int = 0,
     id_column: str = "doc_id",
     ids_column: str = "token_ids",
+    id_bytes: int | None = None,
 ) -> DataFrame:
     """Deal all tokens of some documents into batches; one row per sequence.
 
@@ -36,6 +39,10 @@ def pack_batches(
     unpadded ``token_ids``. Other input columns are left behind. Padded, no batch exceeds
     ``token_budget``, and only the last batch of a bucket has room for another sequence.
 
+    The ids come as arrays or, if ``id_bytes`` is given, as the binaries that
+    ``BpeCodec.encode_compact`` makes. Those are far cheaper to store and shuffle, and become arrays
+    only at the end.
+
     A long document becomes several pieces, so no token is lost. One with no tokens, or null, keeps
     a row with ``n_tokens`` 0 that is in no bucket or batch. Repeated rows and rows without an id
     are packed like any other. Sequences of equal length are ordered by a hash, so the result
@@ -43,14 +50,9 @@ def pack_batches(
     """
     if not 0 < max_length <= token_budget or max_buckets < 1:
         raise ValueError("a batch must hold a whole sequence, and there must be a bucket")
-    tokens = F.coalesce(named(ids_column), F.array())
-    pieces = docs.select(named(id_column).alias("doc_id"), tokens.alias("tokens")).selectExpr(
-        "doc_id",
-        f"posexplode(transform(sequence(1, greatest(size(tokens), 1), {max_length}),"
-        f" first -> slice(tokens, first, {max_length}))) AS (piece, token_ids)",
-    )
+    encoded = docs.select(named(id_column).alias("doc_id"), named(ids_column).alias("tokens"))
     turn = f"xxhash64({seed}, doc_id, piece, token_ids) AS turn"
-    sequences = materialize(pieces.selectExpr("*", "size(token_ids) AS n_tokens", turn))
+    sequences = materialize(_pieces(encoded, max_length, id_bytes).selectExpr("*", turn))
 
     histogram = dict(sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, max_buckets) or [max_length]
@@ -64,7 +66,7 @@ def pack_batches(
 
     # Empty documents pass through as bucket -1, for which every look-up gives null.
     bucket = " + ".join(f"int(n_tokens > {boundary})" for boundary in [0, *boundaries[:-1]])
-    return _ranked(sequences.selectExpr("*", f"{bucket} - 1 AS bucket")).selectExpr(
+    packed = _ranked(sequences.selectExpr("*", f"{bucket} - 1 AS bucket")).selectExpr(
         "doc_id",
         "piece",
         "n_tokens",
@@ -74,6 +76,10 @@ def pack_batches(
         f"int(rank % {of_bucket(capacities)}) AS slot",
         "token_ids",
     )
+    if not id_bytes:
+        return packed
+    as_arrays = vectorized(partial(expanded, id_bytes=id_bytes), "array<int>", F.col("token_ids"))
+    return packed.withColumn("token_ids", as_arrays)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], max_buckets: int) -> list[int]:
@@ -97,6 +103,18 @@ def optimal_boundaries(histogram: Mapping[int, int], max_buckets: int) -> list[i
     return boundaries[::-1]
 
 
+def _pieces(encoded: DataFrame, max_length: int, id_bytes: int | None) -> DataFrame:
+    """Cut each document's ``tokens`` into sequences; one without any gets an empty sequence."""
+    size, cut, empty = ("length", "substr", "X''") if id_bytes else ("size", "slice", "array()")
+    unit = id_bytes or 1
+    tokens, step = f"coalesce(tokens, {empty})", max_length * unit
+    return encoded.selectExpr(
+        "doc_id",
+        f"posexplode(transform(sequence(1, greatest({size}({tokens}), 1), {step}),"
+        f" first -> {cut}({tokens}, first, {step}))) AS (piece, token_ids)",
+    ).selectExpr("*", f"int({size}(token_ids) DIV {unit}) AS n_tokens")
+
+
 def _ranked(sequences: DataFrame) -> DataFrame:
     """Add each sequence's ``rank`` by ``turn`` in its bucket, without gathering a bucket anywhere.
 

@@ -131,7 +131,8 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def training_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The tokens of all documents as sequences, each with its length bucket, batch and slot."""
     codec = BpeCodec(spark, tokenizer_path(BYTE_BPE_FILE))
-    return pack_batches(codec.encode(read_table(spark, corpus_dir, "documents")))
+    encoded = codec.encode_compact(read_table(spark, corpus_dir, "documents"))
+    return pack_batches(encoded, id_bytes=codec.id_bytes)
 
 
 def embedding_components(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -60,6 +60,31 @@ def test_empty_repeated_and_nameless_documents_keep_their_rows(spark):
     assert pack_batches(odd.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("ids", [[0, 32_767, 32_768, None, 65_535], [65_536], [-1, 5], [1 << 40]])
+def test_token_ids_of_any_size_keep_their_values_and_type(spark, ids):
+    packed = pack_batches(local_frame(spark, [(1, ids)], "doc_id long, token_ids array<long>"))
+    assert dict(packed.dtypes)["token_ids"] == "array<bigint>"
+    assert packed.first().token_ids == ids
+
+
+@pytest.mark.parametrize(("id_bytes", "highest"), [(2, 65_535), (4, 200_000)])
+def test_compact_ids_give_the_same_sequences_and_buckets(spark, id_bytes, highest):
+    rng = random.Random(4)
+    lists = [[highest, *rng.choices(range(highest), k=n)] for n in (0, 6, 7, 8, 15, 16, 300)]
+    arrays = list(enumerate([*lists, lists[0], [], None]))
+    binaries = [
+        (n, ids if ids is None else b"".join(id_.to_bytes(id_bytes, "little") for id_ in ids))
+        for n, ids in arrays
+    ]
+    options = {"max_length": 8, "token_budget": 20, "max_buckets": 2}
+    plain = pack_batches(local_frame(spark, arrays, COLUMNS), **options)
+    compact = local_frame(spark, binaries, "doc_id long, token_ids binary")
+    compact = pack_batches(compact, id_bytes=id_bytes, **options)
+    assert compact.dtypes == plain.dtypes
+    assert rows_of(compact.drop("batch_id", "slot")) == rows_of(plain.drop("batch_id", "slot"))
+    assert rows_of(compact["batch_id", "slot"]) == rows_of(plain["batch_id", "slot"])
+
+
 def test_a_budget_below_one_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="whole sequence"):
         pack_batches(local_frame(spark, [], COLUMNS), max_length=10, token_budget=9)
