@@ -69,7 +69,8 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null or empty text keeps one row that is in no batch. Repeated rows are each packed.
     """
     codec = BpeCodec(spark, tokenizer_path(BYTE_BPE_FILE))
-    return pack_batches(codec.encode(docs.select("doc_id", "text")))
+    encoded = codec.encode_compact(docs.select("doc_id", "text"))
+    return pack_batches(encoded, id_bytes=codec.id_bytes)
 
 
 STAGES = [
