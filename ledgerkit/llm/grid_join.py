@@ -6,12 +6,14 @@ cells of a grid of width ε. The sorted sequence is then joined with itself recu
 intervals whose bounding boxes lie more than ε apart are skipped, and others are split.
 
 The upper levels of the recursion are Spark joins on the boxes alone. The pairs of leaf intervals
-that survive become tasks, which carry the recursion on down to small matrix products. They return
-counts and a spanning forest instead of pairs, and equal vectors take part only once.
+that survive become *tiles*, tasks that carry the recursion on down to small matrix products. They
+do so twice. First they see only *outlines*, the half-precision coordinates on some more axes, which
+prove most pairs distant. Then only the points still in doubt bring their whole vectors. Tiles
+return counts and a spanning forest instead of pairs, and equal vectors take part only once.
 
 The result is exact for any data. The work is small when the leading axes hold much of the
-variance; for vectors without such structure it stays quadratic within a label. A vector is
-shuffled once for every leaf that its own may be close to, so large labels get larger leaves.
+variance; for vectors without such structure the screening stays quadratic within a label. An
+outline is shuffled once for every tile of its leaf, so large labels get larger leaves.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import ragged
-from ledgerkit.llm.columns import named, vectorized
+from ledgerkit.llm.columns import named, struct_of, vectorized, with_fields
 from ledgerkit.operators.dedupe import latest_by
 from ledgerkit.operators.graph import connected_components
 from ledgerkit.operators.grouping import summarize
@@ -36,11 +38,14 @@ from ledgerkit.session import materialize
 
 FAN_OUT = 8
 _GROUP = ["label", "width"]
-_BLOCK_ROWS = 256
+_TILE = [*_GROUP, "left", "right"]
+_BLOCK_ROWS, _OUTLINE_BLOCK_ROWS = 256, 1_024
 # Leaves stop growing at this many components. A narrow vector counts as one of the least width.
 _LEAF_COMPONENTS, _LEAST_WIDTH = 1 << 21, 64
 # Added to ε, so that rounding never skips a pair that lies right on the threshold.
 _SLACK = 1e-7
+# Half precision moves each of two outlines by at most 2 ** -11; this leaves as much again to spare.
+_OUTLINE_SLACK = 2**-9
 
 
 def link_embeddings(
@@ -88,12 +93,11 @@ def link_embeddings(
             summarize(usable, ["label", "vector"], "min(id) AS point", "count(*) AS copies")
         )
         axes = _principal_axes(points, grid_axes, sample_size)
-        ordered = stages.write(_in_grid_order(points, axes, reach))
+        ordered = stages.write(_in_grid_order(points, axes, grid_axes, reach))
         ordered = in_leaves(ordered, leaf_size, leaves_per_label)
-        sides = _close_leaves(ordered, grid_axes, reach, stages).selectExpr(
-            "*", "explode(array_distinct(array(left, right))) AS leaf"
-        )
-        tiles = ordered.join(sides, [*_GROUP, "leaf"]).groupBy(*_GROUP, "left", "right")
+        close_leaves = _close_leaves(ordered, grid_axes, reach, stages)
+        doubtful = stages.write(_doubtful_points(ordered, close_leaves, grid_axes, reach))
+        tiles = ordered.drop("outline").join(doubtful, "point").groupBy(*_TILE)
 
         def join_tile(tile: pa.Table) -> pa.Table:
             return _join_tile(tile, threshold, reach)
@@ -121,26 +125,34 @@ def link_embeddings(
     )
 
 
-def _principal_axes(points: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    """Orthonormal columns, the widest spread first; zero columns where there are too few axes."""
+def _principal_axes(points: DataFrame, grid_axes: int, sample_size: int) -> np.ndarray:
+    """Orthonormal columns, the widest spread first; zero columns where there are too few axes.
+
+    There are enough for outlines, which need more of them the wider the vectors are.
+    """
     sample = points.orderBy(F.xxhash64("point")).limit(sample_size).select("vector").toArrow()
     lists = sample["vector"].combine_chunks()
     if not len(lists):
-        return np.zeros((1, count))
+        return np.zeros((1, grid_axes))
     units = _unit_rows(lists, int(np.median(lists.value_lengths().to_numpy())))
+    count = 2 * grid_axes + units.shape[1] // 8
     leading = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:count].T
     return np.pad(leading, ((0, 0), (0, count - leading.shape[1])))
 
 
-def _in_grid_order(points: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
-    """Add each point's ``position`` on the axes, and a ``sequence`` that rises in grid order."""
+def _in_grid_order(points: DataFrame, axes: np.ndarray, grid_axes: int, reach: float) -> DataFrame:
+    """Add each point's ``position`` and ``outline``, and a ``sequence`` rising in grid order."""
 
     def project(lists: pa.Array) -> pa.Array:
-        positions = _unit_rows(lists, len(axes)) @ axes
-        return ragged.as_lists(positions.ravel(), np.full(len(lists), axes.shape[1]))
+        projected = _unit_rows(lists, len(axes)) @ axes
+        bounds = np.arange(len(lists) + 1) * axes.shape[1]
+        return struct_of(
+            position=ragged.as_lists(projected[:, :grid_axes].ravel(), [grid_axes] * len(lists)),
+            outline=ragged.as_binaries(np.float16(projected).ravel(), bounds).cast(pa.binary()),
+        )
 
-    position = vectorized(project, "array<double>", F.col("vector"))
-    placed = points.select("*", F.size("vector").alias("width"), position.alias("position"))
+    projection = vectorized(project, "position array<double>, outline binary", F.col("vector"))
+    placed = with_fields(points.withColumn("width", F.size("vector")), projection)
     order = [*_GROUP, F.transform("position", lambda x: F.floor(x / reach)), "point"]
     return (
         placed.repartitionByRange(*order)
@@ -197,6 +209,52 @@ def _close_leaves(ordered: DataFrame, axis_count: int, reach: float, stages: Sta
     return pairs
 
 
+def _doubtful_points(
+    ordered: DataFrame, close_leaves: DataFrame, grid_axes: int, reach: float
+) -> DataFrame:
+    """Each ``point`` with the tiles in which it may have a link. A leaf travels as a single row."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("leaf")
+        points, outlines = (tile[name].combine_chunks() for name in ("points", "outlines"))
+        ids, (halves, _) = points.flatten(), ragged.from_binaries(outlines.flatten(), np.float16)
+        ids = ids.filter(may_link(halves.reshape(len(ids), -1), len(points[0]), grid_axes, reach))
+        sides = {side: pa.repeat(tile[side][0], len(ids)) for side in ("left", "right")}
+        return pa.table({"point": ids, **sides})
+
+    members = "sort_array(collect_list(struct(sequence, point, outline))) AS members"
+    leaves = summarize(ordered, [*_GROUP, "leaf"], members).selectExpr(
+        *_GROUP, "leaf", "members.point AS points", "members.outline AS outlines"
+    )
+    sides = close_leaves.selectExpr("*", "explode(array_distinct(array(left, right))) AS leaf")
+    tiles = leaves.join(sides, [*_GROUP, "leaf"]).groupBy(*_TILE)
+    return tiles.applyInArrow(screen, "point long, left long, right long")
+
+
+def may_link(outlines: np.ndarray, in_left: int, grid_axes: int, reach: float) -> np.ndarray:
+    """Whether each point of a tile may be within ``reach`` of another, going by their outlines.
+
+    The first ``in_left`` are held against the rest or, if there is no rest, against each other.
+    """
+    outlines, size = outlines.astype(np.float32), len(outlines)
+    squares = (outlines**2).sum(axis=1, keepdims=True)
+    # With two more columns, the product of two rows is their squared distance.
+    lefts = np.hstack((-2 * outlines, squares, np.ones_like(squares)))
+    rights = np.hstack((outlines, np.ones_like(squares), squares))
+    reach += _OUTLINE_SLACK
+    limit = reach**2 + 4 * lefts.shape[1] * np.finfo(np.float32).eps
+
+    marked, place = np.zeros(size, bool), np.arange(size)
+    blocks = partial(close_blocks, outlines[:, :grid_axes], reach, rows=_OUTLINE_BLOCK_ROWS)
+    for left, right in blocks(slice(0, in_left), slice(in_left % size, size)):
+        if (close := lefts[left] @ rights[right].T <= limit).any():
+            if right.start < left.stop:
+                close &= place[left, None] < place[right]
+            marked[left] |= close.any(axis=1)
+            marked[right] |= close.any(axis=0)
+    return marked
+
+
 def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
     """Join one leaf with another or itself: each point's ``links``, and its lowest ``leader``."""
     tile = tile.sort_by("sequence")
@@ -220,7 +278,7 @@ def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
 
 
 def close_blocks(
-    positions: np.ndarray, reach: float, left: slice, right: slice
+    positions: np.ndarray, reach: float, left: slice, right: slice, rows: int = _BLOCK_ROWS
 ) -> Iterator[tuple[slice, slice]]:
     """The small parts of two intervals that may hold a close pair with its left point first."""
     if left.start >= right.stop - 1:
@@ -229,14 +287,14 @@ def close_blocks(
     gaps = first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0)
     if np.linalg.norm(np.maximum(*gaps).clip(min=0)) > reach:
         return
-    if max(len(first), len(second)) <= _BLOCK_ROWS:
+    if max(len(first), len(second)) <= rows:
         yield left, right
     elif len(first) >= len(second):
         for half in _halves(left):
-            yield from close_blocks(positions, reach, half, right)
+            yield from close_blocks(positions, reach, half, right, rows)
     else:
         for half in _halves(right):
-            yield from close_blocks(positions, reach, left, half)
+            yield from close_blocks(positions, reach, left, half, rows)
 
 
 def _halves(interval: slice) -> tuple[slice, slice]:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from ledgerkit.llm.grid_join import close_blocks, in_leaves, link_embeddings
+from ledgerkit.llm.grid_join import close_blocks, in_leaves, link_embeddings, may_link
 from ledgerkit.session import local_frame
 from tests.llm.corpora import lowest_connected, with_clashing_columns
 from tests.support import rows_of
@@ -48,6 +48,17 @@ def test_distant_blocks_are_skipped():
     assert len(blocks) == 32 + 31
 
 
+@pytest.mark.parametrize("reach", [1e-6, 1e-3, 0.2])
+@pytest.mark.parametrize("in_left", [1_500, 2_500])
+def test_outlines_keep_pairs_right_at_the_reach_and_clear_distant_points(reach, in_left):
+    directions = np.random.default_rng(7).normal(size=(2_500, 24))
+    units, steps = np.split(directions / np.linalg.norm(directions, axis=1, keepdims=True), [1_500])
+    points = (1 - reach) * units
+    outlines = np.vstack((points, points[:1_000] + reach * steps)).astype(np.float16)
+    expected = [True] * 1_000 + [False] * 500 + [True] * 1_000
+    assert may_link(outlines, in_left, 8, reach).tolist() == expected
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
