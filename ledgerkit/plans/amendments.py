@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgerkit.functions.utc import PERIOD_SECONDS, utc_date
+from ledgerkit.functions.utc import PERIOD_SECONDS, date_of_epoch, utc_date
 from ledgerkit.session import cached
 from ledgerkit.warehouse.layout import Layout
 from ledgerkit.warehouse.progress import BLOCK, Span
@@ -39,12 +39,15 @@ class AmendedBlocks:
     blocks: Span
     seconds: Span
 
-    def extent(self, grain: str) -> Span:
-        """The blocks or periods from the first of these blocks to the last."""
+    def extents(self, grain: str) -> list[Span]:
+        """The blocks from the first of these to the last, or the periods on each of their dates."""
         if grain == BLOCK:
-            return self.blocks
+            return [self.blocks]
         length = PERIOD_SECONDS[grain]
-        return Span(self.seconds.first // length, self.seconds.last // length)
+        overall = Span(self.seconds.first // length, self.seconds.last // length)
+        per_day = PERIOD_SECONDS["day"] // length
+        days = sorted((day - date_of_epoch(0)).days for day in self.dates)
+        return [overall & Span(day * per_day, (day + 1) * per_day - 1) for day in days]
 
     def on_their_dates(self, rows: DataFrame) -> str:
         """A condition that all rows of these blocks meet, and that prunes the other dates."""

@@ -189,19 +189,26 @@ def _follow_changes(stored: Step, amended: amendments.AmendedBlocks | None, hist
     job, table = stored.job, stored.warehouse.table(stored.job.output)
     if amended:
         scattered = replace(stored, only=amended) if job.grain == BLOCK else stored
-        _repair_from(scattered, amended.extent(job.grain))
+        _repair_from(scattered, *amended.extents(job.grain))
     before = json.loads(table.properties().get(_HISTORY, "{}"))
     if any(first < before.get(name, first) for name, first in json.loads(history or "{}").items()):
         _repair_from(stored, Span(stored.span.first, stored.span.first))
 
 
-def _repair_from(stored: Step, changed: Span) -> None:
-    """Build again what a change of input in some blocks or periods can have made wrong."""
-    if not changed:
-        return
-    if span := stored.span & Span(changed.first, changed.last + stored.job.lead_in):
+def _repair_from(stored: Step, *changes: Span) -> None:
+    """Build again what changes of input in some rising spans can have made wrong.
+
+    Changes whose effects touch are repaired in one step; the rows between others are left alone.
+    """
+    effects: list[Span] = []
+    for change in filter(None, changes):
+        effect = Span(change.first, change.last + stored.job.lead_in)
+        if effects and effects[-1].touches(effect):
+            effect |= effects.pop()
+        effects.append(effect)
+    for span in filter(None, (stored.span & effect for effect in effects)):
         _retried(_repair, replace(stored, span=span))
-    if stored.job.revise and stored.span:
+    if effects and stored.job.revise and stored.span:
         _retried(_revise, stored)
 
 

@@ -219,6 +219,27 @@ def test_amended_blocks_reach_time_keyed_and_snapshot_tables(spark, warehouse):
     assert [row[1] for row in totals] == [1, 2]
 
 
+@pytest.mark.parametrize(
+    ("lead_in", "rebuilt"), [(2, [Span(5, 25), Span(72, 82)]), (48, [Span(5, 98)])]
+)
+def test_dates_between_amended_blocks_are_not_rebuilt(spark, warehouse, lead_in, rebuilt):
+    blocks = builders.table(spark, "evm_blocks", list(map(builders.block, range(100))))
+    late, repairs = "block_number IN (5, 80)", []
+
+    def hourly(step):
+        repairs.extend([step.span] * step.repairs)
+        return step.read(COPY.output)
+
+    source = replace(COPY, amended=lambda _: blocks.where(late))
+    hours = Job("test.hours", (COPY.output,), hourly, by_date(), grain="hour", lead_in=lead_in)
+    for known in (blocks.where(f"NOT {late}"), blocks):
+        warehouse.mount(TEST.blocks, known, Span(0, 99))
+        _, table = load_chain(warehouse, SETTINGS, [source, hours])
+    genesis = table.progress().span.first
+    assert [Span(span.first - genesis, span.last - genesis) for span in repairs] == rebuilt
+    assert blocks_in(table) == list(range(99))
+
+
 def test_retention_follows_a_run(warehouse, offer):
     offer(0, 99)
     table = run_job(warehouse, COPY, replace(SETTINGS, retained_dates=2))
