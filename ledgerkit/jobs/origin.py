@@ -98,7 +98,8 @@ def with_origin_views(export: Export, *names: str) -> Warehouse:
         CHAIN.raw_receipts: lambda: raw_receipts(vet_receipts(export["node_receipts"]), blocks),
     }
     for name in names:
-        warehouse.mount(name, views[name], warehouse.table(BLOCK_REPLIES).progress().span)
+        source = warehouse.table(BLOCK_REPLIES if name == CHAIN.raw_blocks else RECEIPT_REPLIES)
+        warehouse.mount(name, views[name], source.progress().span, source)
     return warehouse
 
 
