@@ -81,8 +81,11 @@ def pool_coins(calls: DataFrame, abis: Abis) -> DataFrame:
 
 
 def with_decimals(pools: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the registry's ``decimals0`` and ``decimals1`` for the coins of some pools."""
-    decimals = current_tokens(registry).select("contract_address", "decimals")
+    """Add the registry's ``decimals0`` and ``decimals1`` for the coins of some pools.
+
+    The registry is by far the larger side, so it is never broadcast.
+    """
+    decimals = current_tokens(registry).select("contract_address", "decimals").hint("merge")
     for coin in COINS:
         pools = lookup(pools, decimals.toDF(f"token{coin}", f"decimals{coin}"), [f"token{coin}"])
     return pools
@@ -115,14 +118,19 @@ def describe_pools(
 def trades(
     logs: DataFrame, transactions: DataFrame, calls: DataFrame, registry: DataFrame, abis: Abis
 ) -> DataFrame:
-    """The swaps that put one coin in and took the other out: who sold how much for what."""
+    """The swaps that put one coin in and took the other out: who sold how much for what.
+
+    Transactions and pools are joined by a shuffle. Spark would broadcast them wherever one step's
+    share looks small, and so pass all transactions, and the pools many times, through one machine.
+    """
     pools = with_decimals(pool_coins(calls, abis), registry)
     senders = once(transactions, ["block_number", "hash AS tx_hash"], "from_address AS tx_from")
     opposed = swaps(
         logs, abis, "block_date", "block_time", "tx_hash", *POOL_KEY, "trader", "net0", "net1"
     ).where("net0 * net1 < 0")
     amount0, amount1 = (whole_tokens(f"abs(net{coin})", f"decimals{coin}") for coin in COINS)
-    return lookup(lookup(opposed, senders, TX_KEY), pools, POOL_KEY).selectExpr(
+    sent = lookup(opposed, senders.hint("merge"), TX_KEY)
+    return lookup(sent, pools.hint("merge"), POOL_KEY).selectExpr(
         "block_date",
         "block_number",
         "block_time",
@@ -207,7 +215,7 @@ def trades_job(chain: Chain) -> Job:
         abis, calls = exchange_abis(step.whole(ABI_FILES)), step.whole(VIEW_CALLS)
         return trades(step.read(logs), step.read(transactions), calls, step.whole(tokens), abis)
 
-    return Job(chain.table("trades", "dex"), upstreams, build, by_date())
+    return Job(chain.table("trades", "dex"), upstreams, build, by_date(), lookups=(VIEW_CALLS,))
 
 
 def candles_job(chain: Chain) -> Job:

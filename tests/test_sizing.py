@@ -7,14 +7,15 @@ from dataclasses import replace
 
 import pytest
 
-from ledgerkit.jobs import summaries
+from ledgerkit.jobs import dex, summaries
+from ledgerkit.names import ABI_FILES, VIEW_CALLS
 from ledgerkit.plans.job import Job
 from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.warehouse.progress import Span
 from tests import builders
-from tests.builders import TEST, address
-from tests.support import rows_of
+from tests.builders import TEST, address, word
+from tests.support import physical_plan, rows_of
 
 IN_TENS = Settings(TEST, window_blocks=5, windows_per_iteration=2)
 COPY = Job("test.copy", ("test.numbers",), lambda step: step.read("test.numbers"))
@@ -58,3 +59,32 @@ def test_debuts_across_wide_gaps_take_one_write_for_each_end(spark, warehouse):
         writes, debuts = written(warehouse, job, backward)
     assert writes == [Span(200, 299), Span(0, 99)]
     assert [row[1] for row in debuts] == [10, 90, 170, 290]
+
+
+@pytest.fixture
+def exchange(spark, export, warehouse):
+    """Thirty blocks with a swap of coin 1 for coin 2 each, and many calls to other contracts."""
+    swap = dex.exchange_abis(export["abi_files"]).event("dex_pool_evt_swap")
+    topics, data = [swap.hash, *["0x" + word(7)] * 2], "0x" + word(500) + word(-30) + word(0) * 2
+    coins = [builders.call(9, f"coins {n}", "0x" + word(n + 1), "dex_pool") for n in (0, 1)]
+    token = {"contract_address": address(1), "name": "One", "symbol": "ONE", "decimals": 2}
+    for name, schema, rows in (
+        (TEST.logs, "evm_logs", [builders.log(n, 0, topics, data) for n in range(30)]),
+        (TEST.transactions, "evm_transactions", list(map(builders.transaction, range(30)))),
+        (TEST.tokens, "token_registry", [{**token, "updated_time": builders.GENESIS}]),
+        (VIEW_CALLS, "contract_calls", coins + [builders.call(n, "name", "0x") for n in range(50)]),
+    ):
+        warehouse.mount(name, builders.table(spark, schema, rows), Span(0, 29))
+    return export.mount(warehouse, ABI_FILES)
+
+
+def test_trades_broadcast_no_table_that_grows_with_the_chain(exchange):
+    names = TEST.logs, TEST.transactions, VIEW_CALLS, TEST.tokens, ABI_FILES
+    *tables, abi_files = (exchange.table(name).read() for name in names)
+    assert "Broadcast" not in physical_plan(dex.trades(*tables, dex.exchange_abis(abi_files)))
+
+
+def test_trades_do_not_reread_the_calls_for_every_few_swaps(exchange):
+    writes, trades = written(exchange, dex.trades_job(TEST))
+    assert writes == [Span(0, 29)]
+    assert [row[-5:] for row in trades] == [(address(1), 5.0, address(2), None, address(1))] * 30
