@@ -101,8 +101,15 @@ def tokens_job(chain: Chain) -> Job:
             calls = step.whole(VIEW_CALLS)
         return new_token_rows(unnamed, calls, Abis(abi_files, [TOKEN_ABI]))
 
-    output, properties = chain.tokens, {"abi": TOKEN_ABI}
-    return Job(output, (transfers,), build, REGISTRY_LAYOUT, properties=properties, repeatable=True)
+    return Job(
+        chain.tokens,
+        (transfers,),
+        build,
+        REGISTRY_LAYOUT,
+        properties={"abi": TOKEN_ABI},
+        repeatable=True,
+        lookups=(chain.tokens, VIEW_CALLS),
+    )
 
 
 def store_registry(warehouse: Warehouse, export: Export) -> StoredTable:

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from ledgerkit.jobs import dex, summaries
+from ledgerkit.jobs import dex, summaries, tokens
 from ledgerkit.names import ABI_FILES, VIEW_CALLS
 from ledgerkit.plans.job import Job
 from ledgerkit.plans.runner import run_job
@@ -88,3 +88,9 @@ def test_trades_do_not_reread_the_calls_for_every_few_swaps(exchange):
     writes, trades = written(exchange, dex.trades_job(TEST))
     assert writes == [Span(0, 29)]
     assert [row[-5:] for row in trades] == [(address(1), 5.0, address(2), None, address(1))] * 30
+
+
+def test_the_registry_does_not_reread_the_calls_for_every_few_transfers(exchange):
+    exchange.mount(TEST.transfer_events, exchange.table(TEST.logs).read(), Span(0, 29))
+    writes, registry = written(exchange, replace(tokens.tokens_job(TEST), output="test.registry"))
+    assert writes == [Span(0, 29)] and [row[0] for row in registry] == [address(9)]
