@@ -203,8 +203,15 @@ def pools_job(chain: Chain) -> Job:
         pools = first_sightings(step, logs, swapped)
         return describe_pools(pools, step.whole(VIEW_CALLS), step.whole(tokens), abis)
 
-    output, layout = chain.table("dex_pools", "contract"), Layout(index_columns=1)
-    return Job(output, upstreams, build, layout, key=POOL_KEY, block_column="first_block")
+    return Job(
+        chain.table("dex_pools", "contract"),
+        upstreams,
+        build,
+        Layout(index_columns=1),
+        key=POOL_KEY,
+        block_column="first_block",
+        lookups=(VIEW_CALLS,),
+    )
 
 
 def trades_job(chain: Chain) -> Job:

@@ -94,3 +94,9 @@ def test_the_registry_does_not_reread_the_calls_for_every_few_transfers(exchange
     exchange.mount(TEST.transfer_events, exchange.table(TEST.logs).read(), Span(0, 29))
     writes, registry = written(exchange, replace(tokens.tokens_job(TEST), output="test.registry"))
     assert writes == [Span(0, 29)] and [row[0] for row in registry] == [address(9)]
+
+
+def test_pools_do_not_reread_the_calls_for_every_few_swaps(exchange):
+    writes, pools = written(exchange, dex.pools_job(TEST))
+    assert writes == [Span(0, 29)]
+    assert pools == [(address(9), "dex_pool", 0, address(1), "ONE", 2, address(2), None, None)]
