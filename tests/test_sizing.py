@@ -12,6 +12,7 @@ from ledgerkit.names import ABI_FILES, VIEW_CALLS
 from ledgerkit.plans.job import Job
 from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
+from ledgerkit.plans.sql_job import JOB_FILES, sql_job
 from ledgerkit.warehouse.progress import Span
 from tests import builders
 from tests.builders import TEST, address, word
@@ -100,3 +101,10 @@ def test_pools_do_not_reread_the_calls_for_every_few_swaps(exchange):
     writes, pools = written(exchange, dex.pools_job(TEST))
     assert writes == [Span(0, 29)]
     assert pools == [(address(9), "dex_pool", 0, address(1), "ONE", 2, address(2), None, None)]
+
+
+def test_a_job_file_does_not_reread_the_calls_for_every_few_swaps(exchange):
+    source = (JOB_FILES / "pool_swap_counts.sql").read_text(encoding="utf-8")
+    writes, counts = written(exchange, sql_job(source, IN_TENS))
+    assert writes == [Span(0, 29)]
+    assert [row[1:] for row in counts] == [(n, address(9), 1, address(1)) for n in range(30)]
