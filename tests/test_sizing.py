@@ -13,6 +13,7 @@ from ledgerkit.plans.job import Job
 from ledgerkit.plans.runner import run_job
 from ledgerkit.plans.settings import Settings
 from ledgerkit.plans.sql_job import JOB_FILES, sql_job
+from ledgerkit.warehouse.layout import Layout, by_date
 from ledgerkit.warehouse.progress import Span
 from tests import builders
 from tests.builders import TEST, address, word
@@ -108,3 +109,20 @@ def test_a_job_file_does_not_reread_the_calls_for_every_few_swaps(exchange):
     writes, counts = written(exchange, sql_job(source, IN_TENS))
     assert writes == [Span(0, 29)]
     assert [row[1:] for row in counts] == [(n, address(9), 1, address(1)) for n in range(30)]
+
+
+def test_a_repair_shuffles_only_the_rows_of_its_own_blocks(spark, warehouse, monkeypatch):
+    blocks = builders.table(spark, "evm_blocks", list(map(builders.block, range(48))))
+    late, shuffled, arrange = "block_number IN (5, 40)", [], Layout.arrange
+
+    def counted(layout, rows, shuffle=True):
+        shuffled.extend([rows.count()] if shuffle else [])
+        return arrange(layout, rows, shuffle)
+
+    monkeypatch.setattr(Layout, "arrange", counted)
+    job = replace(COPY, layout=by_date(), amended=lambda _: blocks.where(late))
+    for known in (blocks.where(f"NOT {late}"), blocks):
+        warehouse.mount("test.numbers", known, Span(0, 47))
+        table = run_job(warehouse, job, Settings(TEST))
+    # The first load, the list of amended blocks, and the repair.
+    assert shuffled == [46, 2, 2] and rows_of(table.read()) == rows_of(blocks)
