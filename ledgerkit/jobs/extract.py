@@ -49,12 +49,13 @@ def unfold_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
 
     The replies are joined by block, and transactions meet their receipts within that row. Nodes
     list both in the same order, so a receipt is searched for only if it is out of place.
+    Neither side is broadcast: replies compress so well that their files look far too small.
     """
     outcomes = receipts.selectExpr("block_number", "reply AS outcomes")
     outcome = """if(get(outcomes, place).transactionHash = sent.hash, outcomes[place],
         get(filter(outcomes, other -> other.transactionHash = sent.hash), 0))"""
     with_outcome = f"(sent, place) -> struct(sent, {outcome} AS outcome)"
-    paired = blocks.join(outcomes, "block_number").selectExpr(
+    paired = blocks.join(outcomes.hint("merge"), "block_number").selectExpr(
         f"{utc_date('block_time')} AS block_date",
         "block_number",
         "block_time",

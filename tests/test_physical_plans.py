@@ -7,7 +7,9 @@ import pytest
 from ledgerkit.analytics.holders import balance_changes
 from ledgerkit.jobs import decode, extract, origin, transfers
 from ledgerkit.operators.events import TRANSFER_HASH, decode_event
+from ledgerkit.session import materialize
 from ledgerkit.sources.abi import load_events
+from tests.builders import block_json, receipts_json, reply, table
 from tests.support import physical_plan
 
 
@@ -62,3 +64,15 @@ def test_enriching_forces_no_broadcast_and_skips_call_data(export, configure):
 def test_wide_sums_are_aggregated_before_the_shuffle(export):
     plan = physical_plan(balance_changes(export["evm_logs"]))
     assert "partial_sum" in plan and "Python" not in plan and shuffles(plan) == 2
+
+
+def test_stored_replies_are_never_broadcast(spark):
+    # The replies are made up for this test.
+    blocks, receipts = (
+        table(spark, "node_blocks", [reply(1, payload(1))])
+        for payload in (block_json, receipts_json)
+    )
+    blocks = materialize(origin.raw_blocks(origin.vet_blocks(blocks)))
+    receipts = materialize(origin.raw_receipts(origin.vet_receipts(receipts), blocks))
+    sent = extract.transactions_in(blocks, receipts)
+    assert "Broadcast" not in physical_plan(sent) and sent.count() == 1
